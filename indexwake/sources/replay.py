@@ -1,0 +1,37 @@
+"""Backfilling: feeding a stored history to a job that takes its input a batch at a time."""
+
+import math
+
+from pyspark.sql import DataFrame
+
+from indexwake.functions.sql import double
+from indexwake.scratch import new_folder
+
+ROWS_PER_FILE = 500_000
+
+
+def arrival_batches(history: DataFrame, arrival: str, batches: int) -> list[DataFrame]:
+    """Cut a table into consecutive periods of its non-null ``arrival`` time, of similar size."""
+    if batches < 2:
+        return [history]
+    shares = ", ".join(double(number / batches) for number in range(1, batches))
+    estimate = f"CAST(percentile_approx({arrival}, array({shares}), 100) AS array<string>)"
+    cuts = history.selectExpr(estimate).first()[0] or []
+    cuts_passed = " + ".join(["0", *(f"int({arrival} > '{cut}')" for cut in cuts)])
+    return [history.where(f"{cuts_passed} = {number}") for number in range(len(cuts) + 1)]
+
+
+def replay(
+    history: DataFrame, order: list[str], batches: int, rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
+    """A stream of exactly the rows of ``history``, in about as many micro-batches as asked for.
+
+    The rows are copied to shared storage, each file holding a range of ``order``, and the stream
+    takes an equal share of the files at a time. It may take them in any order.
+    """
+    spark = history.sparkSession
+    folder = new_folder(spark, "replay")
+    files_per_batch = max(1, math.ceil(history.count() / batches / rows_per_file))
+    history.repartitionByRange(batches * files_per_batch, *order).write.parquet(folder)
+    reader = spark.readStream.schema(history.schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
