@@ -6,7 +6,7 @@ from indexwake.analysis.sessions import session_returns, sessions, with_benchmar
 from indexwake.functions.numbers import holding_return, relative_change
 from indexwake.functions.sql import assign, named, over
 from indexwake.operators.lookup import attach
-from indexwake.operators.series import along_series, rows_around
+from indexwake.operators.series import along_series, rows_around, trailing_mean
 from indexwake.sources.bars import first_bars
 from indexwake.study.enrichment import HAS_EXCESS
 from indexwake.study.hedges import DEFAULT_BENCHMARK
@@ -83,12 +83,8 @@ def abnormal_volume(actions: DataFrame, bars: DataFrame, baseline_days: int = 60
     Normal is the mean over the ``baseline_days`` bars before the entry. Negative volumes are
     unknown. Keeps the actions whose window holds a bar.
     """
-    earlier_days = along_series(f"ROWS BETWEEN {baseline_days} PRECEDING AND 1 PRECEDING")
-    volumes = (
-        first_bars(bars)
-        .selectExpr("symbol", "date", "IF(volume >= 0, double(volume), NULL) AS volume")
-        .selectExpr("*", f"avg(volume) {earlier_days} AS normal_volume")
-    )
+    known = first_bars(bars).selectExpr("symbol", "date", "IF(volume >= 0, volume, NULL) AS volume")
+    volumes = trailing_mean(known, "volume", baseline_days, name="normal_volume")
     baseline = "min_by(normal_volume, date)"
     ratios = (
         rows_in_windows(distinct_windows(actions), volumes)

@@ -1,52 +1,74 @@
 """Hedging each action with the most similar stock of its sector."""
 
+import math
+
 from pyspark.sql import DataFrame
 
 from indexwake.analysis.sectors import with_listing
 from indexwake.analysis.trading_days import latest_trading_day
-from indexwake.functions.sql import named
+from indexwake.functions.sql import EARLIER, assign, over
 from indexwake.operators.lookup import attach
-from indexwake.operators.ordered import OrderedGroups
-from indexwake.scratch import checkpoint
+from indexwake.scratch import checkpoint, lookup_table
 from indexwake.sources.bars import first_bars
 from indexwake.study.enrichment import enrich
 from indexwake.study.hedges import PerActionHedge
 
+BARS_PER_BAND = 10_000_000
+
 
-def nearest_peers(bars: DataFrame, listings: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``peer_symbol`` for each ``symbol`` and ``date`` of ``wanted`` that has one.
+def nearest_peers(
+    bars: DataFrame, listings: DataFrame, wanted: DataFrame, bars_per_band: int = BARS_PER_BAND
+) -> DataFrame:
+    """The ``peer_symbol`` of each ``symbol`` and ``date`` in ``wanted`` with a sector and turnover.
 
     It is the other symbol of the sector with the closest turnover on that date, the lowest on a
     tie. In turnover order it stands next to the symbol, so one sort replaces comparing all pairs.
+
+    A sector's day is sorted in bands of turnover, which get narrower as the table grows so that
+    each still fits a task. Only the two ends of a band need a second look, at the next band.
     """
-    turnovers = (
-        first_bars(bars)
-        .where("close > 0 AND volume > 0")
-        .selectExpr("symbol", "date", "close * volume AS turnover")
+    days = first_bars(bars)
+    turnovers = days.where("close > 0 AND volume > 0").selectExpr(
+        "symbol", "date", "close * volume AS turnover"
+    )
+    flags = lookup_table(wanted.distinct().selectExpr("*", "true AS is_wanted"))
+    market = (
+        with_listing(turnovers, listings)
+        .where("sector IS NOT NULL")
+        .join(flags, ["symbol", "date"], "left")
+        .selectExpr("*", f"floor(ln(turnover) * {math.ceil(days.count() / bars_per_band)}) AS band")
+    )
+
+    # Looking down, a tie needs the lowest symbol of a turnover, not the one in the row before.
+    stock, order = "struct(turnover, symbol)", ["turnover", "symbol"]
+    band = ["date", "sector", "band"]
+    within_bands = (
+        market.selectExpr(
+            "*",
+            f"IF(lag(turnover) {over(band, order)} = turnover, NULL, {stock}) AS lowest_of_tie",
+            f"lead({stock}) {over(band, order)} AS above",
+        )
+        .selectExpr("*", f"last(lowest_of_tie, true) {over(band, order, EARLIER)} AS below")
+        .selectExpr("*", "below IS NULL OR above IS NULL AS is_end")
+        .where("is_wanted OR is_end")
+    )
+    ends = over(["date", "sector", "IF(is_end, NULL, symbol)"], order)
+    across_bands = assign(
+        within_bands,
+        below=f"coalesce(below, lag(coalesce(lowest_of_tie, below)) {ends})",
+        above=f"coalesce(above, lead({stock}) {ends})",
     )
-    market = with_listing(turnovers, listings).where("sector IS NOT NULL")
-    ranked = OrderedGroups.by_range(market, ["sector", "date"], ["turnover", "symbol"])
-    sandwiched = ranked.neighbours(
-        previous={"turnover_below": "turnover"}, following={"above": "struct(turnover, symbol)"}
-    ).join(wanted.distinct(), ["symbol", "date"], "left_semi")
-
-    # The row below has the highest symbol of its turnover, and a tie needs the lowest.
-    level = ["sector", "date", "turnover_below"]
-    lowest_symbols = (
-        ranked.rows.withColumnRenamed("turnover", "turnover_below")
-        .groupBy(*level)
-        .agg(*named(symbol_below="min(symbol)"))
+    down, up = (
+        f"nvl2({side}, struct(abs({side}.turnover - turnover) AS distance, {side}.symbol), NULL)"
+        for side in ("below", "above")
     )
-    below = "struct(turnover - turnover_below AS distance, symbol_below AS symbol)"
-    above = "struct(above.turnover - turnover AS distance, above.symbol AS symbol)"
-    nearest = f"least(nvl2(symbol_below, {below}, NULL), nvl2(above, {above}, NULL))"
-    return attach(sandwiched, lowest_symbols, level).selectExpr(
-        "symbol", "date", f"{nearest}.symbol AS peer_symbol"
+    return across_bands.where("is_wanted").selectExpr(
+        "symbol", "date", f"least({down}, {up}).symbol AS peer_symbol"
     )
 
 
 def hedge_with_peers(actions: DataFrame, bars: DataFrame, listings: DataFrame) -> DataFrame:
-    """Enrich each action against its peer on ``match_date``, the last bar up to the announcement."""
+    """Enrich each action against its peer on ``match_date``, its last bar up to ``ann_date``."""
     matched = checkpoint(latest_trading_day(actions, bars, "ann_date", "match_date"))
     wanted = matched.selectExpr("ticker AS symbol", "match_date AS date")
     peers = nearest_peers(bars, listings, wanted)

@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from indexwake.analysis.sessions import session_returns
 from indexwake.functions.numbers import relative_change
 from indexwake.functions.sql import SO_FAR, assign, named, over
-from indexwake.operators.intervals import interval_join
+from indexwake.operators.intervals import Intervals
 from indexwake.operators.lookup import attach
 from indexwake.operators.ordered import OrderedGroups
-from indexwake.sources.bars import first_bars
 from indexwake.sources.securities import share_adjustments
 from indexwake.study.hedges import DEFAULT_BENCHMARK
-from indexwake.study.windows import WINDOW_KEYS, attach_windows, distinct_windows, rows_in_windows
+from indexwake.study.windows import WINDOW_KEYS, attach_windows, bars_in_windows, distinct_windows
 
 
 def window_excursions(actions: DataFrame, bars: DataFrame) -> DataFrame:
@@ -23,7 +22,7 @@ def window_excursions(actions: DataFrame, bars: DataFrame) -> DataFrame:
     """
     so_far = over(WINDOW_KEYS, ["date"], SO_FAR)
     path = (
-        rows_in_windows(distinct_windows(actions), first_bars(bars))
+        bars_in_windows(distinct_windows(actions), bars)
         .selectExpr("*", f"first(open) {so_far} AS paid", f"max(close) {so_far} AS highest_close")
         .where("paid > 0 AND close > 0")
     )
@@ -51,17 +50,12 @@ def adjusted_returns(enriched: DataFrame, corporate_actions: DataFrame) -> DataF
         _entry_day="date(entry_date)",
         _exit_day="date(exit_date)",
     )
-    applying = interval_join(
-        held.select(*keys).distinct(),
-        share_adjustments(corporate_actions).withColumnRenamed("symbol", "ticker"),
-        ["ticker"],
-        after="_entry_day",
-        until="_exit_day",
-        at="ex_date",
-    )
+    windows = Intervals(held.select(*keys).distinct(), ["ticker"], "_entry_day", "_exit_day")
+    notices = share_adjustments(corporate_actions).withColumnRenamed("symbol", "ticker")
     shares = F.product("ratio").over(Window.partitionBy(*keys).orderBy("ex_date"))
     adjustments = (
-        applying.withColumn("shares", shares)
+        windows.join(notices, "ex_date")
+        .withColumn("shares", shares)
         .groupBy(*keys)
         .agg(*named(split_factor="max_by(shares, ex_date)", dividends="sum(cash * shares)"))
     )
@@ -84,8 +78,9 @@ def long_short_portfolio(
         .where("longs + shorts > 0")
     )
     returns = session_returns(bars, benchmark).where("abnormal_return IS NOT NULL")
+    held = Intervals(positions, ["symbol"], "entry_date", "exit_date")
     days = (
-        interval_join(positions, returns, ["symbol"], after="entry_date", until="exit_date", at="date")
+        held.join(held.candidates(returns, "date"), "date")
         .groupBy("date")
         .agg(
             *named(

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from indexwake.functions.numbers import sample_std, standard_score, win_rate
 from indexwake.functions.sql import EARLIER, assign, double, named, over
+from indexwake.limits import rows_per_task
 from indexwake.operators.lookup import attach
-from indexwake.operators.quantiles import MAX_VALUES_PER_TASK, aggregate_with_quantiles
+from indexwake.operators.quantiles import aggregate_with_quantiles
 from indexwake.scratch import lookup_table, measured, scratch_table
 from indexwake.study.enrichment import HAS_EXCESS
 from indexwake.study.outliers import DEFAULT_THRESHOLD, exceeds, score_outliers
@@ -102,19 +103,17 @@ def trailing_outliers(enriched: DataFrame, threshold: float = DEFAULT_THRESHOLD)
     return assign(joined, z_score=score, is_outlier=exceeds(score, threshold)).drop("_mean", "_std")
 
 
-def sigma_clipped_summary(
-    enriched: DataFrame, threshold: float = 3.0, max_values: int = MAX_VALUES_PER_TASK
-) -> DataFrame:
+def sigma_clipped_summary(enriched: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Remove each group's outliers again and again until none is left, and describe the rest.
 
-    A group that is counted to have at most ``max_values`` returns is finished within one task.
-    Larger groups are clipped together, with one shuffle-free aggregate per step.
+    A group that is counted and found to fit one task is finished there. Larger groups are clipped
+    together, with one map-side aggregate per step.
     """
     if threshold < 1:
         raise ValueError("A threshold below one standard deviation could remove every value")
     returns = enriched.where(HAS_EXCESS).select("classification", "excess_return")
     sizes = returns.groupBy("classification").agg(*named(kept_count="count(*)"))
-    large = lookup_table(sizes.where(f"kept_count > {max_values}"))
+    large = lookup_table(sizes.where(f"kept_count > {rows_per_task(enriched.sparkSession)}"))
 
     def clip_group(group: pd.DataFrame) -> pd.DataFrame:
         label, values = group["classification"].iat[0], group["excess_return"].to_numpy()

@@ -3,25 +3,36 @@
 from pyspark.sql import DataFrame
 
 from indexwake.operators.asof import asof_join
+from indexwake.operators.day_filter import DayFilter
 from indexwake.operators.lookup import attach
-from indexwake.scratch import checkpoint
+from indexwake.scratch import checkpoint, lookup_table
 from indexwake.sources.bars import first_bars
 
 
 def next_trading_day(actions: DataFrame, bars: DataFrame, time: str, name: str) -> DataFrame:
     """Append the date of the ticker's earliest bar strictly after ``time``, however far away."""
-    return _nearest_day(actions, bars, time, name, direction="forward", inclusive=False)
+    return _nearest_day(actions, bars, time, name, is_next=True)
 
 
 def latest_trading_day(actions: DataFrame, bars: DataFrame, time: str, name: str) -> DataFrame:
     """Append the date of the ticker's latest bar on or before ``time``, however far back."""
-    return _nearest_day(actions, bars, time, name, direction="backward", inclusive=True)
-
-
-def _nearest_day(actions: DataFrame, bars: DataFrame, time: str, name: str, **search) -> DataFrame:
-    days = first_bars(bars).select("symbol", "date")
-    columns = {"keys": {"ticker": "symbol"}, "history_time": "date", "values": {name: "date"}}
-    return asof_join(actions, days, time=time, **columns, **search)
+    return _nearest_day(actions, bars, time, name, is_next=False)
+
+
+def _nearest_day(
+    actions: DataFrame, bars: DataFrame, time: str, name: str, is_next: bool
+) -> DataFrame:
+    asked = DayFilter(actions.selectExpr("ticker AS symbol", time), ["symbol"], time, time)
+    return asof_join(
+        actions,
+        checkpoint(asked.nearest_to_marks(bars, "date", pick="min" if is_next else "max")),
+        keys={"ticker": "symbol"},
+        time=time,
+        history_time="date",
+        values={name: "date"},
+        direction="forward" if is_next else "backward",
+        inclusive=not is_next,
+    )
 
 
 def prices_on_event_dates(actions: DataFrame, bars: DataFrame) -> DataFrame:
@@ -30,11 +41,8 @@ def prices_on_event_dates(actions: DataFrame, bars: DataFrame) -> DataFrame:
     No nearby date stands in. One scan of the bars serves both dates.
     """
     wanted = actions.selectExpr("ticker AS symbol", "explode(array(ann_date, eff_date)) AS date")
-    prices = checkpoint(
-        first_bars(bars)
-        .select("symbol", "date", "open", "close")
-        .join(wanted.distinct(), ["symbol", "date"], "left_semi")
-    )
+    nearby = DayFilter(wanted, ["symbol"], "date", "date").marked(bars, "date")
+    prices = lookup_table(first_bars(nearby).select("symbol", "date", "open", "close"))
     announced = prices.selectExpr("symbol AS ticker", "date AS ann_date", "close AS ann_close")
     effective = prices.selectExpr(
         "symbol AS ticker", "date AS eff_date", "open AS eff_open", "close AS eff_close"

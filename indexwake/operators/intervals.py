@@ -4,42 +4,41 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from indexwake.functions.dates import day_number
+from indexwake.operators.calendar_ring import explode_periods, period_of, place_on_ring
+from indexwake.operators.day_filter import DayFilter
+from indexwake.scratch import lookup_table
 
 SLOT_DAYS = 16
-SLOT_COUNT = 128
-
-
-def interval_join(
-    intervals: DataFrame,
-    points: DataFrame,
-    keys: Sequence[str],
-    *,
-    after: str,
-    until: str,
-    at: str,
-) -> DataFrame:
-    """Pair each interval with the points of its key for which ``after < at <= until``.
-
-    The calendar is wound onto a ring of slots, and the slot becomes part of the join key. A point
-    has one slot and an interval those it touches, so no pair comes twice, a hot key spreads over
-    many tasks, and a short interval meets only a few points. Because the ring closes, even an
-    interval with a placeholder end such as 9999-12-31 becomes at most ``SLOT_COUNT`` rows.
+
+
+class Intervals:
+    """Rows that each cover, for their ``keys``, the times ``after`` one column ``until`` another.
+
+    The start is exclusive and the end inclusive. A slot of the calendar ring becomes part of the
+    join key. A point has one slot and an interval those it touches, so no pair comes twice, a hot
+    key spreads over many tasks, and a short interval meets only a few points.
     """
-    first, last = _period(after), _period(until)
-    periods = f"sequence({first}, least({last}, {first} + {SLOT_COUNT - 1}))"
-    slotted_intervals = (
-        intervals.where(f"{after} < {until}")
-        .selectExpr("*", f"explode({periods}) AS _period")
-        .selectExpr("* EXCEPT (_period)", f"pmod(_period, {SLOT_COUNT}) AS _slot")
-    )
-    slotted_points = points.selectExpr("*", f"pmod({_period(at)}, {SLOT_COUNT}) AS _slot")
-    return (
-        slotted_intervals.join(slotted_points, [*keys, "_slot"])
-        .where(f"{after} < {at} AND {at} <= {until}")
-        .drop("_slot")
-    )
-
-
-def _period(moment: str) -> str:
-    return f"({day_number(moment)} DIV {SLOT_DAYS})"
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], after: str, until: str):
+        self._keys, self._after, self._until = keys, after, until
+        pieces = explode_periods(rows, after, until, SLOT_DAYS)
+        # Size estimates ignore how explode multiplies rows, so a broadcast is not left to them.
+        self._pieces = lookup_table(pieces, otherwise="merge")
+
+    def join(self, points: DataFrame, at: str) -> DataFrame:
+        """Pair each interval with the points of its key whose time ``at`` it covers."""
+        pieces = self._pieces.selectExpr("* EXCEPT (_period)", _slot("_period"))
+        return (
+            pieces.join(points.selectExpr("*", _slot(period_of(at, SLOT_DAYS))), [*self._keys, "_slot"])
+            .where(f"{self._after} < {at} AND {at} <= {self._until}")
+            .drop("_slot")
+        )
+
+    def candidates(self, points: DataFrame, at: str) -> DataFrame:
+        """``points`` without most of those that no interval covers, found without a shuffle."""
+        whole = self._pieces.where(f"_period = {period_of(self._after, SLOT_DAYS)}").drop("_period")
+        return DayFilter(whole, self._keys, self._after, self._until).marked(points, at)
+
+
+def _slot(period: str) -> str:
+    return f"{place_on_ring(period, SLOT_DAYS)} AS _slot"

@@ -8,15 +8,16 @@ what every block inherits from the others, and that inheritance enters the block
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 
 from indexwake.functions.dates import day_number
 from indexwake.functions.sql import EARLIER, SO_FAR, assign, named, over
+from indexwake.limits import rows_per_task
 from indexwake.scratch import checkpoint, measured
 
 BLOCK_DAYS = 32
-BLOCK_ROWS = 200_000
 
 _WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
@@ -54,27 +55,22 @@ class OrderedGroups:
     @classmethod
     def by_time(
         cls, rows: DataFrame, keys: Sequence[str], time: str, ties: Sequence[str] = ()
-    ) -> "OrderedGroups":
+    ) -> Self:
         """Cut by calendar period. For rows already reduced to a few per key and instant."""
         blocked = rows.selectExpr("*", f"{day_number(time)} DIV {BLOCK_DAYS} AS _block")
         return cls(blocked, keys, [time], ties)
 
     @classmethod
-    def by_range(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        block_rows: int = BLOCK_ROWS,
-    ) -> "OrderedGroups":
+    def by_range(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Cut into blocks of about equal size. For rows that are unique in keys and order.
 
         Range boundaries come from a sample, so the blocks are checkpointed to keep them fixed
         when tasks are run again.
         """
         rows, size = measured(checkpoint, rows, total="count(*)")
-        if size["total"] > block_rows:
-            ranged = rows.repartitionByRange(math.ceil(size["total"] / block_rows), *keys, *order)
+        blocks = math.ceil(size["total"] / rows_per_task(rows.sparkSession))
+        if blocks > 1:
+            ranged = rows.repartitionByRange(blocks, *keys, *order)
             rows = checkpoint(ranged.selectExpr("*", "spark_partition_id() AS _block"))
         return cls(rows, keys, order)
 

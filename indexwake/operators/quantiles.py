@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indexwake.functions.sql import assign, double, named
+from indexwake.limits import rows_per_task
 from indexwake.operators.lookup import attach
 from indexwake.scratch import lookup_table
 
-MAX_VALUES_PER_TASK = 100_000
-
 # A pass cuts the bracket into _STEPS parts, with a rank error of a tenth of a part, and keeps at
 # most four parts. It so narrows the bracket by more than _NARROWING.
 _STEPS = 250
@@ -29,7 +28,6 @@ def aggregate_with_quantiles(
     value: str,
     quantiles: Mapping[str, float],
     measures: Mapping[str, str] | None = None,
-    max_values: int = MAX_VALUES_PER_TASK,
 ) -> DataFrame:
     """Group ``rows`` and take exact, linearly interpolated quantiles of a finite ``value``.
 
@@ -39,7 +37,7 @@ def aggregate_with_quantiles(
     # _is_null keeps nulls away from the brackets, and gives an ungrouped table a join key.
     rows = assign(rows, _value=f"double({value})", _is_null=f"({value}) IS NULL")
     groups = [*keys, "_is_null"]
-    brackets = _brackets(rows.where("NOT _is_null"), groups, quantiles, max_values)
+    brackets = _brackets(rows.where("NOT _is_null"), groups, quantiles)
     if brackets is None:
         clamped = dict.fromkeys(quantiles, "_value")
     else:
@@ -50,9 +48,10 @@ def aggregate_with_quantiles(
 
 
 def _brackets(
-    rows: DataFrame, groups: Sequence[str], quantiles: Mapping[str, float], max_values: int
+    rows: DataFrame, groups: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame | None:
     """A (low, high) pair per quantile for each oversized group; ``None`` if there is none."""
+    max_values = rows_per_task(rows.sparkSession)
     oversized = rows.groupBy(*groups).agg(*named(_size="count(*)")).where(f"_size > {max_values}")
     largest = oversized.orderBy(F.desc("_size")).first()
     if largest is None:

@@ -1,8 +1,9 @@
 """Counting along a symbol's daily series: so many rows before and after a moment."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegralType
 
-from indexwake.functions.sql import assign, named, over
+from indexwake.functions.sql import EARLIER, assign, named, over
 from indexwake.operators.lookup import attach
 
 MIN_PAGE_ROWS = 64
@@ -17,6 +18,23 @@ def along_series(frame: str = "") -> str:
     return over(["symbol"], ["date"], frame)
 
 
+def trailing_mean(series: DataFrame, column: str, rows: int, name: str) -> DataFrame:
+    """Append the mean of the non-null values of ``column`` in the ``rows`` rows before each one.
+
+    Spark adds up a sliding frame afresh for every row. Whole numbers allow a running total of what
+    enters and leaves the frame instead, which in decimals can neither overflow nor drift.
+    """
+    if not isinstance(series.schema[column].dataType, IntegralType):
+        frame = along_series(f"ROWS BETWEEN {rows} PRECEDING AND 1 PRECEDING")
+        return series.selectExpr("*", f"avg({column}) {frame} AS {name}")
+    change = f"CAST(coalesce({column}, 0) AS decimal(19, 0)) - coalesce(_leaving, 0)"
+    total = f"sum({change}) {along_series(EARLIER)}"
+    count = f"sum(int({column} IS NOT NULL) - int(_leaving IS NOT NULL)) {along_series(EARLIER)}"
+    return series.selectExpr("*", f"lag({column}, {rows}) {along_series()} AS _leaving").selectExpr(
+        "* EXCEPT (_leaving)", f"try_divide(double({total}), {count}) AS {name}"
+    )
+
+
 def rows_around(
     anchors: DataFrame, series: DataFrame, *, symbol: str, time: str, before: int, after: int
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indexwake.functions.sql import named
-from indexwake.operators.intervals import interval_join
+from indexwake.operators.intervals import Intervals
 from indexwake.operators.lookup import attach
 from indexwake.operators.series import along_series
 from indexwake.scratch import checkpoint, scratch_table
@@ -87,14 +87,7 @@ def missing_bar_gaps(bars: DataFrame, benchmark: str = DEFAULT_BENCHMARK) -> Dat
     pauses = steps.selectExpr("symbol", "previous", "date - 1 AS pause_end").where(
         "previous < pause_end"
     )
-    missed = interval_join(
-        pauses.select(*pause).distinct(),
-        market_days,
-        keys=[],
-        after="previous",
-        until="pause_end",
-        at="market_day",
-    )
+    missed = Intervals(pauses.select(*pause).distinct(), [], *pause).join(market_days, "market_day")
     gaps = missed.groupBy(*pause).agg(
         *named(gap_start="min(market_day)", gap_end="max(market_day)", missing_days="count(*)")
     )

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from indexwake.functions.sql import named, quoted
-
-BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+from indexwake.limits import broadcast_bytes
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,14 +60,16 @@ def measured(
     return stored, observation.get
 
 
-def lookup_table(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def lookup_table(rows: DataFrame, otherwise: str | None = None) -> DataFrame:
     """Checkpoint a side that is usually small, and broadcast it only if it measures small.
 
-    Beyond the limit it joins by shuffle like any other table.
+    Beyond the limit it joins like any other table, or with the join hint ``otherwise``.
     """
     row_bytes = " + ".join(_field_bytes(field) for field in rows.schema)
     stored, size = measured(checkpoint, rows, total=f"coalesce(sum(8 + {row_bytes}), 0)")
-    return F.broadcast(stored) if size["total"] <= limit_bytes else stored
+    if size["total"] <= broadcast_bytes(rows.sparkSession):
+        return F.broadcast(stored)
+    return stored.hint(otherwise) if otherwise else stored
 
 
 def _field_bytes(field: StructField) -> str:

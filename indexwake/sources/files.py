@@ -29,7 +29,17 @@ def load(reader: DataFrameReader, path: Location, what: str) -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, path: Location, what: str) -> DataFrame:
-    """Open a Parquet file or folder."""
+    """Open a Parquet file or folder.
+
+    Spark refuses the nanosecond timestamps that pandas writes unless the session reads them as
+    integers. That is switched on when first needed, and affects no file that was readable before.
+    """
+    try:
+        return load(spark.read.format("parquet"), path, what)
+    except AnalysisException as error:
+        if "TIMESTAMP(NANOS" not in str(error):
+            raise
+    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
     return load(spark.read.format("parquet"), path, what)
 
 

@@ -10,6 +10,14 @@ from indexwake.sources.tables import AppendTable, KeyedTable
 
 DEDUPLICATION_LANES = 64
 
+# State that never expires outgrows the heap, so it is kept in RocksDB unless the session chooses.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A stream that maintains tables in ``folder``.
@@ -68,6 +76,18 @@ class AggregateJob(StreamJob):
     table_name: str
     keys: list[str]
 
+    def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
+        # A query copies its session's settings as it starts, so the session can have its own back.
+        settings = streams[0].sparkSession.conf
+        unset = [name for name in _STATE_SETTINGS if settings.get(name, None) is None]
+        for name in unset:
+            settings.set(name, _STATE_SETTINGS[name])
+        try:
+            return super().start(*streams, **trigger)
+        finally:
+            for name in unset:
+                settings.unset(name)
+
     def store(self, rows: DataFrame, batch: int) -> None:
         if not self.keyed_table(self.table_name, self.keys).write(rows, batch):
             # The state only moves on when the batch is computed, even if its output is stored.

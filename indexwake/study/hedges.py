@@ -15,7 +15,9 @@ from indexwake.scratch import lookup_table
 from indexwake.sources.bars import first_bars
 from indexwake.study.windows import WINDOW_KEYS, attach_windows, distinct_windows, quote_windows
 
+# The default benchmark, and the names by which a configuration chooses its hedge.
 DEFAULT_BENCHMARK = "QQQ"
+HEDGE_NAMES = ("single_benchmark", "no_hedge")
 
 HEDGE_COLUMNS = ("hedge_entry_open", "hedge_exit_close", "hedge_return")
 HEDGE_DATES = ("ann_date", "eff_date", "entry_date", "exit_date")
@@ -92,10 +94,9 @@ class CustomHedge(Hedge):
 
 def hedge_by_name(name: str, symbol: str | None = None) -> Hedge:
     """The hedge that a configuration names: ``single_benchmark`` or ``no_hedge``."""
-    hedges = {"single_benchmark": BenchmarkHedge(symbol or DEFAULT_BENCHMARK), "no_hedge": NoHedge()}
-    if name not in hedges:
-        raise ValueError(f"There is no hedge named {name!r}; choose from {list(hedges)}")
-    return hedges[name]
+    if name not in HEDGE_NAMES:
+        raise ValueError(f"There is no hedge named {name!r}; choose from {HEDGE_NAMES}")
+    return NoHedge() if name == "no_hedge" else BenchmarkHedge(symbol or DEFAULT_BENCHMARK)
 
 
 def basket_hedge(members: Sequence[str]) -> CustomHedge:

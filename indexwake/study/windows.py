@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indexwake.errors import require_columns
+from indexwake.functions.dates import read_dates
 from indexwake.functions.numbers import finite
 from indexwake.functions.sql import named
-from indexwake.operators.intervals import interval_join
+from indexwake.operators.intervals import Intervals
 from indexwake.operators.lookup import attach
 from indexwake.sources.bars import first_bars
 
@@ -27,7 +28,16 @@ def distinct_windows(actions: DataFrame, symbols: Sequence[Column | str] = ("tic
 
 def rows_in_windows(windows: DataFrame, series: DataFrame) -> DataFrame:
     """Each window with every row of a ``symbol`` and ``date`` series that falls inside it."""
-    return interval_join(windows, series, ["symbol"], after="ann_date", until="eff_date", at="date")
+    intervals = Intervals(windows, ["symbol"], "ann_date", "eff_date")
+    return intervals.join(intervals.candidates(series, "date"), "date")
+
+
+def bars_in_windows(windows: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each window with its first bars. Most other bars are dropped in the scan, unshuffled."""
+    require_columns(bars, ["date", "symbol", "open", "close"], "the daily bars")
+    intervals = Intervals(windows, ["symbol"], "ann_date", "eff_date")
+    nearby = intervals.candidates(read_dates(bars, "date"), "date")
+    return intervals.join(first_bars(nearby), "date")
 
 
 def quote_windows(windows: DataFrame, bars: DataFrame, **measures: str) -> DataFrame:
@@ -36,7 +46,6 @@ def quote_windows(windows: DataFrame, bars: DataFrame, **measures: str) -> DataF
     A missing price never moves the entry or exit to another bar. ``bar_rows`` counts repeated bars
     each time. ``measures`` are further aggregates over the window's first bars.
     """
-    require_columns(bars, ["date", "symbol", "open", "close"], "the daily bars")
     quotes = named(
         entry_date="min(date)",
         exit_date="max(date)",
@@ -46,7 +55,7 @@ def quote_windows(windows: DataFrame, bars: DataFrame, **measures: str) -> DataF
         bar_rows="sum(bar_rows)",
         **measures,
     )
-    return rows_in_windows(windows, first_bars(bars)).groupBy(*WINDOW_KEYS).agg(*quotes)
+    return bars_in_windows(windows, bars).groupBy(*WINDOW_KEYS).agg(*quotes)
 
 
 def attach_windows(
