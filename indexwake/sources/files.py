@@ -1,6 +1,7 @@
 """Parquet and CSV files on any file system that Spark can reach."""
 
 import os
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -47,7 +48,7 @@ def write_parquet(rows: DataFrame, folder: Location, name: str) -> DataFrame:
     """Save ``rows`` as the output ``name`` in ``folder``, replacing it, and return the saved rows."""
     path = child(folder, name)
     rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
 def write_csv(rows: DataFrame, folder: Location, name: str) -> None:
@@ -60,7 +61,7 @@ def read_csv(spark: SparkSession, path: Location, schema: str, what: str) -> Dat
     reader = spark.read.format("csv").schema(schema).options(**_CSV_DIALECT)
     # With a null marker that never occurs, an empty field is null and a quoted one stays empty.
     strict = {"multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST", "nullValue": "\0"}
-    return load(reader.options(**strict), path, what)
+    return load(reader.options(**strict), literal_path(os.fspath(path)), what)
 
 
 def child(folder: Location, name: str) -> str:
@@ -68,6 +69,11 @@ def child(folder: Location, name: str) -> str:
     return f"{os.fspath(folder).rstrip('/')}/{name}"
 
 
+def literal_path(path: str) -> str:
+    """``path`` as a glob pattern that matches only itself. Spark reads every path as a pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from indexwake.functions.sql import over, quoted
 from indexwake.operators.lookup import attach
-from indexwake.sources.files import Location, child, matching_paths
+from indexwake.sources.files import Location, child, literal_path, matching_paths
 
 _COMPLETE_PART = re.compile(r"(.*/batch=(\d+)/part=([a-z]+)-\w+)/_SUCCESS")
 
@@ -59,7 +59,8 @@ class AppendTable:
         return "rows", rows
 
     def _parts(self) -> list[_Part]:
-        markers = matching_paths(self.spark, child(self.path, "batch=*/part=*/_SUCCESS"))
+        pattern = child(literal_path(self.path), "batch=*/part=*/_SUCCESS")
+        markers = matching_paths(self.spark, pattern)
         found = [_COMPLETE_PART.fullmatch(marker).groups() for marker in markers]
         by_batch = {int(batch): _Part(int(batch), kind, folder) for folder, batch, kind in found}
         return sorted(by_batch.values())
@@ -68,7 +69,7 @@ class AppendTable:
         if not parts:
             raise FileNotFoundError(f"No batch has been stored in {self.path}")
         reader = self.spark.read.option("basePath", self.path)
-        return reader.parquet(*[part.folder for part in parts]).drop("part")
+        return reader.parquet(*[literal_path(part.folder) for part in parts]).drop("part")
 
 
 class KeyedTable(AppendTable):
