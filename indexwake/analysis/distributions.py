@@ -108,7 +108,9 @@ def return_correlations(
     group = ["classification", "variable"]
     stacked = ", ".join(f"'{name}', double({name})" for name in variables)
     pairs = enriched.selectExpr(
-        "classification", f"stack({len(variables)}, {stacked}) AS (variable, x)", "excess_return AS y"
+        "classification",
+        f"stack({len(variables)}, {stacked}) AS (variable, x)",
+        "excess_return AS y",
     ).where("x IS NOT NULL AND y IS NOT NULL")
 
     tied = (

@@ -31,14 +31,7 @@ def abnormal_return_curve(
         .agg(*named(n="count(*)"))
     )
     returns = session_returns(bars, benchmark).select("symbol", "date", "abnormal_return")
-    around = rows_around(
-        announcements,
-        returns,
-        symbol="ticker",
-        time="ann_date",
-        before=days_before,
-        after=days_after + 1,
-    )
+    around = rows_around(announcements, returns, "ticker", "ann_date", days_before, days_after + 1)
     curve = (
         around.selectExpr(
             "classification",
@@ -55,6 +48,32 @@ def abnormal_return_curve(
     return assign(curve, cumulative_abnormal_return=f"sum(mean_abnormal_return) {so_far}")
 
 
+def announcement_gaps(
+    actions: DataFrame, bars: DataFrame, benchmark: str = DEFAULT_BENCHMARK
+) -> DataFrame:
+    """Append the move from the last close up to the announcement to the entry's open.
+
+    That is the part of the reaction that is over before anyone can trade, and that the study
+    leaves out. The benchmark trades on exactly the same two dates. Keeps the actions that have an
+    entry and a bar before it.
+    """
+    prices = _paired_prices(bars, benchmark)
+    stock = holding_return("eve.close", "entry.open")
+    market = holding_return("eve.benchmark_close", "entry.benchmark_open")
+    return (
+        rows_around(actions, prices, "ticker", "ann_date", before=1, after=1)
+        .selectExpr("* EXCEPT (earlier, later)", "get(earlier, 0) AS eve", "get(later, 0) AS entry")
+        .where("eve IS NOT NULL AND entry.date <= eff_date")
+        .selectExpr(
+            "* EXCEPT (eve, entry)",
+            "eve.date AS last_close_date",
+            "entry.date AS entry_date",
+            f"{stock} AS gap_return",
+            f"{stock} - {market} AS excess_gap_return",
+        )
+    )
+
+
 def post_effective_reversal(
     enriched: DataFrame, bars: DataFrame, days: int = 10, benchmark: str = DEFAULT_BENCHMARK
 ) -> DataFrame:
@@ -112,23 +131,23 @@ def timing_grid(
 
     Delays and shifts count the stock's own bars, and the benchmark trades on exactly those dates.
     """
-    prices = with_benchmark(
-        first_bars(bars).select("symbol", "date", "open", "close"), benchmark, "open", "close"
-    )
+    prices = _paired_prices(bars, benchmark)
     windows = actions.groupBy("classification", "ticker", "ann_date", "eff_date").agg(
         *named(n="count(*)")
     )
     # The same reach at both ends lets the two joins share one paged copy of the prices.
     reach = {"before": max_exit_shift + 1, "after": max(max_entry_delay + 1, max_exit_shift)}
     entered = (
-        rows_around(windows, prices, symbol="ticker", time="ann_date", **reach)
+        rows_around(windows, prices, "ticker", "ann_date", **reach)
         .where("get(later, 0).date <= eff_date")
-        .selectExpr("* EXCEPT (earlier, later)", f"slice(later, 1, {max_entry_delay + 1}) AS entries")
+        .selectExpr(*windows.columns, f"slice(later, 1, {max_entry_delay + 1}) AS entries")
+        # Two joins that share a partitioning cannot have a hot ticker split.
+        .hint("rebalance")
     )
     stock = holding_return("bought.open", "sold.close")
     market = holding_return("bought.benchmark_open", "sold.benchmark_close")
     return (
-        rows_around(entered, prices, symbol="ticker", time="eff_date", **reach)
+        rows_around(entered, prices, "ticker", "eff_date", **reach)
         .selectExpr("*", "posexplode(concat(earlier, later)) AS (exit_position, sold)")
         .selectExpr("*", "exit_position + 1 - array_size(earlier) AS exit_shift")
         .selectExpr("*", "posexplode(entries) AS (entry_delay, bought)")
@@ -143,3 +162,8 @@ def timing_grid(
             )
         )
     )
+
+
+def _paired_prices(bars: DataFrame, benchmark: str) -> DataFrame:
+    prices = first_bars(bars).select("symbol", "date", "open", "close")
+    return with_benchmark(prices, benchmark, "open", "close")

@@ -6,7 +6,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from indexwake.analysis.index_history import overlapping_actions
 from indexwake.functions.sql import assign, double, named, over
+from indexwake.operators.lookup import attach
+from indexwake.operators.ordered import OrderedGroups
 from indexwake.operators.sharding import assign_shards, shard_counts
 from indexwake.scratch import checkpoint
 from indexwake.study.enrichment import HAS_EXCESS, enrich
@@ -61,6 +64,51 @@ def significance_tests(enriched: DataFrame) -> DataFrame:
     )
 
 
+def signed_rank_tests(enriched: DataFrame) -> DataFrame:
+    """Wilcoxon's test per classification, which one bad print cannot sway as it does a t statistic.
+
+    Non-zero excess returns are ranked by size, ties sharing their mean rank. ``signed_rank_z`` is
+    the sum of the signed ranks over its standard deviation if gains and losses were equally likely.
+    """
+    sizes = (
+        enriched.where("excess_return <> 0")
+        .groupBy("classification", *named(size="abs(excess_return)"))
+        .agg(*named(ties="count(*)", gains="count_if(excess_return > 0)"))
+    )
+    return (
+        OrderedGroups.by_range(sizes, ["classification"], ["size"])
+        .running(sums={"last": "ties"})
+        .selectExpr("*", "last - (ties - 1) / 2 AS rank")
+        .groupBy("classification")
+        .agg(
+            *named(
+                event_count="sum(ties)",
+                gain_rank_sum="sum(gains * rank)",
+                signed_rank_z="sum((2 * gains - ties) * rank) / sqrt(sum(ties * rank * rank))",
+            )
+        )
+    )
+
+
+def unconfounded_summary(enriched: DataFrame) -> DataFrame:
+    """The group summary of ``all`` actions, beside that of a ``clean`` sample.
+
+    The clean sample counts a change that was reported several times once, and leaves out every
+    change during which its stock had another pending. A gap between the two shows confounding.
+    """
+    change = ["ticker", "action", "ann_date", "eff_date"]
+    first_reports = enriched.groupBy(*change).agg(*named(event_id="min(event_id)"))
+    alone = overlapping_actions(checkpoint(first_reports)).where("overlap_count = 0")
+    identity = ["event_id", "action"]
+    samples = (
+        attach(enriched.where(HAS_EXCESS), alone.select(*identity, "overlap_count"), identity)
+        .selectExpr("*", "explode(array('all', 'clean')) AS sample")
+        .where("sample = 'all' OR overlap_count = 0")
+    )
+    keys = ["sample", "classification"]
+    return group_summary(checkpoint(samples.select(*keys, *MEASURED_COLUMNS)), keys)
+
+
 def placebo_study(
     actions: DataFrame,
     bars: DataFrame,

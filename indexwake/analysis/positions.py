@@ -1,15 +1,12 @@
-"""Actions seen as positions: their risk, their true return, and the portfolio they add up to."""
+"""Actions seen as positions: their risk, and the portfolio they add up to."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from indexwake.analysis.sessions import session_returns
 from indexwake.functions.numbers import relative_change
-from indexwake.functions.sql import SO_FAR, assign, named, over
+from indexwake.functions.sql import SO_FAR, named, over
 from indexwake.operators.intervals import Intervals
-from indexwake.operators.lookup import attach
 from indexwake.operators.ordered import OrderedGroups
-from indexwake.sources.securities import share_adjustments
 from indexwake.study.hedges import DEFAULT_BENCHMARK
 from indexwake.study.windows import WINDOW_KEYS, attach_windows, bars_in_windows, distinct_windows
 
@@ -38,32 +35,6 @@ def window_excursions(actions: DataFrame, bars: DataFrame) -> DataFrame:
     return attach_windows(actions, excursions, how="inner")
 
 
-def adjusted_returns(enriched: DataFrame, corporate_actions: DataFrame) -> DataFrame:
-    """Append the return with the splits and dividends that went ex while the stock was held.
-
-    A dividend is paid on the shares held after all splits up to its own date, and is not
-    reinvested. Keeps the actions that have a stock return.
-    """
-    keys = ["ticker", "_entry_day", "_exit_day"]
-    held = assign(
-        enriched.where("stock_return IS NOT NULL"),
-        _entry_day="date(entry_date)",
-        _exit_day="date(exit_date)",
-    )
-    windows = Intervals(held.select(*keys).distinct(), ["ticker"], "_entry_day", "_exit_day")
-    notices = share_adjustments(corporate_actions).withColumnRenamed("symbol", "ticker")
-    shares = F.product("ratio").over(Window.partitionBy(*keys).orderBy("ex_date"))
-    adjustments = (
-        windows.join(notices, "ex_date")
-        .withColumn("shares", shares)
-        .groupBy(*keys)
-        .agg(*named(split_factor="max_by(shares, ex_date)", dividends="sum(cash * shares)"))
-    )
-    adjusted = attach(held, adjustments, keys).fillna({"split_factor": 1.0, "dividends": 0.0})
-    total_return = relative_change("entry_open", "exit_close * split_factor + dividends")
-    return assign(adjusted, adjusted_return=total_return).drop("_entry_day", "_exit_day")
-
-
 def long_short_portfolio(
     enriched: DataFrame, bars: DataFrame, benchmark: str = DEFAULT_BENCHMARK
 ) -> DataFrame:

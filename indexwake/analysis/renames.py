@@ -19,7 +19,8 @@ def symbol_families(changes: DataFrame) -> DataFrame:
     rename. Cycles and mergers are allowed.
     """
     links = rename_links(changes)
-    members = connected_components(links, "old_symbol", "new_symbol").toDF("symbol", "family_symbol")
+    components = connected_components(links, "old_symbol", "new_symbol")
+    members = components.toDF("symbol", "family_symbol")
     arrivals = links.groupBy("new_symbol").agg(*named(arrival="max(struct(changed_on, change_id))"))
     families = (
         attach(members, arrivals, {"symbol": "new_symbol"})

@@ -45,7 +45,9 @@ def mad_outliers(enriched: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> D
     return scored.drop("_centre", "_mad")
 
 
-def threshold_sweep(enriched: DataFrame, thresholds: Sequence[float] = SWEPT_THRESHOLDS) -> DataFrame:
+def threshold_sweep(
+    enriched: DataFrame, thresholds: Sequence[float] = SWEPT_THRESHOLDS
+) -> DataFrame:
     """Per classification and threshold: how many outliers there are, and what the rest earn."""
     kept_return = "IF(is_beyond, NULL, excess_return)"
     return (

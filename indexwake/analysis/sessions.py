@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indexwake.functions.numbers import relative_change
+from indexwake.functions.sql import named
 from indexwake.operators.series import along_series
 from indexwake.scratch import lookup_table
 from indexwake.sources.bars import first_bars
@@ -18,11 +19,11 @@ def sessions(bars: DataFrame) -> DataFrame:
     return first_bars(bars).where("close > 0")
 
 
-def with_benchmark(series: DataFrame, benchmark: str, *columns: str) -> DataFrame:
-    """Append the benchmark's own ``columns`` at exactly each row's date, as ``benchmark_<name>``."""
+def with_benchmark(series: DataFrame, benchmark: str, *columns: str, on: str = "date") -> DataFrame:
+    """Append the benchmark's ``columns`` at exactly each row's date, as ``benchmark_<name>``."""
     renamed = [f"{name} AS benchmark_{name}" for name in columns]
-    calendar = series.where(F.col("symbol") == benchmark).selectExpr("date", *renamed)
-    return series.join(lookup_table(calendar), "date", "left")
+    calendar = series.where(F.col("symbol") == benchmark).selectExpr(on, *renamed)
+    return series.join(lookup_table(calendar), on, "left")
 
 
 def daily_returns(bars: DataFrame) -> DataFrame:
@@ -49,5 +50,5 @@ def daily_abnormal_returns(bars: DataFrame, benchmark: str = DEFAULT_BENCHMARK)
 
 def _since_previous(series: DataFrame, **prices: str) -> DataFrame:
     lagged = [f"lag({name}) {along_series()} AS prev_{name}" for name in ["date", *prices.values()]]
-    changes = [f"{relative_change(f'prev_{price}', price)} AS {name}" for name, price in prices.items()]
-    return series.selectExpr("*", *lagged).selectExpr("symbol", "date", "prev_date", *changes)
+    changes = {name: relative_change(f"prev_{price}", price) for name, price in prices.items()}
+    return series.selectExpr("*", *lagged).select("symbol", "date", "prev_date", *named(**changes))

@@ -65,7 +65,7 @@ def _jobs(options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="indexwake", description=__doc__)
     parser.add_argument("--master", help="the Spark master, if not given by spark-submit")
-    parser.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
+    parser.add_argument("--log-level", default="INFO", choices=["INFO", "WARNING", "ERROR"])
     commands = parser.add_subparsers(required=True)
 
     study = commands.add_parser("study", help="run the study on events and daily bars")

@@ -24,7 +24,7 @@ def current_versions(corrections: DataFrame) -> DataFrame:
 
 
 def corrected_bars(bars: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The first bars with all corrections applied at once, as a :class:`BarStore` would hold them."""
+    """The first bars with all corrections applied at once, without storing anything."""
     versions = current_versions(corrections)
     untouched = _as_versions(bars).join(versions, BAR_KEYS, "left_anti")
     return _standing(untouched.unionByName(versions))
@@ -45,7 +45,7 @@ class BarStore:
         self.table.write(_as_versions(bars), batch=0)
 
     def merge(self, corrections: DataFrame) -> None:
-        """Store the clean corrections that beat the stored versions; a repeat finds none that do."""
+        """Store the clean corrections that beat the stored versions. A repeat changes nothing."""
         stored = self.table.read().where("correction_id IS NOT NULL")
         known = stored.selectExpr(*BAR_KEYS, "struct(issued_at, correction_id) AS _stored")
         newer = attach(current_versions(corrections), known, BAR_KEYS).where(

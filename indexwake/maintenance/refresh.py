@@ -39,7 +39,8 @@ class StudyStore:
 
     def results(self, outlier_threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
         """All actions, flagged together, with the ``change`` that the latest run made to each."""
-        change = f"IF(run = {max(self.actions.batches(), default=0)}, change, 'unchanged') AS change"
+        latest_run = max(self.actions.batches(), default=0)
+        change = f"IF(run = {latest_run}, change, 'unchanged') AS change"
         flagged = flag_outliers(self.actions.read(), outlier_threshold)
         return flagged.selectExpr("* EXCEPT (run, change)", change)
 
@@ -58,8 +59,9 @@ class StudyStore:
 
         priced = enrich(due, collapse_bars(self.bars.read()), self.hedge)
         values = f"struct({', '.join([*new_actions.columns, *ENRICHMENT_COLUMNS])})"
+        before = stored.selectExpr(*ACTION_KEYS, f"{values} AS _before")
         return (
-            priced.join(stored.selectExpr(*ACTION_KEYS, f"{values} AS _before"), ACTION_KEYS, "left")
+            priced.join(before, ACTION_KEYS, "left")
             .where(f"_before IS DISTINCT FROM {values}")
             .selectExpr(*priced.columns, "nvl2(_before, 'updated', 'inserted') AS change")
         )

@@ -130,7 +130,8 @@ def isolation_outliers(
         scores = forest.score(np.where(np.isnan(values), stored["fill"], values))
         return shard[identity].assign(anomaly_score=scores)
 
-    forests = checkpoint(_training_pool(points, seed).groupBy(*group).applyInPandas(grow, _FOREST_SCHEMA))
+    pools = _training_pool(points, seed).groupBy(*group)
+    forests = checkpoint(pools.applyInPandas(grow, _FOREST_SCHEMA))
     forest_per_shard = attach(forests, counts, group).selectExpr(
         *forests.columns, "explode(sequence(0L, shard_count - 1)) AS shard"
     )

@@ -40,18 +40,12 @@ def market_model_returns(
         .selectExpr("symbol", "date", "daily_return AS y", "benchmark_return AS x")
     )
     announcements = results.select(*keys).distinct()
-    is_determined = f"count(*) >= {min_observations} AND {varies('x')}"
+    slope = f"IF(count(*) >= {min_observations} AND {varies('x')}, regr_slope(y, x), NULL)"
     lines = (
-        rows_around(announcements, returns, symbol="ticker", time="ann_date", before=lookback, after=0)
+        rows_around(announcements, returns, "ticker", "ann_date", before=lookback)
         .selectExpr(*keys, "inline(earlier)")
         .groupBy(*keys)
-        .agg(
-            *named(
-                observation_count="count(*)",
-                alpha=f"IF({is_determined}, regr_intercept(y, x), NULL)",
-                beta=f"IF({is_determined}, regr_slope(y, x), NULL)",
-            )
-        )
+        .agg(*named(observation_count="count(*)", alpha=f"avg(y) - {slope} * avg(x)", beta=slope))
     )
     return assign(
         attach(results, lines, keys),
@@ -104,7 +98,9 @@ def fitted_hedge_weights(
 
 def explain_excess_returns(enriched: DataFrame) -> DataFrame:
     """Regress the excess return on the ``EXPLANATORY_TERMS``, for additions and for deletions."""
-    usable = enriched.where(f"{HAS_EXCESS} AND event_type IN ('adhoc', 'annual') AND trade_est_mm > 0")
+    usable = enriched.where(
+        f"{HAS_EXCESS} AND event_type IN ('adhoc', 'annual') AND trade_est_mm > 0"
+    )
     terms = list(EXPLANATORY_TERMS)
     return (
         least_squares(assign(usable, **EXPLANATORY_TERMS), ["action"], "excess_return", terms)

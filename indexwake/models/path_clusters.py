@@ -18,7 +18,7 @@ def return_path_clusters(
     cluster_count: int = 4,
     benchmark: str = DEFAULT_BENCHMARK,
 ) -> DataFrame:
-    """Append ``final_return``, ``cluster`` and ``squared_distance`` to the actions with a full path.
+    """Append ``final_return``, ``cluster`` and ``squared_distance`` to actions with a full path.
 
     A path is the cumulative abnormal return over the first ``days`` sessions after the
     announcement, negated for deletions. Clustering starts from equal groups by final return and
@@ -27,7 +27,7 @@ def return_path_clusters(
     returns = session_returns(bars, benchmark).select("symbol", "date", "abnormal_return")
     results = enriched.where(HAS_EXCESS)
     reactions = (
-        rows_around(results, returns, symbol="ticker", time="ann_date", before=0, after=days)
+        rows_around(results, returns, "ticker", "ann_date", after=days)
         .selectExpr("* EXCEPT (earlier, later)", "array_compact(later.abnormal_return) AS _moves")
         .where(f"array_size(_moves) = {days}")
     )
@@ -43,6 +43,7 @@ def return_path_clusters(
         assign(reactions, **path).drop("_moves"),
         cuts=f"coalesce(percentile_approx(final_return, array({shares})), array())",
     )
-    first_split = " + ".join(["0", *(f"int(final_return > {double(cut)})" for cut in found["cuts"][:-1])])
+    cuts_passed = [f"int(final_return > {double(cut)})" for cut in found["cuts"][:-1]]
+    first_split = " + ".join(["0", *cuts_passed])
     clustered = refine_clusters(paths, coordinates, first_split, cluster_count)
     return clustered.drop(*coordinates[:-1])

@@ -44,12 +44,13 @@ def standardize_by_garch(
     announcements = results.select(*keys).distinct()
     fit = F.pandas_udf(fit_garch, ", ".join(f"{name} double" for name in _FIT_COLUMNS))
     fits = (
-        rows_around(announcements, returns, symbol="ticker", time="ann_date", before=lookback, after=0)
+        rows_around(announcements, returns, "ticker", "ann_date", before=lookback)
         .selectExpr(
             *keys,
             "bigint(coalesce(array_size(earlier), 0)) AS observation_count",
-            f"IF(array_size(earlier) >= {min_observations}, earlier.abnormal_return, array()) AS past",
+            "earlier.abnormal_return AS past",
         )
+        .withColumn("past", F.expr(f"IF(observation_count >= {min_observations}, past, array())"))
         .select(*keys, "observation_count", F.inline(F.array(fit("past"))))
     )
     persistence = "(garch_alpha + garch_beta)"
@@ -69,7 +70,7 @@ def standardize_by_garch(
 def fit_garch(histories: pd.Series) -> pd.DataFrame:
     """Fit a zero-mean model to every array of returns at once; NaN where nothing moves.
 
-    The long-run variance is set to the sample's, and the Gaussian quasi-likelihood is maximized over
+    The long-run variance is set to the sample's. The Gaussian quasi-likelihood is maximized over
     the two remaining parameters by a coarse grid and then a pattern search with halving steps.
     """
     fits = pd.DataFrame(np.nan, index=histories.index, columns=_FIT_COLUMNS)
@@ -96,7 +97,8 @@ def fit_garch(histories: pd.Series) -> pd.DataFrame:
 
     persistence, share = best
     _, next_day = _filter(squares, long_run, persistence, share)
-    fits.loc[moving.index] = np.c_[persistence * share, persistence * (1 - share), long_run, next_day]
+    alpha = persistence * share
+    fits.loc[moving.index] = np.c_[alpha, persistence - alpha, long_run, next_day]
     return fits
 
 
@@ -114,7 +116,8 @@ def _filter(
     squares: np.ndarray, long_run: np.ndarray, persistence: np.ndarray, share: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Run the variance recursion. Returns twice the negative log-likelihood and the forecast."""
-    constant, alpha, beta = long_run * (1 - persistence), persistence * share, persistence * (1 - share)
+    alpha, beta = persistence * share, persistence * (1 - share)
+    constant = long_run * (1 - persistence)
     variance, loss = long_run, 0
     # Before a history begins, shocks of the long-run size leave the variance where it is.
     for square in np.where(np.isnan(squares), long_run, squares):

@@ -26,7 +26,11 @@ _SIDES = ("action = 'add'", "action <> 'add'")
 # side is nearly free; a trait must earn its weight, so a short history predicts the base rates.
 _FEATURES = {
     **{f"double({side})": 3.0 for side in _SIDES},
-    **{f"double({side}) * coalesce(double({trait}), 0)": 0.1 for side in _SIDES for trait in _TRAITS},
+    **{
+        f"double({side}) * coalesce(double({trait}), 0)": 0.1
+        for side in _SIDES
+        for trait in _TRAITS
+    },
 }
 _NEWTON_STEPS = 25
 

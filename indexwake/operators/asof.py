@@ -54,7 +54,6 @@ def asof_join(
         " AND ".join(f"{name} IS NOT NULL" for name in [*keys, time])
     )
     ordered = OrderedGroups.by_time(timeline, list(keys), time, ties=["_side"])
-    match = {"_match": "_match"}
-    scanned = ordered.neighbours(previous=match) if backward else ordered.neighbours(following=match)
+    scanned = ordered.neighbours(**{"previous" if backward else "following": {"_match": "_match"}})
     matches = scanned.where("_side = 0").selectExpr(*keys, time, unpacked)
     return attach(rows, matches, [*keys, time])

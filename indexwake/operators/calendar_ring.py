@@ -1,7 +1,7 @@
-"""The calendar wound onto a ring and cut into periods, so that times can serve as join keys.
+"""The calendar wound onto a ring and cut into periods, so that days can serve as join keys.
 
 Because the ring closes, even a span with a placeholder end such as 9999-12-31 touches a bounded
-number of places on it. Period lengths are powers of two of days.
+number of places on it. Days are day numbers, and period lengths are powers of two.
 """
 
 from pyspark.sql import DataFrame
@@ -11,18 +11,20 @@ from indexwake.functions.dates import day_number
 RING_DAYS = 2_048
 
 
-def period_of(moment: str, days: int) -> str:
-    """The number of the period that holds a moment."""
-    return f"shiftright({day_number(moment)}, {days.bit_length() - 1})"
+def period_of(day: str, length: int) -> str:
+    """The number of the period that holds a day."""
+    return f"shiftright({day}, {length.bit_length() - 1})"
 
 
-def place_on_ring(period: str, days: int) -> str:
+def place_on_ring(period: str, length: int) -> str:
     """Where a period lies on the ring."""
-    return f"pmod({period}, {RING_DAYS // days})"
+    return f"pmod({period}, {RING_DAYS // length})"
 
 
-def explode_periods(spans: DataFrame, start: str, end: str, days: int, extra: int = 0) -> DataFrame:
-    """Each span once per ``_period`` that it touches, up to one turn and ``extra`` periods."""
-    first, last = period_of(start, days), period_of(end, days)
-    periods = f"sequence({first}, least({last}, {first} + {RING_DAYS // days - 1 + extra}))"
+def explode_periods(
+    spans: DataFrame, start: str, end: str, length: int, extra: int = 0
+) -> DataFrame:
+    """Each span of time once per ``_period`` that it touches, up to one turn and ``extra`` more."""
+    first, last = (period_of(day_number(moment), length) for moment in (start, end))
+    periods = f"sequence({first}, least({last}, {first} + {RING_DAYS // length - 1 + extra}))"
     return spans.where(f"{start} <= {end}").selectExpr("*", f"explode({periods}) AS _period")

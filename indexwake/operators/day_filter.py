@@ -13,6 +13,8 @@ from indexwake.operators.calendar_ring import explode_periods, period_of, place_
 FILTER_WORDS = 1 << 20
 
 _WORD_DAYS = 64
+_BIT = f"pmod(_day, {_WORD_DAYS})"
+_IS_MARKED = f"bit_get(_days, {_BIT}) = 1"
 
 
 class DayFilter:
@@ -24,7 +26,8 @@ class DayFilter:
 
     def __init__(self, spans: DataFrame, keys: Sequence[str], start: str, end: str):
         self._keys = keys
-        first_bit, last_bit = (f"({day_number(at)} - _period * {_WORD_DAYS})" for at in (start, end))
+        first_bit = f"({day_number(start)} - _period * {_WORD_DAYS})"
+        last_bit = f"({day_number(end)} - _period * {_WORD_DAYS})"
         touched = (
             f"shiftleft(-1L, greatest({first_bit}, 0)) "
             f"& shiftrightunsigned(-1L, greatest({_WORD_DAYS - 1} - {last_bit}, 0))"
@@ -38,8 +41,7 @@ class DayFilter:
 
     def marked(self, points: DataFrame, at: str) -> DataFrame:
         """The points whose time ``at`` lies on a marked day."""
-        on_marked_day = f"{self._in_word(at)} AND bit_get(_days, {_bit(at)}) = 1"
-        return points.join(self._words, F.expr(on_marked_day), "left_semi")
+        return self._look_up(points, at, "inner").where(_IS_MARKED).drop("_day", "_word", "_days")
 
     def nearest_to_marks(self, points: DataFrame, at: str, pick: str) -> DataFrame:
         """The distinct keys and times on marked days, and one time for each stretch between them.
@@ -48,25 +50,22 @@ class DayFilter:
         and with ``max`` the latest one before it.
         """
         stretch = named(
-            _period=period_of(at, _WORD_DAYS),
-            _marks_ahead=f"bit_count(shiftrightunsigned(_days, {_bit(at)}))",
-            _marked_time=f"IF(bit_get(_days, {_bit(at)}) = 1, {at}, NULL)",
+            _period=period_of("_day", _WORD_DAYS),
+            _marks_ahead=f"bit_count(shiftrightunsigned(_days, {_BIT}))",
+            _marked_time=f"IF({_IS_MARKED}, {at}, NULL)",
         )
         return (
-            points.join(self._words, F.expr(self._in_word(at)), "left")
+            self._look_up(points, at, "left")
             .groupBy(*self._keys, *stretch)
             .agg(*named(**{at: f"{pick}({at})"}))
             .selectExpr(*self._keys, at)
         )
 
-    def _in_word(self, at: str) -> str:
-        return f"_word = {self._word(period_of(at, _WORD_DAYS))}"
+    def _look_up(self, points: DataFrame, at: str, how: str) -> DataFrame:
+        in_word = F.expr(f"_word = {self._word(period_of('_day', _WORD_DAYS))}")
+        return points.selectExpr("*", f"{day_number(at)} AS _day").join(self._words, in_word, how)
 
     def _word(self, period: str) -> str:
         # Keys are hashed as text, so that equal numbers of different types agree.
         hashed = [*(f"string({key})" for key in self._keys), place_on_ring(period, _WORD_DAYS)]
         return f"pmod(hash({', '.join(hashed)}), {FILTER_WORDS})"
-
-
-def _bit(moment: str) -> str:
-    return f"pmod({day_number(moment)}, {_WORD_DAYS})"

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from indexwake.functions.dates import day_number
 from indexwake.operators.calendar_ring import explode_periods, period_of, place_on_ring
 from indexwake.operators.day_filter import DayFilter
 from indexwake.scratch import lookup_table
@@ -29,16 +30,20 @@ class Intervals:
         """Pair each interval with the points of its key whose time ``at`` it covers."""
         pieces = self._pieces.selectExpr("* EXCEPT (_period)", _slot("_period"))
         return (
-            pieces.join(points.selectExpr("*", _slot(period_of(at, SLOT_DAYS))), [*self._keys, "_slot"])
+            pieces.join(points.selectExpr("*", _slot(_period(at))), [*self._keys, "_slot"])
             .where(f"{self._after} < {at} AND {at} <= {self._until}")
             .drop("_slot")
         )
 
     def candidates(self, points: DataFrame, at: str) -> DataFrame:
         """``points`` without most of those that no interval covers, found without a shuffle."""
-        whole = self._pieces.where(f"_period = {period_of(self._after, SLOT_DAYS)}").drop("_period")
+        whole = self._pieces.where(f"_period = {_period(self._after)}").drop("_period")
         return DayFilter(whole, self._keys, self._after, self._until).marked(points, at)
 
 
+def _period(moment: str) -> str:
+    return period_of(day_number(moment), SLOT_DAYS)
+
+
 def _slot(period: str) -> str:
     return f"{place_on_ring(period, SLOT_DAYS)} AS _slot"

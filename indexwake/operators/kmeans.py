@@ -62,8 +62,9 @@ def refine_clusters(
     else:
         log.warning("The clusters were still changing after %d steps", max_steps)
 
-    own = " ".join(f"WHEN {number} THEN {_distance(coordinates, at)}" for number, at in means.items())
-    return assign(assign(rows, cluster=f"int({assignment})"), squared_distance=f"CASE cluster {own} END")
+    cases = [f"WHEN {number} THEN {_distance(coordinates, at)}" for number, at in means.items()]
+    clustered = assign(rows, cluster=f"int({assignment})")
+    return assign(clustered, squared_distance=f"CASE cluster {' '.join(cases)} END")
 
 
 def _with_restart(

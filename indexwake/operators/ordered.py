@@ -84,7 +84,11 @@ class OrderedGroups:
 
         Each argument maps new column names to the expressions to accumulate.
         """
-        kinds = [(sums, "sum({})", SO_FAR), (maxima, "max({})", SO_FAR), (totals, "sum({})", _WHOLE)]
+        kinds = [
+            (sums, "sum({})", SO_FAR),
+            (maxima, "max({})", SO_FAR),
+            (totals, "sum({})", _WHOLE),
+        ]
         return self._scan(
             {
                 name: _Scan(value, function, function, frame)

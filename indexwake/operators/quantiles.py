@@ -42,7 +42,9 @@ def aggregate_with_quantiles(
         clamped = dict.fromkeys(quantiles, "_value")
     else:
         rows = attach(rows, brackets, groups)
-        clamped = {name: f"least(greatest(_value, _{name}.low), _{name}.high)" for name in quantiles}
+        clamped = {
+            name: f"least(greatest(_value, _{name}.low), _{name}.high)" for name in quantiles
+        }
     exact = {name: f"percentile({clamped[name]}, {double(p)})" for name, p in quantiles.items()}
     return rows.groupBy(*keys).agg(*named(**(measures or {}), **exact))
 

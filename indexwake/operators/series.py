@@ -36,7 +36,7 @@ def trailing_mean(series: DataFrame, column: str, rows: int, name: str) -> DataF
 
 
 def rows_around(
-    anchors: DataFrame, series: DataFrame, *, symbol: str, time: str, before: int, after: int
+    anchors: DataFrame, series: DataFrame, symbol: str, time: str, before: int = 0, after: int = 0
 ) -> DataFrame:
     """Append the rows of each anchor's series that surround its ``time``, as arrays in date order.
 

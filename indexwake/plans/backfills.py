@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from indexwake.plans.market_data import MarketData
 from indexwake.scratch import new_folder
-from indexwake.sources.replay import replay
+from indexwake.sources.streams import STREAM_SCHEMAS, replay
 from indexwake.streaming.action_feed import LiveSummary, OutlierAlerts
 from indexwake.streaming.events import EventPricing, WorkbookIngest
 from indexwake.streaming.positions import PositionTracking
@@ -26,7 +26,8 @@ _ARRIVAL_ORDER = {
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return replay(MarketData(spark, data_dir).table(table), _ARRIVAL_ORDER[table], MICRO_BATCHES)
+    history = MarketData(spark, data_dir).table(table)
+    return replay(history, STREAM_SCHEMAS[table], _ARRIVAL_ORDER[table], MICRO_BATCHES)
 
 
 def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_events_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the events into a table of actions that are priced against the stored bars."""
-    job = EventPricing(spark, new_folder(spark, "event-pricing"), MarketData(spark, data_dir).bars())
+    job = EventPricing(spark, new_folder(spark, "pricing"), MarketData(spark, data_dir).bars())
     return job.catch_up(_stream(spark, data_dir, "index_events"))
 
 

@@ -25,6 +25,14 @@ def abnormal_return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_time.abnormal_return_curve(enrich(data.actions(), bars), bars)
 
 
+def announcement_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the overnight jump after each announcement, which comes too early to be traded."""
+    data = MarketData(spark, data_dir)
+    return event_time.announcement_gaps(data.actions(), data.stored_bars()).select(
+        "event_id", "action", "last_close_date", "entry_date", "gap_return", "excess_gap_return"
+    )
+
+
 def post_effective_reversal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure whether each stock gives its move back in the ten sessions after the change."""
     data = MarketData(spark, data_dir)

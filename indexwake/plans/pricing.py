@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from indexwake.analysis import peers, positions, renames, sectors, trading_days
+from indexwake.analysis import adjustments, peers, renames, sectors, trading_days
 from indexwake.functions.sql import named
 from indexwake.plans.market_data import MarketData
 from indexwake.study.enrichment import enrich
@@ -89,7 +89,7 @@ def adjusted_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct each stock return for the splits and dividends inside its holding window."""
     data = MarketData(spark, data_dir)
     enriched = enrich(data.actions(), data.bars(), NoHedge())
-    return positions.adjusted_returns(enriched, data.table("corporate_actions")).select(
+    return adjustments.adjusted_returns(enriched, data.table("corporate_actions")).select(
         "event_id", "action", "stock_return", "split_factor", "dividends", "adjusted_return"
     )
 

@@ -102,6 +102,17 @@ def missing_bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.missing_bar_gaps(MarketData(spark, data_dir).bars())
 
 
+def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the runs of three or more successive bars in which a symbol's prices never change."""
+    return prices.stale_price_runs(MarketData(spark, data_dir).bars())
+
+
+def price_jump_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the very large daily moves, and whether a split or dividend accounts for each."""
+    data = MarketData(spark, data_dir)
+    return prices.price_jump_report(data.bars(), data.table("corporate_actions"))
+
+
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find index changes that only the sheets or only the feed have, or date differently."""
     data = MarketData(spark, data_dir)

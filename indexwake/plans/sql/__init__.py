@@ -18,4 +18,5 @@ def stated_jobs() -> list[str]:
 def statement(job: str) -> str:
     """The complete SQL for a job."""
     template = Template(files(__name__).joinpath(f"{job}.sql").read_text(encoding="utf-8").strip())
-    return template.substitute({name: statement(f"shared/{name}") for name in template.get_identifiers()})
+    shared = {name: statement(f"shared/{name}") for name in template.get_identifiers()}
+    return template.substitute(shared)

@@ -1,26 +1,16 @@
-WITH $study,
-notices AS (
-    SELECT DISTINCT notice_id, upper(trim(symbol, (FROM white_space))) AS symbol, ex_date,
-           lower(trim(notice_type, (FROM white_space))) AS kind, split_ratio, cash_per_share
-    FROM corporate_actions
-),
+WITH $study, $notices,
 applying AS (
-    SELECT event_id, action, ex_date,
-           IF(kind = 'split' AND isfinite(split_ratio) AND split_ratio > 0, split_ratio, 1) AS ratio,
-           IF(kind = 'dividend' AND isfinite(cash_per_share) AND cash_per_share > 0, cash_per_share, 0)
-               AS cash
+    SELECT event_id, action, ratio, cash,
+           product(ratio) OVER (PARTITION BY event_id, action ORDER BY ex_date) AS shares
     FROM enriched
     JOIN notices ON symbol = ticker AND ex_date > entry_date::DATE AND ex_date <= exit_date::DATE
 ),
 totals AS (
     SELECT event_id, action, product(ratio) AS factor, sum(cash * shares) AS paid
-    FROM (
-        SELECT *, product(ratio) OVER (PARTITION BY event_id, action ORDER BY ex_date) AS shares
-        FROM applying
-    )
-    GROUP BY 1, 2
+    FROM applying GROUP BY 1, 2
 )
-SELECT event_id, action, stock_return, coalesce(factor, 1) AS split_factor, coalesce(paid, 0) AS dividends,
+SELECT event_id, action, stock_return, coalesce(factor, 1) AS split_factor,
+       coalesce(paid, 0) AS dividends,
        (exit_close * split_factor + dividends - entry_open) / entry_open AS adjusted_return
 FROM enriched LEFT JOIN totals USING (event_id, action)
 WHERE stock_return IS NOT NULL

@@ -9,7 +9,8 @@ uses AS (
     FROM legs JOIN quotes USING (symbol, ann_date, eff_date)
 )
 SELECT bar_id, field, symbol, date,
-       CASE WHEN price IS NULL THEN 'missing' WHEN price = 0 THEN 'zero' ELSE 'negative' END AS problem,
+       CASE WHEN price IS NULL THEN 'missing' WHEN price = 0 THEN 'zero' ELSE 'negative' END
+           AS problem,
        price, count(event_id) AS actions_affected
 FROM (SELECT *, unnest(['open', 'close']) AS field, unnest([open, close]) AS price FROM bars)
 LEFT JOIN uses USING (bar_id, field)

@@ -12,6 +12,6 @@ history AS (
     SELECT 'benchmark', bar_id, date, open, close FROM bars WHERE symbol = 'QQQ'
 ),
 $pricing
-SELECT event_id, action, own_ticker AS ticker, enriched.ticker AS family_symbol, entry_date, exit_date,
-       stock_return, excess_return
+SELECT event_id, action, own_ticker AS ticker, enriched.ticker AS family_symbol,
+       entry_date, exit_date, stock_return, excess_return
 FROM enriched

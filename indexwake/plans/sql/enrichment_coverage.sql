@@ -5,5 +5,6 @@ counts AS (
            coalesce(100 * unenriched_count / nullif(total_count, 0), 0) AS unenriched_pct
     FROM enriched
 )
-SELECT total_count, enriched_count, unenriched_count, 100 - unenriched_pct AS enriched_pct, unenriched_pct
+SELECT total_count, enriched_count, unenriched_count,
+       100 - unenriched_pct AS enriched_pct, unenriched_pct
 FROM counts

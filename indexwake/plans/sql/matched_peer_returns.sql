@@ -10,10 +10,12 @@ dated AS (
 ),
 peers AS (
     SELECT ticker, match_date,
-           first(other.symbol ORDER BY abs(other.turnover - own.turnover), other.symbol) AS hedge_symbol
+           first(other.symbol ORDER BY abs(other.turnover - own.turnover), other.symbol)
+               AS hedge_symbol
     FROM dated
     JOIN market own ON own.symbol = ticker AND own.date = match_date
-    JOIN market other ON other.date = own.date AND other.sector = own.sector AND other.symbol <> ticker
+    JOIN market other
+        ON other.date = own.date AND other.sector = own.sector AND other.symbol <> ticker
     GROUP BY 1, 2
 ),
 subjects AS (FROM dated LEFT JOIN peers USING (ticker, match_date)),

@@ -1,8 +1,9 @@
 WITH $study,
 pairs AS (
     SELECT classification, excess_return AS y,
-           unnest(['first_day_return', 'hedge_return', 'holding_period_trading_days', 'trade_est_mm'])
-               AS variable,
+           unnest([
+               'first_day_return', 'hedge_return', 'holding_period_trading_days', 'trade_est_mm'
+           ]) AS variable,
            unnest([first_day_return, hedge_return, holding_period_trading_days, trade_est_mm]) AS x
     FROM results
 ),

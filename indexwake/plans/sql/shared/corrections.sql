@@ -15,5 +15,6 @@ winners AS (
 corrected_bars AS (
     SELECT symbol, date, open, close, volume, correction_id FROM winners WHERE NOT is_cancel
     UNION ALL
-    SELECT symbol, date, open, close, volume, NULL FROM first_bars ANTI JOIN winners USING (symbol, date)
+    SELECT symbol, date, open, close, volume, NULL
+    FROM first_bars ANTI JOIN winners USING (symbol, date)
 )

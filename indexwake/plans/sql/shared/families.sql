@@ -13,5 +13,6 @@ reachable AS (
     SELECT symbol, there FROM reachable JOIN steps ON here = relative
 ),
 families AS (
-    SELECT symbol, min(relative) AS family_symbol, count(*) AS family_size FROM reachable GROUP BY symbol
+    SELECT symbol, min(relative) AS family_symbol, count(*) AS family_size
+    FROM reachable GROUP BY symbol
 )

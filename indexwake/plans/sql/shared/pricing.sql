@@ -22,7 +22,8 @@ hedged AS (
            s.gain AS stock_return, h.gain AS hedge_return, s.gain - h.gain AS excess_return,
            (s.entry_close - s.entry_open) / nullif(s.entry_open, 0) AS first_day_return
     FROM subjects a
-    LEFT JOIN quotes s ON s.symbol = a.ticker AND s.ann_date = a.ann_date AND s.eff_date = a.eff_date
+    LEFT JOIN quotes s
+        ON s.symbol = a.ticker AND s.ann_date = a.ann_date AND s.eff_date = a.eff_date
     LEFT JOIN quotes h
         ON h.symbol = a.hedge_symbol AND h.ann_date = s.ann_date AND h.eff_date = s.eff_date
 ),

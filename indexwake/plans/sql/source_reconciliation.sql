@@ -11,7 +11,8 @@ in_feed AS (
     FROM feed_actions WHERE action IN ('add', 'del')
     GROUP BY ALL
 )
-SELECT index_code, ann_day, ticker, action, coalesce(e.n, 0) AS event_rows, coalesce(f.n, 0) AS feed_rows,
+SELECT index_code, ann_day, ticker, action,
+       coalesce(e.n, 0) AS event_rows, coalesce(f.n, 0) AS feed_rows,
        event_eff_day, feed_eff_day,
        CASE WHEN f.n IS NULL THEN 'only_events' WHEN e.n IS NULL THEN 'only_feed'
             WHEN event_eff_day = feed_eff_day THEN 'match' ELSE 'date_differs' END AS status

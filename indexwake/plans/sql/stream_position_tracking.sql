@@ -1,8 +1,8 @@
 WITH $study,
 positions AS (
     SELECT *,
-           eff_date <= ann_date OR EXISTS (FROM first_bars WHERE symbol = ticker AND date >= eff_date)
-               AS is_over
+           eff_date <= ann_date
+               OR EXISTS (FROM first_bars WHERE symbol = ticker AND date >= eff_date) AS is_over
     FROM enriched
 )
 SELECT event_id, action, ticker,

@@ -1,7 +1,8 @@
 WITH $study,
 paths AS (
     SELECT event_id, action, entry_open, date, close,
-           greatest(entry_open, max(close) OVER (PARTITION BY event_id, action ORDER BY date)) AS peak
+           greatest(entry_open, max(close) OVER (PARTITION BY event_id, action ORDER BY date))
+               AS peak
     FROM enriched JOIN first_bars ON symbol = ticker AND date BETWEEN entry_date AND exit_date
     WHERE entry_open > 0 AND close > 0
 )

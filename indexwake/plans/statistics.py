@@ -75,6 +75,16 @@ def significance_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.significance_tests(MarketData(spark, data_dir).enriched())
 
 
+def signed_rank_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test each group's excess returns by their ranks, so that extreme ones cannot decide."""
+    return inference.signed_rank_tests(MarketData(spark, data_dir).enriched())
+
+
+def unconfounded_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the summary beside one without repeated reports and overlapping changes."""
+    return inference.unconfounded_summary(MarketData(spark, data_dir).results("*"))
+
+
 def bootstrap_mean_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resample each group for a 95% interval of its mean that does not assume normal returns."""
     return inference.bootstrap_mean_interval(MarketData(spark, data_dir).results(*_SCORED_COLUMNS))

@@ -116,4 +116,5 @@ def summary_by_index_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     results = MarketData(spark, data_dir).enriched("index_code").where(HAS_EXCESS)
     quarter = "trunc(date(ann_date), 'quarter') AS quarter_start"
     rows = results.selectExpr("index_code", quarter, "classification", *summary.MEASURED_COLUMNS)
-    return summary.group_summary(checkpoint(rows), ["index_code", "quarter_start", "classification"])
+    keys = ["index_code", "quarter_start", "classification"]
+    return summary.group_summary(checkpoint(rows), keys)

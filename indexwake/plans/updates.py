@@ -7,7 +7,7 @@ from indexwake.maintenance.corrections import BarStore, restated_results
 from indexwake.maintenance.refresh import StudyStore
 from indexwake.plans.market_data import MarketData, output_folder
 from indexwake.sources.feeds import clean_corrections
-from indexwake.sources.replay import arrival_batches
+from indexwake.sources.streams import arrival_batches
 
 
 def bars_upsert(

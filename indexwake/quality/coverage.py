@@ -38,8 +38,11 @@ def unenriched_reasons(
     actions: DataFrame, bars: DataFrame, benchmark: str = DEFAULT_BENCHMARK
 ) -> DataFrame:
     """The actions that get no excess return, each with its ``reason``."""
-    unenriched = price_actions(actions, bars, BenchmarkHedge(benchmark)).where("excess_return IS NULL")
-    lives = bars.groupBy("symbol").agg(*named(first_bar_date="min(date)", last_bar_date="max(date)"))
+    priced = price_actions(actions, bars, BenchmarkHedge(benchmark))
+    unenriched = priced.where("excess_return IS NULL")
+    lives = bars.groupBy("symbol").agg(
+        *named(first_bar_date="min(date)", last_bar_date="max(date)")
+    )
     cases = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in _REASONS.items())
     explained = assign(attach(unenriched, lives, {"ticker": "symbol"}), reason=f"CASE {cases} END")
     return explained.select(*actions.columns, "reason")

@@ -1,13 +1,17 @@
-"""Faults in the bars: unusable prices, repeated deliveries and missing days."""
+"""Faults in the bars: unusable, stale and jumping prices, repeats and missing days."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from indexwake.functions.sql import named
+from indexwake.analysis.adjustments import with_adjustments
+from indexwake.analysis.sessions import sessions
+from indexwake.functions.numbers import relative_change
+from indexwake.functions.sql import SO_FAR, double, named
 from indexwake.operators.intervals import Intervals
 from indexwake.operators.lookup import attach
 from indexwake.operators.series import along_series
 from indexwake.scratch import checkpoint, scratch_table
+from indexwake.sources.bars import first_bars
 from indexwake.study.hedges import DEFAULT_BENCHMARK
 from indexwake.study.windows import WINDOW_KEYS, attach_windows, distinct_windows, quote_windows
 
@@ -19,12 +23,14 @@ def bad_price_report(
     bad_prices = bars.selectExpr(
         "bar_id", "symbol", "date", "stack(2, 'open', open, 'close', close) AS (field, price)"
     ).where("price IS NULL OR price <= 0")
-    return attach(bad_prices, _price_uses(actions, bars, benchmark), ["bar_id", "field"]).selectExpr(
+    uses = _price_uses(actions, bars, benchmark)
+    problem = "CASE WHEN price = 0 THEN 'zero' WHEN price < 0 THEN 'negative' ELSE 'missing' END"
+    return attach(bad_prices, uses, ["bar_id", "field"]).selectExpr(
         "bar_id",
         "field",
         "symbol",
         "date",
-        "CASE WHEN price = 0 THEN 'zero' WHEN price < 0 THEN 'negative' ELSE 'missing' END AS problem",
+        f"{problem} AS problem",
         "price",
         "coalesce(uses, 0) AS actions_affected",
     )
@@ -92,3 +98,48 @@ def missing_bar_gaps(bars: DataFrame, benchmark: str = DEFAULT_BENCHMARK) -> Dat
         *named(gap_start="min(market_day)", gap_end="max(market_day)", missing_days="count(*)")
     )
     return attach(pauses, gaps, pause, how="inner").drop(*pause)
+
+
+def stale_price_runs(bars: DataFrame, min_bars: int = 3) -> DataFrame:
+    """Runs of successive first bars with the very same prices, as a stuck feed or a halt leaves.
+
+    A window inside such a run shows a return of exactly zero that nobody could have traded.
+    """
+    prices = "struct(open, close)"
+    repeats = f"close IS NOT NULL AND {prices} <=> lag({prices}) {along_series()}"
+    return (
+        first_bars(bars)
+        .selectExpr("symbol", "date", "close", f"IF({repeats}, NULL, date) AS change")
+        .selectExpr("*", f"max(change) {along_series(SO_FAR)} AS run_start")
+        .where("change IS NULL")
+        .groupBy("symbol", "run_start")
+        .agg(*named(run_end="max(date)", bar_count="count(*) + 1", close="min(close)"))
+        .where(f"bar_count >= {min_bars}")
+    )
+
+
+def price_jump_report(
+    bars: DataFrame, corporate_actions: DataFrame, factor: float = 1.4
+) -> DataFrame:
+    """Sessions that close more than ``factor`` times above or below the one before.
+
+    A jump ``is_explained`` if it falls within that range once the splits and dividends since the
+    previous session are added back. The rest are missing notices, bad prints or real news.
+    """
+
+    def is_jump(change: str) -> str:
+        return f"(1 + {change} > {double(factor)} OR (1 + {change}) * {double(factor)} < 1)"
+
+    previous = [f"lag({name}) {along_series()} AS prev_{name}" for name in ("date", "close")]
+    jumps = (
+        sessions(bars)
+        .selectExpr("symbol", "date", "close", *previous)
+        .selectExpr("*", f"{relative_change('prev_close', 'close')} AS daily_return")
+        .where(is_jump("daily_return"))
+    )
+    adjusted = relative_change("prev_close", "close * split_factor + dividends")
+    return (
+        with_adjustments(checkpoint(jumps), corporate_actions, "symbol", "prev_date", "date")
+        .selectExpr("symbol", "date", "prev_date", "daily_return", f"{adjusted} AS adjusted_return")
+        .selectExpr("*", f"NOT {is_jump('adjusted_return')} AS is_explained")
+    )

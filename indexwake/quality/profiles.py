@@ -37,7 +37,8 @@ def input_profile(events: DataFrame, bars: DataFrame) -> DataFrame:
 
 def distinct_values(raw_events: DataFrame, bars: DataFrame) -> DataFrame:
     """The distinct tickers, event types as stored, and bar symbols, numbered in sorted order."""
-    events = clean_events(rename_event_columns(raw_events).selectExpr("*", "event_type AS raw_type"))
+    renamed = rename_event_columns(raw_events)
+    events = clean_events(renamed.selectExpr("*", "event_type AS raw_type"))
     lists = [
         to_actions(events).selectExpr("'ticker' AS field", "ticker AS value"),
         events.where(HAS_DATES).selectExpr("'raw_event_type'", "raw_type"),

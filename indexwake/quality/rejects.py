@@ -25,7 +25,8 @@ def rejected_events(raw: DataFrame) -> DataFrame:
         for reason, (name, applies) in _EVENT_REASONS.items()
     )
     stacked = f"stack({len(_EVENT_REASONS)}, {checks}) AS (applies, reason, raw_value)"
-    return events.selectExpr("_row", stacked).where("applies").select("_row.*", "reason", "raw_value")
+    rejected = events.selectExpr("_row", stacked).where("applies")
+    return rejected.select("_row.*", "reason", "raw_value")
 
 
 def rejected_bars(raw: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ def validate_workbooks(scan: WorkbookScan) -> DataFrame:
         "row_count": "count(*)",
         "invalid_date_rows": f"count_if(NOT ({HAS_DATES}))",
         "action_count": (
-            f"count_if({HAS_DATES} AND add_ticker <> '') + count_if({HAS_DATES} AND del_ticker <> '')"
+            f"count_if({HAS_DATES} AND add_ticker <> '') "
+            f"+ count_if({HAS_DATES} AND del_ticker <> '')"
         ),
     }
     contents = clean_events(scan.events).groupBy("workbook_id").agg(*named(**counts))

@@ -15,6 +15,7 @@ from indexwake.functions.dates import read_dates
 from indexwake.functions.numbers import finite
 from indexwake.functions.sql import assign, quoted
 from indexwake.functions.text import clean_category, clean_symbol
+from indexwake.scratch import checkpoint, measured
 
 log = logging.getLogger(__name__)
 
@@ -107,9 +108,10 @@ def to_actions(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def report_invalid_dates(events: DataFrame) -> int:
-    """Count, and warn about, the clean events that :func:`to_actions` drops for their dates."""
-    dropped = events.where(f"NOT ({HAS_DATES})").count()
-    if dropped:
-        log.warning("Dropped %d events whose announcement or effective date is invalid", dropped)
-    return dropped
+def checkpoint_actions(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """:func:`to_actions` on events that are read once, now, with a warning of how many it drops."""
+    needed = events.selectExpr(*map(quoted, keep), *EVENT_COLUMNS)
+    stored, counts = measured(checkpoint, needed, dropped=f"count_if(NOT ({HAS_DATES}))")
+    if counts["dropped"]:
+        log.warning("Dropped %d events for an invalid date", counts["dropped"])
+    return to_actions(stored, keep)

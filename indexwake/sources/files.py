@@ -45,7 +45,7 @@ def read_parquet(spark: SparkSession, path: Location, what: str) -> DataFrame:
 
 
 def write_parquet(rows: DataFrame, folder: Location, name: str) -> DataFrame:
-    """Save ``rows`` as the output ``name`` in ``folder``, replacing it, and return the saved rows."""
+    """Save ``rows`` as the output ``name`` in ``folder``, replacing it, and read them back."""
     path = child(folder, name)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))

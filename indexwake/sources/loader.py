@@ -11,10 +11,9 @@ from indexwake.sources.events import (
     OWN_LAYOUT,
     SHEET_LAYOUT,
     EventLayout,
+    checkpoint_actions,
     clean_events,
     closest_layout,
-    report_invalid_dates,
-    to_actions,
 )
 from indexwake.sources.files import Location, child, matching_paths, read_parquet
 from indexwake.sources.workbooks import (
@@ -48,9 +47,7 @@ class EventLoader:
 
     def __call__(self, spark: SparkSession, path: Location) -> DataFrame:
         """One row per stock action. Events dropped for their dates are counted in the log."""
-        events = self.events(spark, path)
-        report_invalid_dates(events)
-        return to_actions(events, self.keep)
+        return checkpoint_actions(self.events(spark, path), self.keep)
 
     def events(self, spark: SparkSession, path: Location) -> DataFrame:
         """One clean row per event, including those with invalid dates.

@@ -66,7 +66,7 @@ class WorkbookScan:
 
     @property
     def verdicts(self) -> DataFrame:
-        """One row per workbook: ``ok``, ``unreadable``, ``missing_sheet`` or ``missing_columns``."""
+        """Each ``status``: ``ok``, ``unreadable``, ``missing_sheet`` or ``missing_columns``."""
         return self.decoded.where("status IS NOT NULL").drop("sheet_row", *EVENT_COLUMNS)
 
     @property

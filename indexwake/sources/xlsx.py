@@ -1,4 +1,4 @@
-"""The cell values of one sheet of an xlsx file (ECMA-376). Runs inside tasks, one file at a time."""
+"""The cell values of a sheet in an xlsx file (ECMA-376). Runs inside tasks, a file at a time."""
 
 import io
 import posixpath

@@ -1,7 +1,7 @@
 """Live results from the action feed.
 
-Redeliveries within a batch go in a map-side distinct. Those of earlier batches are recognized in the
-job's own output table, so no second copy of the ids has to be kept as streaming state.
+Redeliveries within a batch go in a map-side distinct. Those of earlier batches are recognized in
+the job's own output table, so no second copy of the ids has to be kept as streaming state.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from indexwake.scratch import checkpoint, scratch_table
+from indexwake.scratch import scratch_table
 from indexwake.sources.bars import first_bars
-from indexwake.sources.events import EVENT_COLUMNS, clean_events, report_invalid_dates, to_actions
+from indexwake.sources.events import EVENT_COLUMNS, checkpoint_actions, clean_events, to_actions
 from indexwake.sources.files import Location
 from indexwake.sources.workbooks import SheetSpec, scan_workbooks
 from indexwake.streaming.job import StreamJob
@@ -36,7 +36,11 @@ class PricingJob(StreamJob):
     """A job that prices arriving actions against fixed bars, which it cleans and collapses once."""
 
     def __init__(
-        self, spark: SparkSession, folder: Location, bars: DataFrame, hedge: Hedge = BenchmarkHedge()
+        self,
+        spark: SparkSession,
+        folder: Location,
+        bars: DataFrame,
+        hedge: Hedge = BenchmarkHedge(),
     ):
         super().__init__(spark, folder)
         self.bars = scratch_table(first_bars(bars).drop("bar_id", "volume"))
@@ -54,9 +58,8 @@ class EventPricing(PricingJob):
         return clean_events(stream).select("event_id", *EVENT_COLUMNS)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        events = checkpoint(rows)
-        report_invalid_dates(events)
-        self.append_table("actions").write(self.price(to_actions(events, keep=["event_id"])), batch)
+        actions = checkpoint_actions(rows, keep=["event_id"])
+        self.append_table("actions").write(self.price(actions), batch)
 
     def result(self) -> DataFrame:
         return self.append_table("actions").read()

@@ -101,7 +101,8 @@ def first_deliveries(stream: DataFrame, message_id: str) -> DataFrame:
     """Each message of a stream once, however often or late it is delivered again.
 
     Streaming deduplication does not combine map-side, so a storm of copies would all reach one
-    task. They first thin out in several lanes, each of which lets one copy through.
+    task. They first thin out in several lanes, each of which lets one copy through. Call this
+    before any shuffle, so that a retried task draws the same lane for each row.
     """
-    laned = stream.selectExpr("*", f"spark_partition_id() % {DEDUPLICATION_LANES} AS _lane")
+    laned = stream.selectExpr("*", f"int(rand(0) * {DEDUPLICATION_LANES}) AS _lane")
     return laned.dropDuplicates([message_id, "_lane"]).drop("_lane").dropDuplicates([message_id])

@@ -36,7 +36,8 @@ def unknown_categories(
 ) -> DataFrame:
     """Count the rows of each raw, non-null type or action that is not recognized."""
     require_columns(actions, [type_column, action_column], "the actions to classify")
-    fields = f"'event_type', string({quoted(type_column)}), 'action', string({quoted(action_column)})"
+    event_type, action = quoted(type_column), quoted(action_column)
+    fields = f"'event_type', string({event_type}), 'action', string({action})"
     is_known = (
         f"IF(field = 'action', {clean_action('raw_value')} IN {KNOWN_ACTIONS}, "
         f"{clean_category('raw_value')} IN {KNOWN_EVENT_TYPES})"

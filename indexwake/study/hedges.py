@@ -108,11 +108,11 @@ def basket_hedge(members: Sequence[str]) -> CustomHedge:
 
     def price(windows: DataFrame, bars: DataFrame) -> DataFrame:
         prices = lookup_table(first_bars(bars.where(F.col("symbol").isin(members))))
-        bought = windows.join(prices.selectExpr("symbol", "date AS entry_date", "open"), "entry_date")
+        opens = prices.selectExpr("symbol", "date AS entry_date", "open")
         closes = prices.selectExpr("symbol", "date AS exit_date", "close")
+        sold = windows.join(opens, "entry_date").join(closes, ["symbol", "exit_date"])
         member_return = holding_return("open", "close")
         mean = f"IF(count({member_return}) = {len(members)}, avg({member_return}), NULL)"
-        sold = bought.join(closes, ["symbol", "exit_date"])
         return sold.groupBy(*HEDGE_DATES).agg(*named(hedge_return=mean))
 
     return CustomHedge(price)

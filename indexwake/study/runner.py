@@ -117,7 +117,7 @@ def summarize(
     outlier_threshold: float = DEFAULT_THRESHOLD,
     summarizer: Callable[[DataFrame], DataFrame] = group_summary,
 ) -> StudyResult:
-    """Summarize and flag a stored table of enriched actions, and replace both outputs, if wanted."""
+    """Summarize and flag stored enriched actions. With a folder, replace both outputs in it."""
     summary = checkpoint(summarizer(enriched))
     flagged = flag_outliers(enriched, outlier_threshold)
     if output_dir is not None:

@@ -20,7 +20,9 @@ from indexwake.sources.bars import first_bars
 WINDOW_KEYS = ("symbol", "ann_date", "eff_date")
 
 
-def distinct_windows(actions: DataFrame, symbols: Sequence[Column | str] = ("ticker",)) -> DataFrame:
+def distinct_windows(
+    actions: DataFrame, symbols: Sequence[Column | str] = ("ticker",)
+) -> DataFrame:
     """The windows that the actions need for the given symbols, each once however often repeated."""
     symbol = F.explode(F.array(*symbols)).alias("symbol")
     return actions.select(symbol, "ann_date", "eff_date").distinct()

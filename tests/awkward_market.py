@@ -15,7 +15,7 @@ NAN, INF = float("nan"), float("inf")
 STOCKS = ["HOT", "NA", "ÉCO", "B.B", "7203", *(f"S{number}" for number in range(9))]
 FUNDS = ["QQQ", "ZBROAD", "ZTECH"]
 START, DAYS = datetime(2022, 2, 1), 300
-TYPES = ["adhoc"] * 8 + ["ANNUAL"] * 6 + [" Annual ", None, " ", 'a, "b"\r\nc\\', "#x"]
+TYPES = ["adhoc"] * 8 + ["ANNUAL"] * 6 + [" Annual\u00a0", None, " ", 'a, "b"\r\nc\\', "#x"]
 
 
 class _Dice(random.Random):
@@ -31,12 +31,12 @@ class _Dice(random.Random):
     def date_text(self, moment: datetime) -> str | None:
         forms = [moment.isoformat(" ")]
         if not moment.hour:
-            forms += [moment.date().isoformat(), f" {moment:%m/%d}/{moment.year:04}\n"]
+            forms += [moment.date().isoformat(), f"\u2003{moment:%m/%d}/{moment.year:04}\n"]
         junk = ("", "2022-02-30", "2022-3-1", "44197", "2022-03-01T00:00:00", "3/1/2022", None)
         return self.rarely(self.choice(forms), *junk, chance=0.03)
 
     def spelled(self, symbol: str) -> str | None:
-        return self.rarely(symbol, symbol.lower(), f"\t{symbol}　", " ", None, chance=0.1)
+        return self.rarely(symbol, symbol.lower(), f"\t{symbol}\u3000", " ", None, chance=0.1)
 
     def ticker(self) -> str | None:
         others = self.choice([*STOCKS, "QQQ", "GHOST"])
@@ -80,22 +80,27 @@ def _redelivered(dice: _Dice, rows: list[dict]) -> list[dict]:
 def _bars(dice: _Dice) -> list[dict]:
     keys = []
     for symbol in [*STOCKS, *FUNDS, *["QQQ"] * 6]:
-        is_short_lived = symbol.startswith("S")
-        first, last = (dice.randrange(60), DAYS - dice.randrange(60)) if is_short_lived else (0, DAYS)
-        days = [START + timedelta(day) for day in range(first, last)]
+        late_start, early_end = dice.choices(range(60), k=2) if symbol.startswith("S") else (0, 0)
+        days = [START + timedelta(day) for day in range(late_start, DAYS - early_end)]
         halted = days[70:150] if symbol == "S1" else []
         traded = [day for day in days if day.weekday() < 5 and day not in halted]
         keys += [(symbol, dice.timed(day)) for day in traded if dice.random() < 0.96]
     keys = [key for key in keys if key[0] != "QQQ" or key[1].day != 17]
     keys += dice.choices(keys, k=300)
     dice.shuffle(keys)
+
+    def price(symbol: str, moment: datetime) -> float | None:
+        if symbol == "S2" and moment.month == 6:
+            return dice.number(16)
+        return dice.rarely(dice.price(), 8.0, 33.0, chance=0.02)
+
     return [
         {
             "bar_id": 2 * number - 100,
             "bar_date": dice.date_text(moment),
             "symbol": dice.spelled(symbol),
-            "open_daily": dice.price(),
-            "close_daily": dice.price(),
+            "open_daily": price(symbol, moment),
+            "close_daily": price(symbol, moment),
             "volume_daily": dice.rarely(dice.choice([100, 200, 300, 5000]), None, 0, -1, 2**40),
         }
         for number, (symbol, moment) in enumerate(keys)
@@ -134,7 +139,9 @@ def _message(dice: _Dice, action_id: int) -> dict:
         "ann_date": dice.rarely(announced, None),
         "eff_date": dice.rarely(effective, None),
         "ticker": dice.ticker(),
-        "action_text": dice.choice(["add", "Addition ", "del", "DROP", "deletion", "hold", "", None]),
+        "action_text": dice.choice(
+            ["add", "Addition ", "del", "DROP", "deletion", "hold", "", None]
+        ),
         "event_type": dice.choice(TYPES),
         "trade_est_mm": dice.number(1, 20),
         "received_at": dice.day(),
@@ -152,7 +159,7 @@ def _correction(dice: _Dice, correction_id: int) -> dict:
         "shares_traded": dice.number(100, 250.5),
         "is_cancel": dice.choice([True, False, False, None]),
         "issued_at": issued,
-        "received_at": issued + timedelta(seconds=dice.choice([-0.5, 3600, 3600.000001, 9e5 + 0.9])),
+        "received_at": issued + timedelta(0, dice.choice([-0.5, 3600, 3600.000001, 900_000.9])),
     }
 
 

@@ -22,13 +22,10 @@ def table(spark: SparkSession, schema: str, rows) -> DataFrame:
     """A DataFrame of tuples. Timestamps may be given as ISO text."""
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
-    records = [
-        {
-            field.name: at(cell) if pa.types.is_timestamp(field.type) and type(cell) is str else cell
-            for field, cell in zip(fields, row, strict=True)
-        }
-        for row in rows
-    ]
+    names = [field.name for field in fields if pa.types.is_timestamp(field.type)]
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    for record in records:
+        record.update({name: at(record[name]) for name in names if isinstance(record[name], str)})
     return spark.createDataFrame(pa.Table.from_pylist(records, fields), struct)
 
 
@@ -68,7 +65,7 @@ class Xml(str):
 def workbook(sheets: dict[str, list], shared: str = "", from_1904: bool = False) -> bytes:
     """An xlsx file. ``None`` skips a row or a cell, and sheets are stored against tab order."""
     parts = {name: f"worksheets/sheet{len(sheets) - n}.xml" for n, name in enumerate(sheets)}
-    tabs = "".join(f'<sheet name={quoteattr(name)} r:id="link{n}"/>' for n, name in enumerate(sheets))
+    tabs = "".join(f'<sheet name={quoteattr(tab)} r:id="link{n}"/>' for n, tab in enumerate(sheets))
     links = [("worksheet", part) for part in parts.values()] + [("sharedStrings", "/xl/texts.xml")]
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:

@@ -33,7 +33,7 @@ PRICES = {
 @pytest.fixture(scope="module")
 def bars(spark):
     rows = [(symbol, *bar) for symbol, history in PRICES.items() for bar in history]
-    return bars_of(spark, *[(symbol, f"2020-06-{day:02}", *prices) for symbol, day, *prices in rows])
+    return bars_of(spark, *[(name, f"2020-06-{day:02}", *prices) for name, day, *prices in rows])
 
 
 @pytest.fixture(scope="module")
@@ -135,7 +135,8 @@ def test_a_basket_needs_every_member_on_exactly_the_stocks_dates(actions, bars):
 
 
 def test_other_columns_and_repeats_pass_through_and_old_results_are_replaced(actions, bars):
-    annotated = actions.union(actions).selectExpr("*", "'x' AS `a.note`", "1 AS symbol", "2 AS date")
+    extras = ["'x' AS `a.note`", "1 AS symbol", "2 AS date"]
+    annotated = actions.union(actions).selectExpr("*", *extras)
     enriched = enrich(enrich(annotated, bars, NoHedge()), bars)
     assert enriched.columns == [*annotated.columns, *ENRICHMENT_COLUMNS]
     assert enriched.count() == 2 * len(PRICES)

@@ -27,12 +27,17 @@ def assert_rank_within(values, estimate, share, error):
 
 def test_approximate_quantiles_are_close_in_rank(spark):
     dice = np.random.default_rng(1)
-    groups = {"wide": dice.standard_cauchy(60_000), "tied": dice.integers(0, 3, 500) / 1, "one": np.ones(1)}
+    groups = {
+        "wide": dice.standard_cauchy(60_000),
+        "tied": dice.choice([0.0, 1.0, 2.0], 500),
+        "one": np.ones(1),
+    }
     found = approx_group_quantiles(results(spark, {**groups, "none": []}).repartition(5)).collect()
     assert len(found) == 7 * len(groups)
     for row in found:
-        assert row.event_count == len(groups[row.classification])
-        assert_rank_within(groups[row.classification], row.approx_value, row.percentile / 100, 0.001)
+        values = groups[row.classification]
+        assert row.event_count == len(values)
+        assert_rank_within(values, row.approx_value, row.percentile / 100, 0.001)
 
 
 def test_the_bar_profile_is_close_in_every_month(spark, awkward_market):
@@ -43,7 +48,8 @@ def test_the_bar_profile_is_close_in_every_month(spark, awkward_market):
     for period, rows in periods.items():
         assert profile[period].bar_count == len(rows)
         assert profile[period].approx_symbols == rows.symbol.replace("", pd.NA).nunique()
-        assert_rank_within(rows.volume[rows.volume >= 0], profile[period].approx_median_volume, 0.5, 0.01)
+        volumes = rows.volume[rows.volume >= 0]
+        assert_rank_within(volumes, profile[period].approx_median_volume, 0.5, 0.01)
 
 
 def test_the_bar_profile_estimates_many_symbols_and_no_volumes(spark):
@@ -84,7 +90,8 @@ def test_clipping_takes_the_same_steps_in_one_task_and_across_the_cluster(spark,
         None: [0.1] * 150,
         "one": [1.0],
     }
-    in_tasks, spread = (tuples(sigma_clipped_summary(results(s, groups))) for s in (spark, strained))
+    in_tasks = tuples(sigma_clipped_summary(results(spark, groups)))
+    spread = tuples(sigma_clipped_summary(results(strained, groups)))
     assert spread == [approx(row) for row in in_tasks]
     assert in_tasks[:2] == [(None, 0, 150, 0, 0.1, 0.0), ("ends flat", 2, 200, 2, 0.1, 0.0)]
     assert in_tasks[2][1] > 5 and in_tasks[3] == ("one", 0, 1, 0, 1.0, None)

@@ -17,8 +17,8 @@ def mapped(spark, function, kind, values) -> list:
 def test_symbols_lose_all_unicode_white_space_and_nothing_else(spark):
     cases = {
         f"{WHITE_SPACE}ab c{WHITE_SPACE}": "AB C",
-        "brk.b ": "BRK.B",
-        "​x": "​X",
+        "brk.b\u00a0": "BRK.B",
+        "\u200bx": "\u200bX",
         "straße": "STRASSE",
         "~a~": "~A~",
         WHITE_SPACE: "",
@@ -44,7 +44,7 @@ def test_action_aliases(spark):
 def test_the_three_date_forms_are_read_in_any_time_zone(strained):
     cases = {
         "2020-02-29": at("2020-02-29"),
-        " 06/01/2020\n": at("2020-06-01"),
+        "\u00a006/01/2020\n": at("2020-06-01"),
         "2022-03-13 02:30:00": at("2022-03-13 02:30"),
         "0001-01-01": at("0001-01-01"),
         "1582-10-10": at("1582-10-10"),

@@ -48,7 +48,8 @@ class TestAgainstNumpy:
                 design = np.c_[rows[funds], np.ones(len(rows))]
                 weights, (squares,), *_ = np.linalg.lstsq(design, rows[ticker])
                 r_squared = approx(1 - squares / len(rows) / rows[ticker].var(ddof=0))
-                expected += [(ticker, f, len(rows), approx(w), r_squared) for f, w in zip(funds, weights)]
+                for fund, weight in zip(funds, weights):
+                    expected.append((ticker, fund, len(rows), approx(weight), r_squared))
 
         data = MarketData(spark, data_dir)
         fitted = fitted_hedge_weights(data.actions(), data.bars(), funds, min_observations=10)
@@ -84,7 +85,8 @@ class TestAgainstNumpy:
             history = returns[row.ticker].sort_values("date")
             moves = history[history.date > row.ann_date].abnormal_return[:10]
             if moves.count() == 10 and history.prev_date.min() <= row.ann_date:
-                expected[row.event_id, row.action] = np.cumsum(-moves if row.action == "del" else moves)
+                side = -1 if row.action == "del" else 1
+                expected[row.event_id, row.action] = side * np.cumsum(moves)
 
         found = modelling.return_path_clusters(spark, data_dir).toPandas()
         assert sorted(zip(found.event_id, found.action)) == sorted(expected)
@@ -138,13 +140,14 @@ def test_the_forest_finds_points_that_are_unusual_only_in_combination(spark):
     dice = np.random.default_rng(1)
     moves = dice.choice([-0.1, 0.1], (3_000, 1)) + dice.normal(0, 0.004, (3_000, 2))
     ordinary = [("big", *pair, 5, None if n % 9 == 0 else 50.0) for n, pair in enumerate(moves)]
-    planted = [("big", 0.1, -0.1, 5, 50.0), ("big", -0.1, 0.1, 5, None), ("big", 0.0, 0.0, 700, 9e4)]
-    others = [(None, 0.1, None, 1, None)] * 20 + [("few", 9.0, 0.0, 1, -1.0), ("big", None, 0.0, 1, 1.0)]
+    planted = [("big", 0.1, -0.1, 5, 50.0), ("big", -0.1, 0.1, 5, None), ("big", 0, 0, 700, 9e4)]
+    others = [("few", 9.0, 0.0, 1, -1.0), ("big", None, 0.0, 1, 1.0)]
+    points = planted + ordinary + [(None, 0.1, None, 1, None)] * 20 + others
     schema = (
         "event_id bigint, action string, classification string, excess_return double, "
         "first_day_return double, holding_period_trading_days bigint, trade_est_mm double"
     )
-    rows = table(spark, schema, [(n, "add", *row) for n, row in enumerate(planted + ordinary + others)])
+    rows = table(spark, schema, [(number, "add", *row) for number, row in enumerate(points)])
     scored = isolation_outliers(rows, shard_rows=700).toPandas().set_index("event_id").sort_index()
 
     assert len(scored) == rows.count() - 1
@@ -168,20 +171,23 @@ class TestGarch:
     def test_it_recovers_the_parameters_whatever_else_is_in_the_batch(self):
         long, short = list(self.simulate(1, 20, 3_000)), self.simulate(2, 1, 80)[0]
         fits = fit_garch(pd.Series([*long, short, np.zeros(90), np.array([])]))
-        assert fits[:20][["garch_alpha", "garch_beta"]].mean().tolist() == approx([0.15, 0.8], abs=0.02)
+        means = fits[:20].mean()
+        assert (means.garch_alpha, means.garch_beta) == approx((0.15, 0.8), abs=0.02)
         assert fits.iloc[20].tolist() == approx(fit_garch(pd.Series([short])).iloc[0].tolist())
         assert fits[21:].isna().all(axis=None)
 
     def test_held_out_returns_come_out_with_unit_spread(self, spark):
         scales = np.linspace(0.5, 3, 300)
-        returns = {f"S{n}": scale * r for n, (scale, r) in enumerate(zip(scales, self.simulate(3, 300, 300)))}
+        stocks = scales[:, None] * self.simulate(3, 300, 300)
+        returns = {f"S{number}": moves for number, moves in enumerate(stocks)}
         returns |= {"QQQ": np.zeros(300), "YOUNG": returns["S0"][:50]}
         returns["TWIN"] = np.append(returns["S0"][:291], np.full(9, 0.05))
         bars = bars_from_returns(spark, returns)
         actions = actions_of(spark, *[(symbol, DAYS[290], DAYS[297]) for symbol in returns])
         rows = keyed(standardize_by_garch(enrich(actions, bars), bars), "ticker")
 
-        assert np.std([rows[f"S{n}"].standardized_return for n in range(300)]) == approx(1, abs=0.15)
+        scores = [rows[f"S{number}"].standardized_return for number in range(300)]
+        assert np.std(scores) == approx(1, abs=0.15)
         assert (rows["S0"].observation_count, rows["S0"].forecast_days) == (250, 7)
         assert rows["TWIN"].forecast_volatility == approx(rows["S0"].forecast_volatility)
         assert rows["YOUNG"].standardized_return is rows["QQQ"].standardized_return is None
@@ -215,15 +221,18 @@ class TestSyntheticControl:
             returns[symbol][282] = 1.1 * (1 + returns[symbol][282]) - 1
         returns["S40"][283] = -0.5
         listed = [(n, f"S{n}", f"sector {n % 2}", pd.Timestamp(DAYS[0]).date()) for n in range(60)]
-        listings = table(spark, "listing_id int, symbol string, sector string, valid_from date", listed)
+        schema = "listing_id int, symbol string, sector string, valid_from date"
+        listings = table(spark, schema, listed)
         extra = {"QQQ": market, "YOUNG": market[:25], "UNLISTED": market + sectors.mean(axis=0)}
         bars = bars_from_returns(spark, returns | extra)
-        actions = actions_of(spark, *[(s, DAYS[280], DAYS[285]) for s in [*treated, "YOUNG", "UNLISTED"]])
+        tickers = [*treated, "YOUNG", "UNLISTED"]
+        actions = actions_of(spark, *[(ticker, DAYS[280], DAYS[285]) for ticker in tickers])
         rows = keyed(synthetic_control_returns(enrich(actions, bars), bars, listings), "ticker")
 
         for row in map(rows.get, treated):
             assert row.excess_return > 0.15
-            assert row.synthetic_excess_return / (1 + row.synthetic_return) == approx(0.1, abs=0.015)
+            effect = row.synthetic_excess_return / (1 + row.synthetic_return)
+            assert effect == approx(0.1, abs=0.015)
             assert sum(row.weights[:3]) > 0.9 and row.tracking_error > 0.0007
         assert rows["UNLISTED"].synthetic_excess_return == approx(0, abs=0.03)
         assert rows["YOUNG"].synthetic_return is None and rows["YOUNG"].observation_count < 30

@@ -18,11 +18,14 @@ from indexwake.operators.regression import least_squares
 from indexwake.operators.series import rows_around, trailing_mean
 from tests.builders import keyed, table, tuples
 
+# Times of day: mostly midnight, sometimes 16:00.
+SECONDS = [0, 0, 57_600]
+
 
 def moments(seed: int, count: int, keys: str = "ab", days: int = 150) -> list[tuple]:
     """Random (key, time) pairs around 1970, where day numbers change sign."""
     dice = random.Random(seed)
-    offsets = [timedelta(dice.randint(-days, days), dice.choice([0, 0, 57_600])) for _ in range(count)]
+    offsets = [timedelta(dice.randint(-days, days), dice.choice(SECONDS)) for _ in range(count)]
     return [(dice.choice(keys), datetime(1970, 1, 1) + offset) for offset in offsets]
 
 
@@ -103,7 +106,7 @@ def test_asof_join_finds_the_nearest_row_even_if_its_value_is_null(spark, direct
 @pytest.mark.parametrize("session", ["spark", "strained"])
 def test_running_totals_and_neighbours_cross_block_boundaries(request, session):
     dice = random.Random(6)
-    groups = {key: [dice.randint(-9, 9) for _ in range(size)] for key, size in [("a", 700), (None, 90)]}
+    groups = {"a": dice.choices(range(-9, 10), k=700), None: dice.choices(range(-9, 10), k=90)}
     rows = [(key, n, x) for key, values in groups.items() for n, x in enumerate(values)]
     frame = table(request.getfixturevalue(session), "k string, n int, x int", rows)
     ordered = OrderedGroups.by_range(frame, ["k"], ["n"])
@@ -122,7 +125,7 @@ def test_running_totals_and_neighbours_cross_block_boundaries(request, session):
 
 
 def test_rows_are_numbered_in_code_point_order(strained):
-    words = sorted({f"{letter}{n}" for letter in "aZé￿😀" for n in range(60)})
+    words = sorted({f"{letter}{n}" for letter in "aZé\uffff😀" for n in range(60)})
     rows = table(strained, "word string", [(word,) for word in reversed(words)])
     assert tuples(number_rows(rows, [], ["word"]), "position", "word") == list(enumerate(words, 1))
 

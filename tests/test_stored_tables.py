@@ -7,7 +7,7 @@ import pytest
 from indexwake import enrich, group_summary, read_summary
 from indexwake.maintenance.corrections import BarStore
 from indexwake.maintenance.refresh import StudyStore
-from indexwake.sources.replay import arrival_batches
+from indexwake.sources.streams import arrival_batches
 from indexwake.sources.tables import AppendTable, KeyedTable
 from indexwake.study.runner import SUMMARY_CSV
 from tests.builders import actions_of, at, bars_of, table, tuples
@@ -67,7 +67,8 @@ def test_corrections_give_the_same_bars_in_any_order_and_when_repeated(spark, tm
         [version(4, "RESTATED", 2, 15), version(5, "NEW", 1, 16)],
     ]
     store = BarStore(spark, tmp_path)
-    store.initialize(bars_of(spark, *[(name, day, 1, 2) for name in ("CANCELLED", "RESTATED", "SAME")]))
+    symbols = ["CANCELLED", "RESTATED", "SAME"]
+    store.initialize(bars_of(spark, *[(symbol, day, 1, 2) for symbol in symbols]))
     for number in [*order, order[0]]:
         store.merge(table(spark, CORRECTIONS, deliveries[number]))
 
@@ -80,8 +81,8 @@ def test_corrections_give_the_same_bars_in_any_order_and_when_repeated(spark, tm
 
 
 def test_a_refresh_stores_only_what_changed_and_survives_a_stop(spark, tmp_path, monkeypatch):
-    days = ["2020-06-02", "2020-06-29", "2020-07-02"]
-    bars = bars_of(spark, *[(s, day, 10, 11 + n) for s in ("A", "QQQ") for n, day in enumerate(days)])
+    closes = {"2020-06-02": 11, "2020-06-29": 12, "2020-07-02": 13}
+    bars = bars_of(spark, *[(s, day, 10, closes[day]) for s in ("A", "QQQ") for day in closes])
     actions = actions_of(
         spark,
         ("A", "2020-06-01", "2020-06-05"),

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from indexwake import classify, clean_events, to_actions
 from indexwake.plans import sql
 from indexwake.plans.market_data import MarketData
-from indexwake.sources.replay import replay
+from indexwake.sources.streams import STREAM_SCHEMAS, read_stream, replay
 from indexwake.sources.tables import AppendTable
 from indexwake.sources.workbooks import scan_workbooks
 from indexwake.streaming.action_feed import LiveSummary, OutlierAlerts
@@ -56,26 +56,30 @@ def finish_despite_stops(monkeypatch):
     ],
 )
 def test_restarts_and_disorder_lose_and_repeat_nothing(
-    spark, awkward_market, tmp_path, finish_despite_stops, job_type, fixed_inputs, sources, statement
+    spark,
+    awkward_market,
+    tmp_path,
+    finish_despite_stops,
+    job_type,
+    fixed_inputs,
+    sources,
+    statement,
 ):
     data = MarketData(spark, awkward_market)
-
-    def in_random_order(source):
-        shuffled = data.table(source).selectExpr("*", "monotonically_increasing_id() AS position")
-        return replay(shuffled, ["position"], batches=3).drop("position")
-
+    in_random_order = [replay(data.table(name), STREAM_SCHEMAS[name], [], 3) for name in sources]
     job = job_type(spark, tmp_path, *[getattr(data, name)() for name in fixed_inputs])
-    result = finish_despite_stops(job, *map(in_random_order, sources))
+    result = finish_despite_stops(job, *in_random_order)
     assert_same_rows(result.toArrow(), run_sql(sql.statement(statement), awkward_market))
 
 
 def test_workbooks_are_ingested_or_quarantined_exactly_once(spark, tmp_path, finish_despite_stops):
     good = workbook({"Events": [HEADER, ["2020-06-01", "2020-06-10", "aaa", "bbb", "adhoc"]]})
     files = [good, b"", good, workbook({"Events": []}), good, None]
-    delivered = table(spark, "workbook_id bigint, file_bytes binary", enumerate(files))
+    schema = "workbook_id bigint, file_bytes binary"
+    delivered = table(spark, schema, enumerate(files))
 
     job = WorkbookIngest(spark, tmp_path)
-    actions = finish_despite_stops(job, replay(delivered, ["workbook_id"], batches=3))
+    actions = finish_despite_stops(job, replay(delivered, schema, ["workbook_id"], batches=3))
     events = clean_events(scan_workbooks(delivered).events)
     assert tuples(actions) == tuples(classify(to_actions(events, ["workbook_id", "sheet_row"])))
     assert tuples(job.quarantine.read(), "workbook_id", "status", "file_bytes") == [
@@ -88,7 +92,8 @@ def test_workbooks_are_ingested_or_quarantined_exactly_once(spark, tmp_path, fin
 def test_events_dropped_from_a_stream_are_reported(spark, awkward_market, tmp_path, caplog):
     data = MarketData(spark, awkward_market)
     undated = data.table("index_events").where("ann_date_after_close IS NULL")
-    assert EventPricing(spark, tmp_path, data.bars()).catch_up(replay(undated, ["event_id"], 1)).isEmpty()
+    stream = replay(undated, STREAM_SCHEMAS["index_events"], ["event_id"], batches=1)
+    assert EventPricing(spark, tmp_path, data.bars()).catch_up(stream).isEmpty()
     assert f"Dropped {undated.count()} events" in caplog.text
 
 
@@ -100,7 +105,7 @@ def test_a_position_waits_opens_and_closes_as_files_arrive(spark, tmp_path):
     }
     for name in schemas:
         (tmp_path / name).mkdir()
-    streams = [spark.readStream.schema(s).parquet(str(tmp_path / n)) for n, s in schemas.items()]
+    streams = [read_stream(spark, tmp_path / name, schema) for name, schema in schemas.items()]
 
     def after(source, row):
         table(spark, schemas[source], [row]).write.mode("append").parquet(str(tmp_path / source))

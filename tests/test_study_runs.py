@@ -25,7 +25,7 @@ def config(tmp_path):
     closes = {"UP": 110.0, "DOWN": 80.0, "QQQ": 104.0, "ZBROAD": 101.0}
     bars = {"Date": "2020-06-02", "Symbol": list(closes), "open_daily": 100.0}
     pd.DataFrame({**bars, "close_daily": closes.values()}).to_parquet(tmp_path / "bars.parquet")
-    return StudyConfig(tmp_path / "events.xlsx", tmp_path / "bars.parquet", tmp_path / "new" / "out")
+    return StudyConfig(tmp_path / "events.xlsx", tmp_path / "bars.parquet", tmp_path / "new/out")
 
 
 def written(folder) -> list[dict]:
@@ -37,14 +37,15 @@ def test_a_run_writes_both_outputs_and_reports_what_it_left_out(spark, config, c
     result = EventStudy(config).run(spark)
 
     summary = written(config.output_dir / SUMMARY_CSV)
-    assert [row["classification"] for row in summary] == ["annual_add", "annual_del", 'odd, "one"_add']
+    labels = [row["classification"] for row in summary]
+    assert labels == ["annual_add", "annual_del", 'odd, "one"_add']
     assert [float(row["mean_excess_return"]) for row in summary] == approx([0.06, -0.24, 0.06])
     actions = written(config.output_dir / ACTIONS_CSV)
     assert len(actions) == 4 and list(actions[0]) == [*result.enriched.columns, "is_outlier"]
     assert actions[0]["ann_date"] == "2020-06-01 00:00:00"
 
-    for report in ["Dropped 1 events", "Unknown event_type", "1 of 4 actions have no excess return"]:
-        assert report in caplog.text
+    assert "Dropped 1 events" in caplog.text and "Unknown event_type" in caplog.text
+    assert "1 of 4 actions have no excess return" in caplog.text
 
 
 def test_a_rerun_replaces_the_outputs_and_whatever_a_stop_left(spark, config):

@@ -11,6 +11,7 @@ from indexwake.study.summary import MEASURE_TYPES, chart_series, summary_with_to
 from tests.builders import keyed, table, tuples
 
 SCHEMA = "classification string, excess_return double"
+LABELS = st.text("ab_", max_size=2)
 
 
 def returns(spark, groups: dict):
@@ -36,7 +37,8 @@ def test_every_measure_sees_only_actions_with_an_excess_return(spark):
 
 
 def test_absent_optional_columns_average_to_null(spark):
-    assert group_summary(returns(spark, {"a": [0.5]})).first() == ("a", 1, 0.5, 0.5, 1.0, None, None)
+    summary = group_summary(returns(spark, {"a": [0.5]}))
+    assert summary.first() == ("a", 1, 0.5, 0.5, 1.0, None, None)
 
 
 @pytest.mark.parametrize("column", ["classification", "excess_return"])
@@ -72,7 +74,7 @@ def test_degenerate_groups_are_never_flagged(spark):
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
-@given(st.dictionaries(st.text("ab_", max_size=2), st.lists(st.floats(-1, 9), min_size=1), min_size=3))
+@given(st.dictionaries(LABELS, st.lists(st.floats(-1, 9), min_size=1), min_size=3))
 def test_summary_agrees_with_the_statistics_module(spark, groups):
     summary = keyed(group_summary(returns(spark, groups)), "classification")
     assert summary.keys() == groups.keys()

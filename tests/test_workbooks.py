@@ -23,7 +23,8 @@ EVENT = ["2020-06-01", "06/10/2020", "aaa", "bbb", "adhoc", 1.5]
 
 
 def scan(spark, *files, spec=SheetSpec()):
-    return scan_workbooks(table(spark, "workbook_id bigint, file_bytes binary", enumerate(files)), spec)
+    delivered = table(spark, "workbook_id bigint, file_bytes binary", enumerate(files))
+    return scan_workbooks(delivered, spec)
 
 
 def with_part(content: bytes, name: str, edit) -> bytes:
@@ -137,7 +138,7 @@ def test_files_load_from_a_path_a_folder_or_a_pattern(spark, tmp_path):
         load(spark, tmp_path / "wrong.xlsx")
 
 
-def test_the_workbook_jobs_agree_with_the_study_of_the_same_rows_landed(spark, tiny_market, tmp_path):
+def test_workbook_jobs_agree_with_the_study_of_the_same_rows_landed(spark, tiny_market, tmp_path):
     scanned = loading.workbook_scan(spark, tiny_market)
     landed = scanned.toDF("workbook_id", "sheet_row", *LANDED_LAYOUT.columns).selectExpr(
         "*", "0 AS event_id", "'' AS index_code", "ann_date_after_close AS received_at"
