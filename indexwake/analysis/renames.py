@@ -6,7 +6,6 @@ from indexwake.functions.sql import assign, named
 from indexwake.operators.graph import connected_components
 from indexwake.operators.lookup import attach
 from indexwake.scratch import lookup_table
-from indexwake.sources.bars import collapse_bars
 from indexwake.sources.securities import rename_links
 from indexwake.study.enrichment import enrich
 from indexwake.study.hedges import DEFAULT_BENCHMARK, CustomHedge, benchmark_returns
@@ -46,7 +45,7 @@ def enrich_across_renames(
 
     enriched = enrich(
         under_family(assign(actions, _own_ticker="ticker"), "ticker"),
-        collapse_bars(under_family(bars, "symbol")),
+        under_family(bars.withColumnRenamed("bar_rows", "copies"), "symbol"),
         CustomHedge(lambda windows, _: benchmark_returns(windows, bars, benchmark)),
     )
     return assign(enriched, family_symbol="ticker", ticker="_own_ticker").drop("_own_ticker")

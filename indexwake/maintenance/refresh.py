@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from indexwake.functions.sql import assign
 from indexwake.scratch import checkpoint
-from indexwake.sources.bars import bar_extent, collapse_bars, first_bars
+from indexwake.sources.bars import bar_extent, first_bars
 from indexwake.sources.files import Location, child
 from indexwake.sources.tables import AppendTable, KeyedTable
 from indexwake.study.enrichment import ENRICHMENT_COLUMNS, enrich
@@ -32,7 +32,10 @@ class StudyStore:
         Only the new actions, and stored ones whose window reaches into the dates of the new bars,
         are priced. Number the runs in rising order; repeating one changes nothing.
         """
-        self.bars.write(first_bars(new_bars), run)
+        unfinished = set(self.bars.batches()) - {run, *self.actions.batches()}
+        if unfinished:
+            raise ValueError(f"Run {min(unfinished)} was stopped, and has to be repeated first")
+        self.bars.write(first_bars(new_bars).withColumnRenamed("bar_rows", "copies"), run)
         if run not in self.actions.batches():
             self.actions.write(assign(self._changes(new_actions, run), run=str(run)), run)
         write_summary(group_summary(self.actions.read()), self.folder)
@@ -45,7 +48,7 @@ class StudyStore:
         return flagged.selectExpr("* EXCEPT (run, change)", change)
 
     def _changes(self, new_actions: DataFrame, run: int) -> DataFrame:
-        if not self.actions.batches() and self.bars.batches() == [run]:
+        if not self.actions.batches():
             return assign(enrich(new_actions, self.bars.read(), self.hedge), change="'inserted'")
 
         stored = self.actions.read()
@@ -57,7 +60,7 @@ class StudyStore:
         reopened = reached.join(new_actions, ACTION_KEYS, "left_anti").select(*new_actions.columns)
         due = checkpoint(new_actions.union(reopened))
 
-        priced = enrich(due, collapse_bars(self.bars.read()), self.hedge)
+        priced = enrich(due, self.bars.read(), self.hedge)
         values = f"struct({', '.join([*new_actions.columns, *ENRICHMENT_COLUMNS])})"
         before = stored.selectExpr(*ACTION_KEYS, f"{values} AS _before")
         return (

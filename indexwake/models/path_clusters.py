@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame
 from indexwake.analysis.sessions import session_returns
 from indexwake.functions.sql import assign, double
 from indexwake.operators.kmeans import refine_clusters
+from indexwake.operators.quantiles import aggregate_with_quantiles
 from indexwake.operators.series import rows_around
-from indexwake.scratch import checkpoint, measured
+from indexwake.scratch import checkpoint
 from indexwake.study.enrichment import HAS_EXCESS
 from indexwake.study.hedges import DEFAULT_BENCHMARK
 
@@ -37,13 +38,14 @@ def return_path_clusters(
         name: f"IF(action = 'del', -1, 1) * ({' + '.join(moves[:day])})"
         for day, name in enumerate(coordinates, start=1)
     }
-    shares = ", ".join(double(number / cluster_count) for number in range(1, cluster_count + 1))
-    paths, found = measured(
-        checkpoint,
-        assign(reactions, **path).drop("_moves"),
-        cuts=f"coalesce(percentile_approx(final_return, array({shares})), array())",
-    )
-    cuts_passed = [f"int(final_return > {double(cut)})" for cut in found["cuts"][:-1]]
-    first_split = " + ".join(["0", *cuts_passed])
+    paths = checkpoint(assign(reactions, **path).drop("_moves"))
+    first_split = _equal_groups(paths, "final_return", cluster_count)
     clustered = refine_clusters(paths, coordinates, first_split, cluster_count)
     return clustered.drop(*coordinates[:-1])
+
+
+def _equal_groups(rows: DataFrame, column: str, count: int) -> str:
+    """An expression that numbers ``count`` groups of equal size, in the order of ``column``."""
+    shares = {f"top_{number}": number / count for number in range(1, count + 1)}
+    *cuts, _ = aggregate_with_quantiles(rows, [], column, shares).first()
+    return " + ".join(["0", *(f"int({column} > {double(cut)})" for cut in cuts if cut is not None)])

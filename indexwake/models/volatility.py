@@ -98,7 +98,9 @@ def fit_garch(histories: pd.Series) -> pd.DataFrame:
     persistence, share = best
     _, next_day = _filter(squares, long_run, persistence, share)
     alpha = persistence * share
-    fits.loc[moving.index] = np.c_[alpha, persistence - alpha, long_run, next_day]
+    # Without a reaction to shocks the variance is constant, and beta means nothing.
+    beta = np.where(alpha > 0, persistence - alpha, 0)
+    fits.loc[moving.index] = np.c_[alpha, beta, long_run, next_day]
     return fits
 
 

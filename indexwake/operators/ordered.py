@@ -43,14 +43,14 @@ class _Scan:
 class OrderedGroups:
     """Rows grouped by ``keys`` and in ascending ``order``, then ``ties``, within each group.
 
-    ``rows`` has a ``_block`` column that never falls as ``order`` rises, unless they were
-    counted and found to fit one block.
+    ``rows`` has a ``_block`` column that never falls as ``order`` rises.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
     ties: Sequence[str] = ()
+    is_one_block: bool = False
 
     @classmethod
     def by_time(
@@ -67,12 +67,12 @@ class OrderedGroups:
         Range boundaries come from a sample, so the blocks are checkpointed to keep them fixed
         when tasks are run again.
         """
-        rows, size = measured(checkpoint, rows, total="count(*)")
+        rows, size = measured(checkpoint, assign(rows, _block="0"), total="count(*)")
         blocks = math.ceil(size["total"] / rows_per_task(rows.sparkSession))
         if blocks > 1:
             ranged = rows.repartitionByRange(blocks, *keys, *order)
-            rows = checkpoint(ranged.selectExpr("*", "spark_partition_id() AS _block"))
-        return cls(rows, keys, order)
+            rows = checkpoint(assign(ranged, _block="spark_partition_id()"))
+        return cls(rows, keys, order, is_one_block=blocks <= 1)
 
     def running(
         self,
@@ -113,11 +113,9 @@ class OrderedGroups:
 
     def _scan(self, scans: Mapping[str, _Scan]) -> DataFrame:
         rows = assign(self.rows, _is_row="true", **{name: s.value for name, s in scans.items()})
-        partition = list(self.keys)
-        if "_block" in rows.columns:
+        if not self.is_one_block:
             rows = rows.unionByName(self._inheritance(rows, scans), allowMissingColumns=True)
-            partition.append("_block")
-        order = [*self.order, *self.ties]
+        partition, order = [*self.keys, "_block"], [*self.order, *self.ties]
         results = {
             name: scan.window(name, partition, ["_is_row", *scan.directed(order)], scan.frame)
             for name, scan in scans.items()

@@ -68,8 +68,10 @@ def rows_around(
         f"concat(coalesce({lead_in}, array()), items, coalesce({lead_out}, array())) AS _items",
     )
     on_page = f"(_from IS NULL OR _from <= {time}) AND (_until IS NULL OR {time} < _until)"
+    # Size estimates know nothing of array lengths, so a broadcast is not left to them.
+    shuffled = padded.hint("merge")
     located = assign(
-        attach(anchors, padded, {symbol: "symbol"}, condition=f"{time} IS NOT NULL AND {on_page}"),
+        attach(anchors, shuffled, {symbol: "symbol"}, "left", f"{time} IS NOT NULL AND {on_page}"),
         _passed=f"array_size(filter(_items.date, moment -> moment <= {time}))",
     )
     return located.selectExpr(

@@ -1,15 +1,17 @@
 """Jobs that run a table's whole history through a streaming job, and return what that builds.
 
-To follow a live source instead, start the same job from ``indexwake.streaming`` on that source.
+Run again with the same ``output_dir``, a backfill carries on where it stopped. To follow a live
+source instead, start the same job from ``indexwake.streaming`` on that source.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from indexwake.plans.market_data import MarketData
-from indexwake.scratch import new_folder
+from indexwake.plans.market_data import MarketData, output_folder
+from indexwake.sources.files import child
 from indexwake.sources.streams import STREAM_SCHEMAS, replay
 from indexwake.streaming.action_feed import LiveSummary, OutlierAlerts
 from indexwake.streaming.events import EventPricing, WorkbookIngest
+from indexwake.streaming.job import StreamJob
 from indexwake.streaming.positions import PositionTracking
 from indexwake.streaming.price_feed import CurrentCorrections, FeedHealth
 
@@ -25,50 +27,74 @@ _ARRIVAL_ORDER = {
 }
 
 
-def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    history = MarketData(spark, data_dir).table(table)
-    return replay(history, STREAM_SCHEMAS[table], _ARRIVAL_ORDER[table], MICRO_BATCHES)
+def _backfill(job: StreamJob, data: MarketData, *tables: str) -> DataFrame:
+    def stream(table: str) -> DataFrame:
+        schema, order = STREAM_SCHEMAS[table], _ARRIVAL_ORDER[table]
+        folder = child(job.folder, f"replayed/{table}")
+        return replay(data.table(table), schema, order, MICRO_BATCHES, folder)
 
+    return job.catch_up(*map(stream, tables))
 
-def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def stream_workbook_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the workbooks into a table of classified actions, setting bad files aside."""
-    job = WorkbookIngest(spark, new_folder(spark, "workbook-ingest"))
-    return job.catch_up(_stream(spark, data_dir, "event_workbooks"))
+    data = MarketData(spark, data_dir)
+    job = WorkbookIngest(spark, output_folder(spark, output_dir, "workbook-ingest"))
+    return _backfill(job, data, "event_workbooks")
 
 
-def stream_events_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_events_enrich(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the events into a table of actions that are priced against the stored bars."""
-    job = EventPricing(spark, new_folder(spark, "pricing"), MarketData(spark, data_dir).bars())
-    return job.catch_up(_stream(spark, data_dir, "index_events"))
+    data = MarketData(spark, data_dir)
+    job = EventPricing(spark, output_folder(spark, output_dir, "pricing"), data.bars())
+    return _backfill(job, data, "index_events")
 
 
-def stream_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_group_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the action feed into the group summary, counting each message once."""
-    job = LiveSummary(spark, new_folder(spark, "live-summary"), MarketData(spark, data_dir).bars())
-    return job.catch_up(_stream(spark, data_dir, "action_feed"))
+    data = MarketData(spark, data_dir)
+    job = LiveSummary(spark, output_folder(spark, output_dir, "live-summary"), data.bars())
+    return _backfill(job, data, "action_feed")
 
 
-def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_outlier_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the action feed, alerting on returns that are unusual against the batch study."""
     data = MarketData(spark, data_dir)
-    job = OutlierAlerts(spark, new_folder(spark, "alerts"), data.bars(), history=data.actions())
-    return job.catch_up(_stream(spark, data_dir, "action_feed"))
+    folder = output_folder(spark, output_dir, "alerts")
+    job = OutlierAlerts(spark, folder, data.bars(), history=data.actions())
+    return _backfill(job, data, "action_feed")
 
 
-def stream_bar_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bar_corrections(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the price feed into a table of the current version of every corrected bar."""
-    job = CurrentCorrections(spark, new_folder(spark, "corrections"))
-    return job.catch_up(_stream(spark, data_dir, "bar_corrections"))
+    data = MarketData(spark, data_dir)
+    job = CurrentCorrections(spark, output_folder(spark, output_dir, "corrections"))
+    return _backfill(job, data, "bar_corrections")
 
 
-def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_health(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the price feed into daily counts of deliveries, cancellations and late arrivals."""
-    job = FeedHealth(spark, new_folder(spark, "feed-health"))
-    return job.catch_up(_stream(spark, data_dir, "bar_corrections"))
+    data = MarketData(spark, data_dir)
+    job = FeedHealth(spark, output_folder(spark, output_dir, "feed-health"))
+    return _backfill(job, data, "bar_corrections")
 
 
-def stream_position_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_position_tracking(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream both events and bars into a table of each action's status and return so far."""
-    job = PositionTracking(spark, new_folder(spark, "positions"))
-    events, bars = (_stream(spark, data_dir, table) for table in ("index_events", "daily_bars"))
-    return job.catch_up(events, bars)
+    data = MarketData(spark, data_dir)
+    job = PositionTracking(spark, output_folder(spark, output_dir, "positions"))
+    return _backfill(job, data, "index_events", "daily_bars")

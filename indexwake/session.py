@@ -10,9 +10,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Join by hashing, without sorting the bars, when every partition of the other side is small.
+    # Join by hashing, without sorting, when every partition of one side turns out small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.checkpoint.compress": "true",
+    # One study compiles more stages than the default cache holds, and micro-batches repeat them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression makes building a plan much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

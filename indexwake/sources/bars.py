@@ -96,32 +96,27 @@ def report_bars(bars: DataFrame) -> DataFrame:
 
 
 def first_bars(bars: DataFrame) -> DataFrame:
-    """One bar per non-blank symbol and date; see :func:`collapse_bars`.
+    """The bar with the lowest ``bar_id`` for each non-blank symbol and date, even without prices.
 
-    A table that already has ``bar_rows`` is taken to be collapsed, so that first bars can be
-    stored once and passed to any function that takes bars.
-    """
-    return bars if "bar_rows" in bars.columns else collapse_bars(bars)
-
-
-def collapse_bars(bars: DataFrame) -> DataFrame:
-    """Keep the bar with the lowest ``bar_id`` for each symbol and date, even if it has no prices.
+    Without ``bar_id`` the lowest prices win, which is at least repeatable. The aggregate combines
+    map-side and shuffles by symbol and date, so a benchmark in every extract is no hot key.
 
-    ``bar_rows`` counts the rows that it stands for. Without ``bar_id``, the lowest prices win,
-    which is at least repeatable. The aggregate combines map-side and shuffles by symbol and date,
-    so a benchmark that every extract repeats is no hot key. Collapsed tables can be unioned and
-    collapsed again.
+    ``bar_rows`` counts the rows that each first bar stands for. A table that has this column is
+    returned as it is, so first bars can be stored once and passed to any function that takes bars.
+    To combine several such tables, rename the column to ``copies``.
     """
     require_columns(bars, ["date", "symbol"], "the daily bars")
-    values = [name for name in ("open", "close", "volume") if name in bars.columns]
-    if "bar_id" in bars.columns:
+    columns = bars.columns
+    if "bar_rows" in columns:
+        return bars
+    values = [name for name in ("open", "close", "volume") if name in columns]
+    if "bar_id" in columns:
         kept = {"bar_id": "min(bar_id)"} | {name: f"min_by({name}, bar_id)" for name in values}
     else:
         kept = {name: f"min(struct({', '.join(values)})).{name}" for name in values}
-    bar_rows = "sum(bar_rows)" if "bar_rows" in bars.columns else "count(*)"
     return (
         read_dates(bars, "date")
         .where("symbol <> '' AND date IS NOT NULL")
         .groupBy("symbol", "date")
-        .agg(*named(**kept, bar_rows=bar_rows))
+        .agg(*named(**kept, bar_rows="sum(copies)" if "copies" in columns else "count(*)"))
     )

@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 
 from indexwake.errors import require_columns
 from indexwake.functions.sql import double
-from indexwake.scratch import new_folder
-from indexwake.sources.files import Location
+from indexwake.sources.files import Location, literal_path
+from indexwake.sources.tables import AppendTable
 
 # A stream cannot look at its files in advance, so each input's schema is declared.
 STREAM_SCHEMAS = {
@@ -50,22 +50,26 @@ def read_stream(
     return reader.parquet(os.fspath(folder))
 
 
-def replay(history: DataFrame, schema: str, order: Sequence[str], batches: int) -> DataFrame:
+def replay(
+    history: DataFrame, schema: str, order: Sequence[str], batches: int, folder: Location
+) -> DataFrame:
     """A stream of exactly the rows of a stored table, in about as many micro-batches as asked for.
 
-    The rows are copied to shared storage, each file holding a range of ``order``, and the stream
-    takes an equal share of the files at a time. It may take them in any order.
+    The rows are copied into ``folder``, each file holding a range of ``order``, and the stream
+    takes an equal share of the files at a time, in any order. A complete copy that is already
+    there is used again, so that a job which was stopped finds the files it knows.
     """
     spark, columns = history.sparkSession, StructType.fromDDL(schema).names
     require_columns(history, columns, "the table to replay")
-    folder = new_folder(spark, "replay")
     most_files = batches * max(1, history.rdd.getNumPartitions())
     # The stored position breaks ties, so that a storm of copies does not end up in one file.
     positioned = history.withColumn("_position", F.monotonically_increasing_id())
-    ranges = positioned.repartitionByRange(most_files, *order, "_position")
-    ranges.selectExpr(*columns).write.parquet(folder)
-    files = spark.read.schema(schema).parquet(folder).inputFiles()
-    return read_stream(spark, folder, schema, math.ceil(len(files) / batches))
+    copy = AppendTable(spark, folder)
+    copy.write(positioned.repartitionByRange(most_files, *order, "_position").select(columns), 0)
+
+    landed = literal_path(copy.folder_of(0))
+    files = spark.read.schema(schema).parquet(landed).inputFiles()
+    return read_stream(spark, landed, schema, math.ceil(len(files) / batches))
 
 
 def arrival_batches(history: DataFrame, arrival: str, batches: int) -> list[DataFrame]:

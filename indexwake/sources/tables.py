@@ -37,6 +37,10 @@ class AppendTable:
         """The numbers of the batches stored so far, in order."""
         return [part.batch for part in self._parts()]
 
+    def folder_of(self, batch: int) -> str:
+        """The plain Parquet folder that holds a stored batch."""
+        return {part.batch: part.folder for part in self._parts()}[batch]
+
     def write(self, rows: DataFrame, batch: int) -> bool:
         """Store a batch, unless it is stored already. Returns whether anything was written."""
         stored = self._parts()

@@ -1,6 +1,8 @@
 """What all streaming jobs share: a folder, saved progress, and batches that count exactly once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,8 +12,7 @@ from indexwake.sources.tables import AppendTable, KeyedTable
 
 DEDUPLICATION_LANES = 64
 
-# State that never expires outgrows the heap, so it is kept in RocksDB unless the session chooses.
-_STATE_SETTINGS = {
+_ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -77,16 +78,8 @@ class AggregateJob(StreamJob):
     keys: list[str]
 
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
-        # A query copies its session's settings as it starts, so the session can have its own back.
-        settings = streams[0].sparkSession.conf
-        unset = [name for name in _STATE_SETTINGS if settings.get(name, None) is None]
-        for name in unset:
-            settings.set(name, _STATE_SETTINGS[name])
-        try:
+        with _state_settings(streams[0].sparkSession):
             return super().start(*streams, **trigger)
-        finally:
-            for name in unset:
-                settings.unset(name)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         if not self.keyed_table(self.table_name, self.keys).write(rows, batch):
@@ -106,3 +99,27 @@ def first_deliveries(stream: DataFrame, message_id: str) -> DataFrame:
     """
     laned = stream.selectExpr("*", f"int(rand(0) * {DEDUPLICATION_LANES}) AS _lane")
     return laned.dropDuplicates([message_id, "_lane"]).drop("_lane").dropDuplicates([message_id])
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Settings for a stateful query to copy as it starts. The session then gets its own back.
+
+    State that never expires outgrows the heap, so it goes to RocksDB unless the session has chosen.
+    Its partitions are never coalesced, and on one machine more of them than cores only cost time.
+    """
+    conf, context = spark.conf, spark.sparkContext
+    settings = {name: conf.get(name, value) for name, value in _ROCKSDB_STATE.items()}
+    if context.master.startswith("local"):
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    before = {name: conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                conf.unset(name)
+            else:
+                conf.set(name, value)

@@ -10,8 +10,10 @@ from tests.awkward_market import write_awkward_market
 @pytest.fixture(scope="session")
 def spark():
     settings = {
+        "spark.buffer.pageSize": "1m",
+        "spark.default.parallelism": "2",
         "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "3",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

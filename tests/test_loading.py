@@ -13,7 +13,7 @@ from indexwake import (
     load_bars,
     to_actions,
 )
-from indexwake.sources.bars import collapse_bars, report_bars
+from indexwake.sources.bars import report_bars
 from indexwake.study.classification import classify_and_report
 from tests.builders import HEADER, at, bars_of, table, tuples
 
@@ -131,8 +131,9 @@ def test_files_from_pandas_load_and_keep_their_order(spark, tmp_path):
 def test_the_first_of_repeated_bars_wins_even_without_prices(spark):
     bars = bars_of(spark, ("A", "2020-06-02", None, 7), *[("A", "2020-06-02", 1, 2)] * 2)
     in_halves = first_bars(bars.where("bar_id > 0")).union(first_bars(bars.where("bar_id = 0")))
-    for collapsed in (first_bars(bars), collapse_bars(in_halves), first_bars(bars.drop("bar_id"))):
-        assert tuples(collapsed, "open", "close", "bar_rows") == [(None, 7, 3)]
+    combined = in_halves.withColumnRenamed("bar_rows", "copies")
+    for rows in (bars, first_bars(bars), combined, bars.drop("bar_id")):
+        assert tuples(first_bars(rows), "open", "close", "bar_rows") == [(None, 7, 3)]
 
 
 def test_classification_labels_every_row_and_warns_of_unknown_values(spark, caplog):

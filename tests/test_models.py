@@ -224,7 +224,8 @@ class TestSyntheticControl:
         schema = "listing_id int, symbol string, sector string, valid_from date"
         listings = table(spark, schema, listed)
         extra = {"QQQ": market, "YOUNG": market[:25], "UNLISTED": market + sectors.mean(axis=0)}
-        bars = bars_from_returns(spark, returns | extra)
+        benchmark_gap = f"symbol = 'QQQ' AND date = '{DAYS[284]}'"
+        bars = bars_from_returns(spark, returns | extra).where(f"NOT ({benchmark_gap})")
         tickers = [*treated, "YOUNG", "UNLISTED"]
         actions = actions_of(spark, *[(ticker, DAYS[280], DAYS[285]) for ticker in tickers])
         rows = keyed(synthetic_control_returns(enrich(actions, bars), bars, listings), "ticker")

@@ -99,6 +99,8 @@ def test_a_refresh_stores_only_what_changed_and_survives_a_stop(spark, tmp_path,
     with monkeypatch.context() as stop, pytest.raises(ZeroDivisionError):
         stop.setattr(store.actions, "write", lambda *_: 1 / 0)
         store.refresh(*second, run=1)
+    with pytest.raises(ValueError, match="Run 1 was stopped"):
+        store.refresh(*second, run=2)
     for _ in range(2):
         StudyStore(spark, tmp_path).refresh(*second, run=1)
 

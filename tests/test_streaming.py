@@ -1,20 +1,20 @@
 """Every streaming job is stopped at the worst moments, and still builds the right table."""
 
+from functools import partial
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from indexwake import classify, clean_events, to_actions
-from indexwake.plans import sql
+from indexwake.plans import backfills, sql
+from indexwake.plans.catalog import all_jobs
 from indexwake.plans.market_data import MarketData
 from indexwake.sources.streams import STREAM_SCHEMAS, read_stream, replay
 from indexwake.sources.tables import AppendTable
 from indexwake.sources.workbooks import scan_workbooks
-from indexwake.streaming.action_feed import LiveSummary, OutlierAlerts
 from indexwake.streaming.events import EventPricing, WorkbookIngest
 from indexwake.streaming.positions import PositionTracking
-from indexwake.streaming.price_feed import CurrentCorrections, FeedHealth
 from tests.builders import HEADER, table, tuples, workbook
 from tests.comparison import assert_same_rows, run_sql
 
@@ -30,10 +30,10 @@ def finish_despite_stops(monkeypatch):
             raise RuntimeError("stopped by the test")
         return has_written
 
-    def finish(job, *streams):
+    def finish(run):
         for stops in count():
             try:
-                result = job.catch_up(*streams)
+                result = run()
             except StreamingQueryException as error:
                 assert "stopped by the test" in str(error)
             else:
@@ -44,32 +44,14 @@ def finish_despite_stops(monkeypatch):
     return finish
 
 
-@pytest.mark.parametrize(
-    "job_type, fixed_inputs, sources, statement",
-    [
-        (EventPricing, ["bars"], ["index_events"], "stream_events_enrich"),
-        (LiveSummary, ["bars"], ["action_feed"], "stream_group_summary"),
-        (OutlierAlerts, ["bars", "actions"], ["action_feed"], "stream_outlier_alerts"),
-        (CurrentCorrections, [], ["bar_corrections"], "stream_bar_corrections"),
-        (FeedHealth, [], ["bar_corrections"], "stream_feed_health"),
-        (PositionTracking, [], ["index_events", "daily_bars"], "stream_position_tracking"),
-    ],
-)
+@pytest.mark.parametrize("job", [job for job in sql.stated_jobs() if job.startswith("stream_")])
 def test_restarts_and_disorder_lose_and_repeat_nothing(
-    spark,
-    awkward_market,
-    tmp_path,
-    finish_despite_stops,
-    job_type,
-    fixed_inputs,
-    sources,
-    statement,
+    spark, awkward_market, tmp_path, monkeypatch, finish_despite_stops, job
 ):
-    data = MarketData(spark, awkward_market)
-    in_random_order = [replay(data.table(name), STREAM_SCHEMAS[name], [], 3) for name in sources]
-    job = job_type(spark, tmp_path, *[getattr(data, name)() for name in fixed_inputs])
-    result = finish_despite_stops(job, *in_random_order)
-    assert_same_rows(result.toArrow(), run_sql(sql.statement(statement), awkward_market))
+    # Without an order, rows are replayed as they are stored, which is at random.
+    monkeypatch.setattr(backfills, "_ARRIVAL_ORDER", dict.fromkeys(STREAM_SCHEMAS, ()))
+    result = finish_despite_stops(partial(all_jobs()[job], spark, awkward_market, str(tmp_path)))
+    assert_same_rows(result.toArrow(), run_sql(sql.statement(job), awkward_market))
 
 
 def test_workbooks_are_ingested_or_quarantined_exactly_once(spark, tmp_path, finish_despite_stops):
@@ -79,7 +61,8 @@ def test_workbooks_are_ingested_or_quarantined_exactly_once(spark, tmp_path, fin
     delivered = table(spark, schema, enumerate(files))
 
     job = WorkbookIngest(spark, tmp_path)
-    actions = finish_despite_stops(job, replay(delivered, schema, ["workbook_id"], batches=3))
+    stream = replay(delivered, schema, ["workbook_id"], 3, tmp_path / "replayed")
+    actions = finish_despite_stops(partial(job.catch_up, stream))
     events = clean_events(scan_workbooks(delivered).events)
     assert tuples(actions) == tuples(classify(to_actions(events, ["workbook_id", "sheet_row"])))
     assert tuples(job.quarantine.read(), "workbook_id", "status", "file_bytes") == [
@@ -92,7 +75,7 @@ def test_workbooks_are_ingested_or_quarantined_exactly_once(spark, tmp_path, fin
 def test_events_dropped_from_a_stream_are_reported(spark, awkward_market, tmp_path, caplog):
     data = MarketData(spark, awkward_market)
     undated = data.table("index_events").where("ann_date_after_close IS NULL")
-    stream = replay(undated, STREAM_SCHEMAS["index_events"], ["event_id"], batches=1)
+    stream = replay(undated, STREAM_SCHEMAS["index_events"], [], 1, tmp_path / "replayed")
     assert EventPricing(spark, tmp_path, data.bars()).catch_up(stream).isEmpty()
     assert f"Dropped {undated.count()} events" in caplog.text
 
