@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from indexwake.operators.asof import asof_join
 from indexwake.operators.day_filter import DayFilter
 from indexwake.operators.lookup import attach
-from indexwake.scratch import checkpoint, lookup_table
+from indexwake.scratch import lookup_table
 from indexwake.sources.bars import first_bars
 
 
@@ -25,7 +25,7 @@ def _nearest_day(
     asked = DayFilter(actions.selectExpr("ticker AS symbol", time), ["symbol"], time, time)
     return asof_join(
         actions,
-        checkpoint(asked.nearest_to_marks(bars, "date", pick="min" if is_next else "max")),
+        asked.nearest_to_marks(bars, "date", pick="min" if is_next else "max"),
         keys={"ticker": "symbol"},
         time=time,
         history_time="date",
@@ -42,7 +42,8 @@ def prices_on_event_dates(actions: DataFrame, bars: DataFrame) -> DataFrame:
     """
     wanted = actions.selectExpr("ticker AS symbol", "explode(array(ann_date, eff_date)) AS date")
     nearby = DayFilter(wanted, ["symbol"], "date", "date").marked(bars, "date")
-    prices = lookup_table(first_bars(nearby).select("symbol", "date", "open", "close"))
+    found = first_bars(nearby).join(wanted.distinct(), ["symbol", "date"], "left_semi")
+    prices = lookup_table(found.select("symbol", "date", "open", "close"))
     announced = prices.selectExpr("symbol AS ticker", "date AS ann_date", "close AS ann_close")
     effective = prices.selectExpr(
         "symbol AS ticker", "date AS eff_date", "open AS eff_open", "close AS eff_close"

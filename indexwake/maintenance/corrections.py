@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from indexwake.functions.sql import assign, named
+from indexwake.operators.day_filter import DayFilter
 from indexwake.operators.lookup import attach
+from indexwake.scratch import scratch_table
 from indexwake.sources.bars import first_bars
 from indexwake.sources.files import Location
 from indexwake.sources.tables import KeyedTable
 from indexwake.study.enrichment import enrich
+from indexwake.study.hedges import DEFAULT_BENCHMARK, BenchmarkHedge
+from indexwake.study.windows import distinct_windows
 
 BAR_KEYS = ["symbol", "date"]
 
@@ -58,21 +62,29 @@ class BarStore:
         return _standing(self.table.read())
 
 
-def restated_results(actions: DataFrame, bars: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The actions whose stock or benchmark trades differently once the corrections are applied."""
-    identity = ["event_id", "action", "ticker"]
+def restated_results(
+    actions: DataFrame, bars: DataFrame, corrections: DataFrame, benchmark: str = DEFAULT_BENCHMARK
+) -> DataFrame:
+    """The actions whose stock or benchmark trades differently once the corrections are applied.
+
+    One scan picks out the bars near the actions' windows, and serves both pricings.
+    """
+    identity, hedge = ["event_id", "action", "ticker"], BenchmarkHedge(benchmark)
+    windows = distinct_windows(actions, ["ticker", *hedge.symbols()])
+    nearby = DayFilter(windows, ["symbol"], "ann_date", "eff_date").marked(bars, "date")
+    published = scratch_table(first_bars(nearby).drop("bar_id", "volume"))
 
     def results(prices: DataFrame, version: str) -> DataFrame:
-        return enrich(actions, prices).selectExpr(
+        return enrich(actions, prices, hedge).selectExpr(
             *identity,
             f"struct(entry_date, exit_date, entry_open, exit_close) AS {version}_stock",
             f"struct(hedge_entry_open, hedge_exit_close) AS {version}_hedge",
             f"excess_return AS {version}_excess_return",
         )
 
-    corrected = assign(corrected_bars(bars, corrections), bar_rows="1L")
+    corrected = assign(corrected_bars(published, corrections), bar_rows="1L")
     return (
-        results(bars, "old")
+        results(published, "old")
         .join(results(corrected, "new"), identity)
         .selectExpr(
             *identity,

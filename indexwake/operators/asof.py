@@ -54,6 +54,9 @@ def asof_join(
         " AND ".join(f"{name} IS NOT NULL" for name in [*keys, time])
     )
     ordered = OrderedGroups.by_time(timeline, list(keys), time, ties=["_side"])
-    scanned = ordered.neighbours(**{"previous" if backward else "following": {"_match": "_match"}})
+    if backward:
+        scanned = ordered.neighbours(previous={"_match": "_match"})
+    else:
+        scanned = ordered.neighbours(following={"_match": "_match"})
     matches = scanned.where("_side = 0").selectExpr(*keys, time, unpacked)
     return attach(rows, matches, [*keys, time])

@@ -82,7 +82,7 @@ def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def unenriched_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say, for every action without an excess return, why it has none."""
     data = MarketData(spark, data_dir)
-    explained = coverage.unenriched_reasons(data.actions(), data.stored_bars())
+    explained = coverage.unenriched_reasons(data.actions(), data.bars())
     return explained.select("event_id", "action", "ticker", "reason")
 
 

@@ -26,7 +26,7 @@ def study_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the published results that change once the price corrections are applied."""
     data = MarketData(spark, data_dir)
     corrections = clean_corrections(data.table("bar_corrections"))
-    return restated_results(data.actions(), data.stored_bars(), corrections)
+    return restated_results(data.actions(), data.bars(), corrections)
 
 
 def study_quarterly_refresh(

@@ -87,12 +87,13 @@ def missing_bar_gaps(bars: DataFrame, benchmark: str = DEFAULT_BENCHMARK) -> Dat
     Most pauses are weekends that all symbols share, so only the distinct pauses meet the calendar.
     """
     days = bars.where("symbol <> ''").selectExpr("symbol", "date(date) AS date").distinct()
-    steps = scratch_table(days.selectExpr("*", f"lag(date) {along_series()} AS previous"))
-    market_days = steps.where(F.col("symbol") == benchmark).selectExpr("date AS market_day")
+    is_market_day, ends_pause = F.col("symbol") == benchmark, F.expr("previous < date - 1")
+    steps = days.selectExpr("*", f"lag(date) {along_series()} AS previous")
+    steps = scratch_table(steps.where(is_market_day | ends_pause))
+    market_days = steps.where(is_market_day).selectExpr("date AS market_day")
+    pauses = steps.where(ends_pause).selectExpr("symbol", "previous", "date - 1 AS pause_end")
+
     pause = ["previous", "pause_end"]
-    pauses = steps.selectExpr("symbol", "previous", "date - 1 AS pause_end").where(
-        "previous < pause_end"
-    )
     missed = Intervals(pauses.select(*pause).distinct(), [], *pause).join(market_days, "market_day")
     gaps = missed.groupBy(*pause).agg(
         *named(gap_start="min(market_day)", gap_end="max(market_day)", missing_days="count(*)")

@@ -4,6 +4,7 @@ A bad file never stops the job. Every workbook gets a verdict, and only accepted
 """
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
@@ -164,7 +165,7 @@ def _records(workbook: Workbook, spec: SheetSpec) -> Iterator[dict]:
 def _convert(column: str, cell: Cell, workbook: Workbook) -> str | float | None:
     """A cell as its column's decoded type. Dates leave as text, for Spark to check and parse."""
     if column == "trade_est_mm":
-        return cell if isinstance(cell, float) else None
+        return cell if isinstance(cell, float) and math.isfinite(cell) else None
     if column in ("ann_date", "eff_date") and isinstance(cell, float):
         return _as_text(workbook.serial_to_datetime(cell))
     return _as_text(cell)

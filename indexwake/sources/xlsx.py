@@ -11,6 +11,9 @@ from xml.etree import ElementTree
 
 Cell = str | float | datetime | None
 
+# The last row that the file format allows.
+MAX_ROW_NUMBER = 1_048_576
+
 # What a cut-off, corrupt, encrypted or foreign file raises while it is read.
 READ_ERRORS = (
     zipfile.BadZipFile,
@@ -61,6 +64,8 @@ class Workbook:
             for _, element in ElementTree.iterparse(stream):
                 if element.tag.endswith("}row"):
                     number = int(element.get("r", number + 1))
+                    if not 0 < number <= MAX_ROW_NUMBER:
+                        raise ValueError(f"A sheet cannot have a row {number}")
                     yield number, dict(self._cells(element))
                     element.clear()
 

@@ -7,7 +7,7 @@ from pytest import approx
 from indexwake.analysis.distributions import approx_group_quantiles
 from indexwake.analysis.inference import bootstrap_mean_interval
 from indexwake.analysis.robustness import sigma_clipped_summary
-from indexwake.plans import quality, sql
+from indexwake.plans import quality, sql, statistics
 from indexwake.quality.profiles import approx_bar_profile
 from tests.builders import keyed, table, tuples
 from tests.comparison import run_sql
@@ -83,6 +83,23 @@ def test_the_bootstrap_agrees_with_resampling_whole_groups(spark):
     assert all(rerun[label][1:] == approx(found[label][1:], rel=1e-12) for label in groups)
 
 
+def test_the_quantile_and_bootstrap_jobs_on_a_dirty_market(spark, awkward_market):
+    enriched = run_sql(sql.statement("events_enrich"), awkward_market).to_pandas()
+    priced = enriched.dropna(subset="excess_return")
+    groups = dict(list(priced.groupby("classification").excess_return))
+
+    quantiles = statistics.approx_group_quantiles(spark, awkward_market).collect()
+    assert len(quantiles) == 7 * len(groups)
+    for label, percentile, _, estimate in quantiles:
+        assert_rank_within(groups[label], estimate, percentile / 100, 0.001)
+
+    intervals = keyed(statistics.bootstrap_mean_interval(spark, awkward_market), "classification")
+    assert intervals.keys() == {label for label, values in groups.items() if len(values) >= 30}
+    for label, row in intervals.items():
+        assert row.ci_low < groups[label].mean() < row.ci_high
+        assert row.std_error == approx(groups[label].sem(ddof=0), rel=0.07)
+
+
 def test_clipping_takes_the_same_steps_in_one_task_and_across_the_cluster(spark, strained):
     groups = {
         "heavy tails": np.random.default_rng(3).standard_cauchy(2_000),

@@ -1,5 +1,6 @@
 """Every streaming job is stopped at the worst moments, and still builds the right table."""
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from itertools import count
 
@@ -44,14 +45,21 @@ def finish_despite_stops(monkeypatch):
     return finish
 
 
-@pytest.mark.parametrize("job", [job for job in sql.stated_jobs() if job.startswith("stream_")])
 def test_restarts_and_disorder_lose_and_repeat_nothing(
-    spark, awkward_market, tmp_path, monkeypatch, finish_despite_stops, job
+    spark, awkward_market, tmp_path, monkeypatch, finish_despite_stops, subtests
 ):
     # Without an order, rows are replayed as they are stored, which is at random.
     monkeypatch.setattr(backfills, "_ARRIVAL_ORDER", dict.fromkeys(STREAM_SCHEMAS, ()))
-    result = finish_despite_stops(partial(all_jobs()[job], spark, awkward_market, str(tmp_path)))
-    assert_same_rows(result.toArrow(), run_sql(sql.statement(job), awkward_market))
+
+    def run(job):
+        attempt = partial(all_jobs()[job], spark.newSession(), awkward_market, str(tmp_path / job))
+        return finish_despite_stops(attempt).toArrow()
+
+    jobs = [job for job in sql.stated_jobs() if job.startswith("stream_")]
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        for job, result in [(job, pool.submit(run, job)) for job in jobs]:
+            with subtests.test(job):
+                assert_same_rows(result.result(), run_sql(sql.statement(job), awkward_market))
 
 
 def test_workbooks_are_ingested_or_quarantined_exactly_once(spark, tmp_path, finish_despite_stops):

@@ -10,6 +10,7 @@ from pytest import approx
 from indexwake import EventStudy, NoHedge, StudyConfig, cli, enrich
 from indexwake.plans import quality, studies
 from indexwake.plans.catalog import all_jobs
+from indexwake.study import runner
 from indexwake.study.runner import ACTIONS_CSV, SUMMARY_CSV
 from tests.builders import HEADER, keyed, tuples, workbook
 
@@ -72,6 +73,11 @@ def test_without_a_summary_actions_are_flagged_and_nothing_is_written(spark, con
     assert tuples(result.flagged, "is_outlier") == [(False,)] * 4
 
 
+def test_without_an_output_folder_nothing_is_written(spark, config, monkeypatch):
+    monkeypatch.setattr(runner, "write_csv", lambda *_: pytest.fail("an output was written"))
+    assert EventStudy(config).run(spark, output_dir=None).summary.count() == 3
+
+
 def test_every_stage_can_be_replaced(spark, config):
     standard = EventStudy(config)
     study = replace(

@@ -3,6 +3,7 @@
 import io
 import random
 import zipfile
+from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -118,6 +119,21 @@ def test_bad_workbooks_get_a_verdict_and_stop_nothing(spark, caplog):
     assert "1 workbooks lack an optional column" in caplog.text
 
 
+def test_no_damage_to_a_file_or_its_parts_stops_the_scan(spark):
+    dice, good = random.Random(2), workbook({"Events": [HEADER, EVENT, [43983, 43990.5, 7203]]})
+
+    def damaged(content: bytes) -> bytes:
+        place = dice.randrange(len(content))
+        junk = dice.choice([dice.randbytes(1), b"\xff\xff", b"9" * 12, b"-", b""])
+        return content[:place] + junk + content[place + dice.choice([0, 1, len(junk)]) :]
+
+    parts = zipfile.ZipFile(io.BytesIO(good)).namelist()
+    files = [damaged(good) for _ in range(2_000)]
+    files += [with_part(good, dice.choice(parts), damaged) for _ in range(2_000)]
+    statuses = Counter(status for (status,) in tuples(scan(spark, *files).verdicts, "status"))
+    assert statuses.total() == len(files) and statuses["ok"] and statuses["unreadable"]
+
+
 def test_more_refusals_than_a_log_should_hold_are_saved(spark, caplog, monkeypatch):
     monkeypatch.setattr(workbooks, "LOGGED_REFUSALS", 2)
     scan(spark, *[b""] * 5).report()
