@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from indexwake.functions.numbers import relative_change
 from indexwake.functions.sql import assign, named
 from indexwake.operators.intervals import Intervals
-from indexwake.operators.lookup import attach
+from indexwake.operators.lookup import look_up
 from indexwake.sources.securities import share_adjustments
 
 
@@ -28,7 +28,7 @@ def with_adjustments(
         .groupBy(*keys)
         .agg(*named(split_factor="max_by(shares, ex_date)", dividends="sum(cash * shares)"))
     )
-    adjusted = attach(held, adjustments, keys).drop("_day_bought", "_day_sold")
+    adjusted = look_up(held, adjustments, keys).drop("_day_bought", "_day_sold")
     return adjusted.fillna({"split_factor": 1.0, "dividends": 0.0})
 
 

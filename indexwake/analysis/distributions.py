@@ -5,12 +5,13 @@ running shares come from :class:`OrderedGroups` and never from a window over the
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from indexwake.functions.numbers import correlation, sample_std, win_rate
 from indexwake.functions.sql import double, named, over
-from indexwake.operators.lookup import attach
+from indexwake.operators.lookup import Lookup
 from indexwake.operators.ordered import OrderedGroups
 from indexwake.operators.quantiles import aggregate_with_quantiles
 from indexwake.study.enrichment import HAS_EXCESS
@@ -118,12 +119,16 @@ def return_correlations(
         .groupBy(*group, "side", "value")
         .agg(*named(ties="count(*)"))
     )
-    ranks = OrderedGroups.by_range(tied, [*group, "side"], ["value"]).running(sums={"last": "ties"})
-    for side in ("x", "y"):
-        mean_ranks = ranks.where(f"side = '{side}'").selectExpr(
+    ordered = OrderedGroups.by_range(tied, [*group, "side"], ["value"])
+    ranks = Lookup.of(ordered.running(sums={"last": "ties"}))
+
+    def mean_ranks(side: str, ranked: DataFrame) -> DataFrame:
+        return ranked.where(f"side = '{side}'").selectExpr(
             *group, f"value AS {side}", f"last - (ties - 1) / 2 AS {side}_rank"
         )
-        pairs = attach(pairs, mean_ranks, [*group, side])
+
+    for side in ("x", "y"):
+        pairs = ranks.narrowed(partial(mean_ranks, side)).attach_to(pairs, [*group, side])
 
     return pairs.groupBy(*group).agg(
         *named(

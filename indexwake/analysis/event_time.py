@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from indexwake.analysis.sessions import session_returns, sessions, with_benchmark
 from indexwake.functions.numbers import holding_return, relative_change
 from indexwake.functions.sql import assign, named, over
-from indexwake.operators.lookup import attach
+from indexwake.operators.lookup import Lookup, look_up
 from indexwake.operators.series import along_series, rows_around, trailing_mean
 from indexwake.sources.bars import first_bars
 from indexwake.study.enrichment import HAS_EXCESS
@@ -60,18 +60,20 @@ def announcement_gaps(
     prices = _paired_prices(bars, benchmark)
     stock = holding_return("eve.close", "entry.open")
     market = holding_return("eve.benchmark_close", "entry.benchmark_open")
-    return (
-        rows_around(actions, prices, "ticker", "ann_date", before=1, after=1)
-        .selectExpr("* EXCEPT (earlier, later)", "get(earlier, 0) AS eve", "get(later, 0) AS entry")
-        .where("eve IS NOT NULL AND entry.date <= eff_date")
+    keys = ["ticker", "ann_date"]
+    gaps = (
+        rows_around(actions.select(*keys).distinct(), prices, *keys, before=1, after=1)
+        .selectExpr(*keys, "get(earlier, 0) AS eve", "get(later, 0) AS entry")
+        .where("eve IS NOT NULL")
         .selectExpr(
-            "* EXCEPT (eve, entry)",
+            *keys,
             "eve.date AS last_close_date",
             "entry.date AS entry_date",
             f"{stock} AS gap_return",
             f"{stock} - {market} AS excess_gap_return",
         )
     )
+    return look_up(actions, gaps, keys).where("entry_date <= eff_date")
 
 
 def post_effective_reversal(
@@ -86,13 +88,15 @@ def post_effective_reversal(
         return relative_change(price, f"lead({price}, {days}) {along_series()}")
 
     afterwards = with_benchmark(sessions(bars), benchmark, "close").selectExpr(
-        "symbol",
-        "date",
+        "symbol AS ticker",
+        "date AS exit_date",
         f"lead(date, {days}) {along_series()} AS post_date",
         f"{onward('close')} - {onward('benchmark_close')} AS post_excess_return",
     )
     exited = enriched.where(f"{HAS_EXCESS} AND exit_close > 0")
-    followed = attach(exited, afterwards, {"ticker": "symbol", "exit_date": "date"}, how="inner")
+    keys = ["ticker", "exit_date"]
+    after_exits = afterwards.join(exited.select(*keys).distinct(), keys, "left_semi")
+    followed = look_up(exited, after_exits, keys)
     return assign(followed, reversed="sign(excess_return) * sign(post_excess_return) < 0")
 
 
@@ -117,7 +121,7 @@ def abnormal_volume(actions: DataFrame, bars: DataFrame, baseline_days: int = 60
             )
         )
     )
-    return attach_windows(actions, ratios, how="inner")
+    return attach_windows(actions, Lookup.of(ratios), how="inner")
 
 
 def timing_grid(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from indexwake.functions.sql import named
 from indexwake.operators.asof import asof_join
 from indexwake.operators.graph import trace_roots
-from indexwake.operators.lookup import attach
+from indexwake.operators.lookup import look_up
 from indexwake.operators.ordered import OrderedGroups
 from indexwake.sources.events import HAS_DATES
 
@@ -41,7 +41,7 @@ def overlapping_actions(actions: DataFrame) -> DataFrame:
     )
     # An event that adds and deletes the same ticker is one group, so it never overlaps itself.
     return (
-        attach(ends, totals, ["ticker", "moment"])
+        look_up(ends, totals, ["ticker", "moment"])
         .groupBy("event_id", "ticker", "is_pending")
         .agg(*named(**overlaps, actions="collect_set(action)"))
         .selectExpr("*", "explode(actions) AS action")

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from indexwake.analysis.sectors import with_listing
 from indexwake.analysis.trading_days import latest_trading_day
 from indexwake.functions.sql import EARLIER, assign, over
-from indexwake.operators.lookup import attach
-from indexwake.scratch import checkpoint, lookup_table
+from indexwake.operators.lookup import look_up, lookup_table
+from indexwake.scratch import checkpoint
 from indexwake.sources.bars import first_bars
 from indexwake.study.enrichment import enrich
 from indexwake.study.hedges import PerActionHedge
@@ -72,5 +72,5 @@ def hedge_with_peers(actions: DataFrame, bars: DataFrame, listings: DataFrame) -
     matched = checkpoint(latest_trading_day(actions, bars, "ann_date", "match_date"))
     wanted = matched.selectExpr("ticker AS symbol", "match_date AS date")
     peers = nearest_peers(bars, listings, wanted)
-    paired = attach(matched, peers, {"ticker": "symbol", "match_date": "date"})
+    paired = look_up(matched, peers, {"ticker": "symbol", "match_date": "date"})
     return enrich(checkpoint(paired), bars, PerActionHedge("peer_symbol"))

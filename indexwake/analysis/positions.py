@@ -6,6 +6,7 @@ from indexwake.analysis.sessions import session_returns
 from indexwake.functions.numbers import relative_change
 from indexwake.functions.sql import SO_FAR, named, over
 from indexwake.operators.intervals import Intervals
+from indexwake.operators.lookup import Lookup
 from indexwake.operators.ordered import OrderedGroups
 from indexwake.study.hedges import DEFAULT_BENCHMARK
 from indexwake.study.windows import WINDOW_KEYS, attach_windows, bars_in_windows, distinct_windows
@@ -32,7 +33,7 @@ def window_excursions(actions: DataFrame, bars: DataFrame) -> DataFrame:
             max_drawdown=f"max(({peak} - close) / {peak})",
         )
     )
-    return attach_windows(actions, excursions, how="inner")
+    return attach_windows(actions, Lookup.of(excursions), how="inner")
 
 
 def long_short_portfolio(

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 
 from indexwake.functions.sql import assign, named
 from indexwake.operators.graph import connected_components
-from indexwake.operators.lookup import attach
-from indexwake.scratch import lookup_table
+from indexwake.operators.lookup import Lookup, attach, look_up
 from indexwake.sources.securities import rename_links
 from indexwake.study.enrichment import enrich
 from indexwake.study.hedges import DEFAULT_BENCHMARK, CustomHedge, benchmark_returns
@@ -26,7 +25,7 @@ def symbol_families(changes: DataFrame) -> DataFrame:
         .groupBy("family_symbol")
         .agg(*named(family_size="count(*)", current_symbol="max_by(symbol, arrival)"))
     )
-    return attach(members, families, ["family_symbol"])
+    return look_up(members, families, ["family_symbol"])
 
 
 def enrich_across_renames(
@@ -37,10 +36,10 @@ def enrich_across_renames(
     The benchmark is priced from its own bars alone, even if a rename links it to other symbols.
     """
     components = connected_components(rename_links(changes), "old_symbol", "new_symbol")
-    families = lookup_table(components.toDF("member", "_family"))
+    families = Lookup.of(components.toDF("member", "_family"))
 
     def under_family(table: DataFrame, symbol: str) -> DataFrame:
-        joined = attach(table, families, {symbol: "member"})
+        joined = families.attach_to(table, {symbol: "member"})
         return assign(joined, **{symbol: f"coalesce(_family, {symbol})"}).drop("_family")
 
     enriched = enrich(

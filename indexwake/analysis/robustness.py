@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from indexwake.functions.numbers import sample_std, standard_score, win_rate
 from indexwake.functions.sql import EARLIER, assign, double, named, over
 from indexwake.limits import rows_per_task
-from indexwake.operators.lookup import attach
+from indexwake.operators.lookup import attach, look_up, lookup_table
 from indexwake.operators.quantiles import aggregate_with_quantiles
-from indexwake.scratch import lookup_table, measured, scratch_table
+from indexwake.scratch import measured, scratch_table
 from indexwake.study.enrichment import HAS_EXCESS
 from indexwake.study.outliers import DEFAULT_THRESHOLD, exceeds, score_outliers
 
@@ -36,7 +36,7 @@ def mad_outliers(enriched: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> D
 
     def with_median(rows: DataFrame, value: str, name: str) -> DataFrame:
         medians = aggregate_with_quantiles(rows, _GROUP, value, {name: 0.5})
-        return attach(rows, lookup_table(medians), _GROUP)
+        return look_up(rows, medians, _GROUP)
 
     centred = with_median(enriched, "excess_return", "_centre")
     scaled = with_median(centred, "abs(excess_return - _centre)", "_mad")
@@ -101,7 +101,7 @@ def trailing_outliers(enriched: DataFrame, threshold: float = DEFAULT_THRESHOLD)
         f"CASE WHEN varies THEN {deviation} WHEN size > 1 THEN 0D END AS _std",
     )
     score = standard_score("excess_return", "_mean", "_std")
-    joined = attach(results, history, ["classification", "exit_date"])
+    joined = look_up(results, history, ["classification", "exit_date"])
     return assign(joined, z_score=score, is_outlier=exceeds(score, threshold)).drop("_mean", "_std")
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from indexwake.functions.numbers import relative_change
 from indexwake.functions.sql import named
+from indexwake.operators.lookup import lookup_table
 from indexwake.operators.series import along_series
-from indexwake.scratch import lookup_table
 from indexwake.sources.bars import first_bars
 from indexwake.study.hedges import DEFAULT_BENCHMARK
 

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 
 from indexwake.operators.asof import asof_join
 from indexwake.operators.day_filter import DayFilter
-from indexwake.operators.lookup import attach
-from indexwake.scratch import lookup_table
+from indexwake.operators.lookup import Lookup
 from indexwake.sources.bars import first_bars
 
 
@@ -43,10 +42,13 @@ def prices_on_event_dates(actions: DataFrame, bars: DataFrame) -> DataFrame:
     wanted = actions.selectExpr("ticker AS symbol", "explode(array(ann_date, eff_date)) AS date")
     nearby = DayFilter(wanted, ["symbol"], "date", "date").marked(bars, "date")
     found = first_bars(nearby).join(wanted.distinct(), ["symbol", "date"], "left_semi")
-    prices = lookup_table(found.select("symbol", "date", "open", "close"))
-    announced = prices.selectExpr("symbol AS ticker", "date AS ann_date", "close AS ann_close")
-    effective = prices.selectExpr(
-        "symbol AS ticker", "date AS eff_date", "open AS eff_open", "close AS eff_close"
-    )
-    with_announced = attach(actions, announced, ["ticker", "ann_date"])
-    return attach(with_announced, effective, ["ticker", "eff_date"])
+    prices = Lookup.of(found.selectExpr("symbol AS ticker", "date", "open", "close"))
+
+    def announced(bars: DataFrame) -> DataFrame:
+        return bars.drop("open").toDF("ticker", "ann_date", "ann_close")
+
+    def effective(bars: DataFrame) -> DataFrame:
+        return bars.toDF("ticker", "eff_date", "eff_open", "eff_close")
+
+    with_announced = prices.narrowed(announced).attach_to(actions, ["ticker", "ann_date"])
+    return prices.narrowed(effective).attach_to(with_announced, ["ticker", "eff_date"])

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from indexwake.analysis.sessions import daily_abnormal_returns, daily_returns
 from indexwake.functions.numbers import varies
 from indexwake.functions.sql import assign, named
-from indexwake.operators.lookup import attach
+from indexwake.operators.lookup import look_up, lookup_table
 from indexwake.operators.regression import least_squares
 from indexwake.operators.series import rows_around
-from indexwake.scratch import checkpoint, lookup_table, measured
+from indexwake.scratch import checkpoint, measured
 from indexwake.study.enrichment import HAS_EXCESS
 from indexwake.study.hedges import DEFAULT_BENCHMARK
 
@@ -48,7 +48,7 @@ def market_model_returns(
         .agg(*named(observation_count="count(*)", alpha=f"avg(y) - {slope} * avg(x)", beta=slope))
     )
     return assign(
-        attach(results, lines, keys),
+        look_up(results, lines, keys),
         observation_count="coalesce(observation_count, 0)",
         beta_hedged_return="stock_return - beta * hedge_return",
     )

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from indexwake.analysis.sessions import session_returns
 from indexwake.functions.sql import assign, double
 from indexwake.operators.kmeans import refine_clusters
+from indexwake.operators.lookup import look_up
 from indexwake.operators.quantiles import aggregate_with_quantiles
 from indexwake.operators.series import rows_around
 from indexwake.scratch import checkpoint
@@ -26,10 +27,10 @@ def return_path_clusters(
     can only improve on them. Nothing is random.
     """
     returns = session_returns(bars, benchmark).select("symbol", "date", "abnormal_return")
-    results = enriched.where(HAS_EXCESS)
+    results, keys = enriched.where(HAS_EXCESS), ["ticker", "ann_date"]
     reactions = (
-        rows_around(results, returns, "ticker", "ann_date", after=days)
-        .selectExpr("* EXCEPT (earlier, later)", "array_compact(later.abnormal_return) AS _moves")
+        rows_around(results.select(*keys).distinct(), returns, "ticker", "ann_date", after=days)
+        .selectExpr(*keys, "array_compact(later.abnormal_return) AS _moves")
         .where(f"array_size(_moves) = {days}")
     )
     moves = [f"_moves[{day}]" for day in range(days)]
@@ -38,7 +39,7 @@ def return_path_clusters(
         name: f"IF(action = 'del', -1, 1) * ({' + '.join(moves[:day])})"
         for day, name in enumerate(coordinates, start=1)
     }
-    paths = checkpoint(assign(reactions, **path).drop("_moves"))
+    paths = checkpoint(assign(look_up(results, reactions, keys, "inner"), **path).drop("_moves"))
     first_split = _equal_groups(paths, "final_return", cluster_count)
     clustered = refine_clusters(paths, coordinates, first_split, cluster_count)
     return clustered.drop(*coordinates[:-1])

@@ -9,7 +9,7 @@ from indexwake.analysis.robustness import MAD_TO_STD
 from indexwake.analysis.sessions import session_returns
 from indexwake.functions.dates import weekdays_spanned
 from indexwake.functions.sql import assign
-from indexwake.operators.lookup import attach
+from indexwake.operators.lookup import look_up
 from indexwake.operators.series import rows_around
 from indexwake.study.enrichment import HAS_EXCESS
 from indexwake.study.hedges import DEFAULT_BENCHMARK
@@ -60,7 +60,7 @@ def standardize_by_garch(
         f"* (1 - pow({persistence}, {days})) / (1 - {persistence}))"
     )
     return assign(
-        attach(results, fits, keys),
+        look_up(results, fits, keys),
         forecast_days=days,
         forecast_volatility=volatility,
         standardized_return=f"try_divide(excess_return, {volatility})",

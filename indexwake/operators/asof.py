@@ -5,7 +5,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from indexwake.operators.lookup import attach
+from indexwake.operators.lookup import look_up
 from indexwake.operators.ordered import OrderedGroups
 
 
@@ -59,4 +59,4 @@ def asof_join(
     else:
         scanned = ordered.neighbours(following={"_match": "_match"})
     matches = scanned.where("_side = 0").selectExpr(*keys, time, unpacked)
-    return attach(rows, matches, [*keys, time])
+    return look_up(rows, matches, [*keys, time])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from indexwake.functions.dates import day_number
 from indexwake.operators.calendar_ring import explode_periods, period_of, place_on_ring
 from indexwake.operators.day_filter import DayFilter
-from indexwake.scratch import lookup_table
+from indexwake.operators.lookup import lookup_table
 
 SLOT_DAYS = 16
 

@@ -1,31 +1,108 @@
-"""Joining per-key results back to the rows they describe."""
+"""Joining per-key results back to the rows they describe, when one key may hold most rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from indexwake.functions.sql import quoted
+from indexwake.functions.sql import named, quoted
+from indexwake.limits import broadcast_bytes, rows_per_task
+from indexwake.scratch import checkpoint, measured
+
+# Key columns that both sides share, or those of the rows mapped to those of the details.
+Keys = Sequence[str] | Mapping[str, str]
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """Details that are checkpointed and measured, so that the way to join them is known."""
+
+    table: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, details: DataFrame) -> Self:
+        """Compute ``details`` now, adding up their size in the same pass."""
+        row_bytes = " + ".join(map(_field_bytes, details.schema))
+        table, size = measured(checkpoint, details, total=f"coalesce(sum(8 + {row_bytes}), 0)")
+        return cls(table, size["total"] <= broadcast_bytes(details.sparkSession))
+
+    def narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> Self:
+        """Some of the rows or columns. Those of a large table are measured anew."""
+        part = narrow(self.table)
+        return Lookup(part, is_small=True) if self.is_small else Lookup.of(part)
+
+    def attach_to(self, rows: DataFrame, on: Keys, how: str = "left") -> DataFrame:
+        """:func:`attach` by broadcast if the details are small, and else with hot keys salted."""
+        if self.is_small:
+            return attach(rows, F.broadcast(self.table), on, how)
+        return _attach_salted(rows, self.table, _as_pairs(on), how)
+
+
+def look_up(rows: DataFrame, details: DataFrame, on: Keys, how: str = "left") -> DataFrame:
+    """Measure ``details`` and append their other columns to ``rows``; see :class:`Lookup`."""
+    return Lookup.of(details).attach_to(rows, on, how)
+
+
+def lookup_table(details: DataFrame, otherwise: str | None = None) -> DataFrame:
+    """Checkpoint a side for a join of your own, and mark it for broadcast if it measures small.
+
+    Beyond the limit it joins like any other table, or with the join hint ``otherwise``.
+    """
+    lookup = Lookup.of(details)
+    hint = "broadcast" if lookup.is_small else otherwise
+    return lookup.table.hint(hint) if hint else lookup.table
 
 
 def attach(
-    rows: DataFrame,
-    details: DataFrame,
-    on: Sequence[str] | Mapping[str, str],
-    how: str = "left",
-    condition: str = "true",
+    rows: DataFrame, details: DataFrame, on: Keys, how: str = "left", condition: str = "true"
 ) -> DataFrame:
-    """Append the other columns of ``details`` to ``rows``. Null keys match each other.
-
-    ``on`` lists the shared key columns, or maps those of ``rows`` to those of ``details``.
+    """Lazily append the other columns of ``details`` to ``rows``. Null keys match each other.
 
     Adaptive execution splits a hot key only when both sides come straight from a shuffle. After a
     plain equality, an aggregate on the join keys would keep its partitioning and so switch that
-    off. Null-safe keys give the aggregate a shuffle of its own, and hot keys get split.
+    off. Null-safe keys give the aggregate a shuffle of its own.
     """
-    pairs = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
+    pairs = _as_pairs(on)
     aliases = {name: f"_key{number}" for number, name in enumerate(pairs.values())}
     equal = [f"{quoted(left)} <=> {aliases[right]}" for left, right in pairs.items()]
     keyed = details.toDF(*[aliases.get(name, name) for name in details.columns])
     joined = rows.join(keyed, F.expr(" AND ".join([*equal, f"({condition})"])), how)
     return joined.drop(*aliases.values())
+
+
+def _attach_salted(rows: DataFrame, details: DataFrame, on: dict[str, str], how: str) -> DataFrame:
+    """Spread each key that outgrows a task over several lanes, and copy its details to each.
+
+    Adaptive execution goes by compressed bytes and so overlooks a mass of equal rows; this counts
+    them. A row's lane is its partition, which unlike a random number is the same in a retry.
+    """
+    lane_count = f"ceil(count(*) / {rows_per_task(rows.sparkSession)})"
+    hot = lookup_table(rows.groupBy(*on).agg(*named(_lanes=lane_count)).where("_lanes > 1"))
+    if hot.isEmpty():
+        return attach(rows, details, on, how)
+
+    lanes = "coalesce(_lanes, 1)"
+    salted = attach(rows, hot, list(on)).selectExpr(
+        "* EXCEPT (_lanes)", f"spark_partition_id() % {lanes} AS _lane"
+    )
+    copied = attach(details, hot, {theirs: ours for ours, theirs in on.items()}).selectExpr(
+        "* EXCEPT (_lanes)", f"explode(sequence(0L, {lanes} - 1)) AS _lane"
+    )
+    return attach(salted, copied, {**on, "_lane": "_lane"}, how).drop("_lane")
+
+
+def _as_pairs(on: Keys) -> dict[str, str]:
+    return dict(on) if isinstance(on, Mapping) else {name: name for name in on}
+
+
+def _field_bytes(field: StructField) -> str:
+    name = quoted(field.name)
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        return f"16 + coalesce(octet_length({name}), 0)"
+    if isinstance(field.dataType, AtomicType):
+        return "8"
+    return f"16 + coalesce(4 * octet_length(to_json({name})), 0)"

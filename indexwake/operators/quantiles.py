@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from indexwake.functions.sql import assign, double, named
 from indexwake.limits import rows_per_task
-from indexwake.operators.lookup import attach
-from indexwake.scratch import lookup_table
+from indexwake.operators.lookup import attach, lookup_table
 
 # A pass cuts the bracket into _STEPS parts, with a rank error of a tenth of a part, and keeps at
 # most four parts. It so narrows the bracket by more than _NARROWING.

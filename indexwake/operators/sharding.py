@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from indexwake.functions.sql import named
-from indexwake.operators.lookup import attach
-from indexwake.scratch import lookup_table
+from indexwake.operators.lookup import attach, lookup_table
 
 
 def shard_counts(rows: DataFrame, keys: Sequence[str], shard_rows: int) -> DataFrame:

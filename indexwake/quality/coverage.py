@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from indexwake.functions.sql import assign, named
-from indexwake.operators.lookup import attach
+from indexwake.operators.lookup import look_up
 from indexwake.study.enrichment import price_actions
 from indexwake.study.hedges import DEFAULT_BENCHMARK, BenchmarkHedge
 
@@ -44,5 +44,5 @@ def unenriched_reasons(
         *named(first_bar_date="min(date)", last_bar_date="max(date)")
     )
     cases = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in _REASONS.items())
-    explained = assign(attach(unenriched, lives, {"ticker": "symbol"}), reason=f"CASE {cases} END")
+    explained = assign(look_up(unenriched, lives, {"ticker": "symbol"}), reason=f"CASE {cases} END")
     return explained.select(*actions.columns, "reason")

@@ -8,7 +8,7 @@ from indexwake.analysis.sessions import sessions
 from indexwake.functions.numbers import relative_change
 from indexwake.functions.sql import SO_FAR, double, named
 from indexwake.operators.intervals import Intervals
-from indexwake.operators.lookup import attach
+from indexwake.operators.lookup import Lookup, attach, look_up
 from indexwake.operators.series import along_series
 from indexwake.scratch import checkpoint, scratch_table
 from indexwake.sources.bars import first_bars
@@ -44,8 +44,8 @@ def _price_uses(actions: DataFrame, bars: DataFrame, benchmark: str) -> DataFram
         entry_bar="min_by(bar_id, date)",
         exit_bar="max_by(bar_id, date)",
     )
-    quotes = checkpoint(quotes.select(*WINDOW_KEYS, "entry_bar", "exit_bar"))
-    hedge = quotes.where(F.col("symbol") == benchmark).selectExpr(
+    quotes = Lookup.of(quotes.select(*WINDOW_KEYS, "entry_bar", "exit_bar"))
+    hedge = quotes.table.where(F.col("symbol") == benchmark).selectExpr(
         "ann_date", "eff_date", "entry_bar AS hedge_entry_bar", "exit_bar AS hedge_exit_bar"
     )
     # An action on the benchmark itself has the same bars on both legs, and counts once.
@@ -54,7 +54,7 @@ def _price_uses(actions: DataFrame, bars: DataFrame, benchmark: str) -> DataFram
         "exit_bar, 'close', nullif(hedge_exit_bar, exit_bar), 'close') AS (bar_id, field)"
     )
     return (
-        attach(attach_windows(actions, quotes, how="inner"), hedge, ["ann_date", "eff_date"])
+        look_up(attach_windows(actions, quotes, how="inner"), hedge, ["ann_date", "eff_date"])
         .selectExpr(uses)
         .groupBy("bar_id", "field")
         .agg(*named(uses="count(*)"))
@@ -98,7 +98,7 @@ def missing_bar_gaps(bars: DataFrame, benchmark: str = DEFAULT_BENCHMARK) -> Dat
     gaps = missed.groupBy(*pause).agg(
         *named(gap_start="min(market_day)", gap_end="max(market_day)", missing_days="count(*)")
     )
-    return attach(pauses, gaps, pause, how="inner").drop(*pause)
+    return look_up(pauses, gaps, pause, how="inner").drop(*pause)
 
 
 def stale_price_runs(bars: DataFrame, min_bars: int = 3) -> DataFrame:

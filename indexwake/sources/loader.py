@@ -3,6 +3,7 @@
 import os
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,14 +19,14 @@ from indexwake.sources.events import (
 from indexwake.sources.files import Location, child, matching_paths, read_parquet
 from indexwake.sources.workbooks import (
     NULL_MARKERS,
+    WORKBOOK_PATTERN,
     SheetSpec,
     WorkbookScan,
+    describe_refusal,
     read_workbook_files,
     scan_workbooks,
 )
 
-_WORKBOOK_SUFFIXES = (".xlsx", ".xlsm")
-
 
 @dataclass(frozen=True)
 class EventLoader:
@@ -56,8 +57,8 @@ class EventLoader:
         workbook fails instead, since nothing would be left to study.
         """
         path = os.fspath(path)
-        names_workbook = path.lower().endswith(_WORKBOOK_SUFFIXES)
-        if names_workbook or matching_paths(spark, child(path, "*.[xX][lL][sS][xXmM]")):
+        names_workbook = fnmatchcase(path, WORKBOOK_PATTERN)
+        if names_workbook or matching_paths(spark, child(path, WORKBOOK_PATTERN)):
             scan = self._scan(read_workbook_files(spark, path))
             if names_workbook and not set(path) & set("*?[{"):
                 _require_accepted(scan)
@@ -83,4 +84,4 @@ class EventLoader:
 def _require_accepted(scan: WorkbookScan) -> None:
     refusal = scan.refused.first()
     if refusal:
-        raise DataQualityError("Refused workbook {} as {}. Missing: {}. Found: {}".format(*refusal))
+        raise DataQualityError(describe_refusal(refusal))

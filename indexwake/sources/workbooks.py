@@ -12,7 +12,7 @@ from functools import partial
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from indexwake.errors import require_columns
 from indexwake.functions.dates import parse_date
@@ -27,6 +27,7 @@ log = logging.getLogger(__name__)
 # Cell texts that mean "no value".
 NULL_MARKERS = frozenset({"", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None"})
 
+WORKBOOK_PATTERN = "*.[xX][lL][sS][xXmM]"
 LOGGED_REFUSALS = 1_000
 
 _ROWS_PER_BATCH = 10_000
@@ -84,7 +85,7 @@ class WorkbookScan:
             log.warning("%d workbooks lack an optional column", incomplete)
         if refused:
             for row in self.refused.orderBy("workbook_id").take(LOGGED_REFUSALS):
-                log.warning("Refused workbook %s as %s. Missing: %s. Found: %s", *row)
+                log.warning("%s", describe_refusal(row))
         if refused > LOGGED_REFUSALS:
             folder = new_folder(self.decoded.sparkSession, "refused-workbooks")
             self.refused.write.parquet(folder)
@@ -93,9 +94,21 @@ class WorkbookScan:
 
 
 def read_workbook_files(spark: SparkSession, path: Location) -> DataFrame:
-    """The xlsx files at a path, folder or glob, as a workbook table whose ids are their paths."""
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.[xX][lL][sS][xXmM]")
-    return load(reader, path, "events").selectExpr("path AS workbook_id", "content AS file_bytes")
+    """The xlsx files at a path, folder or glob, as a workbook table whose ids are their URIs."""
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", WORKBOOK_PATTERN)
+    files = load(reader, path, "events")
+    read = files.selectExpr("input_file_name() AS workbook_id", "content AS file_bytes")
+    # Spark lists an empty file but gives no row for it, and it has to be refused like any other.
+    listed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "workbook_id string")
+    return read.unionByName(listed.subtract(read.drop("file_bytes")), allowMissingColumns=True)
+
+
+def describe_refusal(verdict: Row) -> str:
+    """A row of :attr:`WorkbookScan.refused` in words."""
+    refusal = f"Refused workbook {verdict.workbook_id} as {verdict.status}"
+    if verdict.missing_columns:
+        return f"{refusal}. Missing: {verdict.missing_columns}. Found: {verdict.found_columns}"
+    return refusal
 
 
 def scan_workbooks(workbooks: DataFrame, spec: SheetSpec = SheetSpec()) -> WorkbookScan:

@@ -6,7 +6,7 @@ the job's own output table, so no second copy of the ids has to be kept as strea
 
 from pyspark.sql import DataFrame, SparkSession
 
-from indexwake.operators.lookup import attach
+from indexwake.operators.lookup import look_up
 from indexwake.scratch import checkpoint
 from indexwake.sources.feeds import feed_actions
 from indexwake.sources.files import Location
@@ -34,7 +34,7 @@ class LiveSummary(PricingJob):
         returns.write(priced.select("action_id", "classification", *MEASURED_COLUMNS), batch)
 
         grown = returns.read_batch(batch).select("classification").distinct()
-        of_grown = attach(returns.read(), grown, ["classification"], how="left_semi")
+        of_grown = look_up(returns.read(), grown, ["classification"], how="left_semi")
         self.keyed_table("summary", ["classification"]).write(group_summary(of_grown), batch)
 
     def result(self) -> DataFrame:

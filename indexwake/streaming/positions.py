@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from indexwake.functions.numbers import holding_return
 from indexwake.functions.sql import assign, named
-from indexwake.operators.lookup import attach
+from indexwake.operators.lookup import Lookup, look_up
 from indexwake.scratch import checkpoint
 from indexwake.sources.bars import clean_bars, first_bars
 from indexwake.sources.events import clean_events, to_actions
@@ -80,6 +80,7 @@ def _progress(actions: DataFrame, bars: DataFrame) -> DataFrame:
         )
     )
     horizons = bars.groupBy("symbol").agg(*named(horizon="max(date)"))
-    return attach(attach_windows(actions, ends), horizons, {"ticker": "symbol"}).selectExpr(
+    with_ends = attach_windows(actions, Lookup.of(ends))
+    return look_up(with_ends, horizons, {"ticker": "symbol"}).selectExpr(
         "* EXCEPT (horizon)", "eff_date <= greatest(ann_date, horizon) AS is_over"
     )

@@ -6,7 +6,7 @@ from indexwake.errors import require_columns
 from indexwake.functions.dates import read_dates
 from indexwake.functions.numbers import holding_return, relative_change
 from indexwake.functions.sql import assign, quoted
-from indexwake.scratch import lookup_table
+from indexwake.operators.lookup import Lookup
 from indexwake.study.hedges import HEDGE_COLUMNS, BenchmarkHedge, Hedge
 from indexwake.study.windows import WINDOW_KEYS, attach_windows, distinct_windows, quote_windows
 
@@ -45,9 +45,9 @@ def price_actions(actions: DataFrame, bars: DataFrame, hedge: Hedge) -> DataFram
     require_columns(actions, ["ticker", "ann_date", "eff_date"], "the actions to enrich")
     actions = read_dates(actions.drop(*ENRICHMENT_COLUMNS), "ann_date", "eff_date", strict=True)
     windows = distinct_windows(actions, ["ticker", *hedge.symbols()])
-    quotes = lookup_table(quote_windows(windows, bars))
+    quotes = Lookup.of(quote_windows(windows, bars))
 
-    hedged = hedge.apply(attach_windows(actions, stock_quotes(quotes)), quotes, bars)
+    hedged = hedge.apply(attach_windows(actions, quotes.narrowed(stock_quotes)), quotes, bars)
     known = {name: name if name in hedged.columns else "double(NULL)" for name in HEDGE_COLUMNS}
     return assign(
         hedged,

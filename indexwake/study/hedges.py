@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from indexwake.errors import require_columns
 from indexwake.functions.numbers import finite, holding_return
 from indexwake.functions.sql import assign, named
-from indexwake.operators.lookup import attach
-from indexwake.scratch import lookup_table
+from indexwake.operators.lookup import Lookup, look_up, lookup_table
 from indexwake.sources.bars import first_bars
 from indexwake.study.windows import WINDOW_KEYS, attach_windows, distinct_windows, quote_windows
 
@@ -31,7 +30,7 @@ class Hedge(ABC):
         return []
 
     @abstractmethod
-    def apply(self, priced: DataFrame, quotes: DataFrame, bars: DataFrame) -> DataFrame:
+    def apply(self, priced: DataFrame, quotes: Lookup, bars: DataFrame) -> DataFrame:
         """Append ``hedge_return``, and the other ``HEDGE_COLUMNS`` if known, to priced actions."""
 
 
@@ -39,7 +38,7 @@ class Hedge(ABC):
 class NoHedge(Hedge):
     """Subtract nothing, so that the excess return is the stock's own."""
 
-    def apply(self, priced: DataFrame, quotes: DataFrame, bars: DataFrame) -> DataFrame:
+    def apply(self, priced: DataFrame, quotes: Lookup, bars: DataFrame) -> DataFrame:
         return assign(priced, hedge_return="0D")
 
 
@@ -55,9 +54,11 @@ class BenchmarkHedge(Hedge):
     def symbols(self) -> list[Column]:
         return [F.lit(self.symbol)]
 
-    def apply(self, priced: DataFrame, quotes: DataFrame, bars: DataFrame) -> DataFrame:
-        benchmark = hedge_quotes(quotes.where(F.col("symbol") == self.symbol)).drop("symbol")
-        return attach(priced, benchmark, ["ann_date", "eff_date"])
+    def apply(self, priced: DataFrame, quotes: Lookup, bars: DataFrame) -> DataFrame:
+        return quotes.narrowed(self._own_quotes).attach_to(priced, ["ann_date", "eff_date"])
+
+    def _own_quotes(self, quotes: DataFrame) -> DataFrame:
+        return hedge_quotes(quotes.where(F.col("symbol") == self.symbol)).drop("symbol")
 
 
 @dataclass(frozen=True)
@@ -69,8 +70,8 @@ class PerActionHedge(Hedge):
     def symbols(self) -> list[Column]:
         return [F.col(self.column)]
 
-    def apply(self, priced: DataFrame, quotes: DataFrame, bars: DataFrame) -> DataFrame:
-        return attach_windows(priced, hedge_quotes(quotes), symbol=self.column)
+    def apply(self, priced: DataFrame, quotes: Lookup, bars: DataFrame) -> DataFrame:
+        return attach_windows(priced, quotes.narrowed(hedge_quotes), symbol=self.column)
 
 
 @dataclass(frozen=True)
@@ -84,12 +85,12 @@ class CustomHedge(Hedge):
 
     price: Callable[[DataFrame, DataFrame], DataFrame]
 
-    def apply(self, priced: DataFrame, quotes: DataFrame, bars: DataFrame) -> DataFrame:
-        hedged = self.price(quotes.select(*HEDGE_DATES).distinct(), bars)
+    def apply(self, priced: DataFrame, quotes: Lookup, bars: DataFrame) -> DataFrame:
+        hedged = self.price(quotes.table.select(*HEDGE_DATES).distinct(), bars)
         require_columns(hedged, [*HEDGE_DATES, "hedge_return"], "the result of the custom hedge")
         results = [name for name in HEDGE_COLUMNS if name in hedged.columns]
         values = [f"{finite(name)} AS {name}" for name in results]
-        return attach(priced, hedged.selectExpr(*HEDGE_DATES, *values), HEDGE_DATES)
+        return look_up(priced, hedged.selectExpr(*HEDGE_DATES, *values), HEDGE_DATES)
 
 
 def hedge_by_name(name: str, symbol: str | None = None) -> Hedge:
@@ -124,7 +125,7 @@ def benchmark_returns(
     """Append the benchmark's own entry, exit and return between ``ann_date`` and ``eff_date``."""
     own_bars = bars.where(F.col("symbol") == symbol)
     quotes = quote_windows(distinct_windows(windows, [F.lit(symbol)]), own_bars)
-    return BenchmarkHedge(symbol).apply(windows, quotes, bars)
+    return BenchmarkHedge(symbol).apply(windows, Lookup.of(quotes), bars)
 
 
 def hedge_quotes(quotes: DataFrame) -> DataFrame:

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 
 from indexwake.functions.numbers import finite, sample_std, standard_score
 from indexwake.functions.sql import assign, double, named
-from indexwake.operators.lookup import attach
-from indexwake.scratch import lookup_table
+from indexwake.operators.lookup import Lookup
 
 # Standard deviations from the group's mean beyond which an action is an outlier.
 DEFAULT_THRESHOLD = 2.0
@@ -16,13 +15,13 @@ def exceeds(score: str, threshold: float) -> str:
     return f"coalesce(abs({score}) > {double(threshold)}, false)"
 
 
-def group_baseline(enriched: DataFrame) -> DataFrame:
+def group_baseline(enriched: DataFrame) -> Lookup:
     """Each classification's mean and sample deviation of excess return, ready to be joined.
 
     Actions without a classification have no baseline.
     """
     excess = finite("excess_return")
-    return lookup_table(
+    return Lookup.of(
         enriched.where("classification IS NOT NULL")
         .groupBy("classification")
         .agg(*named(group_mean=f"avg({excess})", group_std=sample_std(excess)))
@@ -30,7 +29,7 @@ def group_baseline(enriched: DataFrame) -> DataFrame:
 
 
 def score_outliers(
-    enriched: DataFrame, threshold: float = DEFAULT_THRESHOLD, baseline: DataFrame | None = None
+    enriched: DataFrame, threshold: float = DEFAULT_THRESHOLD, baseline: Lookup | None = None
 ) -> DataFrame:
     """Append ``z_score`` and ``is_outlier``, which is never null.
 
@@ -43,7 +42,7 @@ def score_outliers(
         return assign(enriched, z_score="double(NULL)", is_outlier="false")
     baseline = group_baseline(enriched) if baseline is None else baseline
     score = standard_score(finite("excess_return"), "group_mean", "group_std")
-    joined = attach(enriched, baseline, ["classification"])
+    joined = baseline.attach_to(enriched, ["classification"])
     scored = assign(joined, z_score=score, is_outlier=exceeds(score, threshold))
     return scored.drop("group_mean", "group_std")
 

@@ -14,7 +14,7 @@ from indexwake.functions.dates import read_dates
 from indexwake.functions.numbers import finite
 from indexwake.functions.sql import named
 from indexwake.operators.intervals import Intervals
-from indexwake.operators.lookup import attach
+from indexwake.operators.lookup import Lookup
 from indexwake.sources.bars import first_bars
 
 WINDOW_KEYS = ("symbol", "ann_date", "eff_date")
@@ -61,8 +61,8 @@ def quote_windows(windows: DataFrame, bars: DataFrame, **measures: str) -> DataF
 
 
 def attach_windows(
-    actions: DataFrame, per_window: DataFrame, symbol: str = "ticker", how: str = "left"
+    actions: DataFrame, per_window: Lookup, symbol: str = "ticker", how: str = "left"
 ) -> DataFrame:
     """Append results that were computed per window to the actions that have that window."""
     on = {symbol: "symbol", "ann_date": "ann_date", "eff_date": "eff_date"}
-    return attach(actions, per_window, on, how)
+    return per_window.attach_to(actions, on, how)

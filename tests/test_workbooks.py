@@ -140,16 +140,19 @@ def test_more_refusals_than_a_log_should_hold_are_saved(spark, caplog, monkeypat
     assert spark.read.parquet(caplog.messages[-1].split()[-1]).count() == 5
 
 
-def test_files_load_from_a_path_a_folder_or_a_pattern(spark, tmp_path):
+def test_files_load_from_a_path_a_folder_or_a_pattern(spark, tmp_path, caplog):
     for name in ("first quarter.xlsx", "SECOND.XLSX"):
         (tmp_path / name).write_bytes(workbook({"Events": [HEADER, EVENT]}))
     (tmp_path / "wrong.xlsx").write_bytes(workbook({"Events": [HEADER[1:]]}))
+    (tmp_path / "empty.xlsx").touch()
     (tmp_path / "notes.txt").write_text("not a workbook")
 
     load = EventLoader()
     assert load(spark, tmp_path / "first quarter.xlsx").count() == 2
     assert load(spark, tmp_path / "*.xlsx").count() == 2
+    caplog.clear()
     assert load(spark, tmp_path).count() == 4
+    assert caplog.text.count("Refused") == 2 and "empty.xlsx as unreadable" in caplog.text
     with pytest.raises(DataQualityError, match=r"Missing: \['ANN DATE AFTER CLOSE'\]"):
         load(spark, tmp_path / "wrong.xlsx")
 
