@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, LongType, TimestampNTZType, TimestampType
 
 from indexwake.functions.sql import assign, evaluated_once, quoted
-from indexwake.functions.text import trimmed
+from indexwake.functions.text import byte_at, trimmed
 
 _ISO_FORM = r"r'\A(?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?\z'"
 _US_FORM = r"r'\A(\d\d)/(\d\d)/(\d{4})\z'"
@@ -14,9 +14,17 @@ def parse_date(text: str) -> str:
     """A real date written ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss`` or ``MM/dd/yyyy``, else null.
 
     The form is checked first because a bare cast accepts too much: it reads ``44197`` as a year.
+    Nearly all values are plain days, which a few byte comparisons tell faster than a pattern can;
+    the cast then checks their digits.
     """
+    first_dash, second_dash, last = (byte_at(text, position) for position in (5, 8, 10))
+    is_plain_day = (
+        f"octet_length({text}) = 10 AND {text} >= '0001' AND {first_dash} = binary('-') "
+        f"AND {second_dash} = binary('-') AND {last} >= binary('0') AND {last} <= binary('9')"
+    )
+    is_iso = f"{is_plain_day} OR {text} RLIKE {_ISO_FORM}"
     as_iso = f"regexp_replace({trimmed(text)}, {_US_FORM}, '$3-$1-$2')"
-    checked = f"IF({text} RLIKE {_ISO_FORM}, {text}, regexp_extract({as_iso}, {_ISO_FORM}, 0))"
+    checked = f"IF({is_iso}, {text}, regexp_extract({as_iso}, {_ISO_FORM}, 0))"
     return f"try_cast({checked} AS timestamp_ntz)"
 
 

@@ -10,12 +10,18 @@ WHITE_SPACE = (
 ACTION_ALIASES = {"addition": "add", "delete": "del", "deletion": "del", "drop": "del"}
 
 
+def byte_at(text: str, position: int) -> str:
+    """One byte of a text, counted from 1 or from -1. Much faster than taking a character."""
+    return f"substr(binary({text}), {position}, 1)"
+
+
 def trimmed(text: str) -> str:
     """``text`` without leading and trailing Unicode white space; ``trim`` only removes spaces.
 
     Nearly all values start and end with a visible ASCII character and skip the slow general case.
     """
-    is_bare = f"{text} >= '!' AND {text} < '~' AND ascii(substr({text}, -1)) BETWEEN 33 AND 126"
+    last = byte_at(text, -1)
+    is_bare = f"{text} >= '!' AND {text} < '~' AND {last} >= binary('!') AND {last} <= binary('~')"
     return f"IF({is_bare}, {text}, btrim({text}, '{WHITE_SPACE}'))"
 
 

@@ -1,4 +1,6 @@
-from datetime import date, timedelta
+import random
+import re
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -59,6 +61,30 @@ def test_other_texts_are_no_dates(spark):
     assert mapped(spark, parse_date, "string", junk) == [None] * len(junk)
 
 
+def test_slightly_damaged_dates_are_read_as_python_reads_them(spark):
+    forms = {
+        "%Y-%m-%d": "9999-99-99",
+        "%Y-%m-%d %H:%M:%S": "9999-99-99 99:99:99",
+        "%m/%d/%Y": "99/99/9999",
+    }
+    dice, texts = random.Random(1), []
+    for _ in range(60_000):
+        characters = list(at("2020-02-19 10:20:30").strftime(dice.choice(list(forms))))
+        for place in dice.sample(range(len(characters)), dice.choice([1, 2, 3])):
+            characters[place] = dice.choice([*"00129-+:/.TZ \t\x00\x7f\u00a0", "", "0 "])
+        texts.append("".join(characters))
+
+    def strictly(text: str) -> datetime | None:
+        shape = re.sub("[0-9]", "9", text)
+        try:
+            return datetime.strptime(text, next(f for f in forms if forms[f] == shape))
+        except (StopIteration, ValueError):
+            return None
+
+    expected = [strictly(text.strip(WHITE_SPACE)) for text in texts]
+    assert mapped(spark, parse_date, "string", texts) == expected
+
+
 def test_dates_of_other_types_are_converted(spark):
     rows = table(spark, "day date, nanos bigint", [(date(2020, 6, 1), 1_591_027_200_000_001_999)])
     converted = read_dates(rows, "day", "nanos").first()
