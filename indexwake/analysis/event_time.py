@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from indexwake.analysis.sessions import session_returns, sessions, with_benchmark
 from indexwake.functions.numbers import holding_return, relative_change
 from indexwake.functions.sql import assign, named, over
-from indexwake.operators.lookup import Lookup, look_up
+from indexwake.operators.lookup import Lookup, look_up, lookup_table
 from indexwake.operators.series import along_series, rows_around, trailing_mean
 from indexwake.sources.bars import first_bars
 from indexwake.study.enrichment import HAS_EXCESS
@@ -95,8 +95,8 @@ def post_effective_reversal(
     )
     exited = enriched.where(f"{HAS_EXCESS} AND exit_close > 0")
     keys = ["ticker", "exit_date"]
-    after_exits = afterwards.join(exited.select(*keys).distinct(), keys, "left_semi")
-    followed = look_up(exited, after_exits, keys)
+    exits = lookup_table(exited.select(*keys).distinct())
+    followed = look_up(exited, afterwards.join(exits, keys, "left_semi"), keys)
     return assign(followed, reversed="sign(excess_return) * sign(post_excess_return) < 0")
 
 

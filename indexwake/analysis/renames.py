@@ -44,7 +44,7 @@ def enrich_across_renames(
 
     enriched = enrich(
         under_family(assign(actions, _own_ticker="ticker"), "ticker"),
-        under_family(bars.withColumnRenamed("bar_rows", "copies"), "symbol"),
+        under_family(bars.withColumnRenamed("bar_rows", "bar_copies"), "symbol"),
         CustomHedge(lambda windows, _: benchmark_returns(windows, bars, benchmark)),
     )
     return assign(enriched, family_symbol="ticker", ticker="_own_ticker").drop("_own_ticker")

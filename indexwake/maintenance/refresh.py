@@ -35,7 +35,7 @@ class StudyStore:
         unfinished = set(self.bars.batches()) - {run, *self.actions.batches()}
         if unfinished:
             raise ValueError(f"Run {min(unfinished)} was stopped, and has to be repeated first")
-        self.bars.write(first_bars(new_bars).withColumnRenamed("bar_rows", "copies"), run)
+        self.bars.write(first_bars(new_bars).withColumnRenamed("bar_rows", "bar_copies"), run)
         if run not in self.actions.batches():
             self.actions.write(assign(self._changes(new_actions, run), run=str(run)), run)
         write_summary(group_summary(self.actions.read()), self.folder)

@@ -103,7 +103,7 @@ def first_bars(bars: DataFrame) -> DataFrame:
 
     ``bar_rows`` counts the rows that each first bar stands for. A table that has this column is
     returned as it is, so first bars can be stored once and passed to any function that takes bars.
-    To combine several such tables, rename the column to ``copies``.
+    To combine several such tables, rename the column to ``bar_copies``.
     """
     require_columns(bars, ["date", "symbol"], "the daily bars")
     columns = bars.columns
@@ -114,9 +114,10 @@ def first_bars(bars: DataFrame) -> DataFrame:
         kept = {"bar_id": "min(bar_id)"} | {name: f"min_by({name}, bar_id)" for name in values}
     else:
         kept = {name: f"min(struct({', '.join(values)})).{name}" for name in values}
+    bar_rows = "sum(bar_copies)" if "bar_copies" in columns else "count(*)"
     return (
         read_dates(bars, "date")
         .where("symbol <> '' AND date IS NOT NULL")
         .groupBy("symbol", "date")
-        .agg(*named(**kept, bar_rows="sum(copies)" if "copies" in columns else "count(*)"))
+        .agg(*named(**kept, bar_rows=bar_rows))
     )

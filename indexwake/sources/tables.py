@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from indexwake.functions.sql import over, quoted
 from indexwake.operators.lookup import attach
+from indexwake.scratch import checkpoint
 from indexwake.sources.files import Location, child, literal_path, matching_paths
 
 _COMPLETE_PART = re.compile(r"(.*/batch=(\d+)/part=([a-z]+)-\w+)/_SUCCESS")
@@ -109,7 +110,9 @@ class KeyedTable(AppendTable):
             raise ValueError(f"Batch {batch} cannot follow batch {stored[-1].batch} in {self.path}")
         if len(self._live(stored)) < self.snapshot_every:
             return "changes", rows
-        return "snapshot", self._without(self.read(), rows).unionByName(rows)
+        # The changes are needed twice, and a stateful micro-batch must be computed only once.
+        changes = checkpoint(rows)
+        return "snapshot", self._without(self.read(), changes).unionByName(changes)
 
     def _without(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
         return attach(rows, changed.select(*self.keys), self.keys, how="left_anti")

@@ -131,7 +131,7 @@ def test_files_from_pandas_load_and_keep_their_order(spark, tmp_path):
 def test_the_first_of_repeated_bars_wins_even_without_prices(spark):
     bars = bars_of(spark, ("A", "2020-06-02", None, 7), *[("A", "2020-06-02", 1, 2)] * 2)
     in_halves = first_bars(bars.where("bar_id > 0")).union(first_bars(bars.where("bar_id = 0")))
-    combined = in_halves.withColumnRenamed("bar_rows", "copies")
+    combined = in_halves.withColumnRenamed("bar_rows", "bar_copies")
     for rows in (bars, first_bars(bars), combined, bars.drop("bar_id")):
         assert tuples(first_bars(rows), "open", "close", "bar_rows") == [(None, 7, 3)]
 

@@ -12,10 +12,11 @@ from indexwake.plans import backfills, sql
 from indexwake.plans.catalog import all_jobs
 from indexwake.plans.market_data import MarketData
 from indexwake.sources.streams import STREAM_SCHEMAS, read_stream, replay
-from indexwake.sources.tables import AppendTable
+from indexwake.sources.tables import AppendTable, KeyedTable
 from indexwake.sources.workbooks import scan_workbooks
 from indexwake.streaming.events import EventPricing, WorkbookIngest
 from indexwake.streaming.positions import PositionTracking
+from indexwake.streaming.price_feed import FeedHealth
 from tests.builders import HEADER, table, tuples, workbook
 from tests.comparison import assert_same_rows, run_sql
 
@@ -80,6 +81,21 @@ def test_workbooks_are_ingested_or_quarantined_exactly_once(spark, tmp_path, fin
     ]
 
 
+def test_a_stateful_job_carries_on_across_a_snapshot(spark, awkward_market, tmp_path):
+    class OftenCompacted(FeedHealth):
+        def keyed_table(self, name, keys):
+            return KeyedTable(self.spark, tmp_path / name, keys, snapshot_every=2)
+
+    feed = MarketData(spark, awkward_market).table("bar_corrections")
+    stream = replay(feed, STREAM_SCHEMAS["bar_corrections"], [], 4, tmp_path / "replayed")
+    settings = spark.conf.getAll
+    result = OftenCompacted(spark, tmp_path).catch_up(stream)
+
+    assert len(list(tmp_path.glob("daily_counts/*/part=snapshot-*"))) == 2
+    assert_same_rows(result.toArrow(), run_sql(sql.statement("stream_feed_health"), awkward_market))
+    assert spark.conf.getAll == settings
+
+
 def test_events_dropped_from_a_stream_are_reported(spark, awkward_market, tmp_path, caplog):
     data = MarketData(spark, awkward_market)
     undated = data.table("index_events").where("ann_date_after_close IS NULL")
