@@ -14,6 +14,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def string(value: str) -> str:
+    """Text as an SQL literal, whatever characters it holds."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def double(value: float) -> str:
     """A Python number as an SQL double, without loss. A bare literal would be a decimal."""
     return f"double('{float(value)!r}')"

@@ -11,7 +11,7 @@ ROWS_PER_TASK = "spark.indexwake.rowsPerTask"
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The measured size up to which a table is broadcast. Larger ones join by shuffle."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
+    return int(spark.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))
 
 
 def rows_per_task(spark: SparkSession) -> int:

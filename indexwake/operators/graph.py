@@ -1,39 +1,35 @@
 """Following links to their end, in a number of passes that is logarithmic in the chain length."""
 
-from collections.abc import Iterator
 from itertools import cycle
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from indexwake.functions.sql import named
-from indexwake.operators.lookup import attach
-from indexwake.scratch import measured, scratch_table
-
-_LOCAL_NODE_LIMIT = 1_000_000
+from indexwake.operators.lookup import look_up
+from indexwake.scratch import measured, release, scratch_table
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """One row per linked ``node``, with the lowest node of its ``component``.
 
     This is the alternating large-star and small-star algorithm of Kiveris et al., "Connected
-    Components in MapReduce and Beyond" (2014), written with ``min`` aggregates and joins so that
-    the neighbours of a hub are never gathered. Each task first shortens the chains within its own
-    share of the links, much as a partial aggregate would. Links of a node to itself are ignored.
+    Components in MapReduce and Beyond" (2014), written with ``min`` aggregates and salted joins so
+    that the neighbours of a hub are never gathered. Links of a node to itself are ignored.
     """
-    edges = (
+    edges = scratch_table(
         links.where(f"{one_end} <> {other_end}")
         .selectExpr(
             f"greatest({one_end}, {other_end}) AS high", f"least({one_end}, {other_end}) AS low"
         )
         .distinct()
     )
-    edges = scratch_table(edges.mapInArrow(_contract_locally, edges.schema))
 
     steps, quiet_steps = cycle([_large_star, _small_star]), 0
     while quiet_steps < 2:
-        stepped = next(steps)(edges.select("high", "low").distinct())
-        edges, counts = measured(scratch_table, stepped, moved="count_if(moved)")
+        stepped = next(steps)(edges.select("high", "low"))
+        merged = stepped.groupBy("high", "low").agg(*named(moved="any(moved)"))
+        earlier, (edges, counts) = edges, measured(scratch_table, merged, moved="count_if(moved)")
+        release(earlier)
         quiet_steps = 0 if counts["moved"] else quiet_steps + 1
     return edges.selectExpr("explode(array(high, low)) AS node", "low AS component").distinct()
 
@@ -44,44 +40,18 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge on to that node's own lowest neighbour."""
-    return attach(edges, _lowest_neighbours(edges), {"low": "high"}).selectExpr(
+    return look_up(edges, _lowest_neighbours(edges), {"low": "high"}).selectExpr(
         "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each node its lowest neighbour, and link its other lower neighbours to that one."""
-    return attach(edges, _lowest_neighbours(edges), ["high"]).selectExpr(
+    return look_up(edges, _lowest_neighbours(edges), ["high"]).selectExpr(
         "IF(low = lowest, high, low) AS high", "lowest AS low", "low <> lowest AS moved"
     )
 
 
-def _contract_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace edges by stars that connect the same nodes, holding a bounded number of nodes."""
-    parents = {}
-
-    def root(node):
-        while node in parents:
-            parents[node] = parents.get(parents[node], parents[node])
-            node = parents[node]
-        return node
-
-    def stars(schema):
-        nodes = list(parents)
-        return pa.record_batch([nodes, [root(node) for node in nodes]], schema=schema)
-
-    for batch in batches:
-        for ends in zip(*batch.to_pydict().values()):
-            low, high = sorted(map(root, ends))
-            if low != high:
-                parents[high] = low
-        if len(parents) > _LOCAL_NODE_LIMIT:
-            yield stars(batch.schema)
-            parents.clear()
-    if parents:
-        yield stars(batch.schema)
-
-
 def trace_roots(forest: DataFrame, node: str, parent: str) -> DataFrame:
     """Append each node's ``root`` and its ``depth`` below it. Parents must not form a cycle.
 
@@ -93,15 +63,16 @@ def trace_roots(forest: DataFrame, node: str, parent: str) -> DataFrame:
         f"int({parent} IS NOT NULL) AS depth",
         f"{parent} IS NOT NULL AS _open",
     )
-    while True:
-        traced, counts = measured(scratch_table, traced, open="count_if(_open)")
-        if not counts["open"]:
-            return traced.drop("_open")
-        ancestors = traced.selectExpr(node, "struct(root, depth, _open) AS _above")
-        advanced = attach(traced.where("_open"), ancestors, {"root": node}).selectExpr(
-            "* EXCEPT (root, depth, _open, _above)",
-            "coalesce(_above.root, root) AS root",
-            "depth + coalesce(_above.depth, 0) AS depth",
-            "coalesce(_above._open, false) AS _open",
+    traced, counts = measured(scratch_table, traced, open="count_if(_open)")
+    while counts["open"]:
+        ancestors = traced.selectExpr(node, "root AS _root", "depth AS _depth", "_open AS _goes_on")
+        advanced = look_up(traced.where("_open"), ancestors, {"root": node}).selectExpr(
+            "* EXCEPT (root, depth, _open, _root, _depth, _goes_on)",
+            "coalesce(_root, root) AS root",
+            "depth + coalesce(_depth, 0) AS depth",
+            "coalesce(_goes_on, false) AS _open",
         )
-        traced = traced.where("NOT _open").unionByName(advanced).hint("rebalance")
+        merged = traced.where("NOT _open").unionByName(advanced).hint("rebalance")
+        earlier, (traced, counts) = traced, measured(scratch_table, merged, open="count_if(_open)")
+        release(earlier)
+    return traced.drop("_open")

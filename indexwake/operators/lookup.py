@@ -22,16 +22,19 @@ class Lookup:
 
     table: DataFrame
     is_small: bool
+    row_count: int | None = None
 
     @classmethod
     def of(cls, details: DataFrame) -> Self:
-        """Compute ``details`` now, adding up their size in the same pass."""
+        """Compute ``details`` now, counting them and adding up their size in the same pass."""
         row_bytes = " + ".join(map(_field_bytes, details.schema))
-        table, size = measured(checkpoint, details, total=f"coalesce(sum(8 + {row_bytes}), 0)")
-        return cls(table, size["total"] <= broadcast_bytes(details.sparkSession))
+        table, size = measured(
+            checkpoint, details, count="count(*)", total=f"coalesce(sum(8 + {row_bytes}), 0)"
+        )
+        return cls(table, size["total"] <= broadcast_bytes(details.sparkSession), size["count"])
 
     def narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> Self:
-        """Some of the rows or columns. Those of a large table are measured anew."""
+        """Some of the rows or columns. Only those of a large table are measured anew."""
         part = narrow(self.table)
         return Lookup(part, is_small=True) if self.is_small else Lookup.of(part)
 

@@ -5,21 +5,32 @@ Everything goes below the folder that the session names in ``spark.checkpoint.di
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from indexwake.functions.sql import named
 
+# The folder that scratch_table made for each table it returned. Only these can be released.
+_TABLE_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_SCOPE: ContextVar[list[DataFrame]] = ContextVar("scratch_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
+    """The session's checkpoint folder.
+
+    A session that runs in one process and names none gets a temporary one, until it ends.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+        if not configured and context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="indexwake-"))
+        folder = configured or _until_exit(spark, tempfile.mkdtemp(prefix="indexwake-"))
+        context.setCheckpointDir(folder)
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
@@ -28,24 +39,52 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/indexwake/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Like :func:`new_folder`, but removed when the application ends."""
+    return _until_exit(spark, new_folder(spark, label))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, for a job that goes on to read them several times."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
+def scratch_table(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Like :func:`checkpoint`, but as a Parquet table that is removed when the application ends.
 
     It costs more to set up, and in return readers prune columns, push filters down and plan with
     the true size. That pays for data as large as the bars, and for loops.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "table")
-    rows.write.parquet(folder)
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = scratch_folder(spark, "table")
+    rows.write.mode("append").options(**(options or {})).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _TABLE_FOLDERS[table] = folder
+    _SCOPE.get([]).append(table)
+    return table
+
+
+@contextmanager
+def scratch_scope() -> Iterator[list[DataFrame]]:
+    """List the scratch tables that are made within the block, to :func:`release` them later."""
+    token = _SCOPE.set([])
+    try:
+        yield _SCOPE.get()
+    finally:
+        _SCOPE.reset(token)
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove results of :func:`scratch_table` early. Nothing computed later may depend on them.
+
+    Any other table is left alone.
+    """
+    for table in tables:
+        if folder := _TABLE_FOLDERS.pop(table, None):
+            file_system, path = _located(table.sparkSession, folder)
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
 
 
 def measured(
@@ -55,3 +94,15 @@ def measured(
     observation = Observation()
     stored = store(rows.observe(observation, *named(**metrics)))
     return stored, observation.get
+
+
+def _until_exit(spark: SparkSession, folder: str) -> str:
+    file_system, path = _located(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
+def _located(spark: SparkSession, folder: str) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -18,6 +18,14 @@ _CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
+# Parquet options for rows of megabytes. By default a hundred rows are buffered before their size is
+# looked at, and a reader takes a whole row group of them at once.
+LARGE_ROWS = {
+    "parquet.block.size": str(8 * 1024 * 1024),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.enable.dictionary": "false",
+}
+
 
 def load(reader: DataFrameReader, path: Location, what: str) -> DataFrame:
     """Open ``path``; if it is missing, raise ``FileNotFoundError`` saying ``what`` it was for."""
