@@ -47,7 +47,7 @@ def host_quality_verdicts(spark: SparkSession, data_dir: Location) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: Location) -> DataFrame:
-    """Each document's personal data as ``kind:start:end``, with counts and a digest of the seeds."""
+    """Each document's personal data as ``kind:start:end``, with the seeds' counts and digest."""
 
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"

@@ -81,8 +81,8 @@ def as_hex(fingerprint: str) -> str:
 def _tuple_hash(smallest: str) -> str:
     """The hash of the k-mers that follow a point of the ring, taken in the order of the text."""
     chosen = f"transform(members, member -> ring[({smallest} + member) % size(ring)])"
-    position_first = f"""transform({chosen}, kmer ->
-        shiftleft(kmer & {_POSITION}, {_HASH_BITS}) | shiftrightunsigned(kmer, {64 - _HASH_BITS}))"""
+    position_first = f"""transform({chosen}, kmer -> shiftleft(kmer & {_POSITION}, {_HASH_BITS})
+        | shiftrightunsigned(kmer, {64 - _HASH_BITS}))"""
     return f"hash(transform(sort_array({position_first}), kmer -> kmer & {2**_HASH_BITS - 1}L))"
 
 

@@ -129,7 +129,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, length: int = 4096, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its ``n_tokens``, its ``ids`` with padding, and its pieces' ``offsets``.
+    """One row per sequence: its ``n_tokens``, its padded ``ids`` and its pieces' ``offsets``.
 
     A sequence is padded to ``length``, unless its own length is a power of two.
     """

@@ -1,10 +1,11 @@
 """Removing every long byte string that occurs twice in a corpus, with sharded suffix arrays.
 
 One suffix array cannot hold a corpus. Texts are therefore cut into segments and sharded by anchor,
-which keeps equal windows together (see :mod:`.anchoring`). Only small records are shuffled at first:
-a segment whose anchor occurs once has nothing to be compared with, and of identical segments one
-goes on, with their number. Each shard's segments are then sorted by induced sorting, and a window is
-repeated where the permuted common prefixes reach its length or its segment has copies.
+which keeps equal windows together (see :mod:`.anchoring`). At first only small records are
+shuffled: a segment whose anchor occurs once has nothing to be compared with, and of identical
+segments one goes on, with their number. The suffixes of each shard are then put in order by induced
+sorting. A window is repeated where the permuted common prefixes reach its length, or its segment
+has copies.
 
 An anchor with more distinct segments than a shard holds is split by treating those segments as a
 corpus of their own, with longer anchors. Segments are taken as identical if both their anchors and

@@ -31,7 +31,8 @@ def prose(seed: int, words: int = 80) -> str:
     """Random syllables, the same for the same seed."""
     chance = random.Random(seed)
     syllables = "an be cor dé el fin gu ha is jo ka lü mon ne or pa qui re sol ta".split()
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(words))
+    drawn = (chance.choices(syllables, k=chance.randint(1, 3)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def odd_documents() -> list[tuple]:

@@ -55,5 +55,5 @@ def test_the_prior_recovers_the_distribution_of_the_hosts_rates(spark):
     random = np.random.default_rng(0)
     sizes = random.integers(5, 200, 2000)
     failures = random.binomial(sizes, random.beta(2, 8, len(sizes)))
-    tallies = spark.createDataFrame(zip(sizes.tolist(), failures.tolist()), ["documents", "failures"])
+    tallies = spark.createDataFrame(np.c_[sizes, failures].tolist(), ["documents", "failures"])
     assert fit_prior(tallies) == pytest.approx((2, 8), rel=0.15)
