@@ -1,19 +1,43 @@
 """Reading dates. Every date in the library is a ``timestamp_ntz``, and times of day count."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, LongType, TimestampNTZType, TimestampType
 
-from indexwake.functions.sql import assign, evaluated_once, quoted
+from indexwake.functions.sql import assign, evaluated_once, quoted, string
 from indexwake.functions.text import byte_at, trimmed
 
+DATE_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "MM/dd/yyyy")
+
 _ISO_FORM = r"r'\A(?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?\z'"
 _US_FORM = r"r'\A(\d\d)/(\d\d)/(\d{4})\z'"
 
+_FIELD = re.compile("(yyyy|MM?|dd?|HH?|mm|ss)")
+_DIGITS_BY_LETTERS = {1: r"(\d\d?)", 2: r"(\d\d)", 4: r"((?!0000)\d{4})"}
+
+
+def parse_date(text: str, formats: Sequence[str] = DATE_FORMATS) -> str:
+    """A real date that, once trimmed, is written in one of the ``formats``; otherwise null.
 
-def parse_date(text: str) -> str:
-    """A real date written ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss`` or ``MM/dd/yyyy``, else null.
+    A format has ``yyyy``, ``MM`` and ``dd``, and may have ``HH``, ``mm`` and ``ss``. A single
+    ``M``, ``d`` or ``H`` stands for one or two digits, and any other character for itself.
 
     The form is checked first because a bare cast accepts too much: it reads ``44197`` as a year.
+    """
+    if not formats:
+        raise ValueError("At least one date format is needed")
+    if tuple(formats[: len(DATE_FORMATS)]) == DATE_FORMATS:
+        as_iso = [_usual_as_iso(text), *(_as_iso(text, f) for f in formats[len(DATE_FORMATS) :])]
+    else:
+        as_iso = [_as_iso(text, form) for form in formats]
+    return f"coalesce({', '.join(f'try_cast({iso} AS timestamp_ntz)' for iso in as_iso)})"
+
+
+def _usual_as_iso(text: str) -> str:
+    """:func:`_as_iso` for all ``DATE_FORMATS`` at once.
+
     Nearly all values are plain days, which a few byte comparisons tell faster than a pattern can;
     the cast then checks their digits.
     """
@@ -24,8 +48,21 @@ def parse_date(text: str) -> str:
     )
     is_iso = f"{is_plain_day} OR {text} RLIKE {_ISO_FORM}"
     as_iso = f"regexp_replace({trimmed(text)}, {_US_FORM}, '$3-$1-$2')"
-    checked = f"IF({is_iso}, {text}, regexp_extract({as_iso}, {_ISO_FORM}, 0))"
-    return f"try_cast({checked} AS timestamp_ntz)"
+    return f"IF({is_iso}, {text}, regexp_extract({as_iso}, {_ISO_FORM}, 0))"
+
+
+def _as_iso(text: str, form: str) -> str:
+    """A text in the given form, with its fields in the order that a cast reads."""
+    parts = _FIELD.split(form.replace("'", ""))
+    groups = {field[0]: f"${number}" for number, field in enumerate(parts[1::2], 1)}
+    if not groups.keys() >= set("yMd"):
+        raise ValueError(f"The date format {form!r} needs a year, a month and a day")
+    parts[::2] = map(re.escape, parts[::2])
+    parts[1::2] = [_DIGITS_BY_LETTERS[len(field)] for field in parts[1::2]]
+    pattern = string(r"\A" + "".join(parts) + r"\z")
+    iso = "{y}-{M}-{d} {H}:{m}:{s}".format_map(dict.fromkeys("Hms", "00") | groups)
+    bare = trimmed(text)
+    return f"IF({bare} RLIKE {pattern}, regexp_replace({bare}, {pattern}, '{iso}'), NULL)"
 
 
 def day_number(moment: str) -> str:
@@ -33,6 +70,11 @@ def day_number(moment: str) -> str:
     return f"unix_date(date({moment}))"
 
 
+def month_number(moment: str) -> str:
+    """Calendar months since the year zero."""
+    return f"(12 * year({moment}) + month({moment}))"
+
+
 def weekdays_spanned(first: str, last: str) -> str:
     """The number of Mondays to Fridays from the day of ``first`` to that of ``last``, inclusive."""
 
@@ -48,27 +90,36 @@ def seconds_between(start: str, end: str) -> str:
     return f"CAST({end} - {start} AS decimal(20, 6))"
 
 
-def read_dates(table: DataFrame, *names: str, strict: bool = False) -> DataFrame:
+def read_dates(
+    table: DataFrame, *names: str, strict: bool = False, formats: Sequence[str] = DATE_FORMATS
+) -> DataFrame:
     """Turn the named columns into ``timestamp_ntz``, whatever type they were stored with.
 
     Text that is no date becomes null, or fails the job if ``strict``. Big integers are the
-    nanosecond timestamps that pandas writes to Parquet.
+    nanosecond timestamps that pandas writes to Parquet. Timestamps with a zone are read in UTC.
     """
     for field in [table.schema[name] for name in names]:
         column = quoted(field.name)
         if isinstance(field.dataType, TimestampNTZType):
             continue
-        if isinstance(field.dataType, (DateType, TimestampType)):
+        if isinstance(field.dataType, DateType):
             value = f"CAST({column} AS timestamp_ntz)"
+        elif isinstance(field.dataType, TimestampType):
+            value = _since_1970(f"unix_micros({column})")
         elif isinstance(field.dataType, LongType):
-            value = f"timestamp_ntz'1970-01-01' + ({column} DIV 1000) * INTERVAL 1 MICROSECOND"
+            value = _since_1970(f"{column} DIV 1000")
         else:
             text = f"string({column})"
-            value = evaluated_once(_parse_or_fail(text) if strict else parse_date(text))
+            parsed = parse_date(text, formats)
+            value = evaluated_once(_or_fail(parsed, text) if strict else parsed)
         table = assign(table, **{field.name: value})
     return table
 
 
-def _parse_or_fail(text: str) -> str:
+def _since_1970(microseconds: str) -> str:
+    return f"timestamp_ntz'1970-01-01' + ({microseconds}) * INTERVAL 1 MICROSECOND"
+
+
+def _or_fail(parsed: str, text: str) -> str:
     failure = f"raise_error(concat('Cannot read as a date: ', {text}))"
-    return f"IF({text} IS NULL, NULL, coalesce({parse_date(text)}, {failure}))"
+    return f"IF({text} IS NULL, NULL, coalesce({parsed}, {failure}))"

@@ -34,6 +34,23 @@ def assign(table: DataFrame, /, **expressions: str) -> DataFrame:
     return table.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
+def working_name(base: str, *tables: DataFrame) -> str:
+    """A name for a temporary column that none of the tables has, in any case."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    name = f"_{base}"
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
+def count_up_to(ordered: str, value: str) -> str:
+    """How many elements of a sorted array without nulls are at most ``value``; a binary search."""
+    bits = f"sequence(int(log2(greatest(array_size({ordered}), 0) + 1)), 0, -1)"
+    ahead = "(passed + shiftleft(1, bit))"
+    step = f"IF(get({ordered}, {ahead} - 1) <= {value}, {ahead}, passed)"
+    return f"aggregate({bits}, 0, (passed, bit) -> {step})"
+
+
 def over(partition: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
     """The ``OVER`` clause of a window function."""
     clauses = [

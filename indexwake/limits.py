@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.indexwake.broadcastBytes"
 ROWS_PER_TASK = "spark.indexwake.rowsPerTask"
+BATCH_BYTES = "spark.indexwake.batchBytes"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -17,3 +18,8 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def rows_per_task(spark: SparkSession) -> int:
     """The counted size up to which one task may hold a group. Larger ones are split."""
     return int(spark.conf.get(ROWS_PER_TASK, "100000"))
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """The size of the files that one micro-batch takes from a stored table, at most."""
+    return int(spark.conf.get(BATCH_BYTES, str(16 * 1024**3)))

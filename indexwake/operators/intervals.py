@@ -1,43 +1,53 @@
 """Range join of time intervals to the points inside them."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from indexwake.functions.dates import day_number
 from indexwake.operators.calendar_ring import explode_periods, period_of, place_on_ring
-from indexwake.operators.day_filter import DayFilter
-from indexwake.operators.lookup import lookup_table
+from indexwake.operators.day_filter import FILTER_WORDS, DayFilter
+from indexwake.operators.lookup import Lookup
 
 SLOT_DAYS = 16
 
+# So many half-filled slots leave about an eighth of a filter word unmarked.
+_PIECES_PER_WORD = 16
+
 
 class Intervals:
     """Rows that each cover, for their ``keys``, the times ``after`` one column ``until`` another.
 
     The start is exclusive and the end inclusive. A slot of the calendar ring becomes part of the
     join key. A point has one slot and an interval those it touches, so no pair comes twice, a hot
-    key spreads over many tasks, and a short interval meets only a few points.
+    key spreads over many tasks, and a short interval meets only a few points. The intervals are
+    broadcast if they measure small; otherwise a key and slot that too many share is salted.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], after: str, until: str):
         self._keys, self._after, self._until = keys, after, until
-        pieces = explode_periods(rows, after, until, SLOT_DAYS)
-        # Size estimates ignore how explode multiplies rows, so a broadcast is not left to them.
-        self._pieces = lookup_table(pieces, otherwise="merge")
+        self._pieces = Lookup.of(explode_periods(rows, after, until, SLOT_DAYS))
 
     def join(self, points: DataFrame, at: str) -> DataFrame:
         """Pair each interval with the points of its key whose time ``at`` it covers."""
-        pieces = self._pieces.selectExpr("* EXCEPT (_period)", _slot("_period"))
+        on = [*self._keys, "_slot"]
+        slotted = self._pieces.table.selectExpr("* EXCEPT (_period)", _slot("_period"))
         return (
-            pieces.join(points.selectExpr("*", _slot(_period(at))), [*self._keys, "_slot"])
+            replace(self._pieces, table=slotted)
+            .joined_with(points.selectExpr("*", _slot(_period(at))).dropna(subset=on), on)
             .where(f"{self._after} < {at} AND {at} <= {self._until}")
             .drop("_slot")
         )
 
     def candidates(self, points: DataFrame, at: str) -> DataFrame:
-        """``points`` without most of those that no interval covers, found without a shuffle."""
-        whole = self._pieces.where(f"_period = {_period(self._after)}").drop("_period")
+        """``points`` without most of those that no interval covers, found without a shuffle.
+
+        With so many intervals that the filter would be full, it is not worth a join and is skipped.
+        """
+        if self._pieces.row_count > _PIECES_PER_WORD * FILTER_WORDS:
+            return points
+        whole = self._pieces.table.where(f"_period = {_period(self._after)}").drop("_period")
         return DayFilter(whole, self._keys, self._after, self._until).marked(points, at)
 
 

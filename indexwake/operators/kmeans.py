@@ -3,7 +3,6 @@
 Each step is one aggregate without a shuffle of the rows. Only the k means leave the cluster.
 """
 
-import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -11,8 +10,6 @@ from pyspark.sql import functions as F
 
 from indexwake.functions.sql import assign, double, named
 
-log = logging.getLogger(__name__)
-
 # A squared distance below this is rounding in a mean of equal rows.
 _ROUNDING = 1e-24
 
@@ -25,7 +22,6 @@ def refine_clusters(
     first_split: str,
     cluster_count: int,
     tolerance: float = 0.02,
-    max_steps: int = 100,
 ) -> DataFrame:
     """Append each row's ``cluster`` and its ``squared_distance`` to that cluster's exact mean.
 
@@ -52,15 +48,14 @@ def refine_clusters(
     if not means:
         return assign(rows, cluster="0", squared_distance="0D")
 
-    for _ in range(max_steps):
+    # Every step that moves a row lowers the summed distance, so this ends.
+    while True:
         centres = _with_restart(rows, coordinates, means, cluster_count)
         nearest = _nearest(coordinates, centres)
         new_means, moved = step(nearest)
         if moved <= tolerance and len(centres) == len(means):
             break
         assignment, means = nearest, new_means
-    else:
-        log.warning("The clusters were still changing after %d steps", max_steps)
 
     cases = [f"WHEN {number} THEN {_distance(coordinates, at)}" for number, at in means.items()]
     clustered = assign(rows, cluster=f"int({assignment})")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from indexwake.functions.sql import named, quoted
+from indexwake.functions.sql import named, quoted, working_name
 from indexwake.limits import broadcast_bytes, rows_per_task
 from indexwake.scratch import checkpoint, measured
 
@@ -23,15 +23,16 @@ class Lookup:
     table: DataFrame
     is_small: bool
     row_count: int | None = None
+    metrics: Mapping[str, object] | None = None
 
     @classmethod
-    def of(cls, details: DataFrame) -> Self:
-        """Compute ``details`` now, counting them and adding up their size in the same pass."""
+    def of(cls, details: DataFrame, **metrics: str) -> Self:
+        """Compute ``details`` now. The same pass takes their size and the SQL ``metrics``."""
         row_bytes = " + ".join(map(_field_bytes, details.schema))
-        table, size = measured(
-            checkpoint, details, count="count(*)", total=f"coalesce(sum(8 + {row_bytes}), 0)"
-        )
-        return cls(table, size["total"] <= broadcast_bytes(details.sparkSession), size["count"])
+        size = {"_rows": "count(*)", "_bytes": f"coalesce(sum(8 + {row_bytes}), 0)"}
+        table, found = measured(checkpoint, details, **size, **metrics)
+        is_small = found["_bytes"] <= broadcast_bytes(details.sparkSession)
+        return cls(table, is_small, found["_rows"], {name: found[name] for name in metrics})
 
     def narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> Self:
         """Some of the rows or columns. Only those of a large table are measured anew."""
@@ -42,7 +43,16 @@ class Lookup:
         """:func:`attach` by broadcast if the details are small, and else with hot keys salted."""
         if self.is_small:
             return attach(rows, F.broadcast(self.table), on, how)
-        return _attach_salted(rows, self.table, _as_pairs(on), how)
+        return attach_salted(rows, self.table, on, how)
+
+    def joined_with(self, details: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The inner join with ``details`` that are too large to store, and have no hot key.
+
+        Here it is this table that is broadcast if small, and else has its hot keys salted.
+        """
+        if self.is_small:
+            return attach(details, F.broadcast(self.table), on, "inner")
+        return attach_salted(self.table, details, on, "inner")
 
 
 def look_up(rows: DataFrame, details: DataFrame, on: Keys, how: str = "left") -> DataFrame:
@@ -70,32 +80,38 @@ def attach(
     off. Null-safe keys give the aggregate a shuffle of its own.
     """
     pairs = _as_pairs(on)
-    aliases = {name: f"_key{number}" for number, name in enumerate(pairs.values())}
+    aliases = {
+        name: working_name(f"key{number}", rows, details)
+        for number, name in enumerate(pairs.values())
+    }
     equal = [f"{quoted(left)} <=> {aliases[right]}" for left, right in pairs.items()]
     keyed = details.toDF(*[aliases.get(name, name) for name in details.columns])
     joined = rows.join(keyed, F.expr(" AND ".join([*equal, f"({condition})"])), how)
     return joined.drop(*aliases.values())
 
 
-def _attach_salted(rows: DataFrame, details: DataFrame, on: dict[str, str], how: str) -> DataFrame:
+def attach_salted(rows: DataFrame, details: DataFrame, on: Keys, how: str) -> DataFrame:
     """Spread each key that outgrows a task over several lanes, and copy its details to each.
 
     Adaptive execution goes by compressed bytes and so overlooks a mass of equal rows; this counts
     them. A row's lane is its partition, which unlike a random number is the same in a retry.
     """
+    on = _as_pairs(on)
+    lane, lanes = (working_name(name, rows, details) for name in ("lane", "lanes"))
     lane_count = f"ceil(count(*) / {rows_per_task(rows.sparkSession)})"
-    hot = lookup_table(rows.groupBy(*on).agg(*named(_lanes=lane_count)).where("_lanes > 1"))
+    counted = rows.groupBy(*map(quoted, on)).agg(*named(**{lanes: lane_count}))
+    hot = lookup_table(counted.where(f"{lanes} > 1"))
+    # Spark's estimates ignore what explode and arrays add, so a broadcast is not left to them.
     if hot.isEmpty():
-        return attach(rows, details, on, how)
+        return attach(rows, details.hint("merge"), on, how)
 
-    lanes = "coalesce(_lanes, 1)"
     salted = attach(rows, hot, list(on)).selectExpr(
-        "* EXCEPT (_lanes)", f"spark_partition_id() % {lanes} AS _lane"
+        f"* EXCEPT ({lanes})", f"spark_partition_id() % coalesce({lanes}, 1) AS {lane}"
     )
     copied = attach(details, hot, {theirs: ours for ours, theirs in on.items()}).selectExpr(
-        "* EXCEPT (_lanes)", f"explode(sequence(0L, {lanes} - 1)) AS _lane"
+        f"* EXCEPT ({lanes})", f"explode(sequence(0L, coalesce({lanes}, 1) - 1)) AS {lane}"
     )
-    return attach(salted, copied, {**on, "_lane": "_lane"}, how).drop("_lane")
+    return attach(salted, copied.hint("merge"), {**on, lane: lane}, how).drop(lane)
 
 
 def _as_pairs(on: Keys) -> dict[str, str]:

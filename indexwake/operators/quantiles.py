@@ -27,16 +27,18 @@ def aggregate_with_quantiles(
     value: str,
     quantiles: Mapping[str, float],
     measures: Mapping[str, str] | None = None,
+    largest_group: int | None = None,
 ) -> DataFrame:
     """Group ``rows`` and take exact, linearly interpolated quantiles of a finite ``value``.
 
     ``quantiles`` maps column names to probabilities, and ``measures`` to any further aggregates.
     Null values are skipped. ``rows`` are read several times, so checkpoint them if they are costly.
+    A caller that has counted the values of the ``largest_group`` saves one of those passes.
     """
     # _is_null keeps nulls away from the brackets, and gives an ungrouped table a join key.
     rows = assign(rows, _value=f"double({value})", _is_null=f"({value}) IS NULL")
     groups = [*keys, "_is_null"]
-    brackets = _brackets(rows.where("NOT _is_null"), groups, quantiles)
+    brackets = _brackets(rows.where("NOT _is_null"), groups, quantiles, largest_group)
     if brackets is None:
         clamped = dict.fromkeys(quantiles, "_value")
     else:
@@ -49,18 +51,19 @@ def aggregate_with_quantiles(
 
 
 def _brackets(
-    rows: DataFrame, groups: Sequence[str], quantiles: Mapping[str, float]
+    rows: DataFrame, groups: Sequence[str], quantiles: Mapping[str, float], largest: int | None
 ) -> DataFrame | None:
     """A (low, high) pair per quantile for each oversized group; ``None`` if there is none."""
     max_values = rows_per_task(rows.sparkSession)
     oversized = rows.groupBy(*groups).agg(*named(_size="count(*)")).where(f"_size > {max_values}")
-    largest = oversized.orderBy(F.desc("_size")).first()
     if largest is None:
+        largest = max([0, *(row["_size"] for row in oversized.orderBy(F.desc("_size")).take(1))])
+    if largest <= max_values:
         return None
 
     everything = "struct(double('-inf') AS low, double('inf') AS high)"
     brackets = oversized.selectExpr(*groups, *[f"{everything} AS _{name}" for name in quantiles])
-    values_inside = largest["_size"]
+    values_inside = largest
     while values_inside > max_values:
         bracketed = attach(rows, lookup_table(brackets), groups, how="inner")
         narrowed = {f"_{name}": _narrowed(f"_{name}", p) for name, p in quantiles.items()}

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegralType
 
-from indexwake.functions.sql import EARLIER, assign, named, over
-from indexwake.operators.lookup import attach
-
-MIN_PAGE_ROWS = 64
+from indexwake.functions.dates import day_number
+from indexwake.functions.sql import EARLIER, assign, count_up_to, evaluated_once, named, over
+from indexwake.operators.lookup import Lookup
 
 
 def along_series(frame: str = "") -> str:
@@ -44,38 +43,41 @@ def rows_around(
     the first ``after`` rows beyond it. They are shorter at the ends of a series, and null for a
     symbol that has none. ``series`` has one row per ``symbol`` and ``date``.
 
-    The series is cut into pages of a fixed number of rows, each padded with the rows it needs from
-    its neighbours, so an anchor joins exactly one page and anchors never enter a window.
+    Only the pages that anchors ask for are cut from a series. A page holds what any anchor within a
+    few days needs, so an anchor joins exactly one, on symbol and page, and never enters a window.
     """
-    page_rows = max(before, after, MIN_PAGE_ROWS)
+    page_days = 1 + (before + after) // 4
+    on = [symbol, "_page"]
+
+    def page_of(moment: str) -> str:
+        return f"floor({day_number(moment)} / {page_days})"
+
+    paged = Lookup.of(assign(anchors, _page=page_of(time)))
+    wanted = paged.table.groupBy(symbol).agg(*named(pages="collect_set(struct(_page))._page"))
     fields = ", ".join(["date", *(c for c in series.columns if c not in ("symbol", "date"))])
+    first = f"greatest({count_up_to('row_pages', 'page - 1')} - {before}, 0)"
+    stop = f"{count_up_to('row_pages', 'page')} + {after}"
+    cut = f"""zip_with(pages, transform(pages, page -> {first}), (page, first) -> struct(
+        page AS _page, nvl2(page, slice(items, first + 1, {stop} - first), NULL) AS _items))"""
     pages = (
-        series.selectExpr(
-            "symbol",
-            f"struct({fields}) AS item",
-            f"(row_number() {along_series()} - 1) DIV {page_rows} AS page",
+        series.groupBy(*named(**{symbol: "symbol"}))
+        .agg(
+            *named(
+                items=f"sort_array(collect_list(struct({fields})))",
+                row_pages=f"sort_array(collect_list({page_of('date')}))",
+            )
         )
-        .groupBy("symbol", "page")
-        .agg(*named(items="sort_array(collect_list(item))"))
-    )
-    by_page = over(["symbol"], ["page"])
-    lead_in = f"lag(slice(items, {page_rows - before + 1}, {before})) {by_page}"
-    lead_out = f"lead(slice(items, 1, {after})) {by_page}"
-    padded = pages.selectExpr(
-        "symbol",
-        "IF(page > 0, items[0].date, NULL) AS _from",
-        f"lead(items[0].date) {by_page} AS _until",
-        f"concat(coalesce({lead_in}, array()), items, coalesce({lead_out}, array())) AS _items",
+        # Both sides have one row per symbol. Size estimates know nothing of their arrays.
+        .join(wanted.hint("merge"), symbol, "right")
+        .selectExpr(symbol, f"inline({cut})")
     )
-    on_page = f"(_from IS NULL OR _from <= {time}) AND (_until IS NULL OR {time} < _until)"
-    # Size estimates know nothing of array lengths, so a broadcast is not left to them.
-    shuffled = padded.hint("merge")
-    located = assign(
-        attach(anchors, shuffled, {symbol: "symbol"}, "left", f"{time} IS NOT NULL AND {on_page}"),
-        _passed=f"array_size(filter(_items.date, moment -> moment <= {time}))",
+    located = (
+        paged.joined_with(pages, on)
+        .selectExpr("*", f"{evaluated_once('_items.date')} AS _dates")
+        .selectExpr("*", f"{count_up_to('_dates', time)} AS _passed")
     )
     return located.selectExpr(
-        "* EXCEPT (_from, _until, _items, _passed)",
+        *anchors.columns,
         f"slice(_items, greatest(_passed - {before}, 0) + 1, least(_passed, {before})) AS earlier",
         f"slice(_items, _passed + 1, {after}) AS later",
     )

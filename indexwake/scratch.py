@@ -13,6 +13,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from indexwake.functions.sql import named
+from indexwake.sources.files import located
 
 # The folder that scratch_table made for each table it returned. Only these can be released.
 _TABLE_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -82,7 +83,7 @@ def release(*tables: DataFrame) -> None:
     """
     for table in tables:
         if folder := _TABLE_FOLDERS.pop(table, None):
-            file_system, path = _located(table.sparkSession, folder)
+            file_system, path = located(table.sparkSession, folder)
             file_system.delete(path, True)
             file_system.cancelDeleteOnExit(path)
 
@@ -97,12 +98,7 @@ def measured(
 
 
 def _until_exit(spark: SparkSession, folder: str) -> str:
-    file_system, path = _located(spark, folder)
+    file_system, path = located(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return folder
-
-
-def _located(spark: SparkSession, folder: str) -> tuple:
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

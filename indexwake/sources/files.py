@@ -6,6 +6,8 @@ import re
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from indexwake.functions.sql import assign, quoted
+
 Location = str | os.PathLike
 
 # Standard CSV, with quotes doubled, so that spreadsheets and pandas read it too.
@@ -15,7 +17,8 @@ _CSV_DIALECT = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
 
 # Parquet options for rows of megabytes. By default a hundred rows are buffered before their size is
@@ -61,6 +64,9 @@ def write_parquet(rows: DataFrame, folder: Location, name: str) -> DataFrame:
 
 def write_csv(rows: DataFrame, folder: Location, name: str) -> None:
     """Save ``rows`` as the output ``name`` in ``folder``, replacing it. Each part has a header."""
+    # As text, a time has a fraction of a second exactly when it needs one.
+    times = [column for column, kind in rows.dtypes if kind == "timestamp_ntz"]
+    rows = assign(rows, **{column: f"string({quoted(column)})" for column in times})
     rows.write.mode("overwrite").options(**_CSV_DIALECT).csv(child(folder, name))
 
 
@@ -83,7 +89,18 @@ def literal_path(path: str) -> str:
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().toString() for status in found or ())
+    """The paths that match a glob pattern, sorted. Use it where they are few."""
+    file_system, path = located(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
+
+
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    file_system, path = located(spark, pattern)
+    return bool(file_system.globStatus(path))
+
+
+def located(spark: SparkSession, location: Location) -> tuple:
+    """Hadoop's ``FileSystem`` and ``Path`` for a location."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(os.fspath(location))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

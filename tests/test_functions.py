@@ -5,7 +5,13 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pytest
 
-from indexwake.functions.dates import parse_date, read_dates, seconds_between, weekdays_spanned
+from indexwake.functions.dates import (
+    DATE_FORMATS,
+    parse_date,
+    read_dates,
+    seconds_between,
+    weekdays_spanned,
+)
 from indexwake.functions.numbers import correlation, finite, holding_return, sample_std
 from indexwake.functions.text import WHITE_SPACE, clean_action, clean_category, clean_symbol
 from tests.builders import at, table
@@ -91,6 +97,28 @@ def test_dates_of_other_types_are_converted(spark):
     assert converted == (at("2020-06-01"), at("2020-06-01 16:00:00.000001"))
 
 
+def test_further_date_formats_are_as_strict_as_the_usual_ones(spark):
+    cases = {
+        " 2020-06-01T16:00:00\u00a0": at("2020-06-01 16:00"),
+        "6/1/2020": at("2020-06-01"),
+        "06/01/2020": at("2020-06-01"),
+        "1.6.2020 9:30": at("2020-06-01 09:30"),
+        **dict.fromkeys(["2/30/2020", "6/1/20", "6/1/0000", "2020-06-01T24:00:00"]),
+        "1x6x2020 9:30": None,
+    }
+    formats = (*DATE_FORMATS, "yyyy-MM-ddTHH:mm:ss", "M/d/yyyy", "d.M.yyyy H:mm")
+    assert mapped(spark, lambda x: parse_date(x, formats), "string", cases) == list(cases.values())
+    day_first = mapped(spark, lambda x: parse_date(x, ["dd/MM/yyyy"]), "string", cases)
+    assert day_first[:3] == [None, None, at("2020-01-06")]
+    with pytest.raises(ValueError, match="needs a year"):
+        parse_date("x", ["MM/dd"])
+
+
+def test_zoned_timestamps_are_read_in_utc_whatever_the_session(strained):
+    rows = strained.sql("SELECT timestamp'2020-06-01 00:00:00.5Z' AS date")
+    assert read_dates(rows, "date").first().date == at("2020-06-01 00:00:00.5")
+
+
 def test_seconds_between_ignores_clock_changes(strained):
     schema = "a timestamp_ntz, b timestamp_ntz"
     rows = table(strained, schema, [("2022-03-13 01:30", "2022-03-13 03:30:00.25")])

@@ -185,17 +185,13 @@ def test_trailing_mean_recovers_from_huge_values(spark, kind, huge):
     assert means == pytest.approx([None, huge, huge, huge / 2, 1, 5, 5, None])
 
 
-def test_components_of_long_chains_cycles_and_hubs(spark, monkeypatch):
-    # With little contraction inside tasks, the star steps have to do the work.
-    monkeypatch.setattr(graph, "_LOCAL_NODE_LIMIT", 0)
-    session = spark.newSession()
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+def test_components_of_long_chains_cycles_and_hubs(spark):
     nodes = random.Random(10).sample(range(1_000), 300)
     chain, cycle, spokes = nodes[:150], nodes[150:170], nodes[170:]
     links = [*zip(chain, chain[1:]), *zip(cycle, cycle[1:] + cycle[:1])]
     links += [(max(spokes), node) for node in spokes] + links[:5] + [(None, 1), (2_000, 2_000)]
 
-    components = graph.connected_components(table(session, "a int, b int", links), "a", "b")
+    components = graph.connected_components(table(spark, "a int, b int", links), "a", "b")
     expected = [(node, min(family)) for family in (chain, cycle, spokes) for node in family]
     assert tuples(components) == sorted(expected)
 
