@@ -6,10 +6,10 @@ import logging
 from collections.abc import Sequence
 
 from indexwake.errors import DataQualityError
+from indexwake.functions.dates import DATE_FORMATS
 from indexwake.plans.catalog import all_jobs
 from indexwake.session import build_session
 from indexwake.sources.files import write_parquet
-from indexwake.sources.loader import EventLoader
 from indexwake.study.hedges import DEFAULT_BENCHMARK, HEDGE_NAMES
 from indexwake.study.outliers import DEFAULT_THRESHOLD
 from indexwake.study.runner import EventStudy, StudyConfig
@@ -40,9 +40,12 @@ def _study(options: argparse.Namespace) -> None:
         outlier_threshold=options.outlier_threshold,
         hedge=options.hedge,
         hedge_symbol=options.hedge_symbol,
+        sheet=int(options.sheet) if options.sheet.isdecimal() else options.sheet.removeprefix("="),
+        keep=options.keep,
+        date_formats=(*DATE_FORMATS, *options.date_format),
     )
-    study = EventStudy(config, event_loader=EventLoader(sheet=options.sheet))
-    result = study.run(build_session(options.master), with_summary=not options.no_summary)
+    spark = build_session(options.master)
+    result = EventStudy(config).run(spark, with_summary=not options.no_summary)
     shown = result.flagged if options.no_summary else result.summary.orderBy("classification")
     shown.show(SHOWN_ROWS, truncate=False)
 
@@ -73,7 +76,13 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--events", required=True, help="xlsx files, or a Parquet table")
     study.add_argument("--bars", required=True, help="daily bars in Parquet")
     study.add_argument("--output-dir", help="where to write the actions and the summary as CSV")
-    study.add_argument("--sheet", default=0, help="the name of the event sheet, if not the first")
+    study.add_argument(
+        "--sheet", default="0", help="a position from 0, or a name; =2024 is a name of digits"
+    )
+    study.add_argument("--keep", action="append", default=[], help="a further column of the events")
+    study.add_argument(
+        "--date-format", action="append", default=[], help="a further form, such as M/d/yyyy"
+    )
     study.add_argument("--hedge", default=HEDGE_NAMES[0], choices=HEDGE_NAMES)
     study.add_argument("--hedge-symbol", default=DEFAULT_BENCHMARK)
     study.add_argument("--outlier-threshold", default=DEFAULT_THRESHOLD, type=float)

@@ -1,37 +1,26 @@
 """Jobs that run a table's whole history through a streaming job, and return what that builds.
 
-Run again with the same ``output_dir``, a backfill carries on where it stopped. To follow a live
-source instead, start the same job from ``indexwake.streaming`` on that source.
+Run again with the same ``output_dir``, a backfill carries on where it stopped and takes in whatever
+has been added to the table. To follow a source without pause, start the same job from
+``indexwake.streaming`` on it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from indexwake.plans.market_data import MarketData, output_folder
 from indexwake.sources.files import child
-from indexwake.sources.streams import STREAM_SCHEMAS, replay
+from indexwake.sources.streams import STREAM_SCHEMAS, stream_table
 from indexwake.streaming.action_feed import LiveSummary, OutlierAlerts
 from indexwake.streaming.events import EventPricing, WorkbookIngest
 from indexwake.streaming.job import StreamJob
 from indexwake.streaming.positions import PositionTracking
 from indexwake.streaming.price_feed import CurrentCorrections, FeedHealth
 
-MICRO_BATCHES = 3
-
-# The columns that put each table in the order of its arrival.
-_ARRIVAL_ORDER = {
-    "index_events": ["received_at", "event_id"],
-    "event_workbooks": ["received_at", "workbook_id"],
-    "action_feed": ["received_at", "action_id"],
-    "bar_corrections": ["received_at", "correction_id"],
-    "daily_bars": ["bar_id"],
-}
-
 
 def _backfill(job: StreamJob, data: MarketData, *tables: str) -> DataFrame:
     def stream(table: str) -> DataFrame:
-        schema, order = STREAM_SCHEMAS[table], _ARRIVAL_ORDER[table]
-        folder = child(job.folder, f"replayed/{table}")
-        return replay(data.table(table), schema, order, MICRO_BATCHES, folder)
+        pieces = child(job.folder, f"pieces/{table}")
+        return stream_table(data.spark, data.path(table), STREAM_SCHEMAS[table], pieces)
 
     return job.catch_up(*map(stream, tables))
 

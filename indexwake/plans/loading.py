@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from indexwake.plans.market_data import MarketData
+from indexwake.plans.market_data import MarketData, output_folder
 from indexwake.sources.bars import clean_bars, report_bars
 from indexwake.sources.feeds import CORRECTION_COLUMN_MAP
 from indexwake.sources.loader import EventLoader
-from indexwake.sources.workbooks import scan_workbooks
+from indexwake.sources.workbooks import EXTRA_COLUMNS, scan_workbooks
 from indexwake.study.classification import classify_and_report
 
+_SHEET_ROW = ("workbook_id", "sheet_row")
+
 
 def events_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the landed index events and turn them into one row per added or deleted stock."""
@@ -17,7 +19,10 @@ def events_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bars_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the daily bars with clean names, dates, symbols and prices, and log their extent."""
-    return report_bars(MarketData(spark, data_dir).bars())
+    data = MarketData(spark, data_dir)
+    bars = data.bars()
+    report_bars(data.table("daily_bars"))
+    return bars
 
 
 def bars_load_mapped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,20 +30,36 @@ def bars_load_mapped(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_bars(MarketData(spark, data_dir).table("bar_corrections"), CORRECTION_COLUMN_MAP)
 
 
-def events_classify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every message of the action feed by event type and action."""
+def events_classify(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Label every message of the action feed by event type and action, and list unknown ones."""
     feed = MarketData(spark, data_dir).table("action_feed")
-    return classify_and_report(feed, action_column="action_text")
+    folder = output_folder(spark, output_dir, "classification")
+    return classify_and_report(feed, action_column="action_text", output_dir=folder)
 
 
-def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def workbook_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the first sheet of every delivered workbook into one table of raw events."""
-    return scan_workbooks(MarketData(spark, data_dir).table("event_workbooks")).report().events
+    scan = scan_workbooks(MarketData(spark, data_dir).table("event_workbooks"))
+    return scan.report(output_folder(spark, output_dir, "workbooks")).events
 
 
 def workbook_named_sheet_load(
-    spark: SparkSession, data_dir: str, sheet: str | int = "Pending"
+    spark: SparkSession, data_dir: str, sheet: str | int = "Pending", output_dir: str | None = None
 ) -> DataFrame:
     """Load the stock actions on a chosen sheet of every delivered workbook."""
-    loader = EventLoader(sheet=sheet, keep=["workbook_id", "sheet_row"])
+    folder = output_folder(spark, output_dir, "workbooks")
+    loader = EventLoader(sheet=sheet, keep=_SHEET_ROW, output_dir=folder)
     return loader(spark, MarketData(spark, data_dir).path("event_workbooks"))
+
+
+def workbook_extra_columns(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """List, for each action of the workbooks, the headers and cells of its sheet's other columns.
+
+    To have some of them as columns of a study's actions, name them in its ``keep`` parameter.
+    """
+    folder = output_folder(spark, output_dir, "workbooks")
+    loader = EventLoader(keep=[*_SHEET_ROW, *EXTRA_COLUMNS], output_dir=folder)
+    actions = loader(spark, MarketData(spark, data_dir).path("event_workbooks"))
+    return actions.select(*_SHEET_ROW, "action", "ticker", *EXTRA_COLUMNS)

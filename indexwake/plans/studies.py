@@ -1,18 +1,39 @@
 """Jobs that run the whole study, or its summary, and write the outputs."""
 
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from indexwake.analysis.sectors import with_sector
+from indexwake.functions.dates import DATE_FORMATS
 from indexwake.plans.market_data import MarketData, output_folder
 from indexwake.scratch import checkpoint
 from indexwake.sources.feeds import feed_actions
 from indexwake.sources.files import child, read_parquet, write_parquet
 from indexwake.study import summary
 from indexwake.study.enrichment import HAS_EXCESS
+from indexwake.study.markets import study_markets
 from indexwake.study.outliers import DEFAULT_THRESHOLD
 from indexwake.study.runner import SUMMARY_CSV, EventStudy, StudyConfig, summarize, write_summary
 
 
+class Market(NamedTuple):
+    """The names of a market's two tables, and how its dates may be written."""
+
+    events: str
+    bars: str
+    date_formats: Sequence[str] = DATE_FORMATS
+
+
+MARKETS = {
+    "main": Market("index_events", "daily_bars"),
+    "venture": Market(
+        "venture_events", "venture_bars", (*DATE_FORMATS, "yyyy-MM-ddTHH:mm:ss", "M/d/yyyy")
+    ),
+}
+
+
 def _config(
     spark: SparkSession, data_dir: str, output_dir: str | None, events: str = "index_events"
 ) -> StudyConfig:
@@ -82,6 +103,22 @@ def event_study_custom_stages(
     return study.run(spark).summary_with_outlier_counts()
 
 
+def multi_market_study(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    markets: Mapping[str, Market] = MARKETS,
+) -> DataFrame:
+    """Run the study for each market, and write a report of what every run loaded and produced."""
+    data, folder = MarketData(spark, data_dir), output_folder(spark, output_dir, "markets")
+    configs = {
+        name: StudyConfig(data.path(events), data.path(bars), date_formats=date_formats)
+        for name, (events, bars, date_formats) in markets.items()
+    }
+    report = study_markets(spark, configs, folder).coalesce(1)
+    return write_parquet(report, folder, "market_report.parquet")
+
+
 def summarize_enriched(
     spark: SparkSession,
     data_dir: str,

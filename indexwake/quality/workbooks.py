@@ -19,6 +19,6 @@ def validate_workbooks(scan: WorkbookScan) -> DataFrame:
     }
     contents = clean_events(scan.events).groupBy("workbook_id").agg(*named(**counts))
     return scan.verdicts.join(contents, "workbook_id", "left").selectExpr(
-        *scan.verdicts.columns,
+        *scan.verdicts.drop("error").columns,
         *[f"IF(status = 'ok', coalesce({name}, 0), NULL) AS {name}" for name in counts],
     )

@@ -1,13 +1,13 @@
 """Daily price bars: loading, cleaning, and reducing repeats to one bar per symbol and date."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import IntegralType
 
 from indexwake.errors import DataQualityError, require_columns
-from indexwake.functions.dates import read_dates
+from indexwake.functions.dates import DATE_FORMATS, read_dates
 from indexwake.functions.numbers import finite
 from indexwake.functions.sql import assign, evaluated_once, named
 from indexwake.functions.text import clean_symbol
@@ -27,7 +27,10 @@ DEFAULT_COLUMN_MAP = {
 
 
 def load_bars(
-    spark: SparkSession, path: Location, column_map: Mapping[str, str] | None = None
+    spark: SparkSession,
+    path: Location,
+    column_map: Mapping[str, str] | None = None,
+    date_formats: Sequence[str] = DATE_FORMATS,
 ) -> DataFrame:
     """Read and clean bars from Parquet.
 
@@ -37,10 +40,14 @@ def load_bars(
     raw = read_parquet(spark, path, "daily bars")
     if "bar_id" not in raw.columns:
         raw = raw.selectExpr("*", "struct(_metadata.file_path, _metadata.row_index) AS bar_id")
-    return clean_bars(raw, column_map)
+    return clean_bars(raw, column_map, date_formats)
 
 
-def clean_bars(raw: DataFrame, column_map: Mapping[str, str] | None = None) -> DataFrame:
+def clean_bars(
+    raw: DataFrame,
+    column_map: Mapping[str, str] | None = None,
+    date_formats: Sequence[str] = DATE_FORMATS,
+) -> DataFrame:
     """Rename the columns, drop rows without a valid date, and clean symbols and numbers.
 
     NaN and infinite numbers become null. Repeats, blank symbols, zero and negative prices and
@@ -56,7 +63,7 @@ def clean_bars(raw: DataFrame, column_map: Mapping[str, str] | None = None) -> D
         symbol=evaluated_once(clean_symbol("symbol")),
         **{name: finite(name) for name in numbers},
     )
-    return read_dates(bars, "date").where("date IS NOT NULL")
+    return read_dates(bars, "date", formats=date_formats).where("date IS NOT NULL")
 
 
 def rename_bar_columns(raw: DataFrame, column_map: Mapping[str, str] | None = None) -> DataFrame:
@@ -89,10 +96,26 @@ def bar_extent(bars: DataFrame) -> DataFrame:
     )
 
 
-def report_bars(bars: DataFrame) -> DataFrame:
-    """Log the extent of ``bars``, at the cost of one scan, and return them."""
-    log.info("Loaded %d bars dated from %s to %s", *bar_extent(bars).first())
-    return bars
+def report_bars(bars: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> Row:
+    """Log and return the :func:`bar_extent` of raw or clean bars, and how many cleaning drops.
+
+    Only the date column is read, and of raw bars each distinct spelling is parsed just once.
+    """
+    dates = rename_bar_columns(bars).groupBy("date").agg(*named(bars="count(*)"))
+    extent = (
+        read_dates(dates, "date", formats=date_formats)
+        .selectExpr(
+            "coalesce(sum(bars) FILTER (WHERE date IS NOT NULL), 0) AS bar_count",
+            "min(date) AS first_bar_date",
+            "max(date) AS last_bar_date",
+            "coalesce(sum(bars) FILTER (WHERE date IS NULL), 0) AS dropped_bars",
+        )
+        .first()
+    )
+    log.info("Loaded %d bars dated from %s to %s; dropped %d without a valid date", *extent)
+    if not extent.bar_count:
+        log.warning("No bar with a valid date was loaded")
+    return extent
 
 
 def first_bars(bars: DataFrame) -> DataFrame:

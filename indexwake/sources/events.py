@@ -7,11 +7,12 @@ those two sides.
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from indexwake.errors import require_columns
-from indexwake.functions.dates import read_dates
+from indexwake.functions.dates import DATE_FORMATS, read_dates
 from indexwake.functions.numbers import finite
 from indexwake.functions.sql import assign, quoted
 from indexwake.functions.text import clean_category, clean_symbol
@@ -23,6 +24,13 @@ EVENT_COLUMNS = ("ann_date", "eff_date", "add_ticker", "del_ticker", "event_type
 HAS_DATES = "ann_date IS NOT NULL AND eff_date IS NOT NULL"
 
 
+class LoadedActions(NamedTuple):
+    """Actions, and the number of events that were left out for an invalid date."""
+
+    actions: DataFrame
+    dropped_events: int
+
+
 @dataclass(frozen=True)
 class EventLayout:
     """How a source names its columns.
@@ -77,10 +85,12 @@ def rename_event_columns(raw: DataFrame, layout: EventLayout | None = None) -> D
     return assign(events, **dict.fromkeys(absent, "string(NULL)")) if absent else events
 
 
-def clean_events(raw: DataFrame, layout: EventLayout | None = None) -> DataFrame:
+def clean_events(
+    raw: DataFrame, layout: EventLayout | None = None, date_formats: Sequence[str] = DATE_FORMATS
+) -> DataFrame:
     """Bring the values of every event into canonical form. Invalid dates become null."""
     return assign(
-        read_dates(rename_event_columns(raw, layout), "ann_date", "eff_date"),
+        read_dates(rename_event_columns(raw, layout), "ann_date", "eff_date", formats=date_formats),
         add_ticker=clean_symbol("add_ticker"),
         del_ticker=clean_symbol("del_ticker"),
         event_type=clean_category("event_type"),
@@ -108,10 +118,17 @@ def to_actions(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def checkpoint_actions(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def checkpoint_actions(events: DataFrame, keep: Sequence[str] = ()) -> LoadedActions:
     """:func:`to_actions` on events that are read once, now, with a warning of how many it drops."""
     needed = events.selectExpr(*map(quoted, keep), *EVENT_COLUMNS)
-    stored, counts = measured(checkpoint, needed, dropped=f"count_if(NOT ({HAS_DATES}))")
+    stored, counts = measured(
+        checkpoint,
+        needed,
+        dropped=f"count_if(NOT ({HAS_DATES}))",
+        usable=f"count_if({HAS_DATES} AND (add_ticker <> '' OR del_ticker <> ''))",
+    )
     if counts["dropped"]:
         log.warning("Dropped %d events for an invalid date", counts["dropped"])
-    return to_actions(stored, keep)
+    if not counts["usable"]:
+        log.warning("No action is left: no event has both dates and a ticker")
+    return LoadedActions(to_actions(stored, keep), counts["dropped"])

@@ -8,15 +8,18 @@ from fnmatch import fnmatchcase
 from pyspark.sql import DataFrame, SparkSession
 
 from indexwake.errors import DataQualityError
+from indexwake.functions.dates import DATE_FORMATS
+from indexwake.functions.sql import assign, string
 from indexwake.sources.events import (
     OWN_LAYOUT,
     SHEET_LAYOUT,
     EventLayout,
+    LoadedActions,
     checkpoint_actions,
     clean_events,
     closest_layout,
 )
-from indexwake.sources.files import Location, child, matching_paths, read_parquet
+from indexwake.sources.files import Location, child, has_match, read_parquet
 from indexwake.sources.workbooks import (
     NULL_MARKERS,
     WORKBOOK_PATTERN,
@@ -37,7 +40,11 @@ class EventLoader:
         required_columns: Source columns whose absence is an error, if not the usual five.
         optional_columns: Source columns whose absence is a warning, if not the trade estimate.
         null_markers: Cell texts that mean "no value". Leave ``NA`` out if it is a ticker.
-        keep: Further columns, such as an id, that the actions should carry.
+        keep: Further columns, such as an id, that the actions should carry. For workbooks these are
+            ``workbook_id``, ``sheet_row`` or any other header, whose cells then come as text, null
+            where a sheet lacks it. ``extra_names`` and ``extra_values`` list all such columns.
+        date_formats: How dates in text may be written; see ``parse_date``.
+        output_dir: Where the list of refused workbooks is saved.
     """
 
     sheet: str | int = 0
@@ -45,9 +52,15 @@ class EventLoader:
     optional_columns: Sequence[str] | None = None
     null_markers: frozenset[str] = NULL_MARKERS
     keep: Sequence[str] = ()
+    date_formats: Sequence[str] = DATE_FORMATS
+    output_dir: Location | None = None
 
     def __call__(self, spark: SparkSession, path: Location) -> DataFrame:
         """One row per stock action. Events dropped for their dates are counted in the log."""
+        return self.load(spark, path).actions
+
+    def load(self, spark: SparkSession, path: Location) -> LoadedActions:
+        """The actions, with the number of events that were dropped."""
         return checkpoint_actions(self.events(spark, path), self.keep)
 
     def events(self, spark: SparkSession, path: Location) -> DataFrame:
@@ -58,20 +71,31 @@ class EventLoader:
         """
         path = os.fspath(path)
         names_workbook = fnmatchcase(path, WORKBOOK_PATTERN)
-        if names_workbook or matching_paths(spark, child(path, WORKBOOK_PATTERN)):
+        if names_workbook or has_match(spark, child(path, WORKBOOK_PATTERN)):
             scan = self._scan(read_workbook_files(spark, path))
             if names_workbook and not set(path) & set("*?[{"):
                 _require_accepted(scan)
-            return clean_events(scan.events, OWN_LAYOUT)
+            return self._sheet_events(scan)
 
         table = read_parquet(spark, path, "events")
         if "file_bytes" in table.columns:
-            return clean_events(self._scan(table).events, OWN_LAYOUT)
-        return clean_events(table, self._adjusted(closest_layout(table.columns)))
+            return self._sheet_events(self._scan(table))
+        return clean_events(table, self._adjusted(closest_layout(table.columns)), self.date_formats)
 
     def _scan(self, workbooks: DataFrame) -> WorkbookScan:
-        spec = SheetSpec(self.sheet, self._adjusted(SHEET_LAYOUT), self.null_markers)
-        return scan_workbooks(workbooks, spec).report()
+        with_extras = not set(self.keep) <= {"workbook_id", "sheet_row"}
+        layout = self._adjusted(SHEET_LAYOUT)
+        spec = SheetSpec(self.sheet, layout, self.null_markers, self.date_formats, with_extras)
+        return scan_workbooks(workbooks, spec).report(self.output_dir)
+
+    def _sheet_events(self, scan: WorkbookScan) -> DataFrame:
+        events = clean_events(scan.events, OWN_LAYOUT)
+        extras = {
+            name: f"get(extra_values, int(array_position(extra_names, {string(name)})) - 1)"
+            for name in self.keep
+            if name not in events.columns
+        }
+        return assign(events, **extras)
 
     def _adjusted(self, layout: EventLayout) -> EventLayout:
         if self.required_columns is not None:

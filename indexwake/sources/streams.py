@@ -1,17 +1,19 @@
-"""Inputs as streams: folders where files keep landing, and stored history played back."""
+"""Inputs as streams: folders where files keep landing, and stored tables read where they are."""
 
 import math
 import os
-from collections.abc import Sequence
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from indexwake.errors import require_columns
 from indexwake.functions.sql import double
-from indexwake.sources.files import Location, literal_path
-from indexwake.sources.tables import AppendTable
+from indexwake.limits import batch_bytes
+from indexwake.sources.files import Location, child, has_match, literal_path, located, read_parquet
+
+# Even a small backlog is taken in about so many batches, so that a stop loses only some work.
+LEAST_BATCHES = 3
 
 # A stream cannot look at its files in advance, so each input's schema is declared.
 STREAM_SCHEMAS = {
@@ -41,35 +43,48 @@ STREAM_SCHEMAS = {
 
 
 def read_stream(
-    spark: SparkSession, folder: Location, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: Location, schema: str, bytes_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that land in ``folder``. ``STREAM_SCHEMAS`` has the usual schemas."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark passes over a file that is dated a week before the newest it has seen.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    reader = reader.option("maxBytesPerTrigger", bytes_per_batch or batch_bytes(spark))
     return reader.parquet(os.fspath(folder))
 
 
-def replay(
-    history: DataFrame, schema: str, order: Sequence[str], batches: int, folder: Location
-) -> DataFrame:
-    """A stream of exactly the rows of a stored table, in about as many micro-batches as asked for.
+def stream_table(spark: SparkSession, path: Location, schema: str, pieces: Location) -> DataFrame:
+    """A stored table as a stream, in batches of bounded size. A restart takes up what was added.
 
-    The rows are copied into ``folder``, each file holding a range of ``order``, and the stream
-    takes an equal share of the files at a time, in any order. A complete copy that is already
-    there is used again, so that a job which was stopped finds the files it knows.
+    A folder of files is read where it is. Spark cannot take part of a file into a batch, so a table
+    that is a single file is first cut up, without a shuffle, into the folder ``pieces``.
     """
-    spark, columns = history.sparkSession, StructType.fromDDL(schema).names
-    require_columns(history, columns, "the table to replay")
-    most_files = batches * max(1, history.rdd.getNumPartitions())
-    # The stored position breaks ties, so that a storm of copies does not end up in one file.
-    positioned = history.withColumn("_position", F.monotonically_increasing_id())
-    copy = AppendTable(spark, folder)
-    copy.write(positioned.repartitionByRange(most_files, *order, "_position").select(columns), 0)
+    table = read_parquet(spark, path, "stream")
+    columns = StructType.fromDDL(schema).names
+    require_columns(table, columns, "the table to stream")
+
+    file_system, source = located(spark, path)
+    if file_system.isFile(source):
+        status = file_system.getFileStatus(source)
+        version = f"{status.getModificationTime()}-{status.getLen()}"
+        path = _cut_up(table.select(columns), version, pieces)
+        file_system, source = located(spark, pieces)
+    share = math.ceil(file_system.getContentSummary(source).getLength() / LEAST_BATCHES)
+    return read_stream(spark, path, schema, min(share, batch_bytes(spark)))
+
 
-    landed = literal_path(copy.folder_of(0))
-    files = spark.read.schema(schema).parquet(landed).inputFiles()
-    return read_stream(spark, landed, schema, math.ceil(len(files) / batches))
+def _cut_up(rows: DataFrame, version: str, pieces: Location) -> str:
+    """Add to ``pieces`` the rows that earlier versions of a file lacked; return their pattern."""
+    spark, pattern = rows.sparkSession, child(literal_path(os.fspath(pieces)), "version-*")
+    file_system, published = located(spark, child(pieces, f"version-{version}"))
+    if not file_system.exists(published):
+        piece_rows = math.ceil(rows.count() / LEAST_BATCHES)
+        if has_match(spark, pattern):
+            rows = rows.exceptAll(spark.read.parquet(pattern))
+        draft = child(pieces, f"draft-{uuid.uuid4().hex}")
+        rows.write.option("maxRecordsPerFile", piece_rows).parquet(draft)
+        if not file_system.rename(located(spark, draft)[1], published):
+            raise OSError(f"Cannot publish the pieces in {draft}")
+    return pattern
 
 
 def arrival_batches(history: DataFrame, arrival: str, batches: int) -> list[DataFrame]:

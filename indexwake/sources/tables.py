@@ -2,7 +2,8 @@
 
 Every attempt at a batch writes a new folder, ``batch=<number>/part=<kind>-<id>``, which counts
 only once Spark has marked it with ``_SUCCESS``. A job that is stopped at any point can therefore
-simply run again. Nothing is ever overwritten or deleted. A table has one writer at a time.
+simply run again. Nothing is ever overwritten or deleted. A table has one writer at a time, which
+lists the folders once and then keeps track of them itself.
 """
 
 import os
@@ -18,57 +19,87 @@ from indexwake.operators.lookup import attach
 from indexwake.scratch import checkpoint
 from indexwake.sources.files import Location, child, literal_path, matching_paths
 
-_COMPLETE_PART = re.compile(r"(.*/batch=(\d+)/part=([a-z]+)-\w+)/_SUCCESS")
+# So many parts of equal rank are merged into one of the next.
+MERGED_PARTS = 8
+
+_COMPLETE_PART = re.compile(r"(.*/batch=(\d+)/part=([a-z]+)(\d*)-\w+)/_SUCCESS")
 
 
 class _Part(NamedTuple):
+    """A folder. One of ``rank`` n holds ``MERGED_PARTS ** n`` batches, up to its own."""
+
     batch: int
+    rank: int
     kind: str
     folder: str
 
 
 class AppendTable:
-    """A table to which each batch adds rows."""
+    """A table to which each batch adds rows. Batch numbers must rise.
+
+    Old batches are merged, so a reader opens logarithmically many folders. With an ``order``, every
+    file is sorted by that integer column, and a condition on it skips most of the file.
+    """
 
-    def __init__(self, spark: SparkSession, path: Location):
+    def __init__(self, spark: SparkSession, path: Location, order: str | None = None):
         self.spark = spark
         self.path = os.fspath(path)
+        self.order = order
+        self._written: list[_Part] | None = None
 
     def batches(self) -> list[int]:
         """The numbers of the batches stored so far, in order."""
-        return [part.batch for part in self._parts()]
-
-    def folder_of(self, batch: int) -> str:
-        """The plain Parquet folder that holds a stored batch."""
-        return {part.batch: part.folder for part in self._parts()}[batch]
+        return [part.batch for part in self._parts() if not part.rank]
 
     def write(self, rows: DataFrame, batch: int) -> bool:
         """Store a batch, unless it is stored already. Returns whether anything was written."""
         stored = self._parts()
-        if any(part.batch == batch for part in stored):
-            return False
-        kind, rows = self._next_part(rows, batch, stored)
-        folder = child(self.path, f"batch={batch}/part={kind}-{uuid.uuid4().hex}")
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        if stored and batch <= stored[-1].batch:
+            if any(part.batch == batch for part in stored):
+                return False
+            raise ValueError(f"Batch {batch} cannot follow batch {stored[-1].batch} in {self.path}")
+        self._store(rows, batch, self._live(stored))
         return True
 
-    def read(self) -> DataFrame:
+    def read(self, where: str = "true") -> DataFrame:
         """The table as it stands now. Later batches do not change the returned DataFrame."""
-        return self._scan(self._parts()).drop("batch")
+        return self._scan(self._live(self._parts())).drop("batch").where(where)
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch stored."""
-        return self._scan([part for part in self._parts() if part.batch == batch]).drop("batch")
-
-    def _next_part(self, rows: DataFrame, batch: int, stored: list[_Part]) -> tuple[str, DataFrame]:
-        return "rows", rows
+        return self._scan([part for part in self._parts() if part[:2] == (batch, 0)]).drop("batch")
+
+    def _store(self, rows: DataFrame, batch: int, live: list[_Part]) -> None:
+        while len(tail := live[-MERGED_PARTS:]) == MERGED_PARTS and tail[0].rank == tail[-1].rank:
+            merged = self._scan(tail).drop("batch")
+            live[-MERGED_PARTS:] = [self._add(merged, tail[-1].batch, tail[-1].rank + 1, "rows")]
+        self._add(rows, batch, 0, "rows")
+
+    def _add(self, rows: DataFrame, batch: int, rank: int, kind: str) -> _Part:
+        # If the write fails, it is not known whether it took effect, so the next one lists again.
+        stored, self._written = self._parts(), None
+        folder = child(self.path, f"batch={batch}/part={kind}{rank or ''}-{uuid.uuid4().hex}")
+        rows = rows.sortWithinPartitions(self.order) if self.order else rows
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        stored.append(_Part(batch, rank, kind, folder))
+        self._written = stored
+        return stored[-1]
 
     def _parts(self) -> list[_Part]:
+        if self._written is not None:
+            return self._written
         pattern = child(literal_path(self.path), "batch=*/part=*/_SUCCESS")
-        markers = matching_paths(self.spark, pattern)
-        found = [_COMPLETE_PART.fullmatch(marker).groups() for marker in markers]
-        by_batch = {int(batch): _Part(int(batch), kind, folder) for folder, batch, kind in found}
-        return sorted(by_batch.values())
+        found = [_COMPLETE_PART.fullmatch(m).groups() for m in matching_paths(self.spark, pattern)]
+        parts = [_Part(int(batch), int(rank or 0), kind, path) for path, batch, kind, rank in found]
+        return sorted({part[:2]: part for part in parts}.values())
+
+    @staticmethod
+    def _live(parts: list[_Part]) -> list[_Part]:
+        """The parts that no merged part has replaced."""
+        live = []
+        for part in parts:
+            live[len(live) - (MERGED_PARTS if part.rank else 0) :] = [part]
+        return live
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
         if not parts:
@@ -86,33 +117,40 @@ class KeyedTable(AppendTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: Location, keys: Sequence[str], snapshot_every: int = 32
+        self,
+        spark: SparkSession,
+        path: Location,
+        keys: Sequence[str],
+        order: str | None = None,
+        snapshot_every: int = 32,
     ):
-        super().__init__(spark, path)
+        super().__init__(spark, path, order)
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
 
-    def read(self) -> DataFrame:
-        """The current row of every key. The snapshot is not shuffled while the changes are few."""
+    def read(self, where: str = "true") -> DataFrame:
+        """The current row of every key. The snapshot is not shuffled while the changes are few.
+
+        ``where`` is applied in the scan, so it may only test columns that never change for a key.
+        """
         parts = self._live(self._parts())
-        rows = self._scan(parts[:1]).drop("batch")
+        rows = self._scan(parts[:1]).drop("batch").where(where)
         if len(parts) == 1:
             return rows
-        changed = self._scan(parts[1:])
+        changed = self._scan(parts[1:]).where(where)
         recency = f"row_number() {over([quoted(key) for key in self.keys], ['batch DESC'])}"
         latest = changed.selectExpr("*", f"{recency} AS _recency").where("_recency = 1")
         return self._without(rows, changed).unionByName(latest.drop("batch", "_recency"))
 
-    def _next_part(self, rows: DataFrame, batch: int, stored: list[_Part]) -> tuple[str, DataFrame]:
-        if not stored:
-            return "snapshot", rows
-        if batch < stored[-1].batch:
-            raise ValueError(f"Batch {batch} cannot follow batch {stored[-1].batch} in {self.path}")
-        if len(self._live(stored)) < self.snapshot_every:
-            return "changes", rows
-        # The changes are needed twice, and a stateful micro-batch must be computed only once.
-        changes = checkpoint(rows)
-        return "snapshot", self._without(self.read(), changes).unionByName(changes)
+    def _store(self, rows: DataFrame, batch: int, live: list[_Part]) -> None:
+        if 0 < len(live) < self.snapshot_every:
+            self._add(rows, batch, 0, "changes")
+            return
+        if live:
+            # The changes are needed twice, and a stateful micro-batch must be computed only once.
+            changes = checkpoint(rows)
+            rows = self._without(self.read(), changes).unionByName(changes)
+        self._add(rows, batch, 0, "snapshot")
 
     def _without(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
         return attach(rows, changed.select(*self.keys), self.keys, how="left_anti")

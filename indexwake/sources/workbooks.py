@@ -5,9 +5,12 @@ A bad file never stops the job. Every workbook gets a verdict, and only accepted
 
 import logging
 import math
-from collections.abc import Iterator
+import os
+import posixpath
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from decimal import Decimal
 from functools import partial
 from itertools import islice
 
@@ -15,12 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from indexwake.errors import require_columns
-from indexwake.functions.dates import parse_date
+from indexwake.functions.dates import DATE_FORMATS, parse_date
 from indexwake.functions.sql import assign
-from indexwake.scratch import checkpoint, new_folder
+from indexwake.scratch import checkpoint
 from indexwake.sources.events import EVENT_COLUMNS, SHEET_LAYOUT, EventLayout
-from indexwake.sources.files import Location, load
-from indexwake.sources.xlsx import READ_ERRORS, Cell, Workbook
+from indexwake.sources.files import Location, child, load, matching_paths
+from indexwake.sources.reports import LOGGED_EXAMPLES, save_report
+from indexwake.sources.xlsx import Cell, Value, Workbook
 
 log = logging.getLogger(__name__)
 
@@ -28,27 +32,42 @@ log = logging.getLogger(__name__)
 NULL_MARKERS = frozenset({"", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None"})
 
 WORKBOOK_PATTERN = "*.[xX][lL][sS][xXmM]"
-LOGGED_REFUSALS = 1_000
+REFUSALS_TABLE = "refused_workbooks.parquet"
+EXTRA_COLUMNS = ("extra_names", "extra_values")
 
 _ROWS_PER_BATCH = 10_000
-_DECODED_COLUMNS = {
-    "status": ("string", pa.string()),
-    "missing_columns": ("array<string>", pa.list_(pa.string())),
-    "found_columns": ("array<string>", pa.list_(pa.string())),
+_TEXT, _TEXTS = ("string", pa.string()), ("array<string>", pa.list_(pa.string()))
+_VERDICT_COLUMNS = {
+    "status": _TEXT,
+    "missing_columns": _TEXTS,
+    "found_columns": _TEXTS,
     "has_optional_columns": ("boolean", pa.bool_()),
+    "error": _TEXT,
+}
+# A date that is stored as text goes to its own column, and any other to this one.
+_TYPED_DATES = {"ann_date": "typed_ann_date", "eff_date": "typed_eff_date"}
+_DECODED_COLUMNS = {
+    **_VERDICT_COLUMNS,
     "sheet_row": ("int", pa.int32()),
-    **dict.fromkeys(EVENT_COLUMNS, ("string", pa.string())),
+    **dict.fromkeys(EVENT_COLUMNS, _TEXT),
     "trade_est_mm": ("double", pa.float64()),
+    **dict.fromkeys(_TYPED_DATES.values(), ("timestamp_ntz", pa.timestamp("us"))),
+    **dict.fromkeys(EXTRA_COLUMNS, _TEXTS),
 }
 
 
 @dataclass(frozen=True)
 class SheetSpec:
-    """Which sheet holds the events, by name or position in tab order, and how to read it."""
+    """Which sheet holds the events, by name or position in tab order, and how to read it.
+
+    ``with_extras`` also keeps every further column that has a header, as two lists per row.
+    """
 
     sheet: str | int = 0
     layout: EventLayout = SHEET_LAYOUT
     null_markers: frozenset[str] = NULL_MARKERS
+    date_formats: Sequence[str] = DATE_FORMATS
+    with_extras: bool = False
 
 
 @dataclass(frozen=True)
@@ -56,51 +75,71 @@ class WorkbookScan:
     """Decoded workbooks. ``decoded`` holds both their verdicts and their event rows."""
 
     decoded: DataFrame
+    spec: SheetSpec
 
     @property
     def events(self) -> DataFrame:
         """One typed row per workbook and sheet row that holds anything. Text is left untrimmed."""
-        rows = self.decoded.where("status IS NULL").selectExpr(
-            "workbook_id", "sheet_row", *EVENT_COLUMNS
+        dates = {
+            name: f"coalesce({typed}, {parse_date(name, self.spec.date_formats)})"
+            for name, typed in _TYPED_DATES.items()
+        }
+        extras = EXTRA_COLUMNS if self.spec.with_extras else ()
+        return (
+            assign(self.decoded.where("status IS NULL"), **dates)
+            .selectExpr("workbook_id", "sheet_row", *EVENT_COLUMNS, *extras)
+            .dropna(how="all", subset=EVENT_COLUMNS)
         )
-        typed = assign(rows, ann_date=parse_date("ann_date"), eff_date=parse_date("eff_date"))
-        return typed.dropna(how="all", subset=EVENT_COLUMNS)
 
     @property
     def verdicts(self) -> DataFrame:
         """Each ``status``: ``ok``, ``unreadable``, ``missing_sheet`` or ``missing_columns``."""
-        return self.decoded.where("status IS NOT NULL").drop("sheet_row", *EVENT_COLUMNS)
+        return self.decoded.where("status IS NOT NULL").select("workbook_id", *_VERDICT_COLUMNS)
 
     @property
     def refused(self) -> DataFrame:
         """The verdicts of the workbooks that could not be used."""
         return self.verdicts.where("status <> 'ok'").drop("has_optional_columns")
 
-    def report(self) -> "WorkbookScan":
-        """Warn about each refused workbook, and about those that lack an optional column."""
-        refused, incomplete = self.verdicts.selectExpr(
-            "count_if(status <> 'ok')", "count_if(status = 'ok' AND NOT has_optional_columns)"
-        ).first()
-        if incomplete:
+    def report(self, output_dir: Location | None = None) -> "WorkbookScan":
+        """Save the list of refused workbooks, and warn of those and of missing optional columns."""
+        if incomplete := self.verdicts.where("status = 'ok' AND NOT has_optional_columns").count():
             log.warning("%d workbooks lack an optional column", incomplete)
-        if refused:
-            for row in self.refused.orderBy("workbook_id").take(LOGGED_REFUSALS):
+        refusals = save_report(self.refused, output_dir, REFUSALS_TABLE, count="count(*)")
+        if count := refusals.totals["count"]:
+            for row in refusals.rows.orderBy("workbook_id").take(LOGGED_EXAMPLES):
                 log.warning("%s", describe_refusal(row))
-        if refused > LOGGED_REFUSALS:
-            folder = new_folder(self.decoded.sparkSession, "refused-workbooks")
-            self.refused.write.parquet(folder)
-            log.warning("%d workbooks were refused; the full list is in %s", refused, folder)
+            log.warning("%d workbooks were refused; all are listed in %s", count, refusals.path)
         return self
 
 
 def read_workbook_files(spark: SparkSession, path: Location) -> DataFrame:
-    """The xlsx files at a path, folder or glob, as a workbook table whose ids are their URIs."""
+    """The xlsx files at a path, folder or glob, as a workbook table whose ids are their URIs.
+
+    Spark gives no row for an empty file, and does not open one whose name begins with ``_`` or
+    ``.``. Those get a row without bytes, so that they are refused like any other unreadable file.
+    """
     reader = spark.read.format("binaryFile").option("pathGlobFilter", WORKBOOK_PATTERN)
     files = load(reader, path, "events")
     read = files.selectExpr("input_file_name() AS workbook_id", "content AS file_bytes")
-    # Spark lists an empty file but gives no row for it, and it has to be refused like any other.
-    listed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "workbook_id string")
-    return read.unionByName(listed.subtract(read.drop("file_bytes")), allowMissingColumns=True)
+
+    # The names stay in the JVM, where Spark's file index holds them anyway.
+    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(names, encoder).toDF(), spark)
+    unread = listed.toDF("workbook_id").subtract(read.drop("file_bytes"))
+    if hidden := _hidden_workbooks(spark, os.fspath(path)):
+        unread = unread.union(spark.createDataFrame(hidden, "string"))
+    return read.unionByName(unread, allowMissingColumns=True)
+
+
+def _hidden_workbooks(spark: SparkSession, path: str) -> list[str]:
+    hidden = f"[_.]{WORKBOOK_PATTERN}"
+    folder, name = posixpath.split(path.rstrip("/"))
+    is_named = spark._jvm.org.apache.hadoop.fs.GlobPattern(name).matches
+    beside = matching_paths(spark, posixpath.join(folder, hidden))
+    named = [found for found in beside if is_named(posixpath.basename(found))]
+    return named + matching_paths(spark, child(path, hidden))
 
 
 def describe_refusal(verdict: Row) -> str:
@@ -108,7 +147,7 @@ def describe_refusal(verdict: Row) -> str:
     refusal = f"Refused workbook {verdict.workbook_id} as {verdict.status}"
     if verdict.missing_columns:
         return f"{refusal}. Missing: {verdict.missing_columns}. Found: {verdict.found_columns}"
-    return refusal
+    return f"{refusal}. {verdict.error}" if verdict.error else refusal
 
 
 def scan_workbooks(workbooks: DataFrame, spec: SheetSpec = SheetSpec()) -> WorkbookScan:
@@ -121,7 +160,7 @@ def scan_workbooks(workbooks: DataFrame, spec: SheetSpec = SheetSpec()) -> Workb
         files = files.repartition(cores, "workbook_id")
     columns = [f"{name} {sql_type}" for name, (sql_type, _) in _DECODED_COLUMNS.items()]
     schema = ", ".join([f"workbook_id {dict(files.dtypes)['workbook_id']}", *columns])
-    return WorkbookScan(checkpoint(files.mapInArrow(partial(_decode_files, spec), schema)))
+    return WorkbookScan(checkpoint(files.mapInArrow(partial(_decode_files, spec), schema)), spec)
 
 
 def _decode_files(spec: SheetSpec, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,18 +170,22 @@ def _decode_files(spec: SheetSpec, batches: Iterator[pa.RecordBatch]) -> Iterato
         records = (
             {"workbook_id": workbook_id.as_py(), **record}
             for workbook_id, content in zip(*batch.columns)
-            for record in _decode_file(content.as_py() or b"", spec)
+            for record in _decode_file(content.as_py(), spec)
         )
         while chunk := list(islice(records, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, schema)
 
 
-def _decode_file(content: bytes, spec: SheetSpec) -> list[dict]:
+def _decode_file(content: bytes | None, spec: SheetSpec) -> list[dict]:
     """A verdict and any events. A file that breaks half-way gives none of its rows."""
+    if not content:
+        error = "It has no content, or a name that begins with _ or . hides it from Spark"
+        return [{"status": "unreadable", "error": error}]
     try:
         return list(_records(Workbook(content), spec))
-    except READ_ERRORS:
-        return [{"status": "unreadable"}]
+    except Exception as error:
+        # Every compression method and parser has errors of its own, and none may stop the others.
+        return [{"status": "unreadable", "error": ascii(error)}]
 
 
 def _records(workbook: Workbook, spec: SheetSpec) -> Iterator[dict]:
@@ -153,7 +196,8 @@ def _records(workbook: Workbook, spec: SheetSpec) -> Iterator[dict]:
 
     rows = workbook.rows(part)
     number, cells = next(rows, (1, {}))
-    header = [(at, _as_text(cells[at])) for at in sorted(cells) if number == 1 and cells[at] != ""]
+    titles = {at: cells[at] for at in sorted(cells) if number == 1 and cells[at].value != ""}
+    header = [(at, _as_text(cell.value)) for at, cell in titles.items()]
     found = [name for _, name in header]
     missing = [name for name in spec.layout.required if name not in found]
     yield {
@@ -165,26 +209,50 @@ def _records(workbook: Workbook, spec: SheetSpec) -> Iterator[dict]:
 
     wanted = {} if missing else spec.layout.columns
     leftmost = {wanted[name]: at for at, name in reversed(header) if name in wanted}
+    extras = _extra_columns(titles, spec) if spec.with_extras else {}
     for number, cells in rows:
-        event = {
-            column: _convert(column, cells[at], workbook)
+        event = dict(
+            _convert(column, cells[at].value, workbook)
             for column, at in leftmost.items()
-            if at in cells and cells[at] not in spec.null_markers
-        }
+            if at in cells and cells[at].value not in spec.null_markers
+        )
         if event:
-            yield {"sheet_row": number, **event}
+            values = [_extra_text(cells.get(at), spec) for at in extras.values()]
+            yield {"sheet_row": number, **event, "extra_names": [*extras], "extra_values": values}
+
+
+def _extra_columns(titles: dict[int, Cell], spec: SheetSpec) -> dict[str, int]:
+    """The leftmost column of each header that is not one of the layout's."""
+    extras = {}
+    for at, cell in titles.items():
+        name = _extra_text(cell, spec)
+        if name is not None and name not in spec.layout.columns:
+            extras.setdefault(name, at)
+    return extras
+
+
+def _extra_text(cell: Cell | None, spec: SheetSpec) -> str | None:
+    """A cell's text as it is stored, except that a whole number is just its digits."""
+    if cell is None or cell.text in spec.null_markers:
+        return None
+    if isinstance(cell.value, float) and cell.value.is_integer():
+        exact = Decimal(cell.text)
+        return str(int(exact)) if exact == int(exact) else cell.text
+    return cell.text
 
 
-def _convert(column: str, cell: Cell, workbook: Workbook) -> str | float | None:
-    """A cell as its column's decoded type. Dates leave as text, for Spark to check and parse."""
+def _convert(column: str, value: Value, workbook: Workbook) -> tuple[str, Value]:
+    """A value with the decoded column that takes it. Spark checks and parses dates in text."""
     if column == "trade_est_mm":
-        return cell if isinstance(cell, float) and math.isfinite(cell) else None
-    if column in ("ann_date", "eff_date") and isinstance(cell, float):
-        return _as_text(workbook.serial_to_datetime(cell))
-    return _as_text(cell)
+        return column, value if isinstance(value, float) and math.isfinite(value) else None
+    if column in _TYPED_DATES and isinstance(value, float):
+        return _TYPED_DATES[column], workbook.serial_to_datetime(value)
+    if column in _TYPED_DATES and isinstance(value, datetime):
+        return _TYPED_DATES[column], value.replace(microsecond=0)
+    return column, _as_text(value)
 
 
-def _as_text(cell: Cell) -> str | None:
+def _as_text(cell: Value) -> str | None:
     if isinstance(cell, datetime):
         return cell.isoformat(sep=" ", timespec="seconds")
     if isinstance(cell, float):

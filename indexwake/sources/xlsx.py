@@ -4,31 +4,26 @@ import io
 import posixpath
 import re
 import zipfile
-import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from typing import NamedTuple
 from xml.etree import ElementTree
 
-Cell = str | float | datetime | None
+Value = str | float | datetime | None
 
 # The last row that the file format allows.
 MAX_ROW_NUMBER = 1_048_576
 
-# What a cut-off, corrupt, encrypted or foreign file raises while it is read.
-READ_ERRORS = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ElementTree.ParseError,
-    EOFError,
-    LookupError,
-    OSError,
-    RuntimeError,
-    ValueError,
-)
-
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 
+class Cell(NamedTuple):
+    """A cell's typed ``value``, and its ``text`` as the file stores it."""
+
+    value: Value
+    text: str
+
+
 class Workbook:
     """An xlsx file held in memory."""
 
@@ -86,11 +81,13 @@ class Workbook:
             column = _column_number(cell.get("r", "")) or column + 1
             kind, stored = cell.get("t", "n"), cell.findtext(namespace + "v")
             if kind == "inlineStr":
-                yield column, "".join(map(_text, cell.findall(namespace + "is")))
+                text = "".join(map(_text, cell.findall(namespace + "is")))
+                yield column, Cell(text, text)
             elif stored and kind != "e":
-                yield column, self._value(kind, stored)
+                value = self._value(kind, stored)
+                yield column, Cell(value, stored if kind in ("n", "b", "d") else value)
 
-    def _value(self, kind: str, stored: str) -> Cell:
+    def _value(self, kind: str, stored: str) -> Value:
         match kind:
             case "n":
                 return float(stored)

@@ -1,12 +1,15 @@
 """Live results from the action feed.
 
 Redeliveries within a batch go in a map-side distinct. Those of earlier batches are recognized in
-the job's own output table, so no second copy of the ids has to be kept as streaming state.
+a table that is stored in order of id, of which only the ranges that the batch touches are read.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from indexwake.operators.lookup import look_up
+from indexwake.functions.sql import EARLIER, assign, named, over
+from indexwake.operators.lookup import attach, look_up
+from indexwake.operators.ordered import OrderedGroups
+from indexwake.operators.pruning import covering_ranges, in_ranges
 from indexwake.scratch import checkpoint
 from indexwake.sources.feeds import feed_actions
 from indexwake.sources.files import Location
@@ -15,30 +18,102 @@ from indexwake.streaming.events import PricingJob
 from indexwake.study.enrichment import HAS_EXCESS
 from indexwake.study.hedges import BenchmarkHedge, Hedge
 from indexwake.study.outliers import DEFAULT_THRESHOLD, group_baseline, score_outliers
-from indexwake.study.summary import MEASURED_COLUMNS, group_summary
+from indexwake.study.summary import MEASURE_TYPES, MEASURED_COLUMNS
+
+_GROUP = ["classification"]
+_IDS_PER_RANGE = 1 << 20
+
+# Bins rise with the return and are a hundredth of its size wide, so a group has a few thousand.
+_BIN = "int(sign(excess_return) * 100 * (ln(abs(excess_return) + 1e-4) - ln(1e-4)))"
+_BIN_TOTALS = {
+    "returns": "1L",
+    "wins": "bigint(excess_return > 0)",
+    "excess": "excess_return",
+    "holding": "holding_period_trading_days",
+    "first_days": "bigint(first_day_return IS NOT NULL)",
+    "first_day": "first_day_return",
+}
 
 
 class LiveSummary(PricingJob):
     """Keeps the group summary current, counting each message once.
 
-    An exact median needs every return, so they are stored too, and each batch recomputes the groups
-    that it adds to.
+    Counts and sums are kept per group and narrow bin of returns. They give every measure but the
+    median, and show which bins hold that. Only the returns in those bins are read again.
     """
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: Location,
+        bars: DataFrame,
+        hedge: Hedge = BenchmarkHedge(),
+    ):
+        super().__init__(spark, folder, bars, hedge)
+        self.returns = self.append_table("returns", order="bin")
+        self.seen = self.append_table("seen", order="action_id")
+        self.bins = self.keyed_table("bins", [*_GROUP, "bin"])
+        self.summary = self.keyed_table("summary", _GROUP)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return feed_actions(stream)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        returns = self.append_table("returns")
-        priced = self.price(_not_yet_in(returns, rows)).where(HAS_EXCESS)
-        returns.write(priced.select("action_id", "classification", *MEASURED_COLUMNS), batch)
-
-        grown = returns.read_batch(batch).select("classification").distinct()
-        of_grown = look_up(returns.read(), grown, ["classification"], how="left_semi")
-        self.keyed_table("summary", ["classification"]).write(group_summary(of_grown), batch)
+        priced = assign(self.price(_not_yet_in(self.seen, rows)).where(HAS_EXCESS), bin=_BIN)
+        self.returns.write(priced.select("action_id", *_GROUP, "bin", *MEASURED_COLUMNS), batch)
+        added = self.returns.read_batch(batch)
+        self.seen.write(added.select("action_id"), batch)
+        self.bins.write(self._grown_bins(added), batch)
+        self.summary.write(self._summarized(added.select(*_GROUP).distinct()), batch)
 
     def result(self) -> DataFrame:
-        return self.keyed_table("summary", ["classification"]).read()
+        return self.summary.read()
+
+    def _grown_bins(self, added: DataFrame) -> DataFrame:
+        totals = added.select(*self.bins.keys, *named(**_BIN_TOTALS, is_new="true"))
+        if self.bins.batches():
+            totals = totals.unionByName(self.bins.read(), allowMissingColumns=True)
+        sums = named(**{name: f"sum({name})" for name in _BIN_TOTALS}, is_new="any(is_new)")
+        return totals.groupBy(*self.bins.keys).agg(*sums).where("is_new").drop("is_new")
+
+    def _summarized(self, groups: DataFrame) -> DataFrame:
+        bins = checkpoint(
+            assign(
+                attach(self.bins.read(), groups, _GROUP, "left_semi"),
+                below=f"coalesce(sum(returns) {over(_GROUP, ['bin'], EARLIER)}, 0)",
+                middle=f"(sum(returns) {over(_GROUP)} + 1) / 2",
+            )
+        )
+        measures = bins.groupBy(*_GROUP).agg(
+            *named(
+                event_count="sum(returns)",
+                mean_excess_return="sum(excess) / sum(returns)",
+                win_rate="sum(wins) / sum(returns)",
+                avg_holding_period_trading_days="sum(holding) / sum(returns)",
+                avg_first_day_return="try_divide(sum(first_day), sum(first_days))",
+            )
+        )
+        return attach(measures, self._medians(bins), _GROUP).select(*_GROUP, *MEASURE_TYPES)
+
+    def _medians(self, bins: DataFrame) -> DataFrame:
+        """The mean of the one or two values next to each group's ``middle`` rank."""
+        holds_middle = "below < ceil(middle) AND floor(middle) <= below + returns"
+        central = bins.where(holds_middle).select(*self.bins.keys, "below", "middle")
+        nearby = self.returns.read(in_ranges("bin", covering_ranges(central, "bin", "bin")))
+        values = (
+            look_up(nearby, central, self.bins.keys, "inner")
+            .groupBy(*self.bins.keys, "below", "middle", "excess_return")
+            .agg(*named(returns="count(*)"))
+        )
+        ranked = OrderedGroups.by_range(values, self.bins.keys, ["excess_return"]).running(
+            sums={"so_far": "returns"}
+        )
+        return (
+            assign(ranked, below="below + so_far - returns")
+            .where(holds_middle)
+            .groupBy(*_GROUP)
+            .agg(*named(median_excess_return="avg(excess_return)"))
+        )
 
 
 class OutlierAlerts(PricingJob):
@@ -59,7 +134,7 @@ class OutlierAlerts(PricingJob):
         super().__init__(spark, folder, bars, hedge)
         self.baseline = group_baseline(self.price(history))
         self.threshold = threshold
-        self.alerts = self.append_table("alerts")
+        self.alerts = self.append_table("alerts", order="action_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return feed_actions(stream)
@@ -75,7 +150,11 @@ class OutlierAlerts(PricingJob):
 
 
 def _not_yet_in(table: AppendTable, messages: DataFrame) -> DataFrame:
-    unseen = messages.distinct()
-    if table.batches():
-        unseen = unseen.join(table.read(), "action_id", "left_anti")
-    return checkpoint(unseen)
+    messages = checkpoint(messages.distinct())
+    if not table.batches():
+        return messages
+    ids = messages.select("action_id")
+    ranges = covering_ranges(ids, "action_id", "action_id", _IDS_PER_RANGE)
+    stored = table.read(in_ranges("action_id", ranges)).select("action_id")
+    seen = look_up(stored, ids, ["action_id"], "left_semi")
+    return checkpoint(messages.join(seen, "action_id", "left_anti"))

@@ -1,11 +1,17 @@
 """Taking in workbooks and event rows as they arrive."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
+from indexwake.functions.dates import month_number
+from indexwake.functions.sql import assign
+from indexwake.operators.pruning import in_months_of
 from indexwake.scratch import scratch_table
 from indexwake.sources.bars import first_bars
 from indexwake.sources.events import EVENT_COLUMNS, checkpoint_actions, clean_events, to_actions
 from indexwake.sources.files import Location
+from indexwake.sources.tables import AppendTable
 from indexwake.sources.workbooks import SheetSpec, scan_workbooks
 from indexwake.streaming.job import StreamJob
 from indexwake.study.classification import classify
@@ -33,7 +39,10 @@ class WorkbookIngest(StreamJob):
 
 
 class PricingJob(StreamJob):
-    """A job that prices arriving actions against fixed bars, which it cleans and collapses once."""
+    """A job that prices arriving actions against fixed bars, which it cleans and collapses once.
+
+    They are stored in order of month, so a batch reads only the months that its windows touch.
+    """
 
     def __init__(
         self,
@@ -43,23 +52,30 @@ class PricingJob(StreamJob):
         hedge: Hedge = BenchmarkHedge(),
     ):
         super().__init__(spark, folder)
-        self.bars = scratch_table(first_bars(bars).drop("bar_id", "volume"))
+        prices = assign(first_bars(bars).drop("bar_id", "volume"), month=month_number("date"))
+        self.bars = scratch_table(prices.sortWithinPartitions("month"))
         self.hedge = hedge
 
     def price(self, actions: DataFrame) -> DataFrame:
         """Classify and enrich one batch of actions."""
-        return enrich(classify(actions), self.bars, self.hedge)
+        # A hedge of the caller's own may look at any bar.
+        months = in_months_of(actions, "ann_date", "eff_date") if self.hedge.symbols() else "true"
+        return enrich(classify(actions), self.bars.where(months).drop("month"), self.hedge)
 
 
 class EventPricing(PricingJob):
     """Turns a stream of raw events into a table of enriched actions."""
 
+    @cached_property
+    def actions(self) -> AppendTable:
+        """The enriched actions."""
+        return self.append_table("actions")
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return clean_events(stream).select("event_id", *EVENT_COLUMNS)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        actions = checkpoint_actions(rows, keep=["event_id"])
-        self.append_table("actions").write(self.price(actions), batch)
+        self.actions.write(self.price(checkpoint_actions(rows, keep=["event_id"]).actions), batch)
 
     def result(self) -> DataFrame:
-        return self.append_table("actions").read()
+        return self.actions.read()

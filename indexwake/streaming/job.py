@@ -61,13 +61,13 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
-    def append_table(self, name: str) -> AppendTable:
+    def append_table(self, name: str, order: str | None = None) -> AppendTable:
         """A table in the job's folder to which batches add rows."""
-        return AppendTable(self.spark, child(self.folder, name))
+        return AppendTable(self.spark, child(self.folder, name), order)
 
-    def keyed_table(self, name: str, keys: list[str]) -> KeyedTable:
+    def keyed_table(self, name: str, keys: list[str], order: str | None = None) -> KeyedTable:
         """A table in the job's folder in which batches replace rows."""
-        return KeyedTable(self.spark, child(self.folder, name), keys)
+        return KeyedTable(self.spark, child(self.folder, name), keys, order)
 
 
 class AggregateJob(StreamJob):
@@ -77,17 +77,21 @@ class AggregateJob(StreamJob):
     table_name: str
     keys: list[str]
 
+    def __init__(self, spark: SparkSession, folder: Location):
+        super().__init__(spark, folder)
+        self.table = self.keyed_table(self.table_name, self.keys)
+
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         with _state_settings(streams[0].sparkSession):
             return super().start(*streams, **trigger)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        if not self.keyed_table(self.table_name, self.keys).write(rows, batch):
+        if not self.table.write(rows, batch):
             # The state only moves on when the batch is computed, even if its output is stored.
             rows.write.format("noop").mode("append").save()
 
     def result(self) -> DataFrame:
-        return self.keyed_table(self.table_name, self.keys).read()
+        return self.table.read()
 
 
 def first_deliveries(stream: DataFrame, message_id: str) -> DataFrame:

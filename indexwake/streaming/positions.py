@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from indexwake.functions.dates import month_number
 from indexwake.functions.numbers import holding_return
 from indexwake.functions.sql import assign, named
-from indexwake.operators.lookup import Lookup, look_up
+from indexwake.operators.lookup import Lookup, attach, look_up
+from indexwake.operators.pruning import covering_ranges, in_months_of, in_ranges
 from indexwake.scratch import checkpoint
 from indexwake.sources.bars import clean_bars, first_bars
 from indexwake.sources.events import clean_events, to_actions
@@ -20,30 +22,40 @@ class PositionTracking(StreamJob):
 
     A position remembers only its earliest and its latest bar, each with the ``bar_id`` that settles
     repeats. That merges with new bars in any order, so known positions meet only a batch's own
-    bars. Since an event may come after its prices, the bars are kept for new positions to meet.
+    bars. Since an event may come after its prices, the bars are kept, in order of month, and new
+    positions read the months of their windows. Each symbol's latest date tells when time is up.
     """
 
     def __init__(self, spark: SparkSession, folder: Location):
         super().__init__(spark, folder)
-        self.bars = self.append_table("bars")
-        self.positions = self.keyed_table("positions", ["event_id", "action"])
+        self.bars = self.append_table("bars", order="month")
+        self.horizons = self.keyed_table("horizons", ["symbol"])
+        self.positions = self.keyed_table("positions", ["event_id", "action"], order="last_month")
 
     def prepare(self, events: DataFrame, bars: DataFrame) -> DataFrame:
-        actions = to_actions(clean_events(events), keep=["event_id"]).select(*_ACTION_COLUMNS)
+        actions = assign(
+            to_actions(clean_events(events), keep=["event_id"]).select(*_ACTION_COLUMNS),
+            first_month=month_number("ann_date"),
+            last_month=month_number("eff_date"),
+        )
         return actions.unionByName(bars.selectExpr("struct(*) AS bar"), allowMissingColumns=True)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        new_bars = clean_bars(rows.where("bar IS NOT NULL").select("bar.*"))
-        self.bars.write(first_bars(new_bars).drop("volume"), batch)
+        arrived = first_bars(clean_bars(rows.where("bar IS NOT NULL").select("bar.*")))
+        self.bars.write(assign(arrived.drop("volume"), month=month_number("date")), batch)
+        new_bars = self.bars.read_batch(batch)
+        self.horizons.write(self._later_horizons(new_bars), batch)
 
         announced = checkpoint(rows.where("bar IS NULL").drop("bar"))
-        changes = _progress(announced, self.bars.read())
+        stored_bars = self.bars.read(in_months_of(announced, "ann_date", "eff_date"))
+        changes = _with_ends(announced, stored_bars)
         if self.positions.batches():
-            changes = changes.unionByName(self._advanced(self.bars.read_batch(batch)))
+            changes = changes.unionByName(self._advanced(new_bars))
         self.positions.write(changes, batch)
 
     def result(self) -> DataFrame:
-        return self.positions.read().selectExpr(
+        positions = look_up(self.positions.read(), self.horizons.read(), {"ticker": "symbol"})
+        return assign(positions, is_over="eff_date <= greatest(ann_date, horizon)").selectExpr(
             "event_id",
             "action",
             "ticker",
@@ -54,21 +66,31 @@ class PositionTracking(StreamJob):
             f"{holding_return('earliest.open', 'latest.close')} AS return_so_far",
         )
 
+    def _later_horizons(self, new_bars: DataFrame) -> DataFrame:
+        """The symbols whose latest date the new bars move on."""
+        horizons = new_bars.groupBy("symbol").agg(*named(horizon="max(date)"))
+        if not self.horizons.batches():
+            return horizons
+        known = self.horizons.read().withColumnRenamed("horizon", "known")
+        return attach(horizons, known, ["symbol"], "left_anti", "known >= horizon")
+
     def _advanced(self, new_bars: DataFrame) -> DataFrame:
         """The stored positions that the new bars change, in their new state."""
-        state = "struct(earliest, latest, is_over)"
-        known = self.positions.read().selectExpr(*_ACTION_COLUMNS, f"{state} AS before")
+        state = "struct(earliest, latest)"
+        months = covering_ranges(new_bars, "month", "month")
+        known = self.positions.read(in_ranges("first_month", months, "last_month")).selectExpr(
+            "* EXCEPT (earliest, latest)", f"{state} AS before"
+        )
         merged = assign(
-            _progress(known, new_bars),
+            _with_ends(known, new_bars),
             earliest="least(earliest, before.earliest)",
             latest="greatest(latest, before.latest)",
-            is_over="is_over OR before.is_over",
         )
         return merged.where(f"before IS DISTINCT FROM {state}").drop("before")
 
 
-def _progress(actions: DataFrame, bars: DataFrame) -> DataFrame:
-    """Append what ``bars`` alone show: a window's two ends, and whether its time has passed."""
+def _with_ends(actions: DataFrame, bars: DataFrame) -> DataFrame:
+    """Append the ``earliest`` and the ``latest`` of ``bars`` in each action's window."""
     ends = (
         rows_in_windows(distinct_windows(actions), bars)
         .groupBy(*WINDOW_KEYS)
@@ -79,8 +101,4 @@ def _progress(actions: DataFrame, bars: DataFrame) -> DataFrame:
             )
         )
     )
-    horizons = bars.groupBy("symbol").agg(*named(horizon="max(date)"))
-    with_ends = attach_windows(actions, Lookup.of(ends))
-    return look_up(with_ends, horizons, {"ticker": "symbol"}).selectExpr(
-        "* EXCEPT (horizon)", "eff_date <= greatest(ann_date, horizon) AS is_over"
-    )
+    return attach_windows(actions, Lookup.of(ends))

@@ -3,11 +3,12 @@
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from indexwake.errors import require_columns
 from indexwake.functions.sql import assign, named, quoted
 from indexwake.functions.text import clean_action, clean_category
+from indexwake.sources.files import Location
+from indexwake.sources.reports import save_report
 
 log = logging.getLogger(__name__)
 
@@ -15,7 +16,7 @@ log = logging.getLogger(__name__)
 KNOWN_EVENT_TYPES = ("adhoc", "annual")
 KNOWN_ACTIONS = ("add", "del")
 
-LOGGED_CATEGORIES = 50
+UNKNOWN_CATEGORIES_TABLE = "unknown_categories.parquet"
 
 
 def classify(
@@ -51,13 +52,25 @@ def unknown_categories(
 
 
 def classify_and_report(
-    actions: DataFrame, type_column: str = "event_type", action_column: str = "action"
+    actions: DataFrame,
+    type_column: str = "event_type",
+    action_column: str = "action",
+    output_dir: Location | None = None,
 ) -> DataFrame:
-    """:func:`classify`, with a warning that names the most frequent unknown types and actions."""
-    unknown = unknown_categories(actions, type_column, action_column)
-    frequent = unknown.orderBy(F.desc("row_count"), "raw_value").take(LOGGED_CATEGORIES)
-    for field in ("event_type", "action"):
-        counts = {row.raw_value: row.row_count for row in frequent if row.field == field}
-        if counts:
-            log.warning("Unknown %s values, with their row counts: %s", field, counts)
+    """:func:`classify`, saving all :func:`unknown_categories` and warning of each field's."""
+    commonest = "max(IF(field = '{0}', struct(row_count, raw_value), NULL))"
+    totals = (
+        "struct(count_if(field = '{0}') AS values, sum(IF(field = '{0}', row_count, 0)) AS rows, "
+        f"{commonest}.raw_value AS commonest)"
+    )
+    unknown = save_report(
+        unknown_categories(actions, type_column, action_column),
+        output_dir,
+        UNKNOWN_CATEGORIES_TABLE,
+        **{field: totals.format(field) for field in ("event_type", "action")},
+    )
+    message = "Unknown %s values: %d in %d rows, most often %r; all are listed in %s"
+    for field, (values, *details) in unknown.totals.items():
+        if values:
+            log.warning(message, field, values, *details, unknown.path)
     return classify(actions, type_column, action_column)

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame
 from indexwake.errors import require_columns
 from indexwake.functions.dates import read_dates
 from indexwake.functions.numbers import holding_return, relative_change
-from indexwake.functions.sql import assign, quoted
+from indexwake.functions.sql import assign, quoted, working_name
 from indexwake.operators.lookup import Lookup
-from indexwake.study.hedges import HEDGE_COLUMNS, BenchmarkHedge, Hedge
+from indexwake.study.hedges import HEDGE_COLUMNS, HEDGE_TRADING_DAYS, BenchmarkHedge, Hedge
 from indexwake.study.windows import WINDOW_KEYS, attach_windows, distinct_windows, quote_windows
 
 ENRICHMENT_COLUMNS = (
@@ -35,9 +35,16 @@ def enrich(actions: DataFrame, bars: DataFrame, hedge: Hedge = BenchmarkHedge())
     The bars are scanned once, here, for stocks and hedge together, and only the distinct windows
     are priced. The returned DataFrame joins those quotes to the actions.
     """
-    passed = [name for name in actions.columns if name not in ENRICHMENT_COLUMNS]
-    enriched = price_actions(actions, bars, hedge)
-    return enriched.selectExpr(*map(quoted, passed), *ENRICHMENT_COLUMNS)
+    passed = actions.drop(*ENRICHMENT_COLUMNS)
+    aliases = [
+        working_name(name.lower(), passed) if name.lower() in HEDGE_TRADING_DAYS else name
+        for name in passed.columns
+    ]
+    return (
+        price_actions(passed.toDF(*aliases), bars, hedge)
+        .selectExpr(*map(quoted, aliases), *ENRICHMENT_COLUMNS)
+        .toDF(*passed.columns, *ENRICHMENT_COLUMNS)
+    )
 
 
 def price_actions(actions: DataFrame, bars: DataFrame, hedge: Hedge) -> DataFrame:

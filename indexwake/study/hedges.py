@@ -19,6 +19,8 @@ DEFAULT_BENCHMARK = "QQQ"
 HEDGE_NAMES = ("single_benchmark", "no_hedge")
 
 HEDGE_COLUMNS = ("hedge_entry_open", "hedge_exit_close", "hedge_return")
+# What the hedges on a symbol also append: the days on which they trade.
+HEDGE_TRADING_DAYS = ("hedge_entry_date", "hedge_exit_date")
 HEDGE_DATES = ("ann_date", "eff_date", "entry_date", "exit_date")
 
 

@@ -1,9 +1,11 @@
 """Flagging actions whose excess return lies far from the mean of their classification."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from indexwake.functions.numbers import finite, sample_std, standard_score
-from indexwake.functions.sql import assign, double, named
+from indexwake.functions.sql import assign, double, named, working_name
 from indexwake.operators.lookup import Lookup
 
 # Standard deviations from the group's mean beyond which an action is an outlier.
@@ -18,14 +20,15 @@ def exceeds(score: str, threshold: float) -> str:
 def group_baseline(enriched: DataFrame) -> Lookup:
     """Each classification's mean and sample deviation of excess return, ready to be joined.
 
-    Actions without a classification have no baseline.
+    Actions without a classification have none. The metric ``largest_group`` counts the returns of
+    the classification that has most.
     """
     excess = finite("excess_return")
-    return Lookup.of(
-        enriched.where("classification IS NOT NULL")
-        .groupBy("classification")
-        .agg(*named(group_mean=f"avg({excess})", group_std=sample_std(excess)))
+    spread = f"struct(avg({excess}) AS mean, {sample_std(excess)} AS std)"
+    groups = enriched.groupBy("classification").agg(
+        *named(baseline=f"nvl2(classification, {spread}, NULL)", size=f"count({excess})")
     )
+    return Lookup.of(groups, largest_group="coalesce(max(size), 0)")
 
 
 def score_outliers(
@@ -38,15 +41,28 @@ def score_outliers(
     ``enriched`` itself, which is then read twice. There are only a few classifications, so a window
     would put most rows into a few tasks, whereas the joined baseline moves none.
     """
-    if not {"classification", "excess_return"} <= set(enriched.columns):
-        return assign(enriched, z_score="double(NULL)", is_outlier="false")
-    baseline = group_baseline(enriched) if baseline is None else baseline
-    score = standard_score(finite("excess_return"), "group_mean", "group_std")
-    joined = baseline.attach_to(enriched, ["classification"])
-    scored = assign(joined, z_score=score, is_outlier=exceeds(score, threshold))
-    return scored.drop("group_mean", "group_std")
-
-
-def flag_outliers(enriched: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Append only ``is_outlier``; see :func:`score_outliers`."""
-    return score_outliers(enriched, threshold).drop("z_score")
+    return _scored(enriched, "z_score", threshold, baseline)
+
+
+def flag_outliers(
+    enriched: DataFrame, threshold: float = DEFAULT_THRESHOLD, baseline: Lookup | None = None
+) -> DataFrame:
+    """Append only ``is_outlier``, and leave every other column be; see :func:`score_outliers`."""
+    score = working_name("z_score", enriched)
+    return _scored(enriched, score, threshold, baseline).drop(score)
+
+
+def can_be_scored(enriched: DataFrame) -> bool:
+    """Whether a table has the columns that a baseline is made from."""
+    return {"classification", "excess_return"} <= set(enriched.columns)
+
+
+def _scored(enriched: DataFrame, name: str, threshold: float, baseline: Lookup | None) -> DataFrame:
+    if not can_be_scored(enriched):
+        return assign(enriched, **{name: "double(NULL)"}, is_outlier="false")
+    baseline = baseline or group_baseline(enriched)
+    group = working_name("baseline", enriched)
+    renamed = baseline.table.selectExpr("classification", f"baseline AS {group}")
+    joined = replace(baseline, table=renamed).attach_to(enriched, ["classification"])
+    score = standard_score(finite("excess_return"), f"{group}.mean", f"{group}.std")
+    return assign(joined, **{name: score}, is_outlier=exceeds(score, threshold)).drop(group)

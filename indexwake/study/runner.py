@@ -1,25 +1,26 @@
 """The whole study, from input paths to CSV outputs, with stages that can each be replaced."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from indexwake.errors import require_columns
+from indexwake.functions.dates import DATE_FORMATS
 from indexwake.functions.sql import named
-from indexwake.operators.lookup import attach
+from indexwake.operators.lookup import Lookup, attach
 from indexwake.scratch import checkpoint, measured
-from indexwake.sources.bars import load_bars
-from indexwake.sources.files import Location, write_csv
+from indexwake.sources.bars import load_bars, report_bars
+from indexwake.sources.files import Location, read_parquet, write_csv
 from indexwake.sources.loader import EventLoader
 from indexwake.study.classification import classify_and_report
 from indexwake.study.enrichment import enrich
 from indexwake.study.hedges import DEFAULT_BENCHMARK, Hedge, hedge_by_name
-from indexwake.study.outliers import DEFAULT_THRESHOLD, flag_outliers
+from indexwake.study.outliers import DEFAULT_THRESHOLD, can_be_scored, flag_outliers, group_baseline
 from indexwake.study.summary import group_summary
 
 log = logging.getLogger(__name__)
@@ -36,10 +37,14 @@ class StudyConfig:
     Attributes:
         events_path: Workbooks or a table of events; see :class:`EventLoader`.
         bars_path: Daily bars in Parquet.
-        output_dir: Where the two CSV outputs go. Nothing is written without it.
+        output_dir: Where the two CSV outputs go, beside the lists of refused workbooks and unknown
+            categories. No output is written without it.
         outlier_threshold: Standard deviations beyond which an excess return is flagged.
         hedge: ``single_benchmark``, ``no_hedge``, or any :class:`Hedge`.
         hedge_symbol: The benchmark of ``single_benchmark``.
+        sheet: The sheet to read in each workbook, by name or by position from zero.
+        keep: Further columns of the events to carry onto the actions.
+        date_formats: How the dates of events and bars may be written; see ``parse_date``.
     """
 
     events_path: Location | None = None
@@ -48,6 +53,15 @@ class StudyConfig:
     outlier_threshold: float = DEFAULT_THRESHOLD
     hedge: str | Hedge = "single_benchmark"
     hedge_symbol: str = DEFAULT_BENCHMARK
+    sheet: str | int = 0
+    keep: Sequence[str] = ()
+    date_formats: Sequence[str] = DATE_FORMATS
+
+    def event_loader(self) -> EventLoader:
+        """The loader that these parameters describe."""
+        return EventLoader(
+            self.sheet, keep=self.keep, date_formats=self.date_formats, output_dir=self.output_dir
+        )
 
 
 class StudyResult(NamedTuple):
@@ -68,36 +82,54 @@ class StudyResult(NamedTuple):
 class EventStudy:
     """Load, classify, enrich, summarize, flag and write.
 
-    Every stage is a plain function on DataFrames. Without an ``enricher``, the actions are priced
-    with the configured hedge.
+    Every stage is a plain function on DataFrames. Those that are not given follow the ``config``.
     """
 
     config: StudyConfig = StudyConfig()
-    event_loader: Callable[[SparkSession, Location], DataFrame] = EventLoader()
-    bar_loader: Callable[[SparkSession, Location], DataFrame] = load_bars
-    classifier: Callable[[DataFrame], DataFrame] = classify_and_report
+    event_loader: Callable[[SparkSession, Location], DataFrame] | None = None
+    bar_loader: Callable[[SparkSession, Location], DataFrame] | None = None
+    classifier: Callable[[DataFrame], DataFrame] | None = None
     enricher: Callable[[DataFrame, DataFrame], DataFrame] | None = None
-    summarizer: Callable[[DataFrame], DataFrame] = group_summary
+    summarizer: Callable[[DataFrame], DataFrame] | None = None
 
     def run(self, spark: SparkSession, *, with_summary: bool = True, **overrides) -> StudyResult:
         """Run the study. Keywords override the fields of :class:`StudyConfig` for this run only.
 
-        Without a summary nothing is written, but outliers are still flagged.
+        Without a summary no output is written, but outliers are still flagged.
         """
+        return self.run_with_extent(spark, with_summary=with_summary, **overrides)[0]
+
+    def run_with_extent(
+        self, spark: SparkSession, *, with_summary: bool = True, **overrides
+    ) -> tuple[StudyResult, Row]:
+        """:meth:`run`, together with what ``report_bars`` logged about the run's bars."""
         config = replace(self.config, **overrides)
         if config.events_path is None or config.bars_path is None:
             raise ValueError("A study needs both events_path and bars_path")
-        hedge = config.hedge
+        if not with_summary:
+            config = replace(config, output_dir=None)
+        hedge, folder = config.hedge, config.output_dir
         if isinstance(hedge, str):
             hedge = hedge_by_name(hedge, config.hedge_symbol)
+        event_loader = self.event_loader or config.event_loader()
+        classifier = self.classifier or partial(classify_and_report, output_dir=folder)
         enricher = self.enricher or partial(enrich, hedge=hedge)
 
-        bars = self.bar_loader(spark, config.bars_path)
-        actions = self.classifier(self.event_loader(spark, config.events_path))
+        bars, extent = self._load_bars(spark, config)
+        actions = classifier(event_loader(spark, config.events_path))
         enriched = checkpoint_and_report(enricher(actions, bars))
         if not with_summary:
-            return StudyResult(enriched, None, flag_outliers(enriched, config.outlier_threshold))
-        return summarize(enriched, config.output_dir, config.outlier_threshold, self.summarizer)
+            flagged = flag_outliers(enriched, config.outlier_threshold)
+            return StudyResult(enriched, None, flagged), extent
+        return summarize(enriched, folder, config.outlier_threshold, self.summarizer), extent
+
+    def _load_bars(self, spark: SparkSession, config: StudyConfig) -> tuple[DataFrame, Row]:
+        if self.bar_loader:
+            bars = self.bar_loader(spark, config.bars_path)
+            return bars, report_bars(bars)
+        raw = read_parquet(spark, config.bars_path, "daily bars")
+        extent = report_bars(raw, config.date_formats)
+        return load_bars(spark, config.bars_path, date_formats=config.date_formats), extent
 
 
 def checkpoint_and_report(enriched: DataFrame) -> DataFrame:
@@ -115,16 +147,20 @@ def summarize(
     enriched: DataFrame,
     output_dir: Location | None = None,
     outlier_threshold: float = DEFAULT_THRESHOLD,
-    summarizer: Callable[[DataFrame], DataFrame] = group_summary,
+    summarizer: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StudyResult:
     """Summarize and flag stored enriched actions. With a folder, replace both outputs in it."""
-    summary = checkpoint(summarizer(enriched))
-    flagged = flag_outliers(enriched, outlier_threshold)
+    baseline = group_baseline(enriched) if can_be_scored(enriched) else None
+    largest_group = baseline and baseline.metrics["largest_group"]
+    summarizer = summarizer or partial(group_summary, largest_group=largest_group)
+    summary = Lookup.of(summarizer(enriched))
+    flagged = flag_outliers(enriched, outlier_threshold, baseline)
     if output_dir is not None:
         write_csv(flagged, output_dir, ACTIONS_CSV)
-        write_summary(summary, output_dir)
+        # In one partition, a small summary is sorted without sampling or a shuffle.
+        write_summary(summary.table.coalesce(1) if summary.is_small else summary.table, output_dir)
         log.info("Wrote %s and %s in %s", ACTIONS_CSV, SUMMARY_CSV, output_dir)
-    return StudyResult(enriched, summary, flagged)
+    return StudyResult(enriched, summary.table, flagged)
 
 
 def write_summary(summary: DataFrame, output_dir: Location) -> None:

@@ -29,14 +29,17 @@ MEASURE_TYPES = {
 SUMMARY_SCHEMA = ", ".join(["classification string", *map(" ".join, MEASURE_TYPES.items())])
 
 
-def group_summary(enriched: DataFrame, keys: Sequence[str] = ("classification",)) -> DataFrame:
+def group_summary(
+    enriched: DataFrame, keys: Sequence[str] = ("classification",), largest_group: int | None = None
+) -> DataFrame:
     """Count, mean, exact median and win rate of the excess return, and two averages, per group.
 
     Every measure sees only actions with an excess return, and groups without any are absent. A
     null key is a group of its own. An absent holding period or first-day return averages to null.
+    Pass the number of returns in the ``largest_group`` if it is known, to save counting them.
     """
     require_columns(enriched, [*keys, "excess_return"], "the actions to summarize")
-    return _measure(enriched.where(f"{finite('excess_return')} IS NOT NULL"), keys)
+    return _measure(enriched.where(f"{finite('excess_return')} IS NOT NULL"), keys, largest_group)
 
 
 def summary_with_totals(enriched: DataFrame) -> DataFrame:
@@ -57,7 +60,9 @@ def summary_with_totals(enriched: DataFrame) -> DataFrame:
     return _measure(rows, keys, action_count="count_if(is_action)")
 
 
-def _measure(rows: DataFrame, keys: Sequence[str], **leading: str) -> DataFrame:
+def _measure(
+    rows: DataFrame, keys: Sequence[str], largest_group: int | None = None, **leading: str
+) -> DataFrame:
     present = rows.columns
     rows = assign(rows, **{c: finite(c if c in present else "NULL") for c in MEASURED_COLUMNS})
     with_excess = f"FILTER (WHERE {HAS_EXCESS})"
@@ -70,7 +75,7 @@ def _measure(rows: DataFrame, keys: Sequence[str], **leading: str) -> DataFrame:
         "avg_first_day_return": f"avg(first_day_return) {with_excess}",
     }
     median = {"median_excess_return": 0.5}
-    summary = aggregate_with_quantiles(rows, keys, "excess_return", median, measures)
+    summary = aggregate_with_quantiles(rows, keys, "excess_return", median, measures, largest_group)
     return summary.selectExpr(*keys, *leading, *MEASURE_TYPES)
 
 

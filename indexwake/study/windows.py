@@ -48,6 +48,11 @@ def quote_windows(windows: DataFrame, bars: DataFrame, **measures: str) -> DataF
     A missing price never moves the entry or exit to another bar. ``bar_rows`` counts repeated bars
     each time. ``measures`` are further aggregates over the window's first bars.
     """
+    return quote_bars(bars_in_windows(windows, bars), **measures)
+
+
+def quote_bars(held: DataFrame, **measures: str) -> DataFrame:
+    """:func:`quote_windows` for first bars that are already paired with their windows."""
     quotes = named(
         entry_date="min(date)",
         exit_date="max(date)",
@@ -57,7 +62,7 @@ def quote_windows(windows: DataFrame, bars: DataFrame, **measures: str) -> DataF
         bar_rows="sum(bar_rows)",
         **measures,
     )
-    return bars_in_windows(windows, bars).groupBy(*WINDOW_KEYS).agg(*quotes)
+    return held.groupBy(*WINDOW_KEYS).agg(*quotes)
 
 
 def attach_windows(

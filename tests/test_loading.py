@@ -95,7 +95,8 @@ def test_bars_are_renamed_cleaned_and_reported(spark, caplog):
         ("TBD", "QQQ", 1.0, 2.0, None),
     ]
     with caplog.at_level(logging.INFO, "indexwake"):
-        bars = report_bars(clean_bars(table(spark, RAW_BAR_SCHEMA, rows)))
+        assert report_bars(table(spark, RAW_BAR_SCHEMA, rows)).dropped_bars == 1
+    bars = clean_bars(table(spark, RAW_BAR_SCHEMA, rows))
     assert bars.columns == ["date", "symbol", "open", "close", "venue"]
     assert tuples(bars) == tuples(clean_bars(bars))
     assert tuples(bars) == [
@@ -146,7 +147,15 @@ def test_classification_labels_every_row_and_warns_of_unknown_values(spark, capl
     }
     classified = classify_and_report(table(spark, "event_type string, action string", labels))
     assert {row[:2]: row.classification for row in classified.collect()} == labels
-    assert "{'Merger': 1}" in caplog.text and "{'hold': 1}" in caplog.text
+    assert "event_type values: 1 in 1 rows, most often 'Merger'" in caplog.text
+    assert "action values: 1 in 1 rows, most often 'hold'" in caplog.text
+
+
+def test_many_unknown_types_hide_no_unknown_action(spark, caplog, tmp_path):
+    rows = [(f"type {number}", "add") for number in range(60)] * 2 + [("adhoc", "swap")]
+    classify_and_report(table(spark, "event_type string, action string", rows), output_dir=tmp_path)
+    assert "event_type values: 60 in 120 rows" in caplog.text and "'swap'" in caplog.text
+    assert len(pd.read_parquet(tmp_path / "unknown_categories.parquet")) == 61
 
 
 def test_classification_names_a_missing_column(spark):

@@ -7,6 +7,7 @@ import pytest
 from indexwake import enrich, group_summary, read_summary
 from indexwake.maintenance.corrections import BarStore
 from indexwake.maintenance.refresh import StudyStore
+from indexwake.sources import tables
 from indexwake.sources.streams import arrival_batches
 from indexwake.sources.tables import AppendTable, KeyedTable
 from indexwake.study.runner import SUMMARY_CSV
@@ -37,6 +38,21 @@ def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
     assert tuples(stored.read_batch(1)) == [("a", 3)]
 
 
+def test_old_batches_are_merged_and_the_writer_stops_listing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MERGED_PARTS", 2)
+    writer = AppendTable(spark, tmp_path, order="v")
+    writer.write(table(spark, PAIRS, [("a", 0)]), 0)
+    with monkeypatch.context() as unlisted:
+        unlisted.setattr(tables, "matching_paths", None)
+        for batch in range(1, 6):
+            writer.write(table(spark, PAIRS, [("a", batch)]), batch)
+
+    for stored in (writer, AppendTable(spark, tmp_path)):
+        assert tuples(stored.read(), "v") == [(batch,) for batch in stored.batches()]
+        assert len({name.rpartition("/")[0] for name in stored.read().inputFiles()}) == 3
+    assert writer.batches() == list(range(6)) and tuples(writer.read_batch(3)) == [("a", 3)]
+
+
 def test_a_keyed_table_holds_the_latest_row_across_snapshots(spark, tmp_path):
     stored, expected = KeyedTable(spark, tmp_path / "a [b]", ["k"], snapshot_every=3), {}
     for batch, keys in enumerate([["a", None], ["b", "a"], [], [None], ["a", "c"], ["c"]], start=7):

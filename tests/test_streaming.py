@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,7 +12,7 @@ from indexwake import classify, clean_events, to_actions
 from indexwake.plans import backfills, sql
 from indexwake.plans.catalog import all_jobs
 from indexwake.plans.market_data import MarketData
-from indexwake.sources.streams import STREAM_SCHEMAS, read_stream, replay
+from indexwake.sources.streams import STREAM_SCHEMAS, read_stream, stream_table
 from indexwake.sources.tables import AppendTable, KeyedTable
 from indexwake.sources.workbooks import scan_workbooks
 from indexwake.streaming.events import EventPricing, WorkbookIngest
@@ -21,6 +22,11 @@ from tests.builders import HEADER, table, tuples, workbook
 from tests.comparison import assert_same_rows, run_sql
 
 
+def streamed(rows, schema, folder):
+    pq.write_table(rows.toArrow(), folder / "input.parquet")
+    return stream_table(rows.sparkSession, folder / "input.parquet", schema, folder / "pieces")
+
+
 @pytest.fixture
 def finish_despite_stops(monkeypatch):
     """Run a job that fails right after each write of its second batch, before Spark saves it."""
@@ -47,11 +53,9 @@ def finish_despite_stops(monkeypatch):
 
 
 def test_restarts_and_disorder_lose_and_repeat_nothing(
-    spark, awkward_market, tmp_path, monkeypatch, finish_despite_stops, subtests
+    spark, awkward_market, tmp_path, finish_despite_stops, subtests
 ):
-    # Without an order, rows are replayed as they are stored, which is at random.
-    monkeypatch.setattr(backfills, "_ARRIVAL_ORDER", dict.fromkeys(STREAM_SCHEMAS, ()))
-
+    # The rows are streamed as they are stored, which is at random.
     def run(job):
         attempt = partial(all_jobs()[job], spark.newSession(), awkward_market, str(tmp_path / job))
         return finish_despite_stops(attempt).toArrow()
@@ -70,7 +74,7 @@ def test_workbooks_are_ingested_or_quarantined_exactly_once(spark, tmp_path, fin
     delivered = table(spark, schema, enumerate(files))
 
     job = WorkbookIngest(spark, tmp_path)
-    stream = replay(delivered, schema, ["workbook_id"], 3, tmp_path / "replayed")
+    stream = streamed(delivered, schema, tmp_path)
     actions = finish_despite_stops(partial(job.catch_up, stream))
     events = clean_events(scan_workbooks(delivered).events)
     assert tuples(actions) == tuples(classify(to_actions(events, ["workbook_id", "sheet_row"])))
@@ -87,7 +91,7 @@ def test_a_stateful_job_carries_on_across_a_snapshot(spark, awkward_market, tmp_
             return KeyedTable(self.spark, tmp_path / name, keys, snapshot_every=2)
 
     feed = MarketData(spark, awkward_market).table("bar_corrections")
-    stream = replay(feed, STREAM_SCHEMAS["bar_corrections"], [], 4, tmp_path / "replayed")
+    stream = streamed(feed, STREAM_SCHEMAS["bar_corrections"], tmp_path)
     settings = spark.conf.getAll
     result = OftenCompacted(spark, tmp_path).catch_up(stream)
 
@@ -99,7 +103,8 @@ def test_a_stateful_job_carries_on_across_a_snapshot(spark, awkward_market, tmp_
 def test_events_dropped_from_a_stream_are_reported(spark, awkward_market, tmp_path, caplog):
     data = MarketData(spark, awkward_market)
     undated = data.table("index_events").where("ann_date_after_close IS NULL")
-    stream = replay(undated, STREAM_SCHEMAS["index_events"], [], 1, tmp_path / "replayed")
+    undated.write.parquet(str(tmp_path / "events"))
+    stream = read_stream(spark, tmp_path / "events", STREAM_SCHEMAS["index_events"])
     assert EventPricing(spark, tmp_path, data.bars()).catch_up(stream).isEmpty()
     assert f"Dropped {undated.count()} events" in caplog.text
 
@@ -123,3 +128,42 @@ def test_a_position_waits_opens_and_closes_as_files_arrive(spark, tmp_path):
     assert after("bars", (5, "2020-06-02", "A", 10, 15)) == [("open", 0.5)]
     assert after("bars", (6, "2020-06-08", "A", 1, 1)) == [("closed", 0.5)]
     assert after("bars", (4, "2020-06-02", "A", 10, 20)) == [("closed", 1.0)]
+
+
+@pytest.mark.parametrize("is_folder", [True, False])
+def test_a_rerun_takes_in_what_was_added(spark, awkward_market, tmp_path, is_folder):
+    feed = pq.read_table(f"{awkward_market}/bar_corrections.parquet")
+    source = tmp_path / "bar_corrections.parquet"
+
+    def deliveries(first, stop):
+        if is_folder:
+            source.mkdir(exist_ok=True)
+            pq.write_table(feed[first:stop], source / f"{first}.parquet")
+        else:
+            pq.write_table(feed[:stop].sort_by("received_at"), source)
+        counts = backfills.stream_feed_health(spark, str(tmp_path), str(tmp_path / "job"))
+        return sum(count for (count,) in tuples(counts, "delivery_count"))
+
+    assert (deliveries(0, 100), deliveries(100, 354)) == (100, 354)
+    assert (tmp_path / "job" / "pieces").exists() != is_folder
+
+
+def test_a_batch_reads_only_the_stored_bars_that_its_events_need(spark, tmp_path, monkeypatch):
+    events = "event_id bigint, ann_date string, eff_date string, add_ticker string, "
+    events += "del_ticker string, event_type string"
+    bars = "bar_id bigint, date string, symbol string, open double, close double"
+    job, reads = PositionTracking(spark, tmp_path), []
+    read = job.bars.read
+    monkeypatch.setattr(job.bars, "read", lambda *where: reads.append(read(*where)) or reads[-1])
+
+    def plan_of_stored_bars(batch, new_events, new_bars) -> str:
+        arrived = job.prepare(table(spark, events, new_events), table(spark, bars, new_bars))
+        job.store(arrived, batch)
+        return reads[-1]._jdf.queryExecution().executedPlan().toString()
+
+    year = [(month, f"2020-{month:02}-15", "A", 1, 2) for month in range(1, 13)]
+    assert "FileScan" not in plan_of_stored_bars(0, [], year)
+    plan = plan_of_stored_bars(1, [(1, "2020-06-01", "2020-07-01", "A", None, "")], [])
+    assert "PushedFilters: [IsNotNull(month)" in plan
+    assert tuples(reads[-1], "bar_id") == [(6,), (7,)]
+    assert tuples(job.result(), "status", "return_so_far") == [("closed", 1.0)]

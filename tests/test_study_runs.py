@@ -1,18 +1,19 @@
 """The study and the other writing jobs, from files in to files out."""
 
 import csv
-from dataclasses import replace
+import logging
 
 import pandas as pd
 import pytest
 from pytest import approx
 
-from indexwake import EventStudy, NoHedge, StudyConfig, cli, enrich
-from indexwake.plans import quality, studies
+from indexwake import EventLoader, EventStudy, NoHedge, StudyConfig, cli, enrich, load_bars
+from indexwake.plans import quality, sql, studies
 from indexwake.plans.catalog import all_jobs
 from indexwake.study import runner
 from indexwake.study.runner import ACTIONS_CSV, SUMMARY_CSV
-from tests.builders import HEADER, keyed, tuples, workbook
+from tests.builders import HEADER, actions_of, at, bars_of, keyed, tuples, workbook
+from tests.comparison import run_sql
 
 
 @pytest.fixture
@@ -35,7 +36,8 @@ def written(folder) -> list[dict]:
 
 
 def test_a_run_writes_both_outputs_and_reports_what_it_left_out(spark, config, caplog):
-    result = EventStudy(config).run(spark)
+    with caplog.at_level(logging.INFO, "indexwake"):
+        result = EventStudy(config).run(spark)
 
     summary = written(config.output_dir / SUMMARY_CSV)
     labels = [row["classification"] for row in summary]
@@ -47,6 +49,50 @@ def test_a_run_writes_both_outputs_and_reports_what_it_left_out(spark, config, c
 
     assert "Dropped 1 events" in caplog.text and "Unknown event_type" in caplog.text
     assert "1 of 4 actions have no excess return" in caplog.text
+    assert "Loaded 4 bars dated from 2020-06-02 00:00:00 to 2020-06-02" in caplog.text
+    assert len(pd.read_parquet(config.output_dir / "unknown_categories.parquet")) == 1
+
+
+def test_a_callers_columns_and_microseconds_survive_to_the_csv(spark, tmp_path):
+    own = ["z_score", "group_mean", "group_std", "hedge_entry_date", "_baseline", "_key0", "a.b"]
+    actions = actions_of(spark, ("A", "2020-06-01 09:30:00.000250", "2020-06-03")).selectExpr(
+        "*", *[f"'mine' AS `{name}`" for name in own]
+    )
+    bars = bars_of(spark, ("A", "2020-06-02", 10, 12), ("QQQ", "2020-06-02", 10, 11))
+    runner.summarize(enrich(actions, bars), tmp_path)
+    (row,) = written(tmp_path / ACTIONS_CSV)
+    assert [row[name] for name in own] == ["mine"] * len(own)
+    assert at(row["ann_date"]) == at("2020-06-01 09:30:00.000250")
+    assert float(row["excess_return"]) == approx(0.1)
+
+
+def test_each_market_is_studied_with_its_own_date_formats(spark, tiny_market, tmp_path, caplog):
+    def stated(job):
+        return run_sql(sql.statement(job), tiny_market).to_pandas()
+
+    bars, flagged = stated("bars_load"), stated("event_study_no_summary")
+    bars.assign(date=bars.date.dt.strftime("%Y-%m-%dT%H:%M:%S")).to_parquet(tmp_path / "b.parquet")
+    events = flagged.assign(
+        ann_date=flagged.ann_date.dt.strftime("%Y-%m-%dT%H:%M:%S"),
+        add_ticker=flagged.ticker.where(flagged.action == "add"),
+        del_ticker=flagged.ticker.where(flagged.action == "del"),
+    )
+    events.to_parquet(tmp_path / "e.parquet")
+    markets = {
+        "strict": studies.Market("e", "b"),
+        "venture": studies.MARKETS["venture"]._replace(events="e", bars="b"),
+    }
+    report = studies.multi_market_study(spark, str(tmp_path), str(tmp_path / "out"), markets)
+
+    extent = (len(bars), bars.date.min(), bars.date.max())
+    counts = (len(flagged), flagged.excess_return.count(), flagged.is_outlier.sum())
+    groups = len(stated("event_study_summary"))
+    assert tuples(report) == [
+        ("strict", len(events), len(bars), 0, None, None, 0, 0, 0, None, 0),
+        ("venture", 0, 0, *extent, *counts, approx(flagged.excess_return.mean()), groups),
+    ]
+    assert "'strict' is left without actions" in caplog.text and "No action is left" in caplog.text
+    assert len(written(tmp_path / "out" / "venture" / SUMMARY_CSV)) == groups
 
 
 def test_a_rerun_replaces_the_outputs_and_whatever_a_stop_left(spark, config):
@@ -79,11 +125,10 @@ def test_without_an_output_folder_nothing_is_written(spark, config, monkeypatch)
 
 
 def test_every_stage_can_be_replaced(spark, config):
-    standard = EventStudy(config)
-    study = replace(
-        standard,
-        event_loader=lambda spark, path: standard.event_loader(spark, path).where("action = 'add'"),
-        bar_loader=lambda spark, path: standard.bar_loader(spark, path).where("symbol <> 'QQQ'"),
+    study = EventStudy(
+        config,
+        event_loader=lambda spark, path: EventLoader()(spark, path).where("action = 'add'"),
+        bar_loader=lambda spark, path: load_bars(spark, path).where("symbol <> 'QQQ'"),
         classifier=lambda actions: actions.selectExpr("*", "ticker AS classification"),
         enricher=lambda actions, bars: enrich(actions, bars, NoHedge()),
         summarizer=lambda enriched: enriched.groupBy("classification").sum("excess_return"),
@@ -120,7 +165,8 @@ def test_parquet_outputs_are_replaced_by_a_rerun(spark, awkward_market, tiny_mar
 class TestCommandLine:
     def test_study(self, config, capsys):
         paths = ["--events", config.events_path, "--bars", config.bars_path]
-        assert cli.main(["study", *map(str, paths), "--output-dir", str(config.output_dir)]) == 0
+        options = ["--sheet", "0", "--output-dir", config.output_dir]
+        assert cli.main(["study", *map(str, paths + options)]) == 0
         assert "annual_del" in capsys.readouterr().out
         assert len(written(config.output_dir / ACTIONS_CSV)) == 4
 

@@ -14,9 +14,8 @@ import pytest
 from indexwake import DataQualityError, EventLoader
 from indexwake.plans import backfills, loading, quality, sql, studies
 from indexwake.quality.workbooks import validate_workbooks
-from indexwake.sources import workbooks
 from indexwake.sources.events import LANDED_LAYOUT
-from indexwake.sources.workbooks import NULL_MARKERS, SheetSpec, scan_workbooks
+from indexwake.sources.workbooks import NULL_MARKERS, REFUSALS_TABLE, SheetSpec, scan_workbooks
 from tests.builders import HEADER, Xml, at, table, tuples, workbook
 from tests.comparison import assert_same_rows, run_sql
 
@@ -134,10 +133,57 @@ def test_no_damage_to_a_file_or_its_parts_stops_the_scan(spark):
     assert statuses.total() == len(files) and statuses["ok"] and statuses["unreadable"]
 
 
-def test_more_refusals_than_a_log_should_hold_are_saved(spark, caplog, monkeypatch):
-    monkeypatch.setattr(workbooks, "LOGGED_REFUSALS", 2)
-    scan(spark, *[b""] * 5).report()
-    assert spark.read.parquet(caplog.messages[-1].split()[-1]).count() == 5
+def test_a_corrupt_lzma_member_is_refused_with_its_error(spark):
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_LZMA) as archive:
+        archive.writestr("_rels/.rels", "<Relationships/>" * 50)
+    content = packed.getvalue()
+    start = content.index(b"_rels/.rels") + len("_rels/.rels") + 9
+    corrupt = content[:start] + b"\xff" * 8 + content[start + 8 :]
+    (refusal,) = scan(spark, corrupt, workbook({"Events": [HEADER, EVENT]})).refused.collect()
+    assert refusal.status == "unreadable" and "LZMAError" in refusal.error
+
+
+@pytest.mark.parametrize("refusals", [0, 30])
+def test_all_refusals_are_saved_however_many(spark, tmp_path, refusals):
+    scan(spark, workbook({"Events": [HEADER]}), *[b""] * refusals).report(tmp_path)
+    assert pq.read_table(tmp_path / REFUSALS_TABLE).num_rows == refusals
+
+
+def test_a_file_that_spark_hides_is_refused(spark, tmp_path, caplog):
+    for name in ("_x.xlsx", "y.xlsx"):
+        (tmp_path / name).write_bytes(workbook({"Events": [HEADER, EVENT]}))
+    for path in (tmp_path, tmp_path / "*.xlsx", tmp_path / "y*.xlsx"):
+        assert EventLoader()(spark, path).count() == 2
+    assert caplog.text.count("_x.xlsx as unreadable") == 2
+    with pytest.raises(DataQualityError, match="hides it"):
+        EventLoader()(spark, tmp_path / "_x.xlsx")
+
+
+def test_extra_columns_are_listed_as_stored_and_can_be_kept(spark, tmp_path):
+    extras = {
+        "remark": " two\nlines ",
+        "Add": Xml("><v>1.50</v>"),
+        2024: Xml("><v>12345678901234567890</v>"),
+        "N/A": "lost with its header",
+        "add": "zzz",
+        "flag": Xml('t="b"><v>1</v>'),
+        "index.code": "null",
+    }
+    sheet = [[*HEADER, *extras, "remark"], [*EVENT, *extras.values(), "repeated"]]
+    files = [workbook({"Events": sheet}), workbook({"Events": [HEADER, EVENT[:3]]}), b""]
+    path = tmp_path / "event_workbooks.parquet"
+    pq.write_table(pa.table({"workbook_id": [1, 2, 3], "file_bytes": files}), path)
+
+    names = ["remark", "Add", "2024", "flag", "index.code"]
+    values = [" two\nlines ", "1.50", "12345678901234567890", "1", None]
+    assert tuples(loading.workbook_extra_columns(spark, str(tmp_path))) == [
+        (1, 2, "add", "AAA", names, values),
+        (1, 2, "del", "BBB", names, values),
+        (2, 2, "add", "AAA", [], []),
+    ]
+    kept = EventLoader(keep=["2024", "index.code"])(spark, path).where("action = 'add'")
+    assert tuples(kept, "2024", "`index.code`") == [(None, None), (values[2], None)]
 
 
 def test_files_load_from_a_path_a_folder_or_a_pattern(spark, tmp_path, caplog):
