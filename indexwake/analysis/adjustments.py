@@ -1,13 +1,22 @@
 """Adding back the splits and dividends for which the bars are not adjusted."""
 
-from pyspark.sql import DataFrame, Window
+import logging
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from indexwake.functions.numbers import relative_change
 from indexwake.functions.sql import assign, named
 from indexwake.operators.intervals import Intervals
 from indexwake.operators.lookup import look_up
-from indexwake.sources.securities import share_adjustments
+from indexwake.scratch import measured
+from indexwake.sources.bars import first_bars
+from indexwake.sources.files import Location, write_parquet
+from indexwake.sources.securities import distinct_notices, share_adjustments
+
+log = logging.getLogger(__name__)
+
+ADJUSTED_BARS_TABLE = "adjusted_bars.parquet"
 
 
 def with_adjustments(
@@ -39,3 +48,61 @@ def adjusted_returns(enriched: DataFrame, corporate_actions: DataFrame) -> DataF
         with_adjustments(held, corporate_actions, "ticker", "entry_date", "exit_date"),
         adjusted_return=relative_change("entry_open", "exit_close * split_factor + dividends"),
     )
+
+
+def write_adjusted_bars(
+    bars: DataFrame, corporate_actions: DataFrame, output_dir: Location
+) -> DataFrame:
+    """Save and return the first bars, adjusted backwards so that the latest prices stay as traded.
+
+    Prices are divided by the ``split_factor`` of all later splits, and volumes multiplied by it.
+    Prices are also multiplied by the ``dividend_factor``: for each later dividend, the share of the
+    last positive close before it that was not paid out. A dividend without such a close, or as
+    large as it, is skipped, and is counted in the log with the other unusable notices.
+    """
+
+    def write(timeline: DataFrame) -> DataFrame:
+        adjusted = timeline.where("is_bar").selectExpr(
+            "symbol",
+            "date",
+            "try_divide(open * dividend_factor, split_factor) AS open",
+            "try_divide(close * dividend_factor, split_factor) AS close",
+            "volume * split_factor AS volume",
+            "split_factor",
+            "dividend_factor",
+        )
+        return write_parquet(adjusted, output_dir, ADJUSTED_BARS_TABLE)
+
+    skipped = "coalesce(sum(IF(retained IS NULL, dividend_notices, 0)), 0)"
+    saved, counts = measured(write, _factor_timeline(bars, corporate_actions), skipped=skipped)
+    invalid = distinct_notices(corporate_actions).where("NOT is_usable").count()
+    if unused := invalid + counts["skipped"]:
+        log.warning("%d notices could not be used; %d of them are invalid", unused, invalid)
+    return saved
+
+
+def _factor_timeline(bars: DataFrame, corporate_actions: DataFrame) -> DataFrame:
+    """Each symbol's first bars and ex-dates in one series, which is no longer than the calendar."""
+    prices = first_bars(bars).selectExpr(
+        "symbol", "date", "open", "close", "volume", "true AS is_bar"
+    )
+    ex_dates = share_adjustments(corporate_actions).selectExpr(
+        "* EXCEPT (ex_date)", "CAST(ex_date AS timestamp_ntz) AS date", "false AS is_bar"
+    )
+    # An ex-date comes before the bars of its own day.
+    series = Window.partitionBy("symbol").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = series.orderBy("date", "is_bar")
+    from_now_on = series.orderBy(F.desc("date"), F.desc("is_bar"))
+
+    def later_product(factor: str) -> Column:
+        return F.coalesce(F.product(factor).over(from_now_on), F.lit(1.0))
+
+    priced = F.expr("IF(close > 0, struct(close, split_factor), NULL)")
+    price = "try_divide(eve.close, ratio * try_divide(eve.split_factor, split_factor))"
+    return (
+        prices.unionByName(ex_dates, allowMissingColumns=True)
+        .withColumn("split_factor", later_product("ratio"))
+        .withColumn("eve", F.last(priced, ignorenulls=True).over(so_far))
+        .withColumn("retained", F.expr(f"IF(cash < {price}, 1 - cash / {price}, NULL)"))
+        .withColumn("dividend_factor", later_product("retained"))
+    )

@@ -1,4 +1,7 @@
-"""What happens around an action, counted in its stock's own trading days."""
+"""What happens around an action, counted in its stock's own trading days.
+
+These functions sort the series of all the bars they get, so narrow those with ``bars_of_actions``.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -139,19 +142,15 @@ def timing_grid(
     windows = actions.groupBy("classification", "ticker", "ann_date", "eff_date").agg(
         *named(n="count(*)")
     )
-    # The same reach at both ends lets the two joins share one paged copy of the prices.
-    reach = {"before": max_exit_shift + 1, "after": max(max_entry_delay + 1, max_exit_shift)}
     entered = (
-        rows_around(windows, prices, "ticker", "ann_date", **reach)
+        rows_around(windows, prices, "ticker", "ann_date", after=max_entry_delay + 1)
         .where("get(later, 0).date <= eff_date")
-        .selectExpr(*windows.columns, f"slice(later, 1, {max_entry_delay + 1}) AS entries")
-        # Two joins that share a partitioning cannot have a hot ticker split.
-        .hint("rebalance")
+        .selectExpr(*windows.columns, "later AS entries")
     )
     stock = holding_return("bought.open", "sold.close")
     market = holding_return("bought.benchmark_open", "sold.benchmark_close")
     return (
-        rows_around(entered, prices, "ticker", "eff_date", **reach)
+        rows_around(entered, prices, "ticker", "eff_date", max_exit_shift + 1, max_exit_shift)
         .selectExpr("*", "posexplode(concat(earlier, later)) AS (exit_position, sold)")
         .selectExpr("*", "exit_position + 1 - array_size(earlier) AS exit_shift")
         .selectExpr("*", "posexplode(entries) AS (entry_delay, bought)")

@@ -10,6 +10,16 @@ from indexwake.operators.ordered import OrderedGroups
 from indexwake.sources.events import HAS_DATES
 
 
+def distinct_changes(actions: DataFrame, *values: str) -> DataFrame:
+    """Each index change once, with the ``event_id`` and the ``values`` of its first report.
+
+    Reports are of the same change if they agree in index, ticker, action and both dates.
+    """
+    change = ["index_code", "ticker", "action", "ann_date", "eff_date"]
+    firsts = {name: f"min_by({name}, event_id)" for name in values}
+    return actions.groupBy(*change).agg(*named(event_id="min(event_id)", **firsts))
+
+
 def overlapping_actions(actions: DataFrame) -> DataFrame:
     """For each action, count the other events' actions on its ticker that are pending with it.
 

@@ -6,11 +6,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from indexwake.analysis.index_history import overlapping_actions
+from indexwake.analysis.index_history import distinct_changes, overlapping_actions
 from indexwake.functions.sql import assign, double, named, over
 from indexwake.operators.lookup import attach
 from indexwake.operators.ordered import OrderedGroups
-from indexwake.operators.sharding import assign_shards, shard_counts
 from indexwake.scratch import checkpoint
 from indexwake.study.enrichment import HAS_EXCESS, enrich
 from indexwake.study.hedges import BenchmarkHedge, Hedge
@@ -96,9 +95,7 @@ def unconfounded_summary(enriched: DataFrame) -> DataFrame:
     The clean sample counts a change that was reported several times once, and leaves out every
     change during which its stock had another pending. A gap between the two shows confounding.
     """
-    change = ["ticker", "action", "ann_date", "eff_date"]
-    first_reports = enriched.groupBy(*change).agg(*named(event_id="min(event_id)"))
-    alone = overlapping_actions(checkpoint(first_reports)).where("overlap_count = 0")
+    alone = overlapping_actions(checkpoint(distinct_changes(enriched))).where("overlap_count = 0")
     identity = ["event_id", "action"]
     samples = (
         attach(enriched.where(HAS_EXCESS), alone.select(*identity, "overlap_count"), identity)
@@ -138,30 +135,35 @@ def bootstrap_mean_interval(
 ) -> DataFrame:
     """A percentile interval and standard error for each large enough group's mean excess return.
 
-    A group is dealt at random into shards, and every resample draws from each shard as many returns
-    as the shard holds. With shards of thousands this differs from drawing from the whole group by
-    one part in ``shard_rows``, and no row is copied per resample. Reruns give the same result.
+    Every resample draws from the whole group. The group is cut into shards, each shard works out
+    its multinomial share of every resample's draws, and no row is copied per resample. Reruns give
+    the same result.
     """
-    results = enriched.where(HAS_EXCESS)
-    counts = shard_counts(results, ["classification"], shard_rows)
-    large_enough = counts.where(f"group_size >= {MIN_BOOTSTRAP_SIZE}")
-    shards = assign_shards(results, large_enough, ["classification"], ["event_id", "action"])
+    order = ["excess_return", "event_id", "action"]
+    results = enriched.where(HAS_EXCESS).select("classification", *order)
+    shards = (
+        OrderedGroups.by_range(results, ["classification"], order)
+        .running(sums={"position": "1L"}, totals={"group_size": "1L"})
+        .where(f"group_size >= {MIN_BOOTSTRAP_SIZE}")
+        .selectExpr("*", f"(position - 1) DIV {shard_rows} AS shard")
+    )
 
     def resample(key: tuple, shard: pd.DataFrame) -> pd.DataFrame:
-        label, number = key
-        random = np.random.default_rng([seed, number, *str(label).encode()])
+        label, group_size, number = key
+        entropy = [seed, *str(label).encode()]
+        shares = _shard_draws(int(number), int(group_size), shard_rows, resamples, entropy)
+        random = np.random.default_rng([number, number + 1, *entropy])
         values = np.sort(shard["excess_return"].to_numpy())
-        size = len(values)
-        drawn = [values[random.integers(size, size=size)].sum() for _ in range(resamples)]
+        drawn = [values[random.integers(len(values), size=draws)].sum() for draws in shares]
         return pd.DataFrame({"resample": range(resamples), "drawn": drawn}).assign(
-            classification=label, size=size, observed=values.sum()
+            classification=label, size=len(values), observed=values.sum()
         )
 
     schema = "classification string, resample int, drawn double, size bigint, observed double"
     tail = (1 - confidence) / 2
     return (
-        shards.select("classification", "shard", "excess_return")
-        .groupBy("classification", "shard")
+        shards.select("classification", "group_size", "shard", "excess_return")
+        .groupBy("classification", "group_size", "shard")
         .applyInPandas(resample, schema)
         .groupBy("classification", "resample")
         .agg(*named(n="sum(size)", mean="sum(observed) / sum(size)", draw="sum(drawn) / sum(size)"))
@@ -176,3 +178,25 @@ def bootstrap_mean_interval(
             )
         )
     )
+
+
+def _shard_draws(
+    shard: int, group_size: int, shard_rows: int, resamples: int, entropy: list[int]
+) -> np.ndarray:
+    """How many of each resample's ``group_size`` draws fall on one shard.
+
+    The draws are split binomially between the two halves of the shards, again and again. All shards
+    seed each split alike, so their shares add up without any of them knowing the others'.
+    """
+    draws = np.full(resamples, group_size)
+    first, stop = 0, -(-group_size // shard_rows)
+    while stop - first > 1:
+        middle = (first + stop) // 2
+        rows = min(stop * shard_rows, group_size) - first * shard_rows
+        random = np.random.default_rng([first, stop, *entropy])
+        lower = random.binomial(draws, (middle - first) * shard_rows / rows)
+        if shard < middle:
+            draws, stop = lower, middle
+        else:
+            draws, first = draws - lower, middle
+    return draws

@@ -28,8 +28,10 @@ def nearest_peers(
     each still fits a task. Only the two ends of a band need a second look, at the next band.
     """
     days = first_bars(bars)
-    turnovers = days.where("close > 0 AND volume > 0").selectExpr(
-        "symbol", "date", "close * volume AS turnover"
+    turnovers = (
+        days.where("close > 0 AND volume > 0")
+        .join(lookup_table(wanted.select("date").distinct()), "date", "left_semi")
+        .selectExpr("symbol", "date", "close * volume AS turnover")
     )
     flags = lookup_table(wanted.distinct().selectExpr("*", "true AS is_wanted"))
     market = (

@@ -2,16 +2,12 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
-from indexwake.functions.numbers import sample_std, standard_score, win_rate
+from indexwake.functions.numbers import sample_std, standard_score, varies, win_rate
 from indexwake.functions.sql import EARLIER, assign, double, named, over
-from indexwake.limits import rows_per_task
-from indexwake.operators.lookup import attach, look_up, lookup_table
+from indexwake.operators.lookup import Lookup, look_up
 from indexwake.operators.quantiles import aggregate_with_quantiles
-from indexwake.scratch import measured, scratch_table
 from indexwake.study.enrichment import HAS_EXCESS
 from indexwake.study.outliers import DEFAULT_THRESHOLD, exceeds, score_outliers
 
@@ -21,14 +17,6 @@ MAD_TO_STD = 1.4826
 SWEPT_THRESHOLDS = (1.5, 2.0, 2.5, 3.0, 4.0, 5.0)
 
 _GROUP = ["classification"]
-_CLIPPED_COLUMNS = {
-    "classification": "string",
-    "rounds": "int",
-    "kept_count": "bigint",
-    "removed_count": "bigint",
-    "mean_excess_return": "double",
-    "std_excess_return": "double",
-}
 
 
 def mad_outliers(enriched: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -108,61 +96,38 @@ def trailing_outliers(enriched: DataFrame, threshold: float = DEFAULT_THRESHOLD)
 def sigma_clipped_summary(enriched: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Remove each group's outliers again and again until none is left, and describe the rest.
 
-    A group that is counted and found to fit one task is finished there. Larger groups are clipped
-    together, with one map-side aggregate per step.
+    All groups are clipped together, with one map-side aggregate per step. What a group keeps is
+    always a range of values, so only one row per group passes from step to step.
     """
     if threshold < 1:
         raise ValueError("A threshold below one standard deviation could remove every value")
-    returns = enriched.where(HAS_EXCESS).select("classification", "excess_return")
-    sizes = returns.groupBy("classification").agg(*named(kept_count="count(*)"))
-    large = lookup_table(sizes.where(f"kept_count > {rows_per_task(enriched.sparkSession)}"))
-
-    def clip_group(group: pd.DataFrame) -> pd.DataFrame:
-        label, values = group["classification"].iat[0], group["excess_return"].to_numpy()
-        return pd.DataFrame([(label, *_clip(values, threshold))], columns=list(_CLIPPED_COLUMNS))
-
-    clipped = (
-        attach(returns, large, _GROUP, how="left_anti")
-        .groupBy("classification")
-        .applyInPandas(clip_group, ", ".join(map(" ".join, _CLIPPED_COLUMNS.items())))
-    )
-    if large.isEmpty():
-        return clipped
-    return clipped.unionByName(_clip_large_groups(returns, large, threshold))
-
-
-def _clip(values: np.ndarray, threshold: float) -> tuple:
-    kept, steps = np.sort(values), 0
-    while kept[0] < kept[-1]:
-        is_near = np.abs(kept - kept.mean()) <= threshold * kept.std(ddof=1)
-        if is_near.all():
-            return steps, len(kept), len(values) - len(kept), kept.mean(), kept.std(ddof=1)
-        kept, steps = kept[is_near], steps + 1
-    return steps, len(kept), len(values) - len(kept), kept[0], 0.0 if len(kept) > 1 else None
 
+    def is_far(value: str) -> str:
+        reach = f"{double(threshold)} * nullif(std_excess_return, 0)"
+        return f"coalesce(abs({value} - mean_excess_return) > {reach}, false)"
+
+    def described(kept: DataFrame, **history: str) -> Lookup:
+        measures = named(
+            **history,
+            kept_count="count(*)",
+            mean_excess_return=f"IF({varies('value')}, avg(value), min(value))",
+            std_excess_return=sample_std("value"),
+            low="min(value)",
+            high="max(value)",
+        )
+        unfinished = f"count_if({is_far('low')} OR {is_far('high')})"
+        return Lookup.of(kept.groupBy(*_GROUP).agg(*measures), unfinished=unfinished)
 
-def _clip_large_groups(returns: DataFrame, sizes: DataFrame, threshold: float) -> DataFrame:
-    """What a group keeps is always a range of values, so only that range passes between steps."""
-    state = assign(
-        sizes, rounds="0", removed_count="0L", low="double('-inf')", high="double('inf')"
-    )
+    returns = enriched.where(HAS_EXCESS).selectExpr(*_GROUP, "excess_return AS value")
+    groups = described(returns, rounds="0", removed_count="0L")
     removed = "min(kept_count) - count(*)"
-    reach = f"{double(threshold)} * nullif({sample_std('excess_return')}, 0)"
-    low, high = f"avg(excess_return) - {reach}", f"avg(excess_return) + {reach}"
-    while True:
-        kept = attach(returns, state, _GROUP, "inner", "excess_return BETWEEN low AND high")
-        step = kept.groupBy("classification").agg(
-            *named(
-                rounds=f"min(rounds) + int({removed} > 0)",
-                removed_count=f"min(removed_count) + {removed}",
-                kept_count="count(*)",
-                mean_excess_return="avg(excess_return)",
-                std_excess_return=sample_std("excess_return"),
-                low=f"greatest(min(low), {low})",
-                high=f"least(min(high), {high})",
-                has_outliers=f"min(excess_return) < {low} OR max(excess_return) > {high}",
-            )
+    stays = f"value BETWEEN low AND high AND NOT {is_far('value')}"
+    while groups.metrics["unfinished"]:
+        groups = described(
+            groups.attach_to(returns, _GROUP, "inner").where(stays),
+            rounds=f"min(rounds) + int({removed} > 0)",
+            removed_count=f"min(removed_count) + {removed}",
         )
-        state, groups = measured(scratch_table, step, unfinished="count_if(has_outliers)")
-        if not groups["unfinished"]:
-            return state.select(*_CLIPPED_COLUMNS)
+    return groups.table.select(
+        *_GROUP, "rounds", "kept_count", "removed_count", "mean_excess_return", "std_excess_return"
+    )

@@ -8,12 +8,20 @@ from pyspark.sql import functions as F
 
 from indexwake.functions.numbers import relative_change
 from indexwake.functions.sql import named
-from indexwake.operators.lookup import lookup_table
+from indexwake.operators.lookup import look_up, lookup_table
 from indexwake.operators.series import along_series
 from indexwake.sources.bars import first_bars
 from indexwake.study.hedges import DEFAULT_BENCHMARK
 
 
+def bars_of_actions(
+    bars: DataFrame, actions: DataFrame, benchmark: str = DEFAULT_BENCHMARK
+) -> DataFrame:
+    """The bars of the benchmark and the actions' tickers. Apply it before any shuffle or sort."""
+    wanted = F.explode(F.array("ticker", F.lit(benchmark))).alias("symbol")
+    return look_up(bars, actions.select(wanted).distinct(), ["symbol"], "left_semi")
+
+
 def sessions(bars: DataFrame) -> DataFrame:
     """The first bars that close above zero."""
     return first_bars(bars).where("close > 0")

@@ -1,20 +1,18 @@
 """Multivariate outliers by isolation forest (Liu, Ting and Zhou, 2008), one forest per group.
 
-Random cuts separate an unusual point from the others sooner than an ordinary one. By design each
-tree is grown on a small sample, so training takes a bounded number of rows per group. Every action
-is then scored, in shards of bounded size that each meet their group's forest.
+Random cuts separate an unusual point from the others sooner than an ordinary one, and do so best
+among a few hundred points. A group is therefore dealt out at random into hands of that size, and
+every hand grows trees over all of its rows. Each row thus takes part in as many trees as any other,
+whatever the size of its group, and is scored by how soon those trees isolate it.
 """
 
-from typing import NamedTuple
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from indexwake.functions.sql import assign, double, over
+from indexwake.functions.sql import assign, double, named
 from indexwake.operators.lookup import attach
 from indexwake.operators.sharding import assign_shards, shard_counts
-from indexwake.scratch import checkpoint
 from indexwake.study.enrichment import HAS_EXCESS
 
 # Holding periods and trade sizes span orders of magnitude, so they are cut on a log scale.
@@ -24,132 +22,79 @@ FEATURES = {
     "log_holding": "ln(holding_period_trading_days)",
     "log_trade_est": "asinh(trade_est_mm)",
 }
-TREE_SAMPLE = 256
-MIN_GROUP_SIZE = 8
-
-# The trees draw from a pool of this many samples' worth of rows.
-_POOL_LANES = 16
-_FOREST_SCHEMA = (
-    "classification string, fill array<double>, feature array<int>, cut array<double>, "
-    "path_length array<double>"
-)
-
-
-class Forest(NamedTuple):
-    """Trees as rows of complete binary heaps: node ``n`` has the children ``2n`` and ``2n + 1``.
-
-    A node that cannot be split has an infinite cut. Leaves hold their path length as a multiple of
-    the length expected for an ordinary point.
-    """
-
-    feature: np.ndarray
-    cut: np.ndarray
-    path_length: np.ndarray
-
-    @classmethod
-    def grow(cls, pool: np.ndarray, trees: int, random: np.random.Generator) -> "Forest":
-        """Grow all trees together, one level at a time."""
-        size = min(TREE_SAMPLE, len(pool))
-        height = int(np.ceil(np.log2(size)))
-        samples = pool[[random.choice(len(pool), size, replace=False) for _ in range(trees)]]
-        shape = (trees, 2 << height)
-        forest = cls(np.zeros(shape, np.int32), np.full(shape, np.inf), np.zeros(shape))
-
-        tree, point = np.ogrid[:trees, :size]
-        node, depth = np.ones((trees, size), int), np.zeros((trees, size))
-        for level in range(height):
-            first = 1 << level
-            low = np.full((trees, first, pool.shape[1]), np.inf)
-            high = -low
-            np.minimum.at(low, (tree, node - first), samples)
-            np.maximum.at(high, (tree, node - first), samples)
-            chosen = np.argmax((low < high) * random.random(low.shape), axis=2)[..., None]
-            low, high = (np.take_along_axis(end, chosen, 2)[..., 0] for end in (low, high))
-            splits = low < high
-            forest.feature[:, first : 2 * first] = chosen[..., 0]
-            forest.cut[:, first : 2 * first][splits] = random.uniform(low[splits], high[splits])
-
-            depth += splits[tree, node - first]
-            values = samples[tree, point, forest.feature[tree, node]]
-            node = 2 * node + (values > forest.cut[tree, node])
-
-        crowd = np.zeros(shape)
-        np.add.at(crowd, (tree, node), 1)
-        lengths = depth + _expected_depth(crowd[tree, node])
-        forest.path_length[tree, node] = lengths / _expected_depth(np.array(size))
-        return forest
-
-    def score(self, points: np.ndarray) -> np.ndarray:
-        """Anomaly scores between 0 and 1; ordinary points score 0.5 or less."""
-        height = int(np.log2(self.cut.shape[1])) - 1
-        row, total = np.arange(len(points)), np.zeros(len(points))
-        for feature, cut, path_length in zip(*self):
-            node = np.ones(len(points), int)
-            for _ in range(height):
-                node = 2 * node + (points[row, feature[node]] > cut[node])
-            total += path_length[node]
-        return 2 ** (-total / len(self.cut))
-
-
-def _expected_depth(size: np.ndarray) -> np.ndarray:
-    """The mean number of random cuts that isolate one of ``size`` points."""
-    harmonic = np.log(np.maximum(size - 1, 1)) + np.euler_gamma
-    return np.where(size > 2, 2 * harmonic - 2 * (size - 1) / size, size - 1)
 
 
 def isolation_outliers(
     enriched: DataFrame,
     threshold: float = 0.6,
-    trees: int = 100,
+    deals: int = 4,
+    trees_per_deal: int = 25,
+    hand_rows: int = 256,
     seed: int = 0,
-    shard_rows: int = 10_000,
 ) -> DataFrame:
     """Append ``anomaly_score`` and ``is_outlier`` to the actions that have an excess return.
 
-    A missing feature takes its group's median, so that it is no reason for a flag. Groups smaller
-    than ``MIN_GROUP_SIZE`` get no score and no flag. Reruns give the same result.
+    Scores lie between 0 and 1, and ordinary points score 0.5 or less. A missing feature takes the
+    median of its hand, so that it is no reason for a flag. Only a group of one row gets no score
+    and no flag. Reruns give the same result.
     """
     group, identity = ["classification"], ["event_id", "action"]
     results = enriched.where(HAS_EXCESS)
-    counts = shard_counts(results, group, shard_rows).where(f"group_size >= {MIN_GROUP_SIZE}")
-    points = assign(assign_shards(results, counts, group, identity), **FEATURES).select(
-        *group, "shard", *identity, *FEATURES
+    points = assign(results, **FEATURES).selectExpr(
+        *group, *identity, *FEATURES, f"explode(sequence(1, {deals})) AS deal"
     )
+    counts = shard_counts(results, group, hand_rows)
+    hands = assign_shards(points, counts, group, [str(seed), "deal", *identity])
+
+    def isolate(key: tuple, hand: pd.DataFrame) -> pd.DataFrame:
+        hand = hand.sort_values(identity)
+        values = hand[list(FEATURES)].astype(float).dropna(axis=1, how="all")
+        random = np.random.default_rng([seed, *key[1:]])
+        lengths = path_lengths(values.fillna(values.median()).to_numpy(), trees_per_deal, random)
+        return hand[identity].assign(path_length=lengths)
 
-    def grow(pool: pd.DataFrame) -> pd.DataFrame:
-        values = pool.sort_values("draw")[list(FEATURES)].astype(float)
-        fill = values.median().fillna(0)
-        forest = Forest.grow(values.fillna(fill).to_numpy(), trees, np.random.default_rng(seed))
-        arrays = {name: [array.ravel()] for name, array in forest._asdict().items()}
-        return pool[group].head(1).assign(fill=[fill.to_numpy()], **arrays)
-
-    def score(shard: pd.DataFrame, forests: pd.DataFrame) -> pd.DataFrame:
-        stored = forests.iloc[0]
-        forest = Forest(*(stored[name].reshape(trees, -1) for name in Forest._fields))
-        values = shard[list(FEATURES)].to_numpy(float)
-        scores = forest.score(np.where(np.isnan(values), stored["fill"], values))
-        return shard[identity].assign(anomaly_score=scores)
-
-    pools = _training_pool(points, seed).groupBy(*group)
-    forests = checkpoint(pools.applyInPandas(grow, _FOREST_SCHEMA))
-    forest_per_shard = attach(forests, counts, group).selectExpr(
-        *forests.columns, "explode(sequence(0L, shard_count - 1)) AS shard"
-    )
-    schema = points.selectExpr(*identity, "double(NULL) AS anomaly_score").schema
     scores = (
-        points.groupBy(*group, "shard")
-        .cogroup(forest_per_shard.groupBy(*group, "shard"))
-        .applyInPandas(score, schema)
+        hands.groupBy(*group, "deal", "shard")
+        .applyInPandas(isolate, points.selectExpr(*identity, "double(NULL) AS path_length").schema)
+        .groupBy(*identity)
+        .agg(*named(anomaly_score="pow(2, -avg(path_length))"))
     )
     is_outlier = f"coalesce(anomaly_score > {double(threshold)}, false)"
     return assign(attach(results, scores, identity), is_outlier=is_outlier)
 
 
-def _training_pool(points: DataFrame, seed: int) -> DataFrame:
-    """The rows with the lowest hashes, a uniform sample that Spark limits before the shuffle."""
-    lane = over(["classification", f"pmod(draw, {_POOL_LANES})"], ["draw"])
-    return (
-        points.selectExpr("*", f"xxhash64({seed}, action, event_id) AS draw")
-        .selectExpr("*", f"row_number() {lane} AS rank")
-        .where(f"rank <= {TREE_SAMPLE}")
-    )
+def path_lengths(points: np.ndarray, trees: int, random: np.random.Generator) -> np.ndarray:
+    """Each point's mean depth, as a multiple of an ordinary point's; NaN for a lone point.
+
+    All trees grow together, one level at a time, from each node's lowest and highest values.
+    """
+    size = len(points)
+    if size < 2:
+        return np.full(size, np.nan)
+
+    tree, point = np.ogrid[:trees, :size]
+    node, depth = np.zeros((trees, size), int), np.zeros((trees, size))
+    for level in range((size - 1).bit_length()):
+        low = np.full((trees, 1 << level, points.shape[1]), np.inf)
+        high = -low
+        np.minimum.at(low, (tree, node), points)
+        np.maximum.at(high, (tree, node), points)
+        feature = np.argmax((low < high) * random.random(low.shape), axis=2)
+        low, high = (np.take_along_axis(end, feature[..., None], 2)[..., 0] for end in (low, high))
+        splits = low < high
+        cut = np.full(splits.shape, np.inf)
+        cut[splits] = random.uniform(low[splits], high[splits])
+
+        depth += splits[tree, node]
+        node = 2 * node + (points[point, feature[tree, node]] > cut[tree, node])
+
+    crowd = np.zeros((trees, 2 * size))
+    np.add.at(crowd, (tree, node), 1)
+    lengths = depth + _expected_depth(crowd[tree, node])
+    return lengths.mean(axis=0) / _expected_depth(np.array(size))
+
+
+def _expected_depth(size: np.ndarray) -> np.ndarray:
+    """The mean number of random cuts that isolate one of ``size`` points."""
+    harmonic = np.log(np.maximum(size - 1, 1)) + np.euler_gamma
+    return np.where(size > 2, 2 * harmonic - 2 * (size - 1) / size, size - 1)

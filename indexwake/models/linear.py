@@ -55,21 +55,22 @@ def market_model_returns(
 
 
 def fitted_hedge_weights(
-    actions: DataFrame, bars: DataFrame, funds: list[str], min_observations: int = 60
+    actions: DataFrame, bars: DataFrame, candidates: DataFrame, min_observations: int = 60
 ) -> DataFrame:
     """For each ticker of the actions, the ``weight`` of every fund that best explains its returns.
 
-    Funds without returns are left out, as are tickers with too few observations or no unique fit.
+    The funds are those ``symbol`` values of ``candidates`` that have returns. Tickers with too few
+    observations or no unique fit are left out.
     An observation needs all funds to have a return between the same two dates as the ticker's.
     """
     span = ["date", "prev_date"]
     fund_returns, found = measured(
         checkpoint,
-        daily_returns(bars.where(F.col("symbol").isin(funds))),
+        daily_returns(look_up(bars, candidates, ["symbol"], "left_semi")),
         funds="sort_array(collect_set(symbol))",
     )
-    # Without any priced fund, the original list gives an empty result of the right shape.
-    funds = list(found["funds"]) or funds
+    # Without any priced fund, one that has no returns gives an empty result of the right shape.
+    funds = list(found["funds"]) or [""]
     terms = [f"fund_{number}" for number in range(len(funds))]
     market = (
         fund_returns.groupBy(*span)
@@ -79,9 +80,8 @@ def fitted_hedge_weights(
         .dropna()
     )
     stocks = actions.selectExpr("ticker AS symbol").where(~F.col("symbol").isin(funds)).distinct()
-    observations = (
-        daily_returns(bars).join(stocks, "symbol", "left_semi").join(lookup_table(market), span)
-    )
+    stock_bars = look_up(bars, stocks, ["symbol"], "left_semi")
+    observations = daily_returns(stock_bars).join(lookup_table(market), span)
     return (
         least_squares(observations, ["symbol"], "daily_return", terms)
         .where(f"observation_count >= {min_observations} AND coefficients IS NOT NULL")

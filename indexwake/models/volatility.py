@@ -14,15 +14,18 @@ from indexwake.operators.series import rows_around
 from indexwake.study.enrichment import HAS_EXCESS
 from indexwake.study.hedges import DEFAULT_BENCHMARK
 
-# Prices are unadjusted, so a split looks like a crash. Shocks are limited to this many robust
-# standard deviations, which ordinary volatility clustering does not reach.
-SHOCK_LIMIT = 8.0
-MAX_PERSISTENCE = 0.995
-
-# Where the search starts: alpha + beta, and alpha's share of that sum.
-_START_GRID = [(p, share) for p in (0.2, 0.6, 0.85, 0.96) for share in (0.0, 0.06, 0.18, 0.45)]
-_REFINEMENTS = 5
-_FIT_COLUMNS = ("garch_alpha", "garch_beta", "long_run_variance", "next_day_variance")
+# A model is its persistence, alpha + beta, and alpha's share of that. Both start at zero.
+_UPPER_BOUNDS = np.array([[1 - 1e-6], [1.0]])
+_START_GRID = [(p, share) for p in (0.3, 0.7, 0.9, 0.98) for share in (0.03, 0.2, 0.8)]
+# A series has converged once a step promises less than this in twice the log-likelihood.
+_TOLERANCE = 1e-6
+_FIT_COLUMNS = (
+    "garch_alpha",
+    "garch_beta",
+    "long_run_variance",
+    "next_day_variance",
+    "limited_shocks",
+)
 
 
 def standardize_by_garch(
@@ -31,18 +34,26 @@ def standardize_by_garch(
     lookback: int = 250,
     min_observations: int = 60,
     benchmark: str = DEFAULT_BENCHMARK,
+    shock_limit: float | None = None,
 ) -> DataFrame:
     """Append the fit, the ``forecast_volatility`` of the window and the ``standardized_return``.
 
     A model is fitted once per ticker and announcement, to the latest ``lookback`` daily abnormal
     returns up to the announcement, and its variance forecasts are summed over the weekdays held.
     Keeps the actions that have an excess return; with too little history the new columns are null.
+
+    In unadjusted prices a split looks like a crash. A ``shock_limit`` caps each return at that many
+    robust standard deviations, and ``limited_shocks`` counts the returns that it changed.
     """
     keys = ["ticker", "ann_date"]
     results = enriched.where(HAS_EXCESS)
     returns = session_returns(bars, benchmark).select("symbol", "date", "abnormal_return").dropna()
     announcements = results.select(*keys).distinct()
-    fit = F.pandas_udf(fit_garch, ", ".join(f"{name} double" for name in _FIT_COLUMNS))
+
+    @F.pandas_udf(", ".join(f"{name} double" for name in _FIT_COLUMNS))
+    def fit(histories: pd.Series) -> pd.DataFrame:
+        return fit_garch(histories, shock_limit)
+
     fits = (
         rows_around(announcements, returns, "ticker", "ann_date", before=lookback)
         .selectExpr(
@@ -61,68 +72,100 @@ def standardize_by_garch(
     )
     return assign(
         look_up(results, fits, keys),
+        limited_shocks="bigint(coalesce(limited_shocks, 0))",
         forecast_days=days,
         forecast_volatility=volatility,
         standardized_return=f"try_divide(excess_return, {volatility})",
     )
 
 
-def fit_garch(histories: pd.Series) -> pd.DataFrame:
+def fit_garch(histories: pd.Series, shock_limit: float | None = None) -> pd.DataFrame:
     """Fit a zero-mean model to every array of returns at once; NaN where nothing moves.
 
     The long-run variance is set to the sample's. The Gaussian quasi-likelihood is maximized over
-    the two remaining parameters by a coarse grid and then a pattern search with halving steps.
+    all stationary models, starting from the best point of a coarse grid.
     """
     fits = pd.DataFrame(np.nan, index=histories.index, columns=_FIT_COLUMNS)
     moving = histories[[history.any() for history in histories]]
     if moving.empty:
         return fits
-    squares = _squared_shocks(moving)
-    long_run = np.nanmean(squares, axis=0)
-
-    best = np.zeros((2, len(moving)))
-    best_loss = np.full(len(moving), np.inf)
-
-    def consider(candidate: np.ndarray) -> None:
-        candidate = np.clip(candidate, 0, [[MAX_PERSISTENCE], [1]])
-        loss, _ = _filter(squares, long_run, *candidate)
-        is_better = loss < best_loss
-        best[:, is_better], best_loss[is_better] = candidate[:, is_better], loss[is_better]
-
-    for start in _START_GRID:
-        consider(np.outer(start, np.ones(len(moving))))
-    for refinement in range(_REFINEMENTS):
-        for step in ([0.08, 0], [-0.08, 0], [0, 0.08], [0, -0.08]):
-            consider(best + np.array(step)[:, None] / 2**refinement)
-
-    persistence, share = best
-    _, next_day = _filter(squares, long_run, persistence, share)
+    sizes, limited = _shock_sizes(moving, shock_limit)
+    long_run = np.nanmean(sizes**2, axis=0)
+    # Before a history begins, shocks of the long-run size leave the variance where it is.
+    shocks = np.nan_to_num(sizes**2 / long_run, nan=1)
+
+    grid = np.array(_START_GRID).T
+    losses, _ = _filter(shocks, *grid[..., None])
+    persistence, share = _converge(shocks, grid[:, losses.argmin(axis=0)])
+    _, next_day = _filter(shocks, persistence, share)
     alpha = persistence * share
     # Without a reaction to shocks the variance is constant, and beta means nothing.
     beta = np.where(alpha > 0, persistence - alpha, 0)
-    fits.loc[moving.index] = np.c_[alpha, beta, long_run, next_day]
+    fits.loc[moving.index] = np.c_[alpha, beta, long_run, next_day * long_run, limited]
     return fits
 
 
-def _squared_shocks(histories: pd.Series) -> np.ndarray:
-    """A matrix of days by histories. Shorter histories begin with NaN."""
+def _shock_sizes(histories: pd.Series, shock_limit: float | None) -> tuple[np.ndarray, np.ndarray]:
+    """A matrix of days by histories, and how many of each were limited. Short ones begin NaN."""
     sizes = np.full((max(map(len, histories)), len(histories)), np.nan)
     for column, history in enumerate(histories):
-        size = np.abs(history)
-        limit = SHOCK_LIMIT * MAD_TO_STD * np.median(size[size > 0])
-        sizes[-len(history) :, column] = np.minimum(size, limit)
-    return sizes**2
+        sizes[-len(history) :, column] = np.abs(history)
+    limits = np.inf
+    if shock_limit is not None:
+        limits = shock_limit * MAD_TO_STD * np.nanmedian(np.where(sizes > 0, sizes, np.nan), axis=0)
+    return np.minimum(sizes, limits), (sizes > limits).sum(axis=0)
+
+
+def _converge(shocks: np.ndarray, models: np.ndarray) -> np.ndarray:
+    """Take damped Fisher scoring steps within the bounds, for as long as each series gains."""
+    damping = np.ones(models.shape[1])
+    active = np.arange(models.shape[1])
+    while len(active):
+        days, now = shocks.take(active, axis=1), models[:, active]
+        loss, slope, curvature = _derivatives(days, *now)
+        is_free = np.where(slope > 0, now > 0, now < _UPPER_BOUNDS)
+        slope *= is_free
+        curvature *= is_free * is_free[:, None]
+        damped = curvature.T + damping[active, None, None] * np.eye(2)
+        step = np.linalg.solve(damped, slope.T[..., None])[..., 0].T
+
+        tried = np.clip(now - step, 0, _UPPER_BOUNDS)
+        gain = loss - _filter(days, *tried)[0]
+        models[:, active] = np.where(gain > 0, tried, now)
+        damping[active] *= np.where(gain > np.abs((slope * (now - tried)).sum(axis=0)) / 4, 0.2, 8)
+        active = active[(slope * step).sum(axis=0) > _TOLERANCE]
+    return models
 
 
 def _filter(
-    squares: np.ndarray, long_run: np.ndarray, persistence: np.ndarray, share: np.ndarray
+    shocks: np.ndarray, persistence: np.ndarray, share: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Run the variance recursion. Returns twice the negative log-likelihood and the forecast."""
-    alpha, beta = persistence * share, persistence * (1 - share)
-    constant = long_run * (1 - persistence)
-    variance, loss = long_run, 0
-    # Before a history begins, shocks of the long-run size leave the variance where it is.
-    for square in np.where(np.isnan(squares), long_run, squares):
-        loss = loss + np.log(variance) + square / variance
-        variance = constant + alpha * square + beta * variance
+    """Run the variance recursion. Returns twice the negative log-likelihood and the forecast.
+
+    Squared shocks and variances are in units of the long-run variance.
+    """
+    alpha, beta, constant = persistence * share, persistence * (1 - share), 1 - persistence
+    variance, loss = np.ones_like(alpha), 0
+    for shock in shocks:
+        loss = loss + np.log(variance) + shock / variance
+        variance = constant + alpha * shock + beta * variance
     return loss, variance
+
+
+def _derivatives(
+    shocks: np.ndarray, persistence: np.ndarray, share: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The loss of :func:`_filter`, its gradient, and its expected second derivatives."""
+    beta = persistence * (1 - share)
+    variance, effect = np.ones_like(beta), np.zeros((2, len(beta)))
+    loss = slope = curvature = 0
+    for shock in shocks:
+        relative, surprise = effect / variance, shock / variance
+        loss = loss + np.log(variance) + surprise
+        slope = slope + (1 - surprise) * relative
+        curvature = curvature + relative * relative[:, None]
+
+        excess = variance - 1 + share * (shock - variance)
+        effect = beta * effect + [excess, persistence * (shock - variance)]
+        variance = 1 + persistence * excess
+    return loss, slope, curvature

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from indexwake.analysis import event_time, positions, sessions
+from indexwake.analysis import event_time, flows, positions, sessions
 from indexwake.plans.market_data import MarketData, output_folder
 from indexwake.sources.files import write_parquet
 from indexwake.study.enrichment import enrich
@@ -21,14 +21,14 @@ def daily_abnormal_returns(
 def abnormal_return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each group's mean and cumulative abnormal return around the announcement."""
     data = MarketData(spark, data_dir)
-    bars = data.stored_bars()
+    bars = data.event_bars()
     return event_time.abnormal_return_curve(enrich(data.actions(), bars), bars)
 
 
 def announcement_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the overnight jump after each announcement, which comes too early to be traded."""
     data = MarketData(spark, data_dir)
-    return event_time.announcement_gaps(data.actions(), data.stored_bars()).select(
+    return event_time.announcement_gaps(data.actions(), data.event_bars()).select(
         "event_id", "action", "last_close_date", "entry_date", "gap_return", "excess_gap_return"
     )
 
@@ -36,7 +36,7 @@ def announcement_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_effective_reversal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure whether each stock gives its move back in the ten sessions after the change."""
     data = MarketData(spark, data_dir)
-    bars = data.stored_bars()
+    bars = data.event_bars()
     return event_time.post_effective_reversal(enrich(data.actions(), bars), bars).select(
         "event_id", "action", "excess_return", "post_date", "post_excess_return", "reversed"
     )
@@ -50,10 +50,16 @@ def abnormal_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def net_index_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net all indexes' estimated trades per stock and day, in days of its normal turnover."""
+    data = MarketData(spark, data_dir)
+    return flows.net_index_flows(data.actions("index_code"), data.bars())
+
+
 def entry_exit_timing_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each group earns when the entry is delayed or the exit is moved."""
     data = MarketData(spark, data_dir)
-    return event_time.timing_grid(data.actions(), data.stored_bars())
+    return event_time.timing_grid(data.actions(), data.event_bars())
 
 
 def window_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,5 +73,5 @@ def window_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
 def long_short_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow, by calendar date, a hedged book that is long additions and short deletions."""
     data = MarketData(spark, data_dir)
-    bars = data.stored_bars()
+    bars = data.event_bars()
     return positions.long_short_portfolio(enrich(data.actions(), bars, NoHedge()), bars)

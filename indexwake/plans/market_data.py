@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from indexwake.analysis.sessions import bars_of_actions
 from indexwake.scratch import checkpoint, new_folder, scratch_table
 from indexwake.sources.bars import first_bars, load_bars
 from indexwake.sources.events import clean_events, to_actions
@@ -14,6 +15,8 @@ from indexwake.study.enrichment import enrich
 
 log = logging.getLogger(__name__)
 
+_PRICE_COLUMNS = ("symbol", "date", "open", "close", "bar_rows")
+
 
 @dataclass(frozen=True)
 class MarketData:
@@ -44,8 +47,12 @@ class MarketData:
 
     def stored_bars(self, *keep: str) -> DataFrame:
         """The first bars' prices, cleaned and collapsed once for a job that reads them again."""
-        columns = ["symbol", "date", "open", "close", "bar_rows", *keep]
-        return scratch_table(first_bars(self.bars()).selectExpr(*columns))
+        return scratch_table(first_bars(self.bars()).selectExpr(*_PRICE_COLUMNS, *keep))
+
+    def event_bars(self) -> DataFrame:
+        """:meth:`stored_bars` of only the actions' tickers and the benchmark."""
+        needed = bars_of_actions(self.bars(), self.actions())
+        return scratch_table(first_bars(needed).selectExpr(*_PRICE_COLUMNS))
 
     def enriched(self, *keep: str) -> DataFrame:
         """The actions, priced against the default benchmark."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from indexwake.analysis import adjustments, peers, renames, sectors, trading_days
 from indexwake.functions.sql import named
-from indexwake.plans.market_data import MarketData
+from indexwake.plans.market_data import MarketData, output_folder
 from indexwake.study.enrichment import enrich
 from indexwake.study.hedges import NoHedge, basket_hedge, benchmark_returns
 from indexwake.study.runner import checkpoint_and_report
@@ -94,6 +94,14 @@ def adjusted_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def adjusted_price_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write all bars adjusted backwards for splits and dividends, as an input for the study."""
+    data, folder = MarketData(spark, data_dir), output_folder(spark, output_dir, "adjusted-bars")
+    return adjustments.write_adjusted_bars(data.bars(), data.table("corporate_actions"), folder)
+
+
 def enrich_across_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price every action on the joined history of all the tickers that its stock has had."""
     data = MarketData(spark, data_dir)

@@ -1,7 +1,10 @@
 WITH $study,
 first_reports AS (
-    FROM enriched WHERE ann_date < eff_date
-    QUALIFY event_id = min(event_id) OVER (PARTITION BY ticker, action, ann_date, eff_date)
+    SELECT enriched.*
+    FROM enriched JOIN (SELECT event_id, index_code FROM events) USING (event_id)
+    WHERE ann_date < eff_date
+    QUALIFY event_id
+        = min(event_id) OVER (PARTITION BY index_code, ticker, action, ann_date, eff_date)
 ),
 samples AS (
     SELECT 'all' AS "sample", * FROM enriched

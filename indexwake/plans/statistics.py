@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from indexwake.analysis import distributions, inference, robustness
 from indexwake.plans.market_data import MarketData
+from indexwake.scratch import checkpoint
 from indexwake.study.outliers import DEFAULT_THRESHOLD, score_outliers
 
 _SCORED_COLUMNS = ("event_id", "action", "classification", "excess_return")
@@ -82,7 +83,8 @@ def signed_rank_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unconfounded_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the summary beside one without repeated reports and overlapping changes."""
-    return inference.unconfounded_summary(MarketData(spark, data_dir).results("*"))
+    enriched = MarketData(spark, data_dir).enriched("index_code")
+    return inference.unconfounded_summary(checkpoint(enriched))
 
 
 def bootstrap_mean_interval(spark: SparkSession, data_dir: str) -> DataFrame:

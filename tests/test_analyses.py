@@ -6,14 +6,20 @@ from datetime import date
 import pytest
 from pytest import approx
 
-from indexwake import NoHedge, enrich
-from indexwake.analysis.adjustments import adjusted_returns
+from indexwake import NoHedge, enrich, load_bars
+from indexwake.analysis.adjustments import (
+    ADJUSTED_BARS_TABLE,
+    adjusted_returns,
+    write_adjusted_bars,
+)
+from indexwake.analysis.event_time import abnormal_return_curve, announcement_gaps, timing_grid
+from indexwake.analysis.flows import net_index_flows
 from indexwake.analysis.index_history import membership_spells, overlapping_actions
-from indexwake.analysis.inference import signed_rank_tests
+from indexwake.analysis.inference import signed_rank_tests, unconfounded_summary
 from indexwake.analysis.peers import nearest_peers
 from indexwake.analysis.positions import window_excursions
 from indexwake.analysis.robustness import trailing_outliers
-from indexwake.quality.prices import missing_bar_gaps
+from indexwake.quality.prices import missing_bar_gaps, price_jump_report, stale_price_runs
 from tests.builders import actions_of, at, bars_of, table, tuples
 
 
@@ -21,6 +27,22 @@ def june(day: int) -> str:
     return f"2020-06-{day:02}"
 
 
+def series(symbol: str, *prices) -> list[tuple]:
+    """Bars from 1 June on, each given as (open, close) or as one price for both."""
+    pairs = [price if isinstance(price, tuple) else (price, price) for price in prices]
+    return [(symbol, june(day), *pair) for day, pair in enumerate(pairs, 1)]
+
+
+def notices_of(spark, *rows):
+    """Notices from (symbol, day of June, type, amount)."""
+    schema = (
+        "notice_id int, symbol string, ex_date date, notice_type string, split_ratio double, "
+        "cash_per_share double"
+    )
+    numbered = [(n, s, date(2020, 6, day), kind, x, x) for n, (s, day, kind, x) in enumerate(rows)]
+    return table(spark, schema, numbered)
+
+
 def test_periods_that_only_touch_do_not_overlap_and_an_event_never_overlaps_itself(spark):
     periods = [(1, "add", 1, 5), (1, "del", 1, 5), (2, "add", 5, 9), (3, "del", 4, 6)]
     periods.append((4, "add", 8, 2))
@@ -124,3 +146,101 @@ def test_the_nearest_peer_does_not_depend_on_the_bands(spark, bars_per_band):
 
     peers = nearest_peers(bars, listings, bars.select("symbol", "date"), bars_per_band)
     assert dict(tuples(peers, "symbol", "peer_symbol")) == {name: nearest(name) for name in stocks}
+
+
+def test_the_gap_runs_from_the_last_close_to_the_next_open(spark):
+    bars = bars_of(spark, *series("A", 9, 10, (12, 13)), *series("QQQ", 99, 100, (101, 90)))
+    actions = actions_of(spark, ("A", june(2), june(3)), ("A", "2020-05-29", june(3)))
+    columns = ["event_id", "last_close_date", "entry_date", "gap_return", "excess_gap_return"]
+    assert tuples(announcement_gaps(actions, bars), *columns) == [
+        (0, at(june(2)), at(june(3)), approx(0.2), approx(0.19))
+    ]
+
+
+def test_the_curve_averages_each_offset_over_the_actions_that_have_it(spark):
+    prices = [*series("A", 100, 110, 132, 99), *series("B", 50, 50, 45)]
+    bars = bars_of(spark, *prices, *series("QQQ", 100, 100, 110, 110))
+    actions = actions_of(spark, ("A", june(2), june(4)), ("B", june(2), june(4)))
+    curve = abnormal_return_curve(enrich(actions, bars), bars, days_before=5, days_after=1)
+    assert tuples(curve.drop("classification")) == [
+        approx((-1, 2, 0.05, 0.05)),
+        approx((0, 2, -0.05, 0)),
+        approx((1, 1, -0.25, -0.25)),
+    ]
+
+
+def test_the_timing_grid_moves_both_ends_and_never_sells_before_buying(spark):
+    prices = series("A", 9, (10, 11), (20, 22), (30, 33))
+    bars = bars_of(spark, *prices, *series("QQQ", 100, 100, 100, (100, 200)))
+    actions = actions_of(spark, ("A", june(1), june(3)))
+    grid = timing_grid(actions, bars, max_entry_delay=1, max_exit_shift=1)
+    assert tuples(grid, "entry_delay", "exit_shift", "mean_excess_return", "win_rate") == [
+        approx((0, -1, 0.1, 1)),
+        approx((0, 0, 1.2, 1)),
+        approx((0, 1, 1.3, 1)),
+        approx((1, 0, 0.1, 1)),
+        approx((1, 1, -0.35, 0)),
+    ]
+
+
+def test_the_clean_sample_has_no_second_reports_and_no_overlapping_changes(spark):
+    reports = [
+        ("BIG", "ALONE", 1, 5, 0.1),
+        ("BIG", "ALONE", 1, 5, 0.1),
+        ("BIG", "ALONE", 5, 9, 0.3),
+        ("BIG", "TWICE", 1, 5, -0.5),
+        ("MID", "TWICE", 1, 5, -0.5),
+    ]
+    schema = (
+        "event_id int, index_code string, ticker string, ann_date timestamp_ntz, "
+        "eff_date timestamp_ntz, excess_return double"
+    )
+    rows = [(n, *names, june(a), june(z), gain) for n, (*names, a, z, gain) in enumerate(reports)]
+    constants = ["'add' action", "'x' classification", "1 holding_period_trading_days"]
+    enriched = table(spark, schema, rows).selectExpr("*", *constants, "0D first_day_return")
+    found = tuples(unconfounded_summary(enriched), "sample", "event_count", "mean_excess_return")
+    assert found == [("all", 5, approx(-0.1)), ("clean", 2, approx(0.2))]
+
+
+def test_a_stale_run_needs_three_bars_with_the_same_known_prices(spark):
+    bars = bars_of(spark, *series("A", 5, 5, 6, 6, 6, (7, 6), None, None, None))
+    assert tuples(stale_price_runs(bars)) == [("A", at(june(3)), at(june(5)), 3, 6)]
+
+
+def test_a_jump_is_explained_only_by_a_notice_between_its_two_sessions(spark):
+    bars = bars_of(spark, *series("A", 100, 51, 52, 26))
+    report = price_jump_report(bars, notices_of(spark, ("A", 2, "split", 2), ("A", 5, "split", 2)))
+    assert tuples(report, "date", "daily_return", "adjusted_return", "is_explained") == [
+        (at(june(2)), approx(-0.49), approx(0.02), True),
+        (at(june(4)), -0.5, -0.5, False),
+    ]
+
+
+def test_history_is_adjusted_backwards_and_can_be_loaded_as_bars(spark, tmp_path, caplog):
+    bars = bars_of(spark, *series("A", 100, (100, 0), 45)).selectExpr("*", "10L AS volume")
+    usable = [("A", 3, "split", 2), ("a", 3, "dividend", 2), ("A", 3, "dividend", 3)]
+    unusable = [("A", 1, "dividend", 1), ("A", 9, "dividend", 45), ("A", 2, "merger", 2)]
+    adjusted = write_adjusted_bars(bars, notices_of(spark, *usable, *unusable), tmp_path)
+    assert [row[2:] for row in tuples(adjusted)] == [
+        approx((45, 45, 20, 2, 0.9)),
+        approx((45, 0, 20, 2, 0.9)),
+        (45, 45, 10, 1, 1),
+    ]
+    assert "3 notices could not be used; 1 of them" in caplog.text
+    assert load_bars(spark, tmp_path / ADJUSTED_BARS_TABLE).count() == 3
+
+
+def test_flows_are_netted_over_indexes_and_repeated_reports_count_once(spark):
+    reports = [("BIG", "add", 3, 30), ("BIG", "add", 3, 99), ("MID", "del", 2, 90)]
+    reports += [("MID", "add", 3, 20), (None, "add", 3, None)]
+    schema = (
+        "event_id int, index_code string, action string, ann_date timestamp_ntz, "
+        "trade_est_mm double"
+    )
+    rows = [(n, code, side, june(day), size) for n, (code, side, day, size) in enumerate(reports)]
+    actions = table(spark, schema, rows).selectExpr(
+        "*", "'A' AS ticker", f"timestamp_ntz'{june(9)}' AS eff_date"
+    )
+    bars = bars_of(spark, *series("A", 4, 6, 1000)).selectExpr("*", "2000000L AS volume")
+    (flow,) = tuples(net_index_flows(actions, bars))
+    assert flow == ("A", date(2020, 6, 9), 4, 1, 50, 90, -40, 10, 4)

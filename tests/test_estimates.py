@@ -5,7 +5,7 @@ import pandas as pd
 from pytest import approx
 
 from indexwake.analysis.distributions import approx_group_quantiles
-from indexwake.analysis.inference import bootstrap_mean_interval
+from indexwake.analysis.inference import _shard_draws, bootstrap_mean_interval
 from indexwake.analysis.robustness import sigma_clipped_summary
 from indexwake.plans import quality, sql, statistics
 from indexwake.quality.profiles import approx_bar_profile
@@ -83,6 +83,13 @@ def test_the_bootstrap_agrees_with_resampling_whole_groups(spark):
     assert all(rerun[label][1:] == approx(found[label][1:], rel=1e-12) for label in groups)
 
 
+def test_shards_share_each_resamples_draws_multinomially():
+    draws = np.array([_shard_draws(shard, 450, 100, 20_000, [1]) for shard in range(5)])
+    shares = np.array([100, 100, 100, 100, 50]) / 450
+    assert (draws.sum(axis=0) == 450).all()
+    assert np.cov(draws) == approx(450 * (np.diag(shares) - np.outer(shares, shares)), abs=2.5)
+
+
 def test_the_quantile_and_bootstrap_jobs_on_a_dirty_market(spark, awkward_market):
     enriched = run_sql(sql.statement("events_enrich"), awkward_market).to_pandas()
     priced = enriched.dropna(subset="excess_return")
@@ -100,15 +107,17 @@ def test_the_quantile_and_bootstrap_jobs_on_a_dirty_market(spark, awkward_market
         assert row.std_error == approx(groups[label].sem(ddof=0), rel=0.07)
 
 
-def test_clipping_takes_the_same_steps_in_one_task_and_across_the_cluster(spark, strained):
+def test_clipping_takes_the_same_steps_at_any_size(spark, strained):
     groups = {
         "heavy tails": np.random.default_rng(3).standard_cauchy(2_000),
         "ends flat": [0.1] * 200 + [5, 50],
         None: [0.1] * 150,
         "one": [1.0],
+        "right on the limit": [2.0] * 17 + [1.0, 3.0],
     }
-    in_tasks = tuples(sigma_clipped_summary(results(spark, groups)))
-    spread = tuples(sigma_clipped_summary(results(strained, groups)))
-    assert spread == [approx(row) for row in in_tasks]
-    assert in_tasks[:2] == [(None, 0, 150, 0, 0.1, 0.0), ("ends flat", 2, 200, 2, 0.1, 0.0)]
-    assert in_tasks[2][1] > 5 and in_tasks[3] == ("one", 0, 1, 0, 1.0, None)
+    small = tuples(sigma_clipped_summary(results(spark, groups)))
+    large = tuples(sigma_clipped_summary(results(strained, groups)))
+    assert large == [approx(row) for row in small]
+    assert small[:2] == [(None, 0, 150, 0, 0.1, 0.0), ("ends flat", 2, 200, 2, 0.1, 0.0)]
+    assert small[2][1] > 5 and small[3] == ("one", 0, 1, 0, 1.0, None)
+    assert small[4][1:4] == (0, 19, 0)

@@ -6,7 +6,7 @@ import pytest
 from pytest import approx
 
 from indexwake import enrich
-from indexwake.models.isolation import MIN_GROUP_SIZE, isolation_outliers
+from indexwake.models.isolation import isolation_outliers
 from indexwake.models.linear import fitted_hedge_weights
 from indexwake.models.synthetic_control import SLEEVES, closest_mix, synthetic_control_returns
 from indexwake.models.volatility import fit_garch, standardize_by_garch
@@ -52,7 +52,9 @@ class TestAgainstNumpy:
                     expected.append((ticker, fund, len(rows), approx(weight), r_squared))
 
         data = MarketData(spark, data_dir)
-        fitted = fitted_hedge_weights(data.actions(), data.bars(), funds, min_observations=10)
+        unpriced = [f"FUND{number}" for number in range(1_500)]
+        candidates = table(spark, "symbol string", zip(funds + unpriced))
+        fitted = fitted_hedge_weights(data.actions(), data.bars(), candidates, min_observations=10)
         assert expected and tuples(fitted) == expected
         well_observed = [row for row in expected if row[2] >= 60]
         assert tuples(modelling.fitted_hedge_weights(spark, data_dir)) == well_observed
@@ -75,7 +77,7 @@ class TestAgainstNumpy:
             errors = np.sqrt(squares / (len(rows) - 4) * np.diag(np.linalg.inv(design.T @ design)))
             for term, coefficient, error in zip(terms, fitted, errors):
                 expected.append((action, term, len(rows), approx(coefficient), approx(error)))
-        assert tuples(modelling.excess_return_factors(spark, data_dir)) == expected
+        assert tuples(modelling.excess_return_drivers(spark, data_dir)) == expected
 
     def test_path_clusters(self, request, spark, market):
         data_dir = request.getfixturevalue(market)
@@ -148,7 +150,7 @@ def test_the_forest_finds_points_that_are_unusual_only_in_combination(spark):
         "first_day_return double, holding_period_trading_days bigint, trade_est_mm double"
     )
     rows = table(spark, schema, [(number, "add", *row) for number, row in enumerate(points)])
-    scored = isolation_outliers(rows, shard_rows=700).toPandas().set_index("event_id").sort_index()
+    scored = isolation_outliers(rows).toPandas().set_index("event_id").sort_index()
 
     assert len(scored) == rows.count() - 1
     assert scored.is_outlier[:3].all() and scored.is_outlier[3:].mean() < 0.05
@@ -160,22 +162,30 @@ def test_the_forest_finds_points_that_are_unusual_only_in_combination(spark):
 
 class TestGarch:
     @staticmethod
-    def simulate(seed: int, series: int, days: int) -> np.ndarray:
-        """Returns with alpha 0.15, beta 0.8 and a long-run volatility of 1%."""
+    def simulate(seed: int, series: int, days: int, alpha=0.15, beta=0.8) -> np.ndarray:
+        """Returns with a long-run volatility of 1%."""
         shocks, variance = np.random.default_rng(seed).normal(size=(days, series)), 1e-4
         for day in shocks:
             day *= np.sqrt(variance)
-            variance = 0.05e-4 + 0.15 * day**2 + 0.8 * variance
+            variance = (1 - alpha - beta) * 1e-4 + alpha * day**2 + beta * variance
         return shocks.T
 
-    def test_it_recovers_the_parameters_whatever_else_is_in_the_batch(self):
-        long, short = list(self.simulate(1, 20, 3_000)), self.simulate(2, 1, 80)[0]
+    @pytest.mark.parametrize("planted", [(0.15, 0.8), (0.4, 0), (0.5, 0.1)])
+    def test_it_recovers_the_parameters_whatever_else_is_in_the_batch(self, planted):
+        long, short = list(self.simulate(1, 20, 3_000, *planted)), self.simulate(2, 1, 80)[0]
         fits = fit_garch(pd.Series([*long, short, np.zeros(90), np.array([])]))
         means = fits[:20].mean()
-        assert (means.garch_alpha, means.garch_beta) == approx((0.15, 0.8), abs=0.02)
+        assert (means.garch_alpha, means.garch_beta) == approx(planted, abs=0.02)
         assert fits.iloc[20].tolist() == approx(fit_garch(pd.Series([short])).iloc[0].tolist())
         assert fits[21:].isna().all(axis=None)
 
+    def test_shocks_are_limited_only_on_request_and_then_counted(self):
+        history = pd.Series([np.append(self.simulate(4, 1, 200)[0], -0.5)])
+        whole, limited = fit_garch(history).iloc[0], fit_garch(history, shock_limit=8).iloc[0]
+        assert (whole.limited_shocks, limited.limited_shocks) == (0, 1)
+        assert whole.long_run_variance == approx(np.mean(history[0] ** 2))
+        assert limited.long_run_variance < whole.long_run_variance / 5
+
     def test_held_out_returns_come_out_with_unit_spread(self, spark):
         scales = np.linspace(0.5, 3, 300)
         stocks = scales[:, None] * self.simulate(3, 300, 300)
@@ -198,15 +208,40 @@ class TestSyntheticControl:
         dice, size = np.random.default_rng(4), len(SLEEVES)
         misses = dice.normal(size=(20, 40, size)) @ dice.normal(0.5, 1, (20, size, size))
         misses[0, :, 1:] = misses[0, :, :1]
-        grams = [*(m.T @ m / 40 for m in misses), np.zeros((size, size))]
-        fits = closest_mix(pd.Series([*(gram[np.triu_indices(size)] for gram in grams), None]))
+        grams = np.array([*(m.T @ m / 40 for m in misses), np.zeros((size, size))])
 
-        assert fits.weights.iloc[-1] is None
-        for gram, weights, error in zip(grams, fits.weights, fits.tracking_error):
+        for gram, weights in zip(grams, closest_mix(grams, np.zeros((len(grams), size), bool))):
             assert weights.min() >= 0 and weights.sum() == approx(1)
-            assert error**2 == approx(weights @ gram @ weights)
             # On the simplex, a mix is optimal exactly if moving towards no sleeve lowers the error.
-            assert (gram @ weights).min() >= error**2 - 1e-6
+            assert (gram @ weights).min() >= weights @ gram @ weights - 1e-6
+
+    def test_the_basket_that_tracked_the_stock_is_the_one_that_is_held(self, spark):
+        dice = np.random.default_rng(6)
+        returns = {f"S{number}": dice.normal(0, 0.02, 300) for number in range(30)}
+        returns |= {"QQQ": np.zeros(300), "TRACKED": returns["S0"].copy()}
+        returns["TRACKED"][282] += 0.1
+        listed = [(n, name, "all", pd.Timestamp(DAYS[0]).date()) for n, name in enumerate(returns)]
+        schema = "listing_id int, symbol string, sector string, valid_from date"
+        windows = {"TRACKED": (280, 285), "S1": (280, 285), "S2": (288, 292)}
+        actions = actions_of(spark, *[(name, DAYS[a], DAYS[z]) for name, (a, z) in windows.items()])
+
+        def hedged(returns, **options):
+            no_donors = f"date = '{DAYS[290]}' AND symbol NOT IN ('QQQ', 'S2')"
+            bars = bars_from_returns(spark, returns).where(f"NOT ({no_donors})")
+            listings, enriched = table(spark, schema, listed), enrich(actions, bars)
+            return keyed(synthetic_control_returns(enriched, bars, listings, **options), "ticker")
+
+        rows = hedged(returns)
+        assert rows["TRACKED"].tracking_error < 1e-6 < 0.015 < rows["S1"].tracking_error
+        tracker_return = np.prod(1 + returns["S0"][281:286]) - 1
+        assert rows["TRACKED"].synthetic_return == approx(tracker_return, abs=1e-6)
+        assert rows["S2"].weights and rows["S2"].synthetic_return is None
+
+        later = {name: np.append(past[:281], 3 * past[:19]) for name, past in returns.items()}
+        later["S2"][200] = -0.5
+        changed = hedged(later, max_daily_move=0.3)
+        assert changed["S1"].weights == approx(rows["S1"].weights, abs=1e-5)
+        assert (rows["S2"].ignored_moves, changed["S2"].ignored_moves) == (0, 1)
 
     def test_it_recovers_a_planted_effect_under_a_sector_shock(self, spark):
         dice = np.random.default_rng(5)
@@ -228,13 +263,15 @@ class TestSyntheticControl:
         bars = bars_from_returns(spark, returns | extra).where(f"NOT ({benchmark_gap})")
         tickers = [*treated, "YOUNG", "UNLISTED"]
         actions = actions_of(spark, *[(ticker, DAYS[280], DAYS[285]) for ticker in tickers])
-        rows = keyed(synthetic_control_returns(enrich(actions, bars), bars, listings), "ticker")
+        enriched = enrich(actions, bars)
+        hedged = synthetic_control_returns(enriched, bars, listings, max_daily_move=0.3)
+        rows = keyed(hedged, "ticker")
 
         for row in map(rows.get, treated):
             assert row.excess_return > 0.15
             effect = row.synthetic_excess_return / (1 + row.synthetic_return)
             assert effect == approx(0.1, abs=0.015)
-            assert sum(row.weights[:3]) > 0.9 and row.tracking_error > 0.0007
+            assert row.weights[0] < 0.1 and row.tracking_error > 0.0007
         assert rows["UNLISTED"].synthetic_excess_return == approx(0, abs=0.03)
         assert rows["YOUNG"].synthetic_return is None and rows["YOUNG"].observation_count < 30
 
@@ -244,9 +281,9 @@ class TestOnADirtyMarket:
 
     @pytest.fixture
     def run(self, strained, awkward_market):
-        def with_enrichment(job, needs):
-            priced = stated("events_enrich", awkward_market).dropna(subset=needs)
-            found = job(strained, awkward_market).toPandas()
+        def with_enrichment(job, needs, market=awkward_market):
+            priced = stated("events_enrich", market).dropna(subset=needs)
+            found = job(strained, market).toPandas()
             merged = priced[["event_id", "action", "ann_date"]].merge(found, validate="one_to_one")
             assert len(merged) == len(found) == len(priced)
             return merged
@@ -256,7 +293,7 @@ class TestOnADirtyMarket:
     def test_isolation_forest(self, run):
         found = run(modelling.isolation_outliers, "excess_return")
         sizes = found.groupby("classification").action.transform("size")
-        assert (found.anomaly_score.between(0, 1) == (sizes >= MIN_GROUP_SIZE)).all()
+        assert (found.anomaly_score.between(0, 1) == (sizes >= 2)).all()
 
     def test_garch(self, run, awkward_market):
         found = run(modelling.volatility_model_abnormal_returns, "excess_return")
@@ -268,8 +305,16 @@ class TestOnADirtyMarket:
         assert can_be_fitted.any()
         assert (np.isfinite(found.standardized_return) == can_be_fitted).all()
 
-    def test_synthetic_control(self, run):
-        found = run(modelling.synthetic_control_returns, "stock_return")
+    def test_synthetic_control(self, run, awkward_market, tmp_path):
+        # Every stock of this market has changes pending all the time. Most are freed to be donors.
+        for name in ("daily_bars.parquet", "listings.parquet"):
+            (tmp_path / name).symlink_to(f"{awkward_market}/{name}")
+        events = pd.read_parquet(f"{awkward_market}/index_events.parquet")
+        for side in ("add_ticker", "del_ticker"):
+            events[side] = events[side].mask(events[side].str.contains(r"(?i)s\d", na=False))
+        events.to_parquet(tmp_path / "index_events.parquet")
+
+        found = run(modelling.synthetic_control_returns, "stock_return", str(tmp_path))
         weights = found.filter(like="_weight").sum(axis=1)
         assert weights.tolist() == approx((found.observation_count >= 30).astype(float).tolist())
         assert np.isfinite(found.synthetic_excess_return).mean() > 0.5
