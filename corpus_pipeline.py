@@ -5,6 +5,8 @@ but the last return the columns of ``docs``. What a stage does with nulls, repea
 tables is described at its operator in :mod:`indexwake.llm`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from indexwake.llm.documents import read_table
@@ -14,6 +16,7 @@ from indexwake.llm.line_dedup import drop_common_lines
 from indexwake.llm.personal_data import mask_personal_data
 from indexwake.llm.simhash import drop_near_duplicates
 from indexwake.scratch import release, scratch_scope, scratch_table
+from indexwake.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         earlier, docs = docs, scratch_table(kept)
         release(*working_tables, earlier)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline under ``spark-submit``, and save its result."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
