@@ -2,8 +2,7 @@
 
 Every attempt at a batch writes a new folder, ``batch=<number>/part=<kind>-<id>``, which counts
 only once Spark has marked it with ``_SUCCESS``. A job that is stopped at any point can therefore
-simply run again. Nothing is ever overwritten or deleted. A table has one writer at a time, which
-lists the folders once and then keeps track of them itself.
+simply run again. Nothing is ever overwritten or deleted. A table has one writer at a time.
 """
 
 import os
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from indexwake.functions.sql import over, quoted
 from indexwake.operators.lookup import attach
 from indexwake.scratch import checkpoint
-from indexwake.sources.files import Location, child, literal_path, matching_paths
+from indexwake.sources.files import Location, child, has_match, literal_path, matching_paths
 
 # So many parts of equal rank are merged into one of the next.
 MERGED_PARTS = 8
@@ -38,14 +37,22 @@ class AppendTable:
     """A table to which each batch adds rows. Batch numbers must rise.
 
     Old batches are merged, so a reader opens logarithmically many folders. With an ``order``, every
-    file is sorted by that integer column, and a condition on it skips most of the file.
+    file is sorted by that integer column, and a condition on it skips most of the file. If the
+    numbers are ``consecutive``, the folders are listed again only when the next batch's exists.
     """
 
-    def __init__(self, spark: SparkSession, path: Location, order: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: Location,
+        order: str | None = None,
+        consecutive: bool = False,
+    ):
         self.spark = spark
         self.path = os.fspath(path)
         self.order = order
-        self._written: list[_Part] | None = None
+        self.consecutive = consecutive
+        self._known: list[_Part] = []
 
     def batches(self) -> list[int]:
         """The numbers of the batches stored so far, in order."""
@@ -76,18 +83,21 @@ class AppendTable:
         self._add(rows, batch, 0, "rows")
 
     def _add(self, rows: DataFrame, batch: int, rank: int, kind: str) -> _Part:
-        # If the write fails, it is not known whether it took effect, so the next one lists again.
-        stored, self._written = self._parts(), None
         folder = child(self.path, f"batch={batch}/part={kind}{rank or ''}-{uuid.uuid4().hex}")
         rows = rows.sortWithinPartitions(self.order) if self.order else rows
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
-        stored.append(_Part(batch, rank, kind, folder))
-        self._written = stored
-        return stored[-1]
+        self._known.append(_Part(batch, rank, kind, folder))
+        return self._known[-1]
 
     def _parts(self) -> list[_Part]:
-        if self._written is not None:
-            return self._written
+        if not (self.consecutive and self._known) or self._was_begun(self._known[-1].batch + 1):
+            self._known = self._listed()
+        return self._known
+
+    def _was_begun(self, batch: int) -> bool:
+        return has_match(self.spark, child(literal_path(self.path), f"batch={batch}"))
+
+    def _listed(self) -> list[_Part]:
         pattern = child(literal_path(self.path), "batch=*/part=*/_SUCCESS")
         found = [_COMPLETE_PART.fullmatch(m).groups() for m in matching_paths(self.spark, pattern)]
         parts = [_Part(int(batch), int(rank or 0), kind, path) for path, batch, kind, rank in found]
@@ -121,10 +131,10 @@ class KeyedTable(AppendTable):
         spark: SparkSession,
         path: Location,
         keys: Sequence[str],
-        order: str | None = None,
         snapshot_every: int = 32,
+        **options,
     ):
-        super().__init__(spark, path, order)
+        super().__init__(spark, path, **options)
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
 

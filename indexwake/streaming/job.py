@@ -63,11 +63,11 @@ class StreamJob(ABC):
 
     def append_table(self, name: str, order: str | None = None) -> AppendTable:
         """A table in the job's folder to which batches add rows."""
-        return AppendTable(self.spark, child(self.folder, name), order)
+        return AppendTable(self.spark, child(self.folder, name), order, consecutive=True)
 
     def keyed_table(self, name: str, keys: list[str], order: str | None = None) -> KeyedTable:
         """A table in the job's folder in which batches replace rows."""
-        return KeyedTable(self.spark, child(self.folder, name), keys, order)
+        return KeyedTable(self.spark, child(self.folder, name), keys, order=order, consecutive=True)
 
 
 class AggregateJob(StreamJob):

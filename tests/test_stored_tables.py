@@ -40,7 +40,7 @@ def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
 
 def test_old_batches_are_merged_and_the_writer_stops_listing(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MERGED_PARTS", 2)
-    writer = AppendTable(spark, tmp_path, order="v")
+    writer = AppendTable(spark, tmp_path, order="v", consecutive=True)
     writer.write(table(spark, PAIRS, [("a", 0)]), 0)
     with monkeypatch.context() as unlisted:
         unlisted.setattr(tables, "matching_paths", None)
@@ -51,6 +51,8 @@ def test_old_batches_are_merged_and_the_writer_stops_listing(spark, tmp_path, mo
         assert tuples(stored.read(), "v") == [(batch,) for batch in stored.batches()]
         assert len({name.rpartition("/")[0] for name in stored.read().inputFiles()}) == 3
     assert writer.batches() == list(range(6)) and tuples(writer.read_batch(3)) == [("a", 3)]
+    AppendTable(spark, tmp_path).write(table(spark, PAIRS, []), 6)
+    assert writer.batches()[-1] == 6
 
 
 def test_a_keyed_table_holds_the_latest_row_across_snapshots(spark, tmp_path):
