@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from indexwake.functions.dates import day_number
 from indexwake.operators.calendar_ring import explode_periods, period_of, place_on_ring
@@ -27,7 +28,11 @@ class Intervals:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], after: str, until: str):
         self._keys, self._after, self._until = keys, after, until
-        self._pieces = Lookup.of(explode_periods(rows, after, until, SLOT_DAYS))
+        self._pieces = Lookup.of(
+            explode_periods(rows, after, until, SLOT_DAYS),
+            first=f"string(min({after}))",
+            last=f"string(max({until}))",
+        )
 
     def join(self, points: DataFrame, at: str) -> DataFrame:
         """Pair each interval with the points of its key whose time ``at`` it covers."""
@@ -43,8 +48,11 @@ class Intervals:
     def candidates(self, points: DataFrame, at: str) -> DataFrame:
         """``points`` without most of those that no interval covers, found without a shuffle.
 
-        With so many intervals that the filter would be full, it is not worth a join and is skipped.
+        The intervals' overall range prunes a table that is stored by date. A filter of their days
+        follows, unless they are so many that it would be full and not worth its join.
         """
+        first, last = (F.lit(end).cast("timestamp_ntz") for end in self._pieces.metrics.values())
+        points = points.where(F.col(at).between(first, last))
         if self._pieces.row_count > _PIECES_PER_WORD * FILTER_WORDS:
             return points
         whole = self._pieces.table.where(f"_period = {_period(self._after)}").drop("_period")

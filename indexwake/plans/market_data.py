@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +36,10 @@ class MarketData:
 
     def events(self) -> DataFrame:
         """The clean index events."""
+        return self._events
+
+    @cached_property
+    def _events(self) -> DataFrame:
         return clean_events(self.table("index_events"))
 
     def actions(self, *keep: str) -> DataFrame:

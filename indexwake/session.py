@@ -1,7 +1,9 @@
 """A Spark session with the settings that suit the library's jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Results never depend on these settings; speed and disk use do.
@@ -27,3 +29,10 @@ def build_session(
     """Start or join a session. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("indexwake").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of independent steps whose jobs share the cluster instead of taking turns."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

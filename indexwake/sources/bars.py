@@ -32,15 +32,19 @@ def load_bars(
     column_map: Mapping[str, str] | None = None,
     date_formats: Sequence[str] = DATE_FORMATS,
 ) -> DataFrame:
-    """Read and clean bars from Parquet.
+    """Read and clean bars from Parquet."""
+    return clean_bars(read_raw_bars(spark, path), column_map, date_formats)
 
-    ``bar_id`` says which of several repeated bars came first. Files without that column get their
-    physical order: file name, then row.
+
+def read_raw_bars(spark: SparkSession, path: Location) -> DataFrame:
+    """Bars as they are stored, with a ``bar_id`` that says which of several repeats came first.
+
+    Files without that column get their physical order: file name, then row.
     """
     raw = read_parquet(spark, path, "daily bars")
-    if "bar_id" not in raw.columns:
-        raw = raw.selectExpr("*", "struct(_metadata.file_path, _metadata.row_index) AS bar_id")
-    return clean_bars(raw, column_map, date_formats)
+    if "bar_id" in raw.columns:
+        return raw
+    return raw.selectExpr("*", "struct(_metadata.file_path, _metadata.row_index) AS bar_id")
 
 
 def clean_bars(

@@ -14,8 +14,9 @@ from indexwake.functions.dates import DATE_FORMATS
 from indexwake.functions.sql import named
 from indexwake.operators.lookup import Lookup, attach
 from indexwake.scratch import checkpoint, measured
-from indexwake.sources.bars import load_bars, report_bars
-from indexwake.sources.files import Location, read_parquet, write_csv
+from indexwake.session import side_by_side
+from indexwake.sources.bars import clean_bars, read_raw_bars, report_bars
+from indexwake.sources.files import Location, write_csv
 from indexwake.sources.loader import EventLoader
 from indexwake.study.classification import classify_and_report
 from indexwake.study.enrichment import enrich
@@ -115,22 +116,23 @@ class EventStudy:
         classifier = self.classifier or partial(classify_and_report, output_dir=folder)
         enricher = self.enricher or partial(enrich, hedge=hedge)
 
-        bars, extent = self._load_bars(spark, config)
-        actions = classifier(event_loader(spark, config.events_path))
-        enriched = checkpoint_and_report(enricher(actions, bars))
+        if self.bar_loader:
+            delivered = bars = self.bar_loader(spark, config.bars_path)
+        else:
+            delivered = read_raw_bars(spark, config.bars_path)
+            bars = clean_bars(delivered, date_formats=config.date_formats)
+
+        def price() -> DataFrame:
+            actions = classifier(event_loader(spark, config.events_path))
+            return checkpoint_and_report(enricher(actions, bars))
+
+        survey = partial(report_bars, delivered, config.date_formats)
+        enriched, extent = side_by_side(spark, price, survey)
         if not with_summary:
             flagged = flag_outliers(enriched, config.outlier_threshold)
             return StudyResult(enriched, None, flagged), extent
         return summarize(enriched, folder, config.outlier_threshold, self.summarizer), extent
 
-    def _load_bars(self, spark: SparkSession, config: StudyConfig) -> tuple[DataFrame, Row]:
-        if self.bar_loader:
-            bars = self.bar_loader(spark, config.bars_path)
-            return bars, report_bars(bars)
-        raw = read_parquet(spark, config.bars_path, "daily bars")
-        extent = report_bars(raw, config.date_formats)
-        return load_bars(spark, config.bars_path, date_formats=config.date_formats), extent
-
 
 def checkpoint_and_report(enriched: DataFrame) -> DataFrame:
     """Checkpoint enriched actions, and warn how many of them have no excess return."""
@@ -153,14 +155,20 @@ def summarize(
     baseline = group_baseline(enriched) if can_be_scored(enriched) else None
     largest_group = baseline and baseline.metrics["largest_group"]
     summarizer = summarizer or partial(group_summary, largest_group=largest_group)
-    summary = Lookup.of(summarizer(enriched))
     flagged = flag_outliers(enriched, outlier_threshold, baseline)
-    if output_dir is not None:
-        write_csv(flagged, output_dir, ACTIONS_CSV)
+    if output_dir is None:
+        return StudyResult(enriched, checkpoint(summarizer(enriched)), flagged)
+
+    def save_summary() -> DataFrame:
+        summary = Lookup.of(summarizer(enriched))
         # In one partition, a small summary is sorted without sampling or a shuffle.
         write_summary(summary.table.coalesce(1) if summary.is_small else summary.table, output_dir)
-        log.info("Wrote %s and %s in %s", ACTIONS_CSV, SUMMARY_CSV, output_dir)
-    return StudyResult(enriched, summary.table, flagged)
+        return summary.table
+
+    save_actions = partial(write_csv, flagged, output_dir, ACTIONS_CSV)
+    summary, _ = side_by_side(enriched.sparkSession, save_summary, save_actions)
+    log.info("Wrote %s and %s in %s", ACTIONS_CSV, SUMMARY_CSV, output_dir)
+    return StudyResult(enriched, summary, flagged)
 
 
 def write_summary(summary: DataFrame, output_dir: Location) -> None:
