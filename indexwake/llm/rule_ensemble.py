@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from indexwake.functions.sql import double, named
 from indexwake.llm.rule_fitting import Path, holds, lasso_logistic, log_odds, propose_rules
+from indexwake.scratch import checkpoint, measured
 
 # What rules may test, as SQL over the text statistics.
 FEATURES = {
@@ -57,14 +58,8 @@ def fit_rule_ensemble(
     label 1: one half if there are no examples at all.
     """
     known = labels.selectExpr("doc_id", "double(quality) AS label").where("label IN (0, 1)")
-    sample = (
-        statistics.select("doc_id", *named(**FEATURES))
-        .join(known, "doc_id")
-        .distinct()
-        .orderBy(F.xxhash64("doc_id", F.lit(seed)), "label", *FEATURES)
-        .limit(sample_rows)
-        .toArrow()
-    )
+    examples = statistics.select("doc_id", *named(**FEATURES)).join(known, "doc_id").distinct()
+    sample = _lowest_draws(examples, sample_rows, seed).toArrow()
     features = np.column_stack([sample[name].to_numpy() for name in FEATURES])
     outcomes = sample["label"].to_numpy()
 
@@ -78,6 +73,14 @@ def fit_rule_ensemble(
     return RuleEnsemble(intercept, rules)
 
 
+def _lowest_draws(examples: DataFrame, rows: int, seed: int) -> DataFrame:
+    """A top-k takes k rows from every partition, so draws far too high for it are dropped first."""
+    draw = f"shiftrightunsigned(xxhash64(doc_id, {seed}), 11) / {2**53} AS draw"
+    drawn, size = measured(checkpoint, examples.selectExpr("*", draw), total="count(*)")
+    likely = drawn.where(F.col("draw") * size["total"] <= 2 * rows + 100)
+    return likely.orderBy("draw", "label", *FEATURES).limit(rows)
+
+
 def _as_sql(path: Path) -> str:
     expressions = list(FEATURES.values())
     return " AND ".join(

@@ -57,3 +57,10 @@ def test_labels_of_one_kind_give_their_smoothed_share(spark):
     model = fit_rule_ensemble(statistics, spark.range(2).selectExpr("id AS doc_id", "1 AS quality"))
     assert not model.rules
     assert [row[0] for row in statistics.select(model.score()).collect()] == [0.75] * 3
+
+
+def test_no_more_than_the_sample_is_fitted(spark):
+    statistics = text_statistics(documents(spark, ["a b"] * 500))
+    labels = spark.range(500).selectExpr("id AS doc_id", "0 AS quality")
+    model = fit_rule_ensemble(statistics, labels, sample_rows=9)
+    assert model.intercept == pytest.approx(np.log(1 / 10))
