@@ -126,8 +126,8 @@ class EventStudy:
             actions = classifier(event_loader(spark, config.events_path))
             return checkpoint_and_report(enricher(actions, bars))
 
-        survey = partial(report_bars, delivered, config.date_formats)
-        enriched, extent = side_by_side(spark, price, survey)
+        count_bars = partial(report_bars, delivered, config.date_formats)
+        enriched, extent = side_by_side(spark, price, count_bars)
         if not with_summary:
             flagged = flag_outliers(enriched, config.outlier_threshold)
             return StudyResult(enriched, None, flagged), extent
