@@ -7,7 +7,7 @@ by its negative rank, the two agree, so nothing has to be trained.
 
 import base64
 import struct
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from indexwake.llm.batches import map_texts, per_worker
-from indexwake.llm.tokenization import ID_TYPE, Memo, pack_ids
+from indexwake.llm.tokenization import ID_TYPE, pack_ids
 from indexwake.sources.files import Location
 
 # The split pattern of the public 50k rank files. No token crosses the end of a match.
@@ -71,6 +71,34 @@ class ByteBpe:
         return per_worker((self.model, self.pre_token), lambda: Codec(self.model, self.pre_token))
 
 
+class Memo(dict):
+    """The packed ids of pre-tokens, computed when first asked for and kept in bounded space."""
+
+    CAPACITY, LONGEST_WORD, WORDS_PER_JOIN = 600_000, 32, 1 << 16
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self._encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._encode(word)
+        if len(self) >= self.CAPACITY:
+            # Common words turn up early, so the latest arrivals are the ones to forget.
+            for _ in range(self.CAPACITY // 4):
+                self.popitem()
+        if len(word) <= self.LONGEST_WORD:
+            self[word] = ids
+        return ids
+
+    def joined(self, words: Sequence[str]) -> bytes:
+        """The ids of all the words."""
+        if len(words) <= self.WORDS_PER_JOIN:
+            return b"".join(map(self.__getitem__, words))
+        # A join takes 80 bytes of working space per word.
+        starts = range(0, len(words), self.WORDS_PER_JOIN)
+        return b"".join(self.joined(words[at : at + self.WORDS_PER_JOIN]) for at in starts)
+
+
 class Codec:
     """A loaded model, for one text at a time."""
 

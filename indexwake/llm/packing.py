@@ -100,8 +100,8 @@ def pack_documents(
         sequence_ids = count(TaskContext.get().partitionId() << _NUMBER_BITS)
         for batch in bounded(batches, "text"):
             closed = []
-            for doc_id, text in zip(*batch.to_pydict().values()):
-                for piece in _cut(doc_id, encode(text), length):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"].to_pylist())):
+                for piece in _cut(doc_id, ids, length):
                     closed += windows.place(piece)
             yield _placed(closed, sequence_ids)
         yield _placed(windows.open, sequence_ids, is_leftover=True)

@@ -7,6 +7,7 @@ file system. A row has the block's place in the corpus (``part``, then ``number`
 
 import os
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -51,10 +52,9 @@ def write_token_files(
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part = tokenizer.load(), TaskContext.get().partitionId()
-        documents = (
-            (doc_id, encode(text))
+        documents = chain.from_iterable(
+            zip(batch["doc_id"].to_pylist(), encode(batch["text"].to_pylist()))
             for batch in bounded(batches, "text")
-            for doc_id, text in zip(*batch.to_pydict().values())
         )
         for number, (doc_ids, lengths, ids) in enumerate(_gather(documents, block_ids)):
             row = (part, number, len(ids), doc_ids, lengths, encode_block(ids))

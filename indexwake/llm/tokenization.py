@@ -3,21 +3,27 @@
 import json
 import os
 import re
+import string
 import struct
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from pathlib import Path
 from typing import Self
 
 from tokenizers import Tokenizer
 
 from indexwake.llm.batches import per_worker
+from indexwake.llm.word_table import WordTable
 from indexwake.sources.files import Location
 
 ID_TYPE = "<u4"
 ID_BYTES = 4
 
-# The text handling of word-end tokenizers. It drops white space and never looks across it.
+Encoder = Callable[[list[bytes]], list[bytes]]
+
+# The text handling of word-end tokenizers. It drops white space, and never looks across it or from
+# a letter to a mark or digit.
 _WORDWISE_STEPS = {
     "normalizer": {
         "type": "Sequence",
@@ -46,35 +52,9 @@ _WORDWISE_STEPS = {
     },
 }
 
-# Latin-1 letters, which those steps only lower-case and respell one by one, then ASCII punctuation.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@]*)")
-
-
-class Memo(dict):
-    """The packed ids of words, computed when first asked for and kept in bounded space."""
-
-    CAPACITY, LONGEST_WORD, WORDS_PER_JOIN = 600_000, 32, 1 << 16
-
-    def __init__(self, encode: Callable[..., bytes]):
-        super().__init__()
-        self._encode = encode
-
-    def __missing__(self, word: str | bytes) -> bytes:
-        ids = self._encode(word)
-        if len(self) >= self.CAPACITY:
-            # Common words turn up early, so the latest arrivals are the ones to forget.
-            for _ in range(self.CAPACITY // 4):
-                self.popitem()
-        if len(word) <= self.LONGEST_WORD:
-            self[word] = ids
-        return ids
-
-    def joined(self, words: Sequence[str | bytes]) -> bytes:
-        """The ids of all the words."""
-        return b"".join(
-            b"".join(map(self.__getitem__, words[start : start + self.WORDS_PER_JOIN]))
-            for start in range(0, len(words), self.WORDS_PER_JOIN)
-        )
+# Those steps only lower-case and respell these letters one by one, and split off these marks.
+_LATIN_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_CLOSING_MARKS = string.punctuation.encode()
 
 
 @dataclass(frozen=True)
@@ -93,11 +73,11 @@ class DocumentTokenizer:
         """Read a ``tokenizer.json``. Executors need no copy of it."""
         return cls(Path(path).read_text(encoding="utf-8"), end_id)
 
-    def load(self) -> Callable[[bytes], bytes]:
-        """A function from a text's bytes to its packed ids, for use within a task."""
+    def load(self) -> Encoder:
+        """A function from the bytes of texts to their packed ids, for use within a task."""
         encode = per_worker(self.definition, lambda: _encoder(self.definition))
         end = pack_ids([self.end_id])
-        return lambda text: encode(text) + end
+        return lambda texts: [ids + end for ids in encode(texts)]
 
 
 def tokenizer_file(name: str, folder: Location | None = None) -> Path:
@@ -110,7 +90,7 @@ def pack_ids(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _encoder(definition: str) -> Callable[[bytes], bytes]:
+def _encoder(definition: str) -> Encoder:
     """Encode whole texts, or word by word where that is known to give the same ids."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
@@ -122,24 +102,31 @@ def _encoder(definition: str) -> Callable[[bytes], bytes]:
         return pack_ids(encoding.ids)
 
     if not _is_wordwise(json.loads(definition)):
-        return encode
+        return lambda texts: list(map(encode, texts))
 
     merge = tokenizer.model.tokenize
     spelling = {
         ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(letter.lower())[0][0]
-        for letter in filter(_PLAIN_WORD.fullmatch, map(chr, range(256)))
+        for letter in filter(_LATIN_LETTERS.fullmatch, map(chr, range(256)))
     }
+    encode_marks = lru_cache(1024)(encode)
 
     def encode_word(word: bytes) -> bytes:
-        if not (plain := _PLAIN_WORD.fullmatch(word.decode(errors="replace"))):
+        if word.isalpha():
+            return pack_ids([token.id for token in merge(word.lower().decode())])
+        stem = word.rstrip(_CLOSING_MARKS)
+        if not _LATIN_LETTERS.fullmatch(letters := stem.decode(errors="replace")):
             return encode(word)
-        letters, marks = plain.groups()
-        if marks:
-            return memo[letters.encode()] + memo[marks.encode()]
-        return pack_ids([token.id for token in merge(letters.translate(spelling))])
+        ids = [token.id for token in merge(letters.translate(spelling))]
+        return pack_ids(ids) + encode_marks(word[len(stem) :])
+
+    table = WordTable(encode_word)
+    return lambda texts: table.encode(list(map(_in_lower_case, texts)))
+
 
-    memo = Memo(encode_word)
-    return lambda text: memo.joined(text.split())
+def _in_lower_case(text: bytes) -> bytes:
+    """Fewer distinct words with the same ids. Case only matters for combining accents."""
+    return text if b"\xcc" in text or b"\xcd" in text else text.lower()
 
 
 def _is_wordwise(settings: dict) -> bool:

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from indexwake.llm import jobs
-from indexwake.llm.byte_bpe import PRE_TOKEN, ByteBpe, Codec, read_ranks, serialize_model
+from indexwake.llm.byte_bpe import PRE_TOKEN, ByteBpe, Codec, Memo, read_ranks, serialize_model
 from indexwake.llm.tokenization import pack_ids, tokenizer_file
 from tests.llm.corpus import bag, documents, stored_texts
 
@@ -59,3 +59,11 @@ def test_a_token_that_no_merges_reach_is_used_only_for_a_whole_pre_token():
     codec = Codec(serialize_model([*(bytes([byte]) for byte in range(256)), b"abc"]), PRE_TOKEN)
     assert codec.encode(b"abc") == pack_ids([256])
     assert codec.encode(b"abcd") == pack_ids(b"abcd")
+
+
+def test_the_memo_stays_bounded(monkeypatch):
+    monkeypatch.setattr(Memo, "CAPACITY", 8)
+    monkeypatch.setattr(Memo, "WORDS_PER_JOIN", 30)
+    memo, words = Memo(str.encode), [f"w{number}" for number in range(100)]
+    assert memo.joined(words) == "".join(words).encode()
+    assert len(memo) <= 8

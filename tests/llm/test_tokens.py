@@ -11,13 +11,13 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from indexwake.errors import DataQualityError
-from indexwake.llm import jobs
+from indexwake.llm import jobs, word_table
 from indexwake.llm.documents import read_table
 from indexwake.llm.packing import BestFit, Piece, assemble_sequences, pack_documents
 from indexwake.llm.range_coder import MAX_ID, decode_block, encode_block
 from indexwake.llm.token_files import read_token_files, write_token_files
-from indexwake.llm.tokenization import DocumentTokenizer, Memo, pack_ids, tokenizer_file
-from tests.llm.corpus import bag, documents, stored_texts
+from indexwake.llm.tokenization import DocumentTokenizer, pack_ids, tokenizer_file
+from tests.llm.corpus import bag, documents, prose, stored_texts
 
 TRICKY = st.sampled_from([*" \n\x0b\x1c\xa0́̌'.,!7JÉßİΣ×", "'s", "The", "<|endoftext|>"])
 
@@ -40,16 +40,21 @@ def ids_of(text: str, end_id: int = 2, name: str = jobs.WORD_TOKENIZER) -> list[
 
 @pytest.mark.parametrize("name", [jobs.WORD_TOKENIZER, "byte_bpe_50k.json"])
 @settings(deadline=None, max_examples=150)
-@given(text=st.lists(TRICKY | st.characters(max_codepoint=0x17F)).map("".join))
-def test_any_text_gets_the_ids_that_the_library_gives_it_whole(name, text):
-    assert tokenizer(name).load()(text.encode()) == pack_ids(ids_of(text, name=name))
-
-
-def test_the_memo_stays_bounded(monkeypatch):
-    monkeypatch.setattr(Memo, "CAPACITY", 8)
-    memo, words = Memo(bytes.upper), [b"w%d" % number for number in range(100)]
-    assert memo.joined(words) == b"".join(words).upper()
-    assert len(memo) <= 8
+@given(texts=st.lists(st.lists(TRICKY | st.characters(max_codepoint=0x17F)).map("".join)))
+def test_any_text_gets_the_ids_that_the_library_gives_it_whole(name, texts):
+    found = tokenizer(name).load()([text.encode() for text in texts])
+    assert found == [pack_ids(ids_of(text, name=name)) for text in texts]
+
+
+@pytest.mark.parametrize("capacity", [4, 100, 10_000])
+def test_the_word_table_is_right_in_any_step_and_when_it_overflows(monkeypatch, capacity):
+    monkeypatch.setattr(word_table, "_STEP_BYTES", 100)
+    alike = [b"a" * length + end for length in range(20, 28) for end in (b"", b"\0", b"b")]
+    texts = [b"", prose(1, 2000).encode(), b" " * 300, b"\n".join(alike * 2), b""]
+    asked = Counter()
+    table = word_table.WordTable(lambda word: asked.update([word]) or word + b"|", capacity)
+    assert table.encode(texts) == [b"".join(word + b"|" for word in t.split()) for t in texts]
+    assert (asked[b"an"] == 1) == (capacity == 10_000)
 
 
 def test_a_piece_takes_the_tightest_window_and_the_fullest_makes_way():
