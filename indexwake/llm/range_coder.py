@@ -6,7 +6,7 @@ weights are learned as well, from how often guesses of the same confidences have
 
 A block is cut into lanes of consecutive ids. Each lane has its own range coder, and all advance
 together, so NumPy codes thousands of ids per step. They share one model, which starts afresh in
-every block and uses only integers, so a block decodes alone and on any machine.
+every block and is exact in its arithmetic, so a block decodes alone and on any machine.
 
 Layout, little-endian: the header (``IWRC``, number of ids u64, largest id + 1 u32, CRC-32 of the
 ids u32), each lane's number of words u16, the lanes' words u32, and the CRC-32 of all that.
@@ -55,33 +55,40 @@ class MixingModel:
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of each id's interval. A guess's weight adds to that of its id."""
         before, own = self._bonus * (self._guesses < ids), self._bonus * (self._guesses == ids)
-        start = self._base * self._cumulative.take(ids) + before[0] + before[1]
-        return start, self._base * self._frequencies.take(ids) + own[0] + own[1]
+        places = ids.astype(np.intp)
+        start = self._base * self._cumulative.take(places) + before[0] + before[1]
+        return start, self._base * self._frequencies.take(places) + own[0] + own[1]
 
     def ids_at(self, targets: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold the targets."""
         if self._id_of_slot is None:
-            self._id_of_slot = np.arange(self._vocabulary, dtype=np.int32).repeat(self._frequencies)
+            ids = np.arange(self._vocabulary, dtype=np.min_scalar_type(self._vocabulary))
+            self._id_of_slot = ids.repeat(self._frequencies)
         into_bonus = targets - self._base * self._cumulative.take(self._guesses)
         is_swapped = self._guesses[1] < self._guesses[0]
         into_bonus[0] -= self._bonus[1] * is_swapped
         into_bonus[1] -= self._bonus[0] * ~is_swapped
         passed = np.minimum(np.maximum(into_bonus, 0), self._bonus)
-        return self._id_of_slot.take((targets - passed[0] - passed[1]) // self._base)
+        # Numbers this small divide exactly enough as doubles, and much faster.
+        slots = (targets - passed[0] - passed[1]) / self._base
+        return self._id_of_slot.take(slots.astype(np.intp))
 
     def learn(self, ids: np.ndarray) -> None:
         """Take in each lane's id. Where lanes share a context, the last of them updates it."""
         hits = self._guesses == ids
-        outcomes = 4 * self._state + hits[0] + 2 * hits[1].view(np.uint8)
+        outcomes = 4 * self._state + hits[0].view(np.int8) + 2 * hits[1].view(np.int8)
         self._outcomes += np.bincount(outcomes, minlength=4 * _STATES).reshape(_STATES, 4)
 
-        confirmed = self._entries + (self._confidence < 3)
-        doubted = np.where(self._confidence > 0, self._entries - 1, ids << 2)
-        self._table.put(self._contexts, np.where(hits, confirmed, doubted))
+        # A hit raises the confidence and a miss lowers it. Below zero, the id becomes the guess.
+        confidence = self._confidence + 2 * hits.view(np.int8) - 1
+        guesses = self._guesses + (confidence < 0) * (ids - self._guesses)
+        confidence += (confidence < 0).view(np.int8) - (confidence > 3).view(np.int8)
+        self._table[self._contexts.ravel()] = (4 * guesses + confidence).ravel()
 
-        pairs = (self._contexts[0] * 0x9E3779B1 + ids * np.int64(0x85EBCA6B)) & _WORD_MASK
+        latest = ids.view(np.uint32)
+        pairs = self._contexts[0].astype(np.uint32) * 0x9E3779B1 + latest * 0x85EBCA6B
         self._contexts[1] = self._vocabulary + (pairs >> (_WORD_BITS - _PAIR_BITS))
-        self._contexts[0] = ids
+        self._contexts[0] = latest
 
         self._uncounted.append(ids)
         self._steps += 1
@@ -92,10 +99,10 @@ class MixingModel:
         self._predict()
 
     def _predict(self) -> None:
-        self._entries = self._table.take(self._contexts)
-        self._guesses, self._confidence = self._entries >> 2, self._entries & 3
-        agree = self._guesses[0] == self._guesses[1]
-        self._state = (8 * self._confidence[0] + 2 * self._confidence[1] + agree).astype(np.intp)
+        entries = self._table.take(self._contexts)
+        self._guesses, self._confidence = entries >> 2, entries.astype(np.int8) & 3
+        agree = (self._guesses[0] == self._guesses[1]).view(np.int8)
+        self._state = 8 * self._confidence[0] + 2 * self._confidence[1] + agree
         weights = self._weights.take(self._state, axis=1)
         self._base = (1 << _WEIGHT_BITS) - weights[0] - weights[1]
         self._bonus = weights << _FREQUENCY_BITS
@@ -133,7 +140,7 @@ def encode_block(ids: np.ndarray) -> bytes:
 
         narrow = np.flatnonzero(span < _FLOOR)
         settled, at = low[narrow], cursor[narrow]
-        words.put(at, settled >> _FLOOR_BITS)
+        words.ravel()[at] = settled >> _FLOOR_BITS
         cursor[narrow] = at + lanes
         low[narrow] = (settled & (_FLOOR - 1)) << _WORD_BITS
         span[narrow] <<= _WORD_BITS
@@ -172,7 +179,7 @@ def decode_block(block: bytes) -> np.ndarray:
     by_step = np.empty((steps, lanes), np.int32)
     for row in by_step:
         unit = span >> _TOTAL_BITS
-        row[:] = model.ids_at((code // unit).astype(np.int32))
+        row[:] = model.ids_at(_quotient(code, unit))
         start, size = model.interval(row)
         code -= unit * start
         span = unit * size
@@ -195,5 +202,12 @@ def _shape(total: int) -> tuple[int, int]:
     return lanes, -(-total // lanes)
 
 
+def _quotient(code: np.ndarray, unit: np.ndarray) -> np.ndarray:
+    """``code // unit``. Dividing doubles is faster than dividing longs, and off by one at most."""
+    estimate = (code / unit).astype(np.int32)
+    rest = code - estimate * unit
+    return estimate + (rest >= unit) - (rest < 0)
+
+
 def _checksum(ids: np.ndarray) -> int:
     return zlib.crc32(np.ascontiguousarray(ids, "<u4"))
