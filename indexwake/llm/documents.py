@@ -47,3 +47,13 @@ def unboxed(rows: DataFrame, text: str | None = None) -> DataFrame:
 def joined_bytes(parts: str) -> str:
     """SQL that concatenates an array of binary values in one go. The casts change no byte."""
     return f"binary(array_join(CAST({parts} AS array<string>), ''))"
+
+
+def let(body: str, **values: str) -> str:
+    """SQL for ``body`` with names bound in turn.
+
+    Within a lambda, a column may be computed or copied anew for every element. These never are.
+    """
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body

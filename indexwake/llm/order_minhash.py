@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from indexwake.functions.sql import quoted, string
-from indexwake.llm.documents import carried
+from indexwake.llm.documents import carried, let
 
 WORDS = r"[^\x20\x09-\x0D]+"
 CHARACTERS = r"(?s)."
@@ -57,7 +57,7 @@ def order_minhash(
         kmer))"""
     origins = ", ".join(f"{entry * 2**64 // entries - 2**63}L" for entry in range(entries))
     firsts = f"transform(array({origins}), origin -> {_count_below('ring', 'origin')})"
-    return _let(
+    return let(
         f"transform({firsts}, smallest -> {_tuple_hash('smallest')})",
         tokens=f"transform({tokens}, token -> xxhash64(token))",
         kmers=f"sort_array({kmers})",
@@ -90,10 +90,3 @@ def _count_below(ordered: str, value: str) -> str:
     """A binary search for the number of elements that are smaller than ``value``."""
     return f"""aggregate(strides, 0, (below, stride) ->
         IF(get({ordered}, below + stride - 1) < ({value}), below + stride, below))"""
-
-
-def _let(body: str, **values: str) -> str:
-    """``body`` with names bound in turn. Unlike a column, each is sure to be computed only once."""
-    for name, value in reversed(values.items()):
-        body = f"transform(array({value}), {name} -> {body})[0]"
-    return body

@@ -24,7 +24,7 @@ from xxhash import xxh3_64_intdigest
 from indexwake.functions.sql import assign, named
 from indexwake.llm.anchoring import SHORTEST_ANCHOR, cut_segments
 from indexwake.llm.batches import BATCH_BYTES, bounded, byte_lengths
-from indexwake.llm.documents import TEXT_BYTES, TEXT_HASH, boxed, joined_bytes
+from indexwake.llm.documents import TEXT_BYTES, TEXT_HASH, boxed, joined_bytes, let
 from indexwake.llm.induced_sorting import permuted_prefixes, suffix_array
 from indexwake.operators.lookup import Lookup, attach, look_up
 from indexwake.scratch import release, scratch_table
@@ -68,11 +68,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 1 <
     spans = f"zip_with(firsts, lasts, (a, z) -> struct(a AS start, z + {min_bytes} AS end))"
     gaps = """zip_with(
         concat(array(0), spans.end), concat(spans.start, array(length(text))),
-        (start, end) -> substring(text, start + 1, end - start))"""
+        (start, end) -> substring(whole, start + 1, end - start))"""
     return (
         look_up(rows, edges, _TEXT_KEY)
         .selectExpr("document", "text", f"coalesce({spans}, array()) AS spans")
-        .selectExpr("document", "spans", f"{joined_bytes(gaps)} AS kept")
+        .selectExpr("document", "spans", f"{joined_bytes(let(gaps, whole='text'))} AS kept")
     )
 
 
@@ -160,11 +160,11 @@ def _with_bytes(places: DataFrame, texts: DataFrame) -> DataFrame:
         .agg(*named(wanted="collect_list(struct(anchor, digest, copies, position, size))"))
     )
     sources = look_up(texts, wanted.select(*_TEXT_KEY), _TEXT_KEY, "left_semi")
-    return attach(sources, wanted, _TEXT_KEY, "inner").selectExpr(
-        """inline(transform(wanted, segment -> struct(
-            segment.anchor, segment.digest, segment.copies, segment.size,
-            substring(text, segment.position + 1, segment.size) AS text)))"""
-    )
+    segments = """transform(wanted, segment -> struct(
+        segment.anchor, segment.digest, segment.copies, segment.size,
+        substring(whole, segment.position + 1, segment.size) AS text))"""
+    joined = attach(sources, wanted, _TEXT_KEY, "inner")
+    return joined.selectExpr(f"inline({let(segments, whole='text')})")
 
 
 def _search(segments: DataFrame, window: int, shard_bytes: int) -> DataFrame:
