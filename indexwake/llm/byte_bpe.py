@@ -36,6 +36,8 @@ class ByteBpe:
 
     There are no special tokens. A null or empty text has no ids, and null or no ids decode to no
     bytes. Bytes that are not UTF-8 are read as U+FFFD. An id outside the vocabulary fails the job.
+    Each row, repeated or not, gives one row from its whole text, and no rows give no rows. Result
+    columns replace kept ones of the same name.
     """
 
     def __init__(self, ranks_file: Location, pre_token: str = PRE_TOKEN):

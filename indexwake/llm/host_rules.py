@@ -55,7 +55,8 @@ def judge_documents(
     not rejected.
 
     Null and empty texts are too short. A document with a null host is judged on its own and counts
-    towards no host. Repeated rows count as often as they occur. No rows give no rows.
+    towards no host. Repeated rows count as often as they occur, long texts are counted whole, and
+    no rows give no rows. A result column replaces a kept one of the same name.
     """
     keep = carried(keep, _HOST_COLUMNS)
     read = map(quoted, dict.fromkeys([*keep, "text"]))

@@ -32,7 +32,8 @@ def deduplicate_lines(
     an ``index`` to use another length, or to reuse one for several thresholds.
 
     A null or empty text is one empty line. Rows with the same id are one document, so repeating a
-    row neither makes its lines common nor removes them; a null id is smaller than all others.
+    row neither makes its lines common nor removes them; a null id is smaller than all others. Texts
+    may have any length, other columns are only carried along, and no rows give no rows.
     """
     index = index or LineIndex.of(docs)
     shards = index.shards.where(f"most_documents >= {min_documents}")

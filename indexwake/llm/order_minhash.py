@@ -28,7 +28,12 @@ _HASH_BITS = 63 - _POSITION_BITS
 def fingerprint_documents(
     docs: DataFrame, keep: Sequence[str] = ("doc_id",), **options
 ) -> DataFrame:
-    """The columns ``keep`` and the :func:`order_minhash` of each text as ``fingerprint``."""
+    """The columns ``keep`` and the :func:`order_minhash` of each text as ``fingerprint``.
+
+    Every row gets one, from its whole text, whatever its id and however often it is repeated. A
+    null text has that of the empty one. An input column of the same name is replaced, and no rows
+    give no rows.
+    """
     kept = map(quoted, carried(keep, ["fingerprint"]))
     return docs.selectExpr(*kept, f"{order_minhash('text', **options)} AS fingerprint")
 

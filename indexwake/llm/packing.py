@@ -90,7 +90,8 @@ def pack_documents(
     Which documents share a sequence depends on how the input is partitioned.
 
     A null or empty text is one piece holding the end id. Repeated rows are each packed, and a null
-    ``doc_id`` is passed on. Other columns are ignored, and no rows give no pieces.
+    ``doc_id`` is passed on. Of equally full windows, the one that has waited longest is taken.
+    Other columns are ignored, and no rows give no pieces.
     """
     if length < 1 or open_windows < 1:
         raise ValueError("The sequence length and the number of open windows must be positive")

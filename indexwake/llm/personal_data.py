@@ -45,7 +45,9 @@ def find_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrapping(
     different kinds may overlap. A discovered identifier is marked wherever it stands on its own.
 
     Null and empty texts have no spans. Repeated rows and repeated values get the same spans but add
-    nothing to a pattern's confidence. Without seeds nothing is discovered.
+    nothing to a pattern's confidence. Without seeds nothing is discovered. Texts of any length are
+    searched whole, ids may be null or shared, and no rows give no rows. Other columns, whatever
+    their names, are only carried along.
     """
     mentions = scratch_table(assign(find_mentions(docs), instance="xxhash64(value)").drop("value"))
     known = score_instances(mentions, settings)

@@ -34,7 +34,10 @@ class RuleEnsemble:
     rules: dict[str, float]
 
     def score(self) -> Column:
-        """The chance of label 1, for rows of ``text_statistics``; empty texts get one too."""
+        """The chance of label 1, for rows of ``text_statistics``.
+
+        It is never null. Null and empty texts score alike, as do repeated ones.
+        """
         terms = [f"IF({rule}, {double(weight)}, 0D)" for rule, weight in self.rules.items()]
         return F.expr(f"1 / (1 + exp(-({' + '.join([double(self.intercept), *terms])})))")
 

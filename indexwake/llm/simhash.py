@@ -52,7 +52,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, distance: int
 
     Fingerprints are linked if they differ in at most ``distance`` bits, and ``component_id`` is the
     smallest id that links lead to, however many it takes. Texts without words, null ones included,
-    have fingerprint zero and are linked like any other. A null id comes after all others.
+    have fingerprint zero and are linked like any other. A null id comes after all others. Long
+    texts count whole, repeated rows each stay, other columns are ignored, and no rows give no rows.
     """
     rows = scratch_table(fingerprint_documents(docs, shingle_words))
     return look_up(rows, _leaders(rows, distance), ["fingerprint"]).selectExpr(
@@ -63,7 +64,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, distance: int
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 2) -> DataFrame:
     """One unchanged row of each of the :func:`near_duplicate_groups`: that with the smallest id.
 
-    If several rows of a group have that id, exactly one of them stays.
+    If several rows of a group have that id, exactly one of them stays. Columns may have any names.
     """
     rows = boxed(docs, "doc_id", "text")
     rows = scratch_table(fingerprint_documents(rows, shingle_words, ["document", "doc_id"]))

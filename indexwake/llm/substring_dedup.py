@@ -42,7 +42,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 1 <
     the maximal removed runs, from ``start`` up to but excluding ``end``; they may cut a character.
 
     Matches never cross documents. Null, empty and short texts lose nothing. A repeated row is a
-    second occurrence of its text, and both rows get the same result.
+    second occurrence of its text, and both rows get the same result. Ids may be null or shared,
+    long texts are searched whole, other columns are only carried along, and no rows give no rows.
     """
     if min_bytes < SHORTEST_ANCHOR:
         raise ValueError(f"Repeats must be at least {SHORTEST_ANCHOR} bytes long")

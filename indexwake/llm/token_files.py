@@ -45,9 +45,10 @@ def write_token_files(
 ) -> None:
     """Write every document's ids to the new ``folder``, in ascending order of ``doc_id``.
 
-    A block holds whole documents and ends once it has ``block_ids`` ids. A null or empty text is
-    stored as the end id alone. Null ids come first, rows that share an id are ordered by a hash of
-    their text, and repeated rows are each stored. No rows give a folder without blocks.
+    A block holds whole documents and ends once it has ``block_ids`` ids. A very long text makes a
+    longer block, and a null or empty one is stored as the end id alone. Null ids come first, rows
+    that share an id are ordered by a hash of their text, and repeated rows are each stored. Other
+    columns are ignored, and no rows give a folder without blocks.
     """
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -45,6 +45,11 @@ def test_stages_return_the_columns_of_odd_documents(spark, odd_corpus, stage):
     "job",
     [
         corpus_pipeline.run,
+        jobs.host_quality_verdicts,
+        jobs.personal_data_spans,
+        jobs.packed_pieces,
+        jobs.simhash_components,
+        jobs.common_line_removal,
         jobs.byte_bpe_round_trip,
         jobs.repeated_substring_removal,
         jobs.quality_scores,
