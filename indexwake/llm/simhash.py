@@ -9,15 +9,16 @@ from xxhash import xxh64_intdigest
 
 from indexwake.functions.sql import named
 from indexwake.llm.batches import map_texts
-from indexwake.llm.documents import boxed, unboxed
+from indexwake.llm.documents import ROW_KEY, TEXT_HASH, boxed, unboxed
 from indexwake.llm.gray_index import hamming_links
 from indexwake.operators.graph import connected_components
-from indexwake.operators.lookup import attach, look_up
+from indexwake.operators.lookup import Lookup, attach, look_up
 from indexwake.scratch import scratch_table
 
 SEED = 42
 
 _SHINGLES_PER_STEP = 1 << 15
+_KEY_COLUMNS = ("doc_id", f"{TEXT_HASH} AS text_hash")
 
 
 def simhash(text: bytes, shingle_words: int) -> int:
@@ -55,7 +56,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, distance: int
     have fingerprint zero and are linked like any other. A null id comes after all others. Long
     texts count whole, repeated rows each stay, other columns are ignored, and no rows give no rows.
     """
-    rows = scratch_table(fingerprint_documents(docs, shingle_words))
+    rows = _stored_fingerprints(docs, shingle_words)
     return look_up(rows, _leaders(rows, distance), ["fingerprint"]).selectExpr(
         "doc_id", "fingerprint", "coalesce(leader_id, doc_id) AS component_id"
     )
@@ -66,29 +67,37 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int
 
     If several rows of a group have that id, exactly one of them stays. Columns may have any names.
     """
-    rows = boxed(docs, "doc_id", "text")
-    rows = scratch_table(fingerprint_documents(rows, shingle_words, ["document", "doc_id"]))
-    leading = look_up(rows, _leaders(rows, distance), ["fingerprint"]).where(
-        "leader_rows IS NULL OR doc_id <=> leader_id AND fingerprint = leader_fingerprint"
+    prints = _stored_fingerprints(docs, shingle_words)
+    leads = "doc_id <=> leader_id AND text_hash = leader_hash"
+    verdicts = look_up(prints, _leaders(prints, distance), ["fingerprint"], "inner").selectExpr(
+        *ROW_KEY, f"IF({leads}, leader_rows, 0) AS tied_rows"
     )
-    tied = (
-        leading.where("leader_rows > 1")
-        .groupBy("fingerprint")
-        .agg(*named(document="min_by(document, md5(string(document)))"))
-    )
-    return unboxed(leading.where("coalesce(leader_rows, 1) = 1")).union(unboxed(tied))
+    rows = boxed(docs, *_KEY_COLUMNS)
+    verdicts = Lookup.of(verdicts.where("tied_rows <> 1").distinct(), ties="sum(tied_rows)")
+    kept = unboxed(verdicts.attach_to(rows, ROW_KEY, "left_anti"))
+    if not verdicts.metrics["ties"]:
+        return kept
+
+    ties = verdicts.narrowed(lambda table: table.where("tied_rows > 1"))
+    tied = ties.attach_to(rows, ROW_KEY, "left_semi").groupBy(*ROW_KEY)
+    return kept.union(unboxed(tied.agg(*named(document="min_by(document, md5(string(document)))"))))
+
+
+def _stored_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+    keyed = docs.selectExpr(*_KEY_COLUMNS, "text")
+    return scratch_table(fingerprint_documents(keyed, shingle_words, ROW_KEY))
 
 
 def _leaders(rows: DataFrame, distance: int) -> DataFrame:
     """For each fingerprint whose group has several rows, which of them leads the group."""
     distinct = scratch_table(
-        rows.groupBy("fingerprint", "doc_id")
+        rows.groupBy("fingerprint", *ROW_KEY)
         .agg(*named(copies="count(*)"))
         .groupBy("fingerprint")
         .agg(
             *named(
                 members="sum(copies)",
-                leader="min(struct(doc_id IS NULL AS is_nameless, doc_id, fingerprint, copies))",
+                leader="min(struct(doc_id IS NULL AS is_nameless, doc_id, text_hash, copies))",
             )
         )
     )
@@ -104,7 +113,7 @@ def _leaders(rows: DataFrame, distance: int) -> DataFrame:
         .selectExpr(
             "component",
             "leader.doc_id AS leader_id",
-            "leader.fingerprint AS leader_fingerprint",
+            "leader.text_hash AS leader_hash",
             "leader.copies AS leader_rows",
         )
     )
