@@ -9,14 +9,18 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from indexwake.functions.sql import quoted
 from indexwake.llm.documents import TEXT_BYTES, carried
 
 BATCH_BYTES = 1 << 20
+TRANSFER_BYTES = 4 << 20
+
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 T = TypeVar("T")
 
@@ -33,20 +37,28 @@ def map_texts(
     ``compute`` gets the UTF-8 bytes of about a megabyte of texts and returns one sequence of values
     for each column of ``schema``. ``text`` is the SQL for those bytes, and must not give null.
     """
+    use_small_transfers(docs.sparkSession)
     added = StructType.fromDDL(schema)
-    types = [to_arrow_type(field.dataType) for field in added]
-    keep = carried(keep, added.names)
-    aliases = [f"_kept{number}" for number in range(len(keep))]
-    source = docs.selectExpr(*map(quoted, keep), text).toDF(*aliases, "text")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text"):
-            results = compute(batch["text"].to_pylist())
-            arrays = [pa.array(values, kind) for values, kind in zip(results, types, strict=True)]
-            yield pa.record_batch([*batch.columns[:-1], *arrays], [*aliases, *added.names])
-
-    fields = [StructField(alias, source.schema[alias].dataType) for alias in aliases]
-    return source.mapInArrow(run, StructType([*fields, *added])).toDF(*keep, *added.names)
+    fields = list(to_arrow_type(added))
+
+    @F.arrow_udf(added)
+    def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in bounded((pa.record_batch([array], ["text"]) for array in arrays), "text"):
+            results = zip(compute(batch["text"].to_pylist()), fields, strict=True)
+            columns = [pa.array(values, field.type) for values, field in results]
+            yield pa.StructArray.from_arrays(columns, fields=fields)
+
+    kept = map(quoted, carried(keep, added.names))
+    return docs.select(*kept, F.inline(F.array(run(F.expr(text)))))
+
+
+def use_small_transfers(spark: SparkSession) -> None:
+    """Have the session send texts to Python in small Arrow batches, unless it has chosen a size.
+
+    By default a batch may have 64 MB, of which the JVM and each worker hold several, off the heap.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, TRANSFER_BYTES)
 
 
 def bounded(

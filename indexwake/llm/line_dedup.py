@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from indexwake.functions.sql import named
 from indexwake.limits import broadcast_bytes, rows_per_task
-from indexwake.llm.batches import BATCH_BYTES, bounded
+from indexwake.llm.batches import TRANSFER_BYTES, bounded
 from indexwake.llm.documents import TEXT, TEXT_BYTES, TEXT_HASH, boxed, unboxed
 from indexwake.llm.line_index import OWNER, HashedLines, LineIndex, Shard, keys_of, line_hashes
 from indexwake.operators.lookup import attach, look_up
@@ -79,7 +79,7 @@ def _probe_in_place(rows: DataFrame, index: LineIndex, min_documents: int) -> Da
     def probe(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         shards = [(row["bucket"], Shard.from_row(row)) for row in stored.value]
         batches = (pa.record_batch(list(pair), ["owner", "text"]) for pair in columns)
-        for batch in bounded(batches, "text", 16 * BATCH_BYTES):
+        for batch in bounded(batches, "text", TRANSFER_BYTES):
             yield surplus_lines(batch, shards)
 
     return rows.withColumn("surplus", probe("owner", F.expr(TEXT_BYTES)))

@@ -17,7 +17,7 @@ from xxhash import xxh3_128_digest
 
 from indexwake.functions.sql import named
 from indexwake.limits import rows_per_task
-from indexwake.llm.batches import bounded
+from indexwake.llm.batches import bounded, use_small_transfers
 from indexwake.llm.documents import TEXT_BYTES
 from indexwake.llm.perfect_hash import PerfectHash
 from indexwake.scratch import measured, scratch_table
@@ -125,6 +125,7 @@ def line_hashes(texts: DataFrame, min_length: int) -> DataFrame:
                 [*others.column_names, "number", "high", "low"],
             )
 
+    use_small_transfers(texts.sparkSession)
     added = texts.drop("text").selectExpr("*", "0 AS number", "0L AS high", "0L AS low")
     return texts.mapInArrow(hash_batches, added.schema)
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from indexwake.functions.sql import named
-from indexwake.llm.batches import bounded
+from indexwake.llm.batches import bounded, use_small_transfers
 from indexwake.llm.documents import TEXT_BYTES, joined_bytes
 from indexwake.llm.tokenization import ID_BYTES, DocumentTokenizer
 from indexwake.scratch import scratch_table
@@ -115,6 +115,7 @@ def pack_documents(
         sequence_ids = count(_MERGED + (key[0].as_py() << _NUMBER_BITS))
         return pa.table(_placed(closed + windows.open, sequence_ids))
 
+    use_small_transfers(docs.sparkSession)
     schema = from_arrow_schema(_PLACED)
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT_BYTES} AS text")
     # Stored, so that closed and leftover windows always come from the same attempt of a task.

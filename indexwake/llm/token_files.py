@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from indexwake.errors import DataQualityError
-from indexwake.llm.batches import bounded
+from indexwake.llm.batches import bounded, use_small_transfers
 from indexwake.llm.documents import TEXT_BYTES
 from indexwake.llm.range_coder import decode_block, encode_block
 from indexwake.llm.tokenization import ID_BYTES, ID_TYPE, DocumentTokenizer
@@ -61,6 +61,7 @@ def write_token_files(
             row = (part, number, len(ids), doc_ids, lengths, encode_block(ids))
             yield pa.record_batch([[value] for value in row], schema=_BLOCKS)
 
+    use_small_transfers(docs.sparkSession)
     order = [F.col("doc_id"), F.xxhash64("text")]
     blocks = (
         docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT_BYTES} AS text")
@@ -76,6 +77,7 @@ def read_token_files(spark: SparkSession, folder: Location) -> DataFrame:
 
     Blocks are decoded independently, and one that fails its checksums fails the job.
     """
+    use_small_transfers(spark)
     reader = spark.read.format("parquet").schema(from_arrow_schema(_BLOCKS))
     blocks = load(reader, literal_path(os.fspath(folder)), "token files")
     starts = (

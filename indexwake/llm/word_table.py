@@ -50,7 +50,7 @@ class WordTable:
 
     def _start_afresh(self, capacity: int) -> None:
         """Entry zero marks a free slot. Its key, all zeros, is no word's."""
-        self._slot_bits = capacity.bit_length() + 1
+        self._slot_bits = (2 * capacity - 1).bit_length()
         self._slots = np.zeros(1 << self._slot_bits, np.int32)
         self._keys = np.zeros(capacity + 1, _KEY)
         self._offsets = np.zeros(capacity + 2, np.int32)
