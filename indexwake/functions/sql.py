@@ -43,11 +43,11 @@ def working_name(base: str, *tables: DataFrame) -> str:
     return name
 
 
-def count_up_to(ordered: str, value: str) -> str:
-    """How many elements of a sorted array without nulls are at most ``value``; a binary search."""
+def count_up_to(ordered: str, field: str, value: str) -> str:
+    """How many structs of an array sorted by ``field`` have at most ``value``; a binary search."""
     bits = f"sequence(int(log2(greatest(array_size({ordered}), 0) + 1)), 0, -1)"
     ahead = "(passed + shiftleft(1, bit))"
-    step = f"IF(get({ordered}, {ahead} - 1) <= {value}, {ahead}, passed)"
+    step = f"IF(get({ordered}, {ahead} - 1).{field} <= {value}, {ahead}, passed)"
     return f"aggregate({bits}, 0, (passed, bit) -> {step})"
 
 

@@ -45,15 +45,17 @@ class Intervals:
             .drop("_slot")
         )
 
-    def candidates(self, points: DataFrame, at: str) -> DataFrame:
+    def candidates(self, points: DataFrame, at: str, will_shuffle: bool = False) -> DataFrame:
         """``points`` without most of those that no interval covers, found without a shuffle.
 
         The intervals' overall range prunes a table that is stored by date. A filter of their days
-        follows, unless they are so many that it would be full and not worth its join.
+        follows where it pays: if the caller or the join ``will_shuffle`` the points, and the
+        intervals are not so many that the filter would be full.
         """
         first, last = (F.lit(end).cast("timestamp_ntz") for end in self._pieces.metrics.values())
         points = points.where(F.col(at).between(first, last))
-        if self._pieces.row_count > _PIECES_PER_WORD * FILTER_WORDS:
+        is_full = self._pieces.row_count > _PIECES_PER_WORD * FILTER_WORDS
+        if is_full or (self._pieces.is_small and not will_shuffle):
             return points
         whole = self._pieces.table.where(f"_period = {_period(self._after)}").drop("_period")
         return DayFilter(whole, self._keys, self._after, self._until).marked(points, at)

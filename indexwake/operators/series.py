@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegralType
 
 from indexwake.functions.dates import day_number
-from indexwake.functions.sql import EARLIER, assign, count_up_to, evaluated_once, named, over
+from indexwake.functions.sql import EARLIER, assign, count_up_to, named, over
 from indexwake.operators.lookup import Lookup
 
 
@@ -47,35 +47,26 @@ def rows_around(
     few days needs, so an anchor joins exactly one, on symbol and page, and never enters a window.
     """
     page_days = 1 + (before + after) // 4
-    on = [symbol, "_page"]
-
-    def page_of(moment: str) -> str:
-        return f"floor({day_number(moment)} / {page_days})"
+    first_day = f"date({time}) - pmod({day_number(time)}, {page_days})"
+    paged = Lookup.of(assign(anchors, _page=f"CAST({first_day} AS timestamp_ntz)"))
+    wanted = paged.table.groupBy(symbol).agg(
+        *named(pages=f"collect_set(struct(_page, _page + INTERVAL {page_days} DAYS AS end))")
+    )
 
-    paged = Lookup.of(assign(anchors, _page=page_of(time)))
-    wanted = paged.table.groupBy(symbol).agg(*named(pages="collect_set(struct(_page))._page"))
     fields = ", ".join(["date", *(c for c in series.columns if c not in ("symbol", "date"))])
-    first = f"greatest({count_up_to('row_pages', 'page - 1')} - {before}, 0)"
-    stop = f"{count_up_to('row_pages', 'page')} + {after}"
+    first = f"greatest({count_up_to('items', 'date', 'page._page')} - {before}, 0)"
+    stop = f"{count_up_to('items', 'date', 'page.end')} + {after}"
     cut = f"""zip_with(pages, transform(pages, page -> {first}), (page, first) -> struct(
-        page AS _page, nvl2(page, slice(items, first + 1, {stop} - first), NULL) AS _items))"""
+        page._page, nvl2(page._page, slice(items, first + 1, {stop} - first), NULL) AS _items))"""
     pages = (
         series.groupBy(*named(**{symbol: "symbol"}))
-        .agg(
-            *named(
-                items=f"sort_array(collect_list(struct({fields})))",
-                row_pages=f"sort_array(collect_list({page_of('date')}))",
-            )
-        )
+        .agg(*named(items=f"sort_array(collect_list(struct({fields})))"))
         # Both sides have one row per symbol. Size estimates know nothing of their arrays.
         .join(wanted.hint("merge"), symbol, "right")
         .selectExpr(symbol, f"inline({cut})")
     )
-    located = (
-        paged.joined_with(pages, on)
-        .selectExpr("*", f"{evaluated_once('_items.date')} AS _dates")
-        .selectExpr("*", f"{count_up_to('_dates', time)} AS _passed")
-    )
+    joined = paged.joined_with(pages, [symbol, "_page"])
+    located = assign(joined, _passed=count_up_to("_items", "date", time))
     return located.selectExpr(
         *anchors.columns,
         f"slice(_items, greatest(_passed - {before}, 0) + 1, least(_passed, {before})) AS earlier",

@@ -20,24 +20,22 @@ def daily_abnormal_returns(
 
 def abnormal_return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each group's mean and cumulative abnormal return around the announcement."""
-    data = MarketData(spark, data_dir)
-    bars = data.event_bars()
-    return event_time.abnormal_return_curve(enrich(data.actions(), bars), bars)
+    actions, bars = MarketData(spark, data_dir).actions_with_bars()
+    return event_time.abnormal_return_curve(enrich(actions, bars), bars)
 
 
 def announcement_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the overnight jump after each announcement, which comes too early to be traded."""
-    data = MarketData(spark, data_dir)
-    return event_time.announcement_gaps(data.actions(), data.event_bars()).select(
+    actions, bars = MarketData(spark, data_dir).actions_with_bars()
+    return event_time.announcement_gaps(actions, bars).select(
         "event_id", "action", "last_close_date", "entry_date", "gap_return", "excess_gap_return"
     )
 
 
 def post_effective_reversal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure whether each stock gives its move back in the ten sessions after the change."""
-    data = MarketData(spark, data_dir)
-    bars = data.event_bars()
-    return event_time.post_effective_reversal(enrich(data.actions(), bars), bars).select(
+    actions, bars = MarketData(spark, data_dir).actions_with_bars()
+    return event_time.post_effective_reversal(enrich(actions, bars), bars).select(
         "event_id", "action", "excess_return", "post_date", "post_excess_return", "reversed"
     )
 
@@ -58,8 +56,8 @@ def net_index_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entry_exit_timing_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each group earns when the entry is delayed or the exit is moved."""
-    data = MarketData(spark, data_dir)
-    return event_time.timing_grid(data.actions(), data.event_bars())
+    actions, bars = MarketData(spark, data_dir).actions_with_bars()
+    return event_time.timing_grid(actions, bars)
 
 
 def window_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +70,5 @@ def window_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def long_short_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow, by calendar date, a hedged book that is long additions and short deletions."""
-    data = MarketData(spark, data_dir)
-    bars = data.event_bars()
-    return positions.long_short_portfolio(enrich(data.actions(), bars, NoHedge()), bars)
+    actions, bars = MarketData(spark, data_dir).actions_with_bars()
+    return positions.long_short_portfolio(enrich(actions, bars, NoHedge()), bars)

@@ -2,12 +2,12 @@
 
 import logging
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from indexwake.analysis.sessions import bars_of_actions
 from indexwake.scratch import checkpoint, new_folder, scratch_table
+from indexwake.session import side_by_side
 from indexwake.sources.bars import first_bars, load_bars
 from indexwake.sources.events import clean_events, to_actions
 from indexwake.sources.files import Location, child, read_parquet
@@ -36,10 +36,6 @@ class MarketData:
 
     def events(self) -> DataFrame:
         """The clean index events."""
-        return self._events
-
-    @cached_property
-    def _events(self) -> DataFrame:
         return clean_events(self.table("index_events"))
 
     def actions(self, *keep: str) -> DataFrame:
@@ -54,10 +50,11 @@ class MarketData:
         """The first bars' prices, cleaned and collapsed once for a job that reads them again."""
         return scratch_table(first_bars(self.bars()).selectExpr(*_PRICE_COLUMNS, *keep))
 
-    def event_bars(self) -> DataFrame:
-        """:meth:`stored_bars` of only the actions' tickers and the benchmark."""
-        needed = bars_of_actions(self.bars(), self.actions())
-        return scratch_table(first_bars(needed).selectExpr(*_PRICE_COLUMNS))
+    def actions_with_bars(self) -> tuple[DataFrame, DataFrame]:
+        """The actions, read once, and :meth:`stored_bars` of their tickers and the benchmark."""
+        actions, bars = side_by_side(self.spark, lambda: checkpoint(self.actions()), self.bars)
+        needed = first_bars(bars_of_actions(bars, actions))
+        return actions, scratch_table(needed.selectExpr(*_PRICE_COLUMNS))
 
     def enriched(self, *keep: str) -> DataFrame:
         """The actions, priced against the default benchmark."""

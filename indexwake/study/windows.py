@@ -38,7 +38,8 @@ def bars_in_windows(windows: DataFrame, bars: DataFrame) -> DataFrame:
     """Each window with its first bars. Most other bars are dropped in the scan, unshuffled."""
     require_columns(bars, ["date", "symbol", "open", "close"], "the daily bars")
     intervals = Intervals(windows, ["symbol"], "ann_date", "eff_date")
-    nearby = intervals.candidates(read_dates(bars, "date"), "date")
+    has_repeats = "bar_rows" not in bars.columns
+    nearby = intervals.candidates(read_dates(bars, "date"), "date", will_shuffle=has_repeats)
     return intervals.join(first_bars(nearby), "date")
 
 

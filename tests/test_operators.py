@@ -50,7 +50,8 @@ def test_intervals_find_each_covered_point_once(spark, monkeypatch, filter_words
     schema = "k string, since timestamp_ntz, until timestamp_ntz"
     rows = table(spark, schema, [*spans, (None, *spans[-1][1:]), ("1", None, None)])
     intervals = Intervals(rows, ["k"], "since", "until")
-    candidates = intervals.candidates(table(spark, "k string, t timestamp_ntz", points), "t")
+    series = table(spark, "k string, t timestamp_ntz", points)
+    candidates = intervals.candidates(series, "t", will_shuffle=True)
 
     expected = [(k, t) for k, lo, hi in spans for key, t in points if key == k and lo < t <= hi]
     assert tuples(intervals.join(candidates, "t"), "k", "t") == sorted(expected)
