@@ -5,7 +5,7 @@ These functions sort the series of all the bars they get, so narrow those with `
 
 from pyspark.sql import DataFrame
 
-from indexwake.analysis.sessions import session_returns, sessions, with_benchmark
+from indexwake.analysis.sessions import sessions, with_benchmark
 from indexwake.functions.numbers import holding_return, relative_change
 from indexwake.functions.sql import assign, named, over
 from indexwake.operators.lookup import Lookup, look_up, lookup_table
@@ -17,14 +17,11 @@ from indexwake.study.windows import WINDOW_KEYS, attach_windows, distinct_window
 
 
 def abnormal_return_curve(
-    enriched: DataFrame,
-    bars: DataFrame,
-    days_before: int = 10,
-    days_after: int = 20,
-    benchmark: str = DEFAULT_BENCHMARK,
+    enriched: DataFrame, returns: DataFrame, days_before: int = 10, days_after: int = 20
 ) -> DataFrame:
     """Mean and cumulative abnormal return per classification and ``day_offset``.
 
+    ``returns`` has every session's ``abnormal_return``, as ``session_returns`` gives it.
     Offset 0 is the stock's first session after the announcement. An action that lacks some offsets
     still counts at the others.
     """
@@ -33,7 +30,7 @@ def abnormal_return_curve(
         .groupBy("classification", "ticker", "ann_date")
         .agg(*named(n="count(*)"))
     )
-    returns = session_returns(bars, benchmark).select("symbol", "date", "abnormal_return")
+    returns = returns.select("symbol", "date", "abnormal_return")
     around = rows_around(announcements, returns, "ticker", "ann_date", days_before, days_after + 1)
     curve = (
         around.selectExpr(

@@ -19,6 +19,7 @@ from indexwake.analysis.inference import signed_rank_tests, unconfounded_summary
 from indexwake.analysis.peers import nearest_peers
 from indexwake.analysis.positions import window_excursions
 from indexwake.analysis.robustness import trailing_outliers
+from indexwake.analysis.sessions import session_returns
 from indexwake.quality.prices import missing_bar_gaps, price_jump_report, stale_price_runs
 from tests.builders import actions_of, at, bars_of, table, tuples
 
@@ -161,7 +162,8 @@ def test_the_curve_averages_each_offset_over_the_actions_that_have_it(spark):
     prices = [*series("A", 100, 110, 132, 99), *series("B", 50, 50, 45)]
     bars = bars_of(spark, *prices, *series("QQQ", 100, 100, 110, 110))
     actions = actions_of(spark, ("A", june(2), june(4)), ("B", june(2), june(4)))
-    curve = abnormal_return_curve(enrich(actions, bars), bars, days_before=5, days_after=1)
+    returns = session_returns(bars)
+    curve = abnormal_return_curve(enrich(actions, bars), returns, days_before=5, days_after=1)
     assert tuples(curve.drop("classification")) == [
         approx((-1, 2, 0.05, 0.05)),
         approx((0, 2, -0.05, 0)),
