@@ -63,9 +63,11 @@ def write_token_files(
 
     use_small_transfers(docs.sparkSession)
     order = [F.col("doc_id"), F.xxhash64("text")]
+    # Equal rows may come in any order, so the partition they came from can split a mass of them.
     blocks = (
         docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT_BYTES} AS text")
-        .repartitionByRange(*order)
+        .withColumn("lane", F.spark_partition_id())
+        .repartitionByRange(*order, "lane")
         .sortWithinPartitions(*order)
         .mapInArrow(compress, from_arrow_schema(_BLOCKS))
     )
