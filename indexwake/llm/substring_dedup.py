@@ -26,7 +26,7 @@ from indexwake.llm.anchoring import SHORTEST_ANCHOR, cut_segments
 from indexwake.llm.batches import TRANSFER_BYTES, bounded, byte_lengths, use_small_transfers
 from indexwake.llm.documents import TEXT_BYTES, TEXT_HASH, boxed, joined_bytes, let
 from indexwake.llm.induced_sorting import permuted_prefixes, suffix_array
-from indexwake.operators.lookup import Lookup, attach, look_up
+from indexwake.operators.lookup import Lookup, look_up
 from indexwake.scratch import release, scratch_table
 
 # A text is known by two numbers: a document by its id and hash, a segment by its anchor and hash.
@@ -50,9 +50,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 1 <
     lengths = (min_bytes // 3, min_bytes * 7 // 8, min_bytes)
     anchor_lengths = sorted({max(length, SHORTEST_ANCHOR) for length in lengths})
 
-    key = ["bigint(doc_id) AS major", f"{TEXT_HASH} AS minor"]
-    rows = boxed(docs, *key, f"{TEXT_BYTES} AS text")
-    runs = _repeated_runs(rows.drop("document"), min_bytes, anchor_lengths, shard_bytes)
+    # Equal texts lose the same bytes, so any number can stand in for a null id.
+    key = ["coalesce(bigint(doc_id), 0) AS major", f"{TEXT_HASH} AS minor"]
+    texts = docs.selectExpr(*key, f"{TEXT_BYTES} AS text")
+    runs = _repeated_runs(texts, min_bytes, anchor_lengths, shard_bytes)
 
     # Runs of windows never overlap, so their first and their last windows sort alike.
     edges = (
@@ -68,12 +69,12 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 1 <
     )
     spans = f"zip_with(firsts, lasts, (a, z) -> struct(a AS start, z + {min_bytes} AS end))"
     gaps = """zip_with(
-        concat(array(0), spans.end), concat(spans.start, array(length(text))),
+        concat(array(0), spans.end), concat(spans.start, array(length(whole))),
         (start, end) -> substring(whole, start + 1, end - start))"""
     return (
-        look_up(rows, edges, _TEXT_KEY)
-        .selectExpr("document", "text", f"coalesce({spans}, array()) AS spans")
-        .selectExpr("document", "spans", f"{joined_bytes(let(gaps, whole='text'))} AS kept")
+        look_up(boxed(docs, *key), edges, _TEXT_KEY)
+        .selectExpr("document", "document.text", f"coalesce({spans}, array()) AS spans")
+        .selectExpr("document", "spans", f"{joined_bytes(let(gaps, whole=TEXT_BYTES))} AS kept")
     )
 
 
@@ -161,11 +162,14 @@ def _with_bytes(places: DataFrame, texts: DataFrame) -> DataFrame:
         .groupBy(*_TEXT_KEY)
         .agg(*named(wanted="collect_list(struct(anchor, digest, copies, position, size))"))
     )
-    sources = look_up(texts, wanted.select(*_TEXT_KEY), _TEXT_KEY, "left_semi")
+    sources = Lookup.of(wanted.select(*_TEXT_KEY))
+    if sources.is_small:
+        texts = sources.attach_to(texts, _TEXT_KEY, "left_semi")
     segments = """transform(wanted, segment -> struct(
         segment.anchor, segment.digest, segment.copies, segment.size,
         substring(whole, segment.position + 1, segment.size) AS text))"""
-    joined = attach(sources, wanted, _TEXT_KEY, "inner")
+    # Copies of a row collapse before the shuffle, and the join reuses its partitions and order.
+    joined = texts.dropDuplicates(_TEXT_KEY).join(wanted.hint("merge"), _TEXT_KEY)
     return joined.selectExpr(f"inline({let(segments, whole='text')})")
 
 
@@ -176,8 +180,7 @@ def _search(segments: DataFrame, window: int, shard_bytes: int) -> DataFrame:
         rows = (row for part in bounded(batches, "text") for row in zip(*part.to_pydict().values()))
         shard, size = [], 0
         for _, group in groupby(rows, itemgetter(0)):
-            # A repeated row delivers its segments once more.
-            members = dict.fromkeys(group)
+            members = list(group)
             shard += members
             size += sum(len(text) for *_, text in members)
             if size >= shard_bytes:
