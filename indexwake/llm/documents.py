@@ -26,9 +26,13 @@ def carried(keep: Sequence[str], results: Iterable[str]) -> list[str]:
     return [name for name in dict.fromkeys(keep) if name.lower() not in taken]
 
 
-def boxed(docs: DataFrame, *visible: str) -> DataFrame:
-    """Each row as one struct ``document``, where no name can clash, beside the columns to read."""
-    return docs.selectExpr("struct(*) AS document", *visible)
+def boxed(docs: DataFrame, *visible: str, keep: Sequence[str] | None = None) -> DataFrame:
+    """Each row as one struct ``document``, where no name can clash, beside the columns to read.
+
+    A shuffle moves the whole struct, whatever is read from it later. ``keep`` narrows it.
+    """
+    fields = "*" if keep is None else ", ".join(map(quoted, keep))
+    return docs.selectExpr(f"struct({fields}) AS document", *visible)
 
 
 def unboxed(rows: DataFrame, text: str | None = None) -> DataFrame:

@@ -56,7 +56,7 @@ def personal_data_spans(spark: SparkSession, data_dir: Location) -> DataFrame:
         return f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}"
 
     seeds = f"filter(spans, span -> span.kind <> '{CANDIDATE}')"
-    return find_personal_data(read_table(spark, data_dir)).selectExpr(
+    return find_personal_data(read_table(spark, data_dir), keep=["doc_id"]).selectExpr(
         "document.doc_id",
         *map(counted, SEED_KINDS),
         f"sha2({listed(seeds)}, 256) AS base_sha256",

@@ -6,6 +6,7 @@ over which confidence is passed back and forth; values that confident patterns s
 as identifiers too, and may vouch for further patterns. It all runs as Spark SQL.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -37,8 +38,10 @@ class Bootstrapping:
     generations: int = 3
 
 
-def find_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrapping()) -> DataFrame:
-    """Each input row as ``document``, with the array of its ``spans``.
+def find_personal_data(
+    docs: DataFrame, settings: Bootstrapping = Bootstrapping(), keep: Sequence[str] | None = None
+) -> DataFrame:
+    """Each input row, or its columns to ``keep``, as ``document``, with the array of its ``spans``.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and ``covered``, the
     furthest end of the spans before it. Spans are ordered by start, then as in ``KINDS``; seeds of
@@ -47,7 +50,7 @@ def find_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrapping(
     Null and empty texts have no spans. Repeated rows and repeated values get the same spans but add
     nothing to a pattern's confidence. Without seeds nothing is discovered. Texts of any length are
     searched whole, ids may be null or shared, and no rows give no rows. Other columns, whatever
-    their names, are only carried along.
+    their names, are only carried along. No text is shuffled unless it is kept.
     """
     mentions = scratch_table(assign(find_mentions(docs), instance="xxhash64(value)").drop("value"))
     known = score_instances(mentions, settings)
@@ -65,7 +68,7 @@ def find_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrapping(
         .groupBy(*ROW_KEY)
         .agg(*named(spans=f"sort_array(collect_list({span})).span"))
     )
-    rows = boxed(docs, "doc_id", f"{TEXT_HASH} AS text_hash")
+    rows = boxed(docs, "doc_id", f"{TEXT_HASH} AS text_hash", keep=keep)
     return look_up(rows, spans, ROW_KEY).selectExpr("document", "nvl(spans, array()) AS spans")
 
 
