@@ -115,4 +115,8 @@ def _probe_at_shards(rows: DataFrame, index: LineIndex, min_documents: int) -> D
         .groupBy(*key)
         .agg(*named(surplus="collect_set(number)"))
     )
-    return look_up(rows, found, key).withColumn("surplus", F.expr("coalesce(surplus, array())"))
+    return (
+        look_up(rows.drop("text"), found, key)
+        .select("document", "document.text", "surplus")
+        .selectExpr("document", f"{TEXT} AS text", "coalesce(surplus, array()) AS surplus")
+    )
