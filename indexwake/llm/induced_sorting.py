@@ -6,6 +6,7 @@ A text here is an array of integer symbols that ends in its only zero.
 import numpy as np
 
 _PENDING = -1
+_SHORT_STRETCH = 64
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -73,12 +74,21 @@ def _scan(order: np.ndarray, heads: np.ndarray, symbol_before: np.ndarray) -> No
     """Pass over ``order``, putting the suffix before each one at the head of its bucket.
 
     No slot up to the next pending one can change any more, so each such stretch is taken at once.
+    Where stretches are too short to repay the array calls, slots are taken one by one.
     """
+    slots, next_slot, symbol_at = map(memoryview, (order, heads, symbol_before))
     at, ready = 0, 0
     while at < len(order):
         ahead = order[at : at + 2 * ready + 1024]
         first_gap = ahead.argmin()
         ready = first_gap if ahead[first_gap] == _PENDING else len(ahead)
+        if ready < _SHORT_STRETCH:
+            for suffix in slots[at : at + _SHORT_STRETCH]:
+                if symbol := symbol_at[suffix]:
+                    slots[next_slot[symbol]] = suffix - 1
+                    next_slot[symbol] += 1
+            at += _SHORT_STRETCH
+            continue
         at += ready
 
         symbols = symbol_before.take(ahead[:ready])
