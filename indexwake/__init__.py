@@ -12,9 +12,10 @@ from pyspark import cloudpickle
 
 from indexwake.errors import DataQualityError
 from indexwake.session import build_session
-from indexwake.sources.bars import clean_bars, first_bars, load_bars
+from indexwake.sources.bar_store import CleanBarStore
+from indexwake.sources.bars import clean_bars, first_bars, mark_clean
 from indexwake.sources.events import clean_events, to_actions
-from indexwake.sources.loader import EventLoader
+from indexwake.sources.loader import EventLoader, load_bars
 from indexwake.study.classification import classify
 from indexwake.study.enrichment import enrich
 from indexwake.study.hedges import (
@@ -32,6 +33,7 @@ from indexwake.study.summary import group_summary, read_summary
 
 __all__ = [
     "BenchmarkHedge",
+    "CleanBarStore",
     "CustomHedge",
     "DataQualityError",
     "EventLoader",
@@ -52,6 +54,7 @@ __all__ = [
     "group_summary",
     "hedge_by_name",
     "load_bars",
+    "mark_clean",
     "read_summary",
     "score_outliers",
     "summarize",

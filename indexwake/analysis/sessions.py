@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from indexwake.functions.numbers import relative_change
 from indexwake.functions.sql import named
-from indexwake.operators.lookup import look_up, lookup_table
+from indexwake.operators.lookup import lookup_table
 from indexwake.operators.series import along_series
+from indexwake.sources.bar_cells import of_listed_symbols, of_symbols
 from indexwake.sources.bars import first_bars
 from indexwake.study.hedges import DEFAULT_BENCHMARK
 
@@ -19,7 +20,7 @@ def bars_of_actions(
 ) -> DataFrame:
     """The bars of the benchmark and the actions' tickers. Apply it before any shuffle or sort."""
     wanted = F.explode(F.array("ticker", F.lit(benchmark))).alias("symbol")
-    return look_up(bars, actions.select(wanted).distinct(), ["symbol"], "left_semi")
+    return of_listed_symbols(bars, actions.select(wanted).distinct())
 
 
 def sessions(bars: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def sessions(bars: DataFrame) -> DataFrame:
 def with_benchmark(series: DataFrame, benchmark: str, *columns: str, on: str = "date") -> DataFrame:
     """Append the benchmark's ``columns`` at exactly each row's date, as ``benchmark_<name>``."""
     renamed = [f"{name} AS benchmark_{name}" for name in columns]
-    calendar = series.where(F.col("symbol") == benchmark).selectExpr(on, *renamed)
+    calendar = of_symbols(series, [benchmark]).selectExpr(on, *renamed)
     return series.join(lookup_table(calendar), on, "left")
 
 

@@ -9,6 +9,8 @@ from indexwake.errors import DataQualityError
 from indexwake.functions.dates import DATE_FORMATS
 from indexwake.plans.catalog import all_jobs
 from indexwake.session import build_session
+from indexwake.sources.bar_store import CleanBarStore
+from indexwake.sources.bars import read_raw_bars
 from indexwake.sources.files import write_parquet
 from indexwake.study.hedges import DEFAULT_BENCHMARK, HEDGE_NAMES
 from indexwake.study.outliers import DEFAULT_THRESHOLD
@@ -50,6 +52,18 @@ def _study(options: argparse.Namespace) -> None:
     shown.show(SHOWN_ROWS, truncate=False)
 
 
+def _store(options: argparse.Namespace) -> None:
+    spark = build_session(options.master)
+    store, raw = CleanBarStore(spark, options.folder), read_raw_bars(spark, options.bars)
+    date_formats = (*DATE_FORMATS, *options.date_format)
+    if options.add:
+        store.add(raw, options.add, date_formats=date_formats)
+    else:
+        store.build(raw, date_formats=date_formats, buckets=options.buckets)
+    for folder in store.unused_folders():
+        log.info("The store no longer uses %s", folder)
+
+
 def _run(options: argparse.Namespace) -> None:
     job = all_jobs()[options.job]
     writes = "output_dir" in inspect.signature(job).parameters
@@ -74,20 +88,30 @@ def _parser() -> argparse.ArgumentParser:
     study = commands.add_parser("study", help="run the study on events and daily bars")
     study.set_defaults(command=_study)
     study.add_argument("--events", required=True, help="xlsx files, or a Parquet table")
-    study.add_argument("--bars", required=True, help="daily bars in Parquet")
+    study.add_argument("--bars", required=True, help="daily bars in Parquet, or a bar store")
     study.add_argument("--output-dir", help="where to write the actions and the summary as CSV")
     study.add_argument(
         "--sheet", default="0", help="a position from 0, or a name; =2024 is a name of digits"
     )
     study.add_argument("--keep", action="append", default=[], help="a further column of the events")
-    study.add_argument(
-        "--date-format", action="append", default=[], help="a further form, such as M/d/yyyy"
-    )
     study.add_argument("--hedge", default=HEDGE_NAMES[0], choices=HEDGE_NAMES)
     study.add_argument("--hedge-symbol", default=DEFAULT_BENCHMARK)
     study.add_argument("--outlier-threshold", default=DEFAULT_THRESHOLD, type=float)
     study.add_argument("--no-summary", action="store_true", help="only flag; write nothing")
 
+    store = commands.add_parser("store", help="clean daily bars into a lasting store")
+    store.set_defaults(command=_store)
+    store.add_argument("folder", help="the store to build, replace or add to")
+    store.add_argument("--bars", required=True, help="daily bars in Parquet")
+    change = store.add_mutually_exclusive_group()
+    change.add_argument("--add", metavar="NAME", help="add the bars as the delivery of this name")
+    change.add_argument("--buckets", type=int, help="buckets of symbols, if not chosen by size")
+
+    for command in (study, store):
+        command.add_argument(
+            "--date-format", action="append", default=[], help="a further form, such as M/d/yyyy"
+        )
+
     run = commands.add_parser("run", help="run a ready-made job on a folder of tables")
     run.set_defaults(command=_run)
     run.add_argument("job", choices=all_jobs(), metavar="job")

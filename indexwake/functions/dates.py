@@ -75,6 +75,11 @@ def month_number(moment: str) -> str:
     return f"(12 * year({moment}) + month({moment}))"
 
 
+def year_month(moment: str) -> str:
+    """The year times 100 plus the number of the month, such as 202006."""
+    return f"(100 * year({moment}) + month({moment}))"
+
+
 def weekdays_spanned(first: str, last: str) -> str:
     """The number of Mondays to Fridays from the day of ``first`` to that of ``last``, inclusive."""
 

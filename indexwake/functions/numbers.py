@@ -22,20 +22,20 @@ def win_rate(value: str) -> str:
     return f"avg(double({value} > 0))"
 
 
-def varies(value: str) -> str:
+def varies(value: str, window: str = "") -> str:
     """Aggregate: whether there are at least two distinct values."""
-    return f"(min({value}) < max({value}))"
+    return f"(min({value}) {window} < max({value}) {window})"
 
 
-def sample_std(value: str) -> str:
+def sample_std(value: str, window: str = "") -> str:
     """Aggregate: the sample standard deviation; null for one value, exactly 0 for equal ones.
 
     Merging partial results can leave a tiny spread among equal values, which would blow up
-    every score that is divided by it.
+    every score that is divided by it. With an ``OVER`` clause as ``window``, it is taken over that.
     """
     return (
-        f"CASE WHEN {varies(value)} THEN stddev_samp({value}) "
-        f"WHEN count({value}) > 1 THEN 0D END"
+        f"CASE WHEN {varies(value, window)} THEN stddev_samp({value}) {window} "
+        f"WHEN count({value}) {window} > 1 THEN 0D END"
     )
 
 

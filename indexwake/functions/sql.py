@@ -1,6 +1,6 @@
 """Glue between SQL expressions and the DataFrame API."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +34,14 @@ def assign(table: DataFrame, /, **expressions: str) -> DataFrame:
     return table.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
+def annotated(table: DataFrame, names: Collection[str], notes: Mapping[str, object]) -> DataFrame:
+    """Add to the metadata of the named columns. Parquet keeps it; computing a column drops it."""
+    columns = {field.name: F.col(quoted(field.name)) for field in table.schema}
+    for name in columns.keys() & names:
+        columns[name] = columns[name].alias(name, metadata={**table.schema[name].metadata, **notes})
+    return table.select(*columns.values())
+
+
 def working_name(base: str, *tables: DataFrame) -> str:
     """A name for a temporary column that none of the tables has, in any case."""
     taken = {name.lower() for table in tables for name in table.columns}

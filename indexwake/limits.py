@@ -3,7 +3,7 @@
 They decide how a result is computed, never what it is.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 BROADCAST_BYTES = "spark.indexwake.broadcastBytes"
 ROWS_PER_TASK = "spark.indexwake.rowsPerTask"
@@ -20,6 +20,14 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "100000"))
 
 
+def unsplit(table: DataFrame, row_count: int) -> DataFrame:
+    """A stored table in one partition if its counted rows fit one task, and else as it is.
+
+    Grouping or sorting one partition takes no shuffle, and so no job of its own.
+    """
+    return table.coalesce(1) if row_count <= rows_per_task(table.sparkSession) else table
+
+
 def batch_bytes(spark: SparkSession) -> int:
     """The size of the files that one micro-batch takes from a stored table, at most."""
     return int(spark.conf.get(BATCH_BYTES, str(16 * 1024**3)))

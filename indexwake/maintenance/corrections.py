@@ -6,6 +6,7 @@ from indexwake.functions.sql import assign, named
 from indexwake.operators.day_filter import DayFilter
 from indexwake.operators.lookup import attach
 from indexwake.scratch import scratch_table
+from indexwake.sources.bar_store import CleanBarStore
 from indexwake.sources.bars import first_bars
 from indexwake.sources.files import Location
 from indexwake.sources.tables import KeyedTable
@@ -34,6 +35,18 @@ def corrected_bars(bars: DataFrame, corrections: DataFrame) -> DataFrame:
     return _standing(untouched.unionByName(versions))
 
 
+def add_new_days(store: CleanBarStore, corrections: DataFrame) -> None:
+    """Add the feed's current bars that are dated after all that the store has loaded.
+
+    Stored bars are not restated. A second call finds no later day, and so changes nothing.
+    """
+    state = store.manifest()
+    if last_date := state.report.last_bar_date:
+        corrections = corrections.where(f"date > timestamp_ntz'{last_date}'")
+    new_days = current_versions(corrections).where("NOT is_cancel")
+    store.add(new_days, delivery=f"new days {len(state.deliveries) + 1}, after {last_date}")
+
+
 class BarStore:
     """A stored table with one bar per symbol and date, into which corrections are merged.
 

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indexwake.functions.dates import day_number
+from indexwake.limits import unsplit
 from indexwake.operators.calendar_ring import explode_periods, period_of, place_on_ring
 from indexwake.operators.day_filter import FILTER_WORDS, DayFilter
-from indexwake.operators.lookup import Lookup
+from indexwake.operators.lookup import Lookup, attach
 
 SLOT_DAYS = 16
 
@@ -24,41 +25,53 @@ class Intervals:
     join key. A point has one slot and an interval those it touches, so no pair comes twice, a hot
     key spreads over many tasks, and a short interval meets only a few points. The intervals are
     broadcast if they measure small; otherwise a key and slot that too many share is salted.
+
+    Attributes:
+        rows: The intervals that do not end before they start, computed once.
+        count: How many those are.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], after: str, until: str):
-        self._keys, self._after, self._until = keys, after, until
-        self._pieces = Lookup.of(
+        self.keys, self.after, self.until = keys, after, until
+        is_first_piece = f"_period = {_period(after)}"
+        pieces = Lookup.of(
             explode_periods(rows, after, until, SLOT_DAYS),
+            count=f"count_if({is_first_piece})",
             first=f"string(min({after}))",
             last=f"string(max({until}))",
         )
+        self.count, *self._ends = pieces.metrics.values()
+        self.rows = unsplit(pieces.table, pieces.row_count).where(is_first_piece).drop("_period")
+        slotted = pieces.table.selectExpr("* EXCEPT (_period)", _slot("_period"))
+        self._pieces, self._on = replace(pieces, table=slotted), [*keys, "_slot"]
 
     def join(self, points: DataFrame, at: str) -> DataFrame:
         """Pair each interval with the points of its key whose time ``at`` it covers."""
-        on = [*self._keys, "_slot"]
-        slotted = self._pieces.table.selectExpr("* EXCEPT (_period)", _slot("_period"))
-        return (
-            replace(self._pieces, table=slotted)
-            .joined_with(points.selectExpr("*", _slot(_period(at))).dropna(subset=on), on)
-            .where(f"{self._after} < {at} AND {at} <= {self._until}")
-            .drop("_slot")
-        )
+        paired = self._pieces.joined_with(self._slotted(points, at), self._on)
+        return paired.where(self._covers(at)).drop("_slot")
 
     def candidates(self, points: DataFrame, at: str, will_shuffle: bool = False) -> DataFrame:
         """``points`` without most of those that no interval covers, found without a shuffle.
 
-        The intervals' overall range prunes a table that is stored by date. A filter of their days
-        follows where it pays: if the caller or the join ``will_shuffle`` the points, and the
-        intervals are not so many that the filter would be full.
+        Every point is still read. Those outside the intervals' overall range go first. The others
+        are thinned if the caller or the join ``will_shuffle`` them: by the intervals themselves
+        where the join broadcasts them anyway, and else by a filter of their days, unless they are
+        so many that it would be full.
         """
-        first, last = (F.lit(end).cast("timestamp_ntz") for end in self._pieces.metrics.values())
+        first, last = (F.lit(end).cast("timestamp_ntz") for end in self._ends)
         points = points.where(F.col(at).between(first, last))
-        is_full = self._pieces.row_count > _PIECES_PER_WORD * FILTER_WORDS
-        if is_full or (self._pieces.is_small and not will_shuffle):
+        if self._pieces.is_small and will_shuffle:
+            slotted, pieces = self._slotted(points, at), F.broadcast(self._pieces.table)
+            return attach(slotted, pieces, self._on, "left_semi", self._covers(at)).drop("_slot")
+        if self._pieces.is_small or self._pieces.row_count > _PIECES_PER_WORD * FILTER_WORDS:
             return points
-        whole = self._pieces.table.where(f"_period = {_period(self._after)}").drop("_period")
-        return DayFilter(whole, self._keys, self._after, self._until).marked(points, at)
+        return DayFilter(self.rows, self.keys, self.after, self.until).marked(points, at)
+
+    def _slotted(self, points: DataFrame, at: str) -> DataFrame:
+        return points.selectExpr("*", _slot(_period(at))).dropna(subset=self._on)
+
+    def _covers(self, at: str) -> str:
+        return f"{self.after} < {at} AND {at} <= {self.until}"
 
 
 def _period(moment: str) -> str:

@@ -3,11 +3,10 @@
 They hold for every row that is needed and may hold for others, so a join has to follow.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from indexwake.functions.dates import month_number
 from indexwake.functions.sql import named
 
 MOST_RANGES = 64
@@ -23,8 +22,13 @@ def covering_ranges(rows: DataFrame, low: str, high: str, width: int = 1) -> lis
         .groupBy(*named(cell=f"pmod({low} DIV {width}, {MOST_RANGES})"))
         .agg(*named(start=f"min({low})", end=f"max({high})"))
     )
+    return merged_ranges(cells.drop("cell").collect())
+
+
+def merged_ranges(pieces: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Inclusive ranges of integers in order, with those that overlap or adjoin made into one."""
     ranges = []
-    for start, end in sorted(cells.drop("cell").collect()):
+    for start, end in sorted(pieces):
         if ranges and start <= ranges[-1][1] + 1:
             ranges[-1] = (ranges[-1][0], max(ranges[-1][1], end))
         else:
@@ -36,8 +40,3 @@ def in_ranges(column: str, ranges: Sequence[tuple[int, int]], until: str | None
     """Whether ``column``, or any value from there ``until`` another, lies in one of the ranges."""
     tests = [f"{column} <= {end} AND {until or column} >= {start}" for start, end in ranges]
     return " OR ".join(tests) or "false"
-
-
-def in_months_of(spans: DataFrame, start: str, end: str) -> str:
-    """Whether a row's ``month`` number is one that the spans of time touch."""
-    return in_ranges("month", covering_ranges(spans, month_number(start), month_number(end)))

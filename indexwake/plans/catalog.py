@@ -14,6 +14,7 @@ from indexwake.plans import (
     pricing,
     quality,
     statistics,
+    storage,
     studies,
     updates,
 )
@@ -21,6 +22,7 @@ from indexwake.plans import (
 JOB_MODULES = (
     studies,
     loading,
+    storage,
     pricing,
     statistics,
     event_time,

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from indexwake.analysis import event_time, flows, positions, sessions
 from indexwake.plans.market_data import MarketData, output_folder
-from indexwake.scratch import checkpoint
 from indexwake.session import side_by_side
 from indexwake.sources.files import write_parquet
 from indexwake.study.enrichment import enrich
@@ -21,17 +20,10 @@ def daily_abnormal_returns(
 
 
 def abnormal_return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each group's mean and cumulative abnormal return around the announcement.
-
-    No copy of the bars is stored: pricing needs only those in the windows, and the benchmark's
-    calendar only its own, so both thin them in the scan.
-    """
-    data = MarketData(spark, data_dir)
-    actions, bars = side_by_side(spark, lambda: checkpoint(data.actions()), data.bars)
+    """Trace each group's mean and cumulative abnormal return around the announcement."""
+    actions, bars = MarketData(spark, data_dir).actions_with_bars()
     enriched, returns = side_by_side(
-        spark,
-        lambda: enrich(actions, bars),
-        lambda: sessions.session_returns(sessions.bars_of_actions(bars, actions)),
+        spark, lambda: enrich(actions, bars), lambda: sessions.session_returns(bars)
     )
     return event_time.abnormal_return_curve(enriched, returns)
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from indexwake.plans.market_data import MarketData, output_folder
-from indexwake.sources.bars import clean_bars, read_raw_bars, report_bars
+from indexwake.sources.bar_reports import report_bars
+from indexwake.sources.bars import clean_bars
 from indexwake.sources.feeds import CORRECTION_COLUMN_MAP
 from indexwake.sources.loader import EventLoader
 from indexwake.sources.workbooks import EXTRA_COLUMNS, scan_workbooks
@@ -19,7 +20,7 @@ def events_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bars_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the daily bars with clean names, dates, symbols and prices, and log their extent."""
-    raw = read_raw_bars(spark, MarketData(spark, data_dir).path("daily_bars"))
+    raw = MarketData(spark, data_dir).raw_bars()
     bars = clean_bars(raw)
     report_bars(raw)
     return bars

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from indexwake.analysis.sessions import bars_of_actions
 from indexwake.scratch import checkpoint, new_folder, scratch_table
 from indexwake.session import side_by_side
-from indexwake.sources.bars import first_bars, load_bars
+from indexwake.sources.bar_cells import bucket_count
+from indexwake.sources.bar_store import CleanBarStore
+from indexwake.sources.bars import clean_bars, first_bars, read_raw_bars
 from indexwake.sources.events import clean_events, to_actions
 from indexwake.sources.files import Location, child, read_parquet
 from indexwake.study.classification import classify
@@ -16,12 +18,17 @@ from indexwake.study.enrichment import enrich
 
 log = logging.getLogger(__name__)
 
+BAR_STORE = "bar_store"
+
 _PRICE_COLUMNS = ("symbol", "date", "open", "close", "bar_rows")
 
 
 @dataclass(frozen=True)
 class MarketData:
-    """The tables ``<folder>/<name>.parquet``, each a Parquet file or a folder of them."""
+    """The tables ``<folder>/<name>.parquet``, each a Parquet file or a folder of them.
+
+    Once a store has been built in ``<folder>/bar_store``, prices come from there.
+    """
 
     spark: SparkSession
     folder: Location
@@ -42,19 +49,27 @@ class MarketData:
         """The classified stock actions, with their ``event_id`` and the event columns to keep."""
         return classify(to_actions(self.events(), ["event_id", *keep]))
 
+    def raw_bars(self) -> DataFrame:
+        """The daily bars as they were landed."""
+        return read_raw_bars(self.spark, self.path("daily_bars"))
+
+    def delivered_bars(self) -> DataFrame:
+        """Every clean daily bar, repeats and blank symbols included."""
+        return clean_bars(self.raw_bars())
+
     def bars(self) -> DataFrame:
-        """The clean daily bars."""
-        return load_bars(self.spark, self.path("daily_bars"))
+        """The bars to take prices from: those of the store, or else the delivered ones."""
+        store = CleanBarStore(self.spark, child(self.folder, BAR_STORE))
+        return store.bars() if store.exists() else self.delivered_bars()
 
     def stored_bars(self, *keep: str) -> DataFrame:
         """The first bars' prices, cleaned and collapsed once for a job that reads them again."""
-        return scratch_table(first_bars(self.bars()).selectExpr(*_PRICE_COLUMNS, *keep))
+        return _rereadable(self.bars(), *keep)
 
     def actions_with_bars(self) -> tuple[DataFrame, DataFrame]:
         """The actions, read once, and :meth:`stored_bars` of their tickers and the benchmark."""
         actions, bars = side_by_side(self.spark, lambda: checkpoint(self.actions()), self.bars)
-        needed = first_bars(bars_of_actions(bars, actions))
-        return actions, scratch_table(needed.selectExpr(*_PRICE_COLUMNS))
+        return actions, _rereadable(bars_of_actions(bars, actions))
 
     def enriched(self, *keep: str) -> DataFrame:
         """The actions, priced against the default benchmark."""
@@ -71,3 +86,9 @@ def output_folder(spark: SparkSession, output_dir: Location | None, job: str) ->
         output_dir = new_folder(spark, job)
         log.info("Writing to %s", output_dir)
     return output_dir
+
+
+def _rereadable(bars: DataFrame, *keep: str) -> DataFrame:
+    if bucket_count(bars):
+        return bars.select(*_PRICE_COLUMNS, *keep, "stored_in")
+    return scratch_table(first_bars(bars).select(*_PRICE_COLUMNS, *keep))

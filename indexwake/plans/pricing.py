@@ -14,7 +14,7 @@ _RETURNS = ("stock_return", "hedge_return", "excess_return")
 
 def events_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every action its entry, exit, holding period and returns, hedged with the benchmark."""
-    return checkpoint_and_report(MarketData(spark, data_dir).enriched())
+    return checkpoint_and_report(MarketData(spark, data_dir).enriched()).actions
 
 
 def asof_entry_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,19 +13,19 @@ from indexwake.study import classification
 def input_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both inputs as a dry run, and report their sizes and date ranges."""
     data = MarketData(spark, data_dir)
-    return profiles.input_profile(data.events(), data.bars())
+    return profiles.input_profile(data.events(), data.delivered_bars())
 
 
 def input_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first ten actions, five bars and twenty symbols, in input order."""
     data = MarketData(spark, data_dir)
-    return profiles.input_preview(data.actions(), data.bars())
+    return profiles.input_preview(data.actions(), data.delivered_bars())
 
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the distinct event tickers, raw event types and bar symbols, in sorted order."""
     data = MarketData(spark, data_dir)
-    return profiles.distinct_values(data.table("index_events"), data.bars())
+    return profiles.distinct_values(data.table("index_events"), data.delivered_bars())
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def approx_top_tickers(spark: SparkSession, data_dir: str, count: int = 20) -> D
 
 def approx_bar_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the number of symbols and the typical volume per month, in one scan."""
-    return profiles.approx_bar_profile(MarketData(spark, data_dir).bars())
+    return profiles.approx_bar_profile(MarketData(spark, data_dir).delivered_bars())
 
 
 def workbook_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,12 +89,12 @@ def unenriched_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def bad_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List missing, zero and negative prices, and how many results each one reaches."""
     data = MarketData(spark, data_dir)
-    return prices.bad_price_report(data.bars(), data.actions())
+    return prices.bad_price_report(data.delivered_bars(), data.actions())
 
 
 def duplicate_bars_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the bars delivered more than once, the copy that is used, and whether they disagree."""
-    return prices.duplicate_bars_report(MarketData(spark, data_dir).bars())
+    return prices.duplicate_bars_report(MarketData(spark, data_dir).delivered_bars())
 
 
 def missing_bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
-"""Daily price bars: loading, cleaning, and reducing repeats to one bar per symbol and date."""
+"""Daily price bars: reading, cleaning, and reducing repeats to one bar per symbol and date."""
 
-import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -9,11 +8,9 @@ from pyspark.sql.types import IntegralType
 from indexwake.errors import DataQualityError, require_columns
 from indexwake.functions.dates import DATE_FORMATS, read_dates
 from indexwake.functions.numbers import finite
-from indexwake.functions.sql import assign, evaluated_once, named
+from indexwake.functions.sql import annotated, assign, evaluated_once, named
 from indexwake.functions.text import clean_symbol
-from indexwake.sources.files import Location, read_parquet
-
-log = logging.getLogger(__name__)
+from indexwake.sources.files import Location, read_parquet, write_parquet
 
 # Column names of vendor extracts and of the landed table, with the names the library uses.
 DEFAULT_COLUMN_MAP = {
@@ -25,15 +22,8 @@ DEFAULT_COLUMN_MAP = {
     "bar_date": "date",
 }
 
-
-def load_bars(
-    spark: SparkSession,
-    path: Location,
-    column_map: Mapping[str, str] | None = None,
-    date_formats: Sequence[str] = DATE_FORMATS,
-) -> DataFrame:
-    """Read and clean bars from Parquet."""
-    return clean_bars(read_raw_bars(spark, path), column_map, date_formats)
+_CLEAN_NOTE = "indexwake.clean"
+_CLEANED_COLUMNS = ("symbol", "open", "close", "volume")
 
 
 def read_raw_bars(spark: SparkSession, path: Location) -> DataFrame:
@@ -55,19 +45,48 @@ def clean_bars(
     """Rename the columns, drop rows without a valid date, and clean symbols and numbers.
 
     NaN and infinite numbers become null. Repeats, blank symbols, zero and negative prices and
-    unmapped columns all stay.
+    unmapped columns all stay. Columns that :func:`mark_clean` has marked are taken as they are.
     """
+    return parse_bars(raw, column_map, date_formats).where("date IS NOT NULL")
+
+
+def parse_bars(
+    raw: DataFrame,
+    column_map: Mapping[str, str] | None = None,
+    date_formats: Sequence[str] = DATE_FORMATS,
+) -> DataFrame:
+    """:func:`clean_bars`, except that a row with an invalid date stays, with a null one."""
     bars = rename_bar_columns(raw, column_map)
-    numbers = [name for name in ("open", "close") if name in bars.columns]
-    if "volume" in bars.columns and not isinstance(bars.schema["volume"].dataType, IntegralType):
-        numbers.append("volume")
-    # The symbol goes first, so that a filter on it spares the other rows the date parsing.
-    bars = assign(
-        bars,
-        symbol=evaluated_once(clean_symbol("symbol")),
-        **{name: finite(name) for name in numbers},
-    )
-    return read_dates(bars, "date", formats=date_formats).where("date IS NOT NULL")
+    cleaned = {
+        field.name: finite(field.name)
+        for field in bars.schema
+        if field.name in _CLEANED_COLUMNS
+        and not field.metadata.get(_CLEAN_NOTE)
+        and not (field.name == "volume" and isinstance(field.dataType, IntegralType))
+    }
+    if "symbol" in cleaned:
+        # The symbol goes first, so that a filter on it spares the other rows the date parsing.
+        cleaned["symbol"] = evaluated_once(clean_symbol("symbol"))
+    return read_dates(assign(bars, **cleaned), "date", formats=date_formats)
+
+
+def mark_clean(bars: DataFrame) -> DataFrame:
+    """Vouch that the symbols are trimmed and in upper case, and that the numbers are finite.
+
+    Cleaning then leaves these columns alone, so filters on them reach the Parquet reader. The mark
+    is saved with the table. A column loses it when it is computed anew, but a union has the marks
+    of its first table, so clean other bars before adding them to marked ones.
+    """
+    require_columns(bars, ["date", "symbol"], "the bars to mark as clean")
+    return annotated(bars, _CLEANED_COLUMNS, {_CLEAN_NOTE: True})
+
+
+def write_clean_bars(bars: DataFrame, folder: Location, name: str) -> DataFrame:
+    """Replace the table ``name`` in ``folder`` by clean bars, marked as such, and read it back.
+
+    All rows and columns stay. Each file is sorted by symbol, so a filter on it skips most pages.
+    """
+    return write_parquet(mark_clean(bars).sortWithinPartitions("symbol", "date"), folder, name)
 
 
 def rename_bar_columns(raw: DataFrame, column_map: Mapping[str, str] | None = None) -> DataFrame:
@@ -100,28 +119,6 @@ def bar_extent(bars: DataFrame) -> DataFrame:
     )
 
 
-def report_bars(bars: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> Row:
-    """Log and return the :func:`bar_extent` of raw or clean bars, and how many cleaning drops.
-
-    Only the date column is read, and of raw bars each distinct spelling is parsed just once.
-    """
-    dates = rename_bar_columns(bars).groupBy("date").agg(*named(bars="count(*)"))
-    extent = (
-        read_dates(dates, "date", formats=date_formats)
-        .selectExpr(
-            "coalesce(sum(bars) FILTER (WHERE date IS NOT NULL), 0) AS bar_count",
-            "min(date) AS first_bar_date",
-            "max(date) AS last_bar_date",
-            "coalesce(sum(bars) FILTER (WHERE date IS NULL), 0) AS dropped_bars",
-        )
-        .first()
-    )
-    log.info("Loaded %d bars dated from %s to %s; dropped %d without a valid date", *extent)
-    if not extent.bar_count:
-        log.warning("No bar with a valid date was loaded")
-    return extent
-
-
 def first_bars(bars: DataFrame) -> DataFrame:
     """The bar with the lowest ``bar_id`` for each non-blank symbol and date, even without prices.
 
@@ -133,18 +130,18 @@ def first_bars(bars: DataFrame) -> DataFrame:
     To combine several such tables, rename the column to ``bar_copies``.
     """
     require_columns(bars, ["date", "symbol"], "the daily bars")
-    columns = bars.columns
-    if "bar_rows" in columns:
+    if "bar_rows" in bars.columns:
         return bars
+    return collapse_repeats(read_dates(bars, "date").where("symbol <> '' AND date IS NOT NULL"))
+
+
+def collapse_repeats(bars: DataFrame) -> DataFrame:
+    """The aggregate of :func:`first_bars`, which takes null and blank keys like any other."""
+    columns = bars.columns
     values = [name for name in ("open", "close", "volume") if name in columns]
     if "bar_id" in columns:
         kept = {"bar_id": "min(bar_id)"} | {name: f"min_by({name}, bar_id)" for name in values}
     else:
         kept = {name: f"min(struct({', '.join(values)})).{name}" for name in values}
     bar_rows = "sum(bar_copies)" if "bar_copies" in columns else "count(*)"
-    return (
-        read_dates(bars, "date")
-        .where("symbol <> '' AND date IS NOT NULL")
-        .groupBy("symbol", "date")
-        .agg(*named(**kept, bar_rows=bar_rows))
-    )
+    return bars.groupBy("symbol", "date").agg(*named(**kept, bar_rows=bar_rows))

@@ -16,6 +16,7 @@ from indexwake.functions.dates import DATE_FORMATS, read_dates
 from indexwake.functions.numbers import finite
 from indexwake.functions.sql import assign, quoted
 from indexwake.functions.text import clean_category, clean_symbol
+from indexwake.limits import unsplit
 from indexwake.scratch import checkpoint, measured
 
 log = logging.getLogger(__name__)
@@ -124,6 +125,7 @@ def checkpoint_actions(events: DataFrame, keep: Sequence[str] = ()) -> LoadedAct
     stored, counts = measured(
         checkpoint,
         needed,
+        total="count(*)",
         dropped=f"count_if(NOT ({HAS_DATES}))",
         usable=f"count_if({HAS_DATES} AND (add_ticker <> '' OR del_ticker <> ''))",
     )
@@ -131,4 +133,4 @@ def checkpoint_actions(events: DataFrame, keep: Sequence[str] = ()) -> LoadedAct
         log.warning("Dropped %d events for an invalid date", counts["dropped"])
     if not counts["usable"]:
         log.warning("No action is left: no event has both dates and a ticker")
-    return LoadedActions(to_actions(stored, keep), counts["dropped"])
+    return LoadedActions(to_actions(unsplit(stored, counts["total"]), keep), counts["dropped"])

@@ -2,6 +2,8 @@
 
 import os
 import re
+import uuid
+from contextlib import closing
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -78,6 +80,23 @@ def read_csv(spark: SparkSession, path: Location, schema: str, what: str) -> Dat
     return load(reader.options(**strict), literal_path(os.fspath(path)), what)
 
 
+def publish_text(spark: SparkSession, location: Location, text: str) -> None:
+    """Write a small new file, which readers see either whole or not at all."""
+    file_system, path = located(spark, location)
+    draft = path.suffix(f".draft-{uuid.uuid4().hex}")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(bytearray(text.encode()))
+    if file_system.exists(path) or not file_system.rename(draft, path):
+        raise FileExistsError(f"Cannot write {location}; another writer may have done so")
+
+
+def read_text(spark: SparkSession, location: Location) -> str:
+    """The text of a small file."""
+    file_system, path = located(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def child(folder: Location, name: str) -> str:
     """The path of ``name`` inside ``folder``, which may be a URI."""
     return f"{os.fspath(folder).rstrip('/')}/{name}"

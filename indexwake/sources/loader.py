@@ -1,7 +1,7 @@
-"""Loading events from a path, whichever of the supported forms they are stored in."""
+"""Loading events and bars from a path, whichever of the supported forms they are stored in."""
 
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from fnmatch import fnmatchcase
 
@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from indexwake.errors import DataQualityError
 from indexwake.functions.dates import DATE_FORMATS
 from indexwake.functions.sql import assign, string
+from indexwake.sources.bar_store import CleanBarStore
+from indexwake.sources.bars import clean_bars, read_raw_bars
 from indexwake.sources.events import (
     OWN_LAYOUT,
     SHEET_LAYOUT,
@@ -31,6 +33,19 @@ from indexwake.sources.workbooks import (
 )
 
 
+def load_bars(
+    spark: SparkSession,
+    path: Location,
+    column_map: Mapping[str, str] | None = None,
+    date_formats: Sequence[str] = DATE_FORMATS,
+) -> DataFrame:
+    """Read and clean bars from Parquet, or open the first bars of the store in that folder."""
+    store = CleanBarStore(spark, path)
+    if store.exists():
+        return store.bars()
+    return clean_bars(read_raw_bars(spark, path), column_map, date_formats)
+
+
 @dataclass(frozen=True)
 class EventLoader:
     """Loads xlsx files, a Parquet table of workbooks' bytes, or a Parquet table of event rows.

@@ -21,6 +21,12 @@ from indexwake.sources.files import Location, child, has_match, literal_path, ma
 # So many parts of equal rank are merged into one of the next.
 MERGED_PARTS = 8
 
+# One column or several.
+Order = str | Sequence[str]
+
+# A reader skips whole pages, so those of a sorted table are kept short.
+_SHORT_PAGES = {"parquet.page.row.count.limit": "1000"}
+
 _COMPLETE_PART = re.compile(r"(.*/batch=(\d+)/part=([a-z]+)(\d*)-\w+)/_SUCCESS")
 
 
@@ -37,7 +43,7 @@ class AppendTable:
     """A table to which each batch adds rows. Batch numbers must rise.
 
     Old batches are merged, so a reader opens logarithmically many folders. With an ``order``, every
-    file is sorted by that integer column, and a condition on it skips most of the file. If the
+    file is sorted by those integers, and a condition on them skips most of the file. If the
     numbers are ``consecutive``, the folders are listed again only when the next batch's exists.
     """
 
@@ -45,12 +51,12 @@ class AppendTable:
         self,
         spark: SparkSession,
         path: Location,
-        order: str | None = None,
+        order: Order = (),
         consecutive: bool = False,
     ):
         self.spark = spark
         self.path = os.fspath(path)
-        self.order = order
+        self.order = [order] if isinstance(order, str) else list(order)
         self.consecutive = consecutive
         self._known: list[_Part] = []
 
@@ -84,8 +90,10 @@ class AppendTable:
 
     def _add(self, rows: DataFrame, batch: int, rank: int, kind: str) -> _Part:
         folder = child(self.path, f"batch={batch}/part={kind}{rank or ''}-{uuid.uuid4().hex}")
-        rows = rows.sortWithinPartitions(self.order) if self.order else rows
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        writer = rows.write
+        if self.order:
+            writer = rows.sortWithinPartitions(self.order).write.options(**_SHORT_PAGES)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
         self._known.append(_Part(batch, rank, kind, folder))
         return self._known[-1]
 

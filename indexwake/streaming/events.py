@@ -4,13 +4,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from indexwake.functions.dates import month_number
-from indexwake.functions.sql import assign
-from indexwake.operators.pruning import in_months_of
-from indexwake.scratch import scratch_table
-from indexwake.sources.bars import first_bars
+from indexwake.sources.bar_cells import bucket_count
+from indexwake.sources.bar_store import CleanBarStore
 from indexwake.sources.events import EVENT_COLUMNS, checkpoint_actions, clean_events, to_actions
-from indexwake.sources.files import Location
+from indexwake.sources.files import Location, child
 from indexwake.sources.tables import AppendTable
 from indexwake.sources.workbooks import SheetSpec, scan_workbooks
 from indexwake.streaming.job import StreamJob
@@ -39,9 +36,11 @@ class WorkbookIngest(StreamJob):
 
 
 class PricingJob(StreamJob):
-    """A job that prices arriving actions against fixed bars, which it cleans and collapses once.
+    """A job that prices arriving actions against fixed bars.
 
-    They are stored in order of month, so a batch reads only the months that its windows touch.
+    Unless those come from a :class:`CleanBarStore`, the job's first start builds one from them in
+    its folder, and every restart takes that up without reading the given bars. A batch reads only
+    the months and buckets that its windows touch.
     """
 
     def __init__(
@@ -52,15 +51,15 @@ class PricingJob(StreamJob):
         hedge: Hedge = BenchmarkHedge(),
     ):
         super().__init__(spark, folder)
-        prices = assign(first_bars(bars).drop("bar_id", "volume"), month=month_number("date"))
-        self.bars = scratch_table(prices.sortWithinPartitions("month"))
+        if not bucket_count(bars):
+            store = CleanBarStore(spark, child(folder, "bar_store"))
+            bars = (store if store.exists() else store.build(bars)).bars()
+        self.bars = bars
         self.hedge = hedge
 
     def price(self, actions: DataFrame) -> DataFrame:
         """Classify and enrich one batch of actions."""
-        # A hedge of the caller's own may look at any bar.
-        months = in_months_of(actions, "ann_date", "eff_date") if self.hedge.symbols() else "true"
-        return enrich(classify(actions), self.bars.where(months).drop("month"), self.hedge)
+        return enrich(classify(actions), self.bars, self.hedge)
 
 
 class EventPricing(PricingJob):

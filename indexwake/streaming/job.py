@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from indexwake.sources.files import Location, child
-from indexwake.sources.tables import AppendTable, KeyedTable
+from indexwake.sources.tables import AppendTable, KeyedTable, Order
 
 DEDUPLICATION_LANES = 64
 
@@ -61,11 +61,11 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
-    def append_table(self, name: str, order: str | None = None) -> AppendTable:
+    def append_table(self, name: str, order: Order = ()) -> AppendTable:
         """A table in the job's folder to which batches add rows."""
         return AppendTable(self.spark, child(self.folder, name), order, consecutive=True)
 
-    def keyed_table(self, name: str, keys: list[str], order: str | None = None) -> KeyedTable:
+    def keyed_table(self, name: str, keys: list[str], order: Order = ()) -> KeyedTable:
         """A table in the job's folder in which batches replace rows."""
         return KeyedTable(self.spark, child(self.folder, name), keys, order=order, consecutive=True)
 

@@ -6,8 +6,9 @@ from indexwake.functions.dates import month_number
 from indexwake.functions.numbers import holding_return
 from indexwake.functions.sql import assign, named
 from indexwake.operators.lookup import Lookup, attach, look_up
-from indexwake.operators.pruning import covering_ranges, in_months_of, in_ranges
+from indexwake.operators.pruning import covering_ranges, in_ranges
 from indexwake.scratch import checkpoint
+from indexwake.sources.bar_cells import as_stored, with_cells
 from indexwake.sources.bars import clean_bars, first_bars
 from indexwake.sources.events import clean_events, to_actions
 from indexwake.sources.files import Location
@@ -15,6 +16,7 @@ from indexwake.streaming.job import StreamJob
 from indexwake.study.windows import WINDOW_KEYS, attach_windows, distinct_windows, rows_in_windows
 
 _ACTION_COLUMNS = ["event_id", "action", "ticker", "ann_date", "eff_date"]
+_BUCKETS = 256
 
 
 class PositionTracking(StreamJob):
@@ -22,13 +24,14 @@ class PositionTracking(StreamJob):
 
     A position remembers only its earliest and its latest bar, each with the ``bar_id`` that settles
     repeats. That merges with new bars in any order, so known positions meet only a batch's own
-    bars. Since an event may come after its prices, the bars are kept, in order of month, and new
-    positions read the months of their windows. Each symbol's latest date tells when time is up.
+    bars. Since an event may come after its prices, the bars are kept, sorted by bucket of symbols
+    and by month, and new positions read only the pages that their windows touch. Each symbol's
+    latest date tells when time is up.
     """
 
     def __init__(self, spark: SparkSession, folder: Location):
         super().__init__(spark, folder)
-        self.bars = self.append_table("bars", order="month")
+        self.bars = self.append_table("bars", order=["bucket", "month"])
         self.horizons = self.keyed_table("horizons", ["symbol"])
         self.positions = self.keyed_table("positions", ["event_id", "action"], order="last_month")
 
@@ -42,13 +45,12 @@ class PositionTracking(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         arrived = first_bars(clean_bars(rows.where("bar IS NOT NULL").select("bar.*")))
-        self.bars.write(assign(arrived.drop("volume"), month=month_number("date")), batch)
+        self.bars.write(with_cells(arrived.drop("volume"), _BUCKETS), batch)
         new_bars = self.bars.read_batch(batch)
         self.horizons.write(self._later_horizons(new_bars), batch)
 
         announced = checkpoint(rows.where("bar IS NULL").drop("bar"))
-        stored_bars = self.bars.read(in_months_of(announced, "ann_date", "eff_date"))
-        changes = _with_ends(announced, stored_bars)
+        changes = _with_ends(announced, as_stored(self.bars.read(), _BUCKETS))
         if self.positions.batches():
             changes = changes.unionByName(self._advanced(new_bars))
         self.positions.write(changes, batch)
@@ -77,7 +79,7 @@ class PositionTracking(StreamJob):
     def _advanced(self, new_bars: DataFrame) -> DataFrame:
         """The stored positions that the new bars change, in their new state."""
         state = "struct(earliest, latest)"
-        months = covering_ranges(new_bars, "month", "month")
+        months = covering_ranges(new_bars, month_number("date"), month_number("date"))
         known = self.positions.read(in_ranges("first_month", months, "last_month")).selectExpr(
             "* EXCEPT (earliest, latest)", f"{state} AS before"
         )

@@ -33,7 +33,8 @@ def enrich(actions: DataFrame, bars: DataFrame, hedge: Hedge = BenchmarkHedge())
     position, for deletions too. An action date that cannot be read fails the job.
 
     The bars are scanned once, here, for stocks and hedge together, and only the distinct windows
-    are priced. The returned DataFrame joins those quotes to the actions.
+    are priced. Of a :class:`CleanBarStore`, the scan opens only the months and buckets that those
+    windows touch. The returned DataFrame joins the quotes to the actions.
     """
     passed = actions.drop(*ENRICHMENT_COLUMNS)
     aliases = [

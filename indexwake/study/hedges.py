@@ -11,6 +11,7 @@ from indexwake.errors import require_columns
 from indexwake.functions.numbers import finite, holding_return
 from indexwake.functions.sql import assign, named
 from indexwake.operators.lookup import Lookup, look_up, lookup_table
+from indexwake.sources.bar_cells import of_symbols
 from indexwake.sources.bars import first_bars
 from indexwake.study.windows import WINDOW_KEYS, attach_windows, distinct_windows, quote_windows
 
@@ -110,7 +111,7 @@ def basket_hedge(members: Sequence[str]) -> CustomHedge:
     members = sorted(set(members))
 
     def price(windows: DataFrame, bars: DataFrame) -> DataFrame:
-        prices = lookup_table(first_bars(bars.where(F.col("symbol").isin(members))))
+        prices = lookup_table(first_bars(of_symbols(bars, members)))
         opens = prices.selectExpr("symbol", "date AS entry_date", "open")
         closes = prices.selectExpr("symbol", "date AS exit_date", "close")
         sold = windows.join(opens, "entry_date").join(closes, ["symbol", "exit_date"])
@@ -125,8 +126,7 @@ def benchmark_returns(
     windows: DataFrame, bars: DataFrame, symbol: str = DEFAULT_BENCHMARK
 ) -> DataFrame:
     """Append the benchmark's own entry, exit and return between ``ann_date`` and ``eff_date``."""
-    own_bars = bars.where(F.col("symbol") == symbol)
-    quotes = quote_windows(distinct_windows(windows, [F.lit(symbol)]), own_bars)
+    quotes = quote_windows(distinct_windows(windows, [F.lit(symbol)]), of_symbols(bars, [symbol]))
     return BenchmarkHedge(symbol).apply(windows, Lookup.of(quotes), bars)
 
 

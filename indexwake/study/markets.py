@@ -46,4 +46,4 @@ def _run(spark: SparkSession, market: str, config: StudyConfig) -> dict:
     if not produced.action_count:
         log.warning("The market %r is left without actions", market)
     counts = {"dropped_events": dropped_events, "group_count": result.summary.count()}
-    return {"market": market, **counts, **bars.asDict(), **produced.asDict()}
+    return {"market": market, **counts, **bars._asdict(), **produced.asDict()}

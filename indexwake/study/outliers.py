@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from indexwake.functions.numbers import finite, sample_std, standard_score
-from indexwake.functions.sql import assign, double, named, working_name
+from indexwake.functions.sql import assign, double, named, over, working_name
 from indexwake.operators.lookup import Lookup
 
 # Standard deviations from the group's mean beyond which an action is an outlier.
@@ -52,6 +52,15 @@ def flag_outliers(
     return _scored(enriched, score, threshold, baseline).drop(score)
 
 
+def flag_few_outliers(enriched: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """:func:`flag_outliers` by a window, for actions that were counted to fit one task."""
+    if not can_be_scored(enriched):
+        return flag_outliers(enriched)
+    excess, group = finite("nvl2(classification, excess_return, NULL)"), over(["classification"])
+    score = standard_score(excess, f"avg({excess}) {group}", sample_std(excess, group))
+    return assign(enriched, is_outlier=exceeds(score, threshold))
+
+
 def can_be_scored(enriched: DataFrame) -> bool:
     """Whether a table has the columns that a baseline is made from."""
     return {"classification", "excess_return"} <= set(enriched.columns)

@@ -6,22 +6,31 @@ from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexwake.errors import require_columns
 from indexwake.functions.dates import DATE_FORMATS
 from indexwake.functions.sql import named
+from indexwake.limits import rows_per_task
 from indexwake.operators.lookup import Lookup, attach
 from indexwake.scratch import checkpoint, measured
 from indexwake.session import side_by_side
-from indexwake.sources.bars import clean_bars, read_raw_bars, report_bars
+from indexwake.sources.bar_reports import BarReport, CountedBars, report_bars
+from indexwake.sources.bar_store import CleanBarStore
+from indexwake.sources.bars import clean_bars, read_raw_bars
 from indexwake.sources.files import Location, write_csv
 from indexwake.sources.loader import EventLoader
 from indexwake.study.classification import classify_and_report
 from indexwake.study.enrichment import enrich
 from indexwake.study.hedges import DEFAULT_BENCHMARK, Hedge, hedge_by_name
-from indexwake.study.outliers import DEFAULT_THRESHOLD, can_be_scored, flag_outliers, group_baseline
+from indexwake.study.outliers import (
+    DEFAULT_THRESHOLD,
+    can_be_scored,
+    flag_few_outliers,
+    flag_outliers,
+    group_baseline,
+)
 from indexwake.study.summary import group_summary
 
 log = logging.getLogger(__name__)
@@ -37,7 +46,7 @@ class StudyConfig:
 
     Attributes:
         events_path: Workbooks or a table of events; see :class:`EventLoader`.
-        bars_path: Daily bars in Parquet.
+        bars_path: Daily bars in Parquet, or the folder of a :class:`CleanBarStore`.
         output_dir: Where the two CSV outputs go, beside the lists of refused workbooks and unknown
             categories. No output is written without it.
         outlier_threshold: Standard deviations beyond which an excess return is flagged.
@@ -65,6 +74,14 @@ class StudyConfig:
         )
 
 
+class PricedActions(NamedTuple):
+    """Checkpointed enriched actions, their number, and how many of them have an excess return."""
+
+    actions: DataFrame
+    total: int
+    with_excess: int
+
+
 class StudyResult(NamedTuple):
     """The enriched actions, their summary if one was asked for, and the actions with flags."""
 
@@ -102,8 +119,8 @@ class EventStudy:
 
     def run_with_extent(
         self, spark: SparkSession, *, with_summary: bool = True, **overrides
-    ) -> tuple[StudyResult, Row]:
-        """:meth:`run`, together with what ``report_bars`` logged about the run's bars."""
+    ) -> tuple[StudyResult, BarReport]:
+        """:meth:`run`, together with the report on its bars that it has logged."""
         config = replace(self.config, **overrides)
         if config.events_path is None or config.bars_path is None:
             raise ValueError("A study needs both events_path and bars_path")
@@ -116,25 +133,41 @@ class EventStudy:
         classifier = self.classifier or partial(classify_and_report, output_dir=folder)
         enricher = self.enricher or partial(enrich, hedge=hedge)
 
-        if self.bar_loader:
-            delivered = bars = self.bar_loader(spark, config.bars_path)
-        else:
-            delivered = read_raw_bars(spark, config.bars_path)
-            bars = clean_bars(delivered, date_formats=config.date_formats)
-
-        def price() -> DataFrame:
-            actions = classifier(event_loader(spark, config.events_path))
-            return checkpoint_and_report(enricher(actions, bars))
-
-        count_bars = partial(report_bars, delivered, config.date_formats)
-        enriched, extent = side_by_side(spark, price, count_bars)
+        (bars, report), loaded = side_by_side(
+            spark,
+            partial(self._open_bars, spark, config),
+            partial(event_loader, spark, config.events_path),
+        )
+        enriched, total, with_excess = checkpoint_and_report(enricher(classifier(loaded), bars))
+        extent, threshold = report(with_excess > 0), config.outlier_threshold
         if not with_summary:
-            flagged = flag_outliers(enriched, config.outlier_threshold)
-            return StudyResult(enriched, None, flagged), extent
-        return summarize(enriched, folder, config.outlier_threshold, self.summarizer), extent
+            flag = flag_few_outliers if total <= rows_per_task(spark) else flag_outliers
+            return StudyResult(enriched, None, flag(enriched, threshold)), extent
+        return summarize(enriched, folder, threshold, self.summarizer, total), extent
 
+    def _open_bars(
+        self, spark: SparkSession, config: StudyConfig
+    ) -> tuple[DataFrame, Callable[[bool], BarReport]]:
+        """The bars, and a function that reports on them, given whether pricing has found any.
 
-def checkpoint_and_report(enriched: DataFrame) -> DataFrame:
+        A store knows its report, and raw bars are counted by the scan that prices the actions. A
+        stage of the caller's own may read any part of them, so their dates are then scanned apart.
+        """
+        if self.bar_loader:
+            bars = self.bar_loader(spark, config.bars_path)
+            return bars, lambda _: report_bars(bars, config.date_formats)
+        store = CleanBarStore(spark, config.bars_path)
+        if store.exists():
+            state = store.manifest()
+            return store.bars(state), lambda _: state.report.logged()
+        raw, formats = read_raw_bars(spark, config.bars_path), config.date_formats
+        if self.enricher or not isinstance(config.hedge, str):
+            return clean_bars(raw, date_formats=formats), lambda _: report_bars(raw, formats)
+        counted = CountedBars(raw, formats)
+        return counted.bars, counted.report
+
+
+def checkpoint_and_report(enriched: DataFrame) -> PricedActions:
     """Checkpoint enriched actions, and warn how many of them have no excess return."""
     require_columns(enriched, ["excess_return"], "the enriched actions")
     enriched, counts = measured(
@@ -142,7 +175,7 @@ def checkpoint_and_report(enriched: DataFrame) -> DataFrame:
     )
     if counts["missing"]:
         log.warning("%(missing)d of %(total)d actions have no excess return", counts)
-    return enriched
+    return PricedActions(enriched, counts["total"], counts["total"] - counts["missing"])
 
 
 def summarize(
@@ -150,25 +183,30 @@ def summarize(
     output_dir: Location | None = None,
     outlier_threshold: float = DEFAULT_THRESHOLD,
     summarizer: Callable[[DataFrame], DataFrame] | None = None,
+    action_count: int | None = None,
 ) -> StudyResult:
-    """Summarize and flag stored enriched actions. With a folder, replace both outputs in it."""
-    baseline = group_baseline(enriched) if can_be_scored(enriched) else None
-    largest_group = baseline and baseline.metrics["largest_group"]
-    summarizer = summarizer or partial(group_summary, largest_group=largest_group)
-    flagged = flag_outliers(enriched, outlier_threshold, baseline)
-    if output_dir is None:
-        return StudyResult(enriched, checkpoint(summarizer(enriched)), flagged)
-
-    def save_summary() -> DataFrame:
+    """Summarize and flag stored enriched actions. With a folder, replace both outputs in it.
+
+    If the ``action_count`` is known and fits one task, each output takes a single job.
+    """
+    spark = enriched.sparkSession
+    if not summarizer and action_count is not None and action_count <= rows_per_task(spark):
+        summary = Lookup(group_summary(enriched.coalesce(1), largest_group=action_count), True)
+        flagged = flag_few_outliers(enriched.coalesce(1), outlier_threshold)
+    else:
+        baseline = group_baseline(enriched) if can_be_scored(enriched) else None
+        largest_group = baseline and baseline.metrics["largest_group"]
+        summarizer = summarizer or partial(group_summary, largest_group=largest_group)
         summary = Lookup.of(summarizer(enriched))
-        # In one partition, a small summary is sorted without sampling or a shuffle.
-        write_summary(summary.table.coalesce(1) if summary.is_small else summary.table, output_dir)
-        return summary.table
+        flagged = flag_outliers(enriched, outlier_threshold, baseline)
 
-    save_actions = partial(write_csv, flagged, output_dir, ACTIONS_CSV)
-    summary, _ = side_by_side(enriched.sparkSession, save_summary, save_actions)
-    log.info("Wrote %s and %s in %s", ACTIONS_CSV, SUMMARY_CSV, output_dir)
-    return StudyResult(enriched, summary, flagged)
+    if output_dir is not None:
+        # In one partition, a small summary is sorted without sampling or a shuffle.
+        rows = summary.table.coalesce(1) if summary.is_small else summary.table
+        save_actions = partial(write_csv, flagged, output_dir, ACTIONS_CSV)
+        side_by_side(spark, partial(write_summary, rows, output_dir), save_actions)
+        log.info("Wrote %s and %s in %s", ACTIONS_CSV, SUMMARY_CSV, output_dir)
+    return StudyResult(enriched, summary.table, flagged)
 
 
 def write_summary(summary: DataFrame, output_dir: Location) -> None:

@@ -15,6 +15,7 @@ from indexwake.functions.numbers import finite
 from indexwake.functions.sql import named
 from indexwake.operators.intervals import Intervals
 from indexwake.operators.lookup import Lookup
+from indexwake.sources.bar_cells import in_cells_of
 from indexwake.sources.bars import first_bars
 
 WINDOW_KEYS = ("symbol", "ann_date", "eff_date")
@@ -31,15 +32,19 @@ def distinct_windows(
 def rows_in_windows(windows: DataFrame, series: DataFrame) -> DataFrame:
     """Each window with every row of a ``symbol`` and ``date`` series that falls inside it."""
     intervals = Intervals(windows, ["symbol"], "ann_date", "eff_date")
-    return intervals.join(intervals.candidates(series, "date"), "date")
+    return intervals.join(intervals.candidates(in_cells_of(series, intervals), "date"), "date")
 
 
 def bars_in_windows(windows: DataFrame, bars: DataFrame) -> DataFrame:
-    """Each window with its first bars. Most other bars are dropped in the scan, unshuffled."""
+    """Each window with its first bars.
+
+    Most other bars are dropped in the scan, unshuffled. Of stored bars they are not even read.
+    """
     require_columns(bars, ["date", "symbol", "open", "close"], "the daily bars")
     intervals = Intervals(windows, ["symbol"], "ann_date", "eff_date")
     has_repeats = "bar_rows" not in bars.columns
-    nearby = intervals.candidates(read_dates(bars, "date"), "date", will_shuffle=has_repeats)
+    touched = in_cells_of(read_dates(bars, "date"), intervals)
+    nearby = intervals.candidates(touched, "date", will_shuffle=has_repeats)
     return intervals.join(first_bars(nearby), "date")
 
 

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from indexwake import build_session, limits
+from indexwake.study import windows
 from tests.awkward_market import write_awkward_market
 
 
@@ -50,3 +51,16 @@ def small_market() -> str:
 @pytest.fixture(scope="session")
 def awkward_market(tmp_path_factory) -> str:
     return write_awkward_market(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def bar_scans(monkeypatch) -> list:
+    """For each pricing from now on, the part of the bars that it goes on to read."""
+    scans, narrow = [], windows.in_cells_of
+
+    def narrow_and_record(*arguments):
+        scans.append(narrow(*arguments))
+        return scans[-1]
+
+    monkeypatch.setattr(windows, "in_cells_of", narrow_and_record)
+    return scans

@@ -13,7 +13,7 @@ from indexwake import (
     load_bars,
     to_actions,
 )
-from indexwake.sources.bars import report_bars
+from indexwake.sources.bar_reports import report_bars
 from indexwake.study.classification import classify_and_report
 from tests.builders import HEADER, at, bars_of, table, tuples
 

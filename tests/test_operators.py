@@ -37,7 +37,9 @@ def test_attach_matches_null_keys_and_keeps_every_row(spark):
 
 
 @pytest.mark.parametrize("filter_words", [3, 1 << 20])
-def test_intervals_find_each_covered_point_once(spark, monkeypatch, filter_words):
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_intervals_find_each_covered_point_once(session, request, monkeypatch, filter_words):
+    spark = request.getfixturevalue(session)
     monkeypatch.setattr(day_filter, "FILTER_WORDS", filter_words)
     lengths = [-5, 0, 1, 15, 16, 17, 63, 64, 65, 2_030, 2_047, 2_048, 2_100, 2_900_000]
     starts = moments(1, len(lengths), days=3_000)

@@ -20,6 +20,7 @@ from indexwake.streaming.positions import PositionTracking
 from indexwake.streaming.price_feed import FeedHealth
 from tests.builders import HEADER, table, tuples, workbook
 from tests.comparison import assert_same_rows, run_sql
+from tests.metrics import scanned
 
 
 def streamed(rows, schema, folder):
@@ -148,22 +149,29 @@ def test_a_rerun_takes_in_what_was_added(spark, awkward_market, tmp_path, is_fol
     assert (tmp_path / "job" / "pieces").exists() != is_folder
 
 
-def test_a_batch_reads_only_the_stored_bars_that_its_events_need(spark, tmp_path, monkeypatch):
+def test_a_batch_reads_only_the_stored_bars_that_its_events_need(spark, tmp_path, bar_scans):
     events = "event_id bigint, ann_date string, eff_date string, add_ticker string, "
     events += "del_ticker string, event_type string"
-    bars = "bar_id bigint, date string, symbol string, open double, close double"
-    job, reads = PositionTracking(spark, tmp_path), []
-    read = job.bars.read
-    monkeypatch.setattr(job.bars, "read", lambda *where: reads.append(read(*where)) or reads[-1])
-
-    def plan_of_stored_bars(batch, new_events, new_bars) -> str:
-        arrived = job.prepare(table(spark, events, new_events), table(spark, bars, new_bars))
-        job.store(arrived, batch)
-        return reads[-1]._jdf.queryExecution().executedPlan().toString()
-
-    year = [(month, f"2020-{month:02}-15", "A", 1, 2) for month in range(1, 13)]
-    assert "FileScan" not in plan_of_stored_bars(0, [], year)
-    plan = plan_of_stored_bars(1, [(1, "2020-06-01", "2020-07-01", "A", None, "")], [])
-    assert "PushedFilters: [IsNotNull(month)" in plan
-    assert tuples(reads[-1], "bar_id") == [(6,), (7,)]
-    assert tuples(job.result(), "status", "return_so_far") == [("closed", 1.0)]
+    job = PositionTracking(spark, tmp_path)
+
+    def stored_bars_read(batch, new_events, new_bars) -> int:
+        job.store(job.prepare(table(spark, events, new_events), new_bars), batch)
+        return scanned([bars for bars in bar_scans if "stored_in" in bars.columns][-1]).rows
+
+    year = spark.range(200 * 366).selectExpr(
+        "id AS bar_id",
+        "string(date'2020-01-01' + int(id % 366)) AS date",
+        "string(id DIV 366) AS symbol",
+        "1D AS open",
+        "2D AS close",
+    )
+    announced = [
+        (1, "2020-06-01", "2020-07-01", "1", None, ""),
+        (2, "2020-11-30", "2099-12-31", "2", None, ""),
+    ]
+    assert stored_bars_read(0, [], year) == 0
+    assert 0 < stored_bars_read(1, announced, year.limit(0)) < year.count() / 5
+    needed = [bars for bars in bar_scans if "stored_in" in bars.columns][-1]
+    months = tuples(needed.select("symbol", "stored_in.month").distinct())
+    assert months == [("1", 202006), ("1", 202007), ("2", 202011), ("2", 202012)]
+    assert tuples(job.result(), "status", "return_so_far") == [("closed", 1.0), ("open", 1.0)]

@@ -2,6 +2,7 @@
 
 import csv
 import logging
+from types import SimpleNamespace
 
 import pandas as pd
 import pytest
@@ -10,10 +11,12 @@ from pytest import approx
 from indexwake import EventLoader, EventStudy, NoHedge, StudyConfig, cli, enrich, load_bars
 from indexwake.plans import quality, sql, studies
 from indexwake.plans.catalog import all_jobs
+from indexwake.sources import bar_reports
 from indexwake.study import runner
 from indexwake.study.runner import ACTIONS_CSV, SUMMARY_CSV
 from tests.builders import HEADER, actions_of, at, bars_of, keyed, tuples, workbook
 from tests.comparison import run_sql
+from tests.metrics import jobs_started
 
 
 @pytest.fixture
@@ -53,6 +56,28 @@ def test_a_run_writes_both_outputs_and_reports_what_it_left_out(spark, config, c
     assert len(pd.read_parquet(config.output_dir / "unknown_categories.parquet")) == 1
 
 
+def test_the_study_starts_few_jobs_and_scans_the_bars_once(spark, tiny_market, monkeypatch):
+    monkeypatch.setattr(bar_reports, "report_bars", lambda *_: pytest.fail("a second scan"))
+    study = studies.event_study_summary
+    assert jobs_started(spark, lambda: study(spark, tiny_market).collect()) <= 15
+
+
+def test_bars_are_counted_in_a_scan_of_the_needed_columns(spark, awkward_market):
+    raw = spark.read.parquet(f"{awkward_market}/daily_bars.parquet")
+    counted = bar_reports.CountedBars(raw)
+    closes = counted.bars.where("symbol = 'QQQ'").select("close")
+    closes.collect()
+    assert "volume_daily" not in closes._jdf.queryExecution().executedPlan().toString()
+    assert jobs_started(spark, lambda: counted.report(was_scanned=True)) == 0
+    assert counted.report(was_scanned=True) == bar_reports.report_bars(raw)
+
+
+def test_bars_are_counted_afresh_if_a_partition_was_scanned_twice(spark):
+    counted = bar_reports.CountedBars(bars_of(spark, ("A", "2020-06-02", 1, 2)))
+    counted._observation = SimpleNamespace(get={"bar_count": 2, "repeated": 1})
+    assert counted.report(was_scanned=True).bar_count == 1
+
+
 def test_a_callers_columns_and_microseconds_survive_to_the_csv(spark, tmp_path):
     own = ["z_score", "group_mean", "group_std", "hedge_entry_date", "_baseline", "_key0", "a.b"]
     actions = actions_of(spark, ("A", "2020-06-01 09:30:00.000250", "2020-06-03")).selectExpr(
