@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from indexwake.analysis import distributions, inference, robustness
+from indexwake.analysis import backtest, distributions, inference, robustness
 from indexwake.plans.market_data import MarketData
 from indexwake.scratch import checkpoint
 from indexwake.study.outliers import DEFAULT_THRESHOLD, score_outliers
@@ -96,3 +96,10 @@ def placebo_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the study four, eight and twelve weeks too early, where no effect should show."""
     data = MarketData(spark, data_dir)
     return inference.placebo_study(data.actions(), data.bars())
+
+
+def walk_forward_backtest(
+    spark: SparkSession, data_dir: str, cost: float = 0.002, min_history: int = 30
+) -> DataFrame:
+    """Choose each quarter from earlier results which groups to trade, and total what that earns."""
+    return backtest.walk_forward(MarketData(spark, data_dir).enriched(), cost, min_history)
