@@ -1,4 +1,4 @@
-"""Ready-made jobs: each applies one operator, with production settings, to a folder's documents.
+"""Ready-made jobs: each applies one operator, with production settings, to a folder's tables.
 
 They report counts and digests in place of texts and ids, which makes runs cheap to compare.
 """
@@ -6,6 +6,7 @@ They report counts and digests in place of texts and ids, which makes runs cheap
 from pyspark.sql import DataFrame, SparkSession
 
 from indexwake.llm.byte_bpe import ByteBpe
+from indexwake.llm.centroid_clustering import cluster_vectors
 from indexwake.llm.documents import read_table
 from indexwake.llm.host_rules import judge_documents
 from indexwake.llm.line_dedup import deduplicate_lines
@@ -16,13 +17,16 @@ from indexwake.llm.rule_ensemble import fit_rule_ensemble
 from indexwake.llm.simhash import near_duplicate_groups
 from indexwake.llm.substring_dedup import remove_repeats
 from indexwake.llm.text_statistics import text_statistics
+from indexwake.llm.token_counts import TokenCounter
 from indexwake.llm.token_files import read_token_files, write_token_files
 from indexwake.llm.tokenization import ID_BYTES, DocumentTokenizer, tokenizer_file
+from indexwake.operators.lookup import look_up
 from indexwake.scratch import scratch_folder, scratch_table
 from indexwake.sources.files import Location, child
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 # A quarter of the documents, whose labels the classifier never sees.
 HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
@@ -153,3 +157,26 @@ def token_file_round_trip(
     return read_token_files(spark, folder).selectExpr(
         "doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32"
     )
+
+
+def token_counts(
+    spark: SparkSession,
+    data_dir: Location,
+    tokenizer_dir: Location | None = None,
+    limit: int = 1024,
+) -> DataFrame:
+    """Each document's number of byte-level BPE tokens, and whether that is over a ``limit``."""
+    counter = TokenCounter.from_file(tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
+    counts = counter.count(read_table(spark, data_dir))
+    return counts.selectExpr("*", f"n_tokens > {limit} AS over_limit")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: Location) -> DataFrame:
+    """Each embedding's place in eight clusters after ten rounds, with their inertia and digest."""
+    members, clusters = cluster_vectors(
+        read_table(spark, data_dir, "embeddings"), clusters=8, rounds=10, seed=3
+    )
+    digest = "sha2(array_join(centroid, ','), 256) AS centroid_sha256"
+    return look_up(
+        members, clusters.selectExpr("cluster", "cluster_inertia", "inertia", digest), ["cluster"]
+    )
