@@ -6,6 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Results never depend on these settings; speed and disk use do.
 SETTINGS = {
     # Split the partitions of hot join keys, even where that costs a later shuffle.
@@ -19,6 +21,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression makes building a plan much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # By default a batch may have 64 MB, of which the JVM and each Python worker hold several.
+    _ARROW_BATCH_BYTES: str(4 << 20),
     "spark.ui.enabled": "false",
 }
 
@@ -31,6 +35,12 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def use_small_arrow_batches(spark: SparkSession) -> None:
+    """For a job that is handed its session: take that one of the ``SETTINGS``, unless it is set."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, SETTINGS[_ARROW_BATCH_BYTES])
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """The results of independent steps whose jobs share the cluster instead of taking turns."""
     with ThreadPoolExecutor(len(steps)) as pool:
