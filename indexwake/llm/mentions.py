@@ -4,10 +4,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from indexwake.functions.sql import SO_FAR, assign, over, string
-from indexwake.llm.documents import ROW_KEY, TEXT_HASH
+from indexwake.functions.sql import count_up_to, string
+from indexwake.llm.documents import ROW_KEY, TEXT_HASH, let
 
-_CONTEXT_CHARS = 48
+CONTEXT_WORDS = 2
 
 _LUHN_SUM = """aggregate(
     transform(split(reverse(digits), ''), (digit, place) -> int(digit) * (1 + place % 2)),
@@ -50,55 +50,55 @@ KINDS = SEED_KINDS | {
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
-    """Per distinct document and mention: ``kind``, ``start``, ``end``, ``value`` and its context.
+    """Per row and mention: ``kind``, ``start``, ``end``, ``value`` and its context.
 
     Each kind is matched on its own, leftmost first and without overlaps, and a match that fails
     its check is dropped. A candidate that overlaps a mention that ``is_seed`` is dropped too.
-    Positions count code points from zero, the end excluded. ``before`` and ``after`` hold the
-    neighbouring words in lower case.
+    Positions count code points from zero, the end excluded. ``before`` and ``after`` hold the two
+    neighbouring words in lower case, as far as the next mention of the same kind.
+
+    All of this happens within a row, in nearly linear time, and nothing is shuffled.
     """
-    searches = ", ".join(
-        f"""struct('{name}' AS kind,
-            regexp_extract_all(text, {string(kind.pattern)}, 0) AS matches,
-            split(text, {string(kind.pattern)}) AS gaps)"""
-        for name, kind in KINDS.items()
-    )
-    each_match = f"""inline(transform(matches, (value, number) -> struct(
-        number, value, length(gaps[number]) + length(value) AS advance,
-        right(gaps[number], {_CONTEXT_CHARS}) AS before,
-        left(gaps[number + 1], {_CONTEXT_CHARS}) AS after)))"""
-    checks = " ".join(f"WHEN '{name}' THEN {kind.check}" for name, kind in KINDS.items())
-    matches = (
+    last_before_end = f"get(own, {count_up_to('own', 'start', 'candidate.end - 1')} - 1)"
+    meets_seed = f"exists(seeds, own -> coalesce({last_before_end}.end > candidate.start, false))"
+    candidates = f"filter({_mentions(CANDIDATE)}, candidate -> NOT {meets_seed})"
+    seeds = f"array({', '.join(map(_mentions, SEED_KINDS))})"
+    return (
         docs.select("doc_id", "text")
         .where("text RLIKE '[0-9@]'")
         .selectExpr("doc_id", f"{TEXT_HASH} AS text_hash", "text")
-        .selectExpr(*ROW_KEY, f"inline(array({searches}))")
-        .selectExpr(*ROW_KEY, "kind", each_match)
-        .distinct()
-        .repartition(*ROW_KEY)
-    )
-    located = assign(
-        matches,
-        end=f"int(sum(advance) {over([*ROW_KEY, 'kind'], ['number'], SO_FAR)})",
-        digits="regexp_replace(value, '[^0-9]', '')",
+        .selectExpr(*ROW_KEY, f"inline({let(f'concat(flatten(seeds), {candidates})', seeds=seeds)})")
+        .selectExpr("*", f"kind <> '{CANDIDATE}' AS is_seed")
     )
-    valid = located.where(f"CASE kind {checks} END").selectExpr(
-        *ROW_KEY,
-        "kind",
-        f"kind <> '{CANDIDATE}' AS is_seed",
-        "end - length(value) AS start",
-        "end",
-        "value",
-        *[rf"trim(regexp_replace(lower({c}), r'\s+', ' ')) AS {c}" for c in ("before", "after")],
-    )
-    return _without_covered_candidates(valid)
 
 
-def _without_covered_candidates(mentions: DataFrame) -> DataFrame:
-    earlier_end = f"max(IF(is_seed, end, NULL)) {over(ROW_KEY, ['start'])}"
-    later_start = f"min(IF(is_seed, start, NULL)) {over(ROW_KEY, ['start DESC'])}"
-    return (
-        assign(mentions, meets_seed=f"{earlier_end} > start OR {later_start} < end")
-        .where("is_seed OR meets_seed IS NOT TRUE")
-        .drop("meets_seed")
+def _mentions(name: str) -> str:
+    """SQL for a text's mentions of one kind, in order. ``hits`` numbers the matches that pass."""
+    pattern = string(KINDS[name].pattern)
+    passes = let(KINDS[name].check, digits="regexp_replace(value, '[^0-9]', '')")
+    # The text before, between and after the hits, with the failed matches in it.
+    stretches = """zip_with(concat(array(-1), hits), concat(hits, array(size(matches))), (a, z) ->
+        concat(array_join(slice(pieces, a + 2, z - a - 1), ''), gaps[z]))"""
+    # Running totals by doubling, as appending to an array would copy it each time.
+    ends = """aggregate(
+        sequence(0, int(log2(size(hits)))),
+        transform(hits, (hit, n) -> length(stretches[n]) + length(matches[hit])),
+        (totals, level) ->
+            transform(totals, (total, n) -> total + nvl(get(totals, n - shiftleft(1, level)), 0)))"""
+    located = let(
+        f"""transform(hits, (hit, n) -> struct(
+            '{name}' AS kind, ends[n] - length(matches[hit]) AS start, ends[n] AS end,
+            matches[hit] AS value,
+            lower(substring_index(spaced[n], ' ', {-CONTEXT_WORDS})) AS before,
+            lower(substring_index(spaced[n + 1], ' ', {CONTEXT_WORDS})) AS after))""",
+        gaps=f"split(text, {pattern})",
+        pieces="zip_with(gaps, matches, (gap, value) -> concat(gap, value))",
+        stretches=stretches,
+        ends=ends,
+        spaced=r"transform(stretches, own -> trim(regexp_replace(own, r'\s\s+|[^\S ]', ' ')))",
+    )
+    return let(
+        f"IF(size(hits) = 0, array(), {located})",
+        matches=f"regexp_extract_all(text, {pattern}, 0)",
+        hits=f"filter(transform(matches, (value, n) -> IF({passes}, n, -1)), n -> n >= 0)",
     )

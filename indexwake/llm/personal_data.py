@@ -2,41 +2,22 @@
 
 Checked e-mail addresses, IP addresses, cards and phone numbers are the seeds. The words around them
 become patterns such as ``reach me at _``. Patterns and the values that they surround form a graph,
-over which confidence is passed back and forth; values that confident patterns surround are taken
-as identifiers too, and may vouch for further patterns. It all runs as Spark SQL.
+over which confidence is passed back and forth (see :mod:`.bootstrapping`). Values that confident
+patterns surround are taken as identifiers too, and may vouch for further patterns. It all runs as
+Spark SQL.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from indexwake.functions.sql import EARLIER, assign, double, named, over
+from indexwake.functions.sql import EARLIER, assign, named, over
+from indexwake.llm.bootstrapping import Bootstrapping, score_instances
 from indexwake.llm.documents import ROW_KEY, TEXT_HASH, boxed, unboxed
 from indexwake.llm.mentions import KINDS, find_mentions
-from indexwake.operators.lookup import Lookup, look_up
+from indexwake.operators.lookup import look_up
 from indexwake.scratch import scratch_table
 
-# The numbers of words before and after a value that make up each of its patterns.
-_PATTERN_SHAPES = ((1, 0), (2, 0), (1, 1), (0, 2))
-
-
-@dataclass(frozen=True)
-class Bootstrapping:
-    """How readily patterns are believed.
-
-    A pattern's confidence is the summed confidence of the distinct values that it surrounds, over
-    their number plus one. It counts from ``min_confidence`` on, if ``min_support`` of those values
-    are known. A seed has confidence 1, and any other value ``decay`` times that of its best
-    pattern. To keep the meaning from drifting, an identifier is at most ``generations`` patterns
-    away from the seeds.
-    """
-
-    min_confidence: float = 0.7
-    min_support: int = 3
-    decay: float = 0.9
-    generations: int = 3
-
 
 def find_personal_data(
     docs: DataFrame, settings: Bootstrapping = Bootstrapping(), keep: Sequence[str] | None = None
@@ -53,12 +34,13 @@ def find_personal_data(
     their names, are only carried along. No text is shuffled unless it is kept.
     """
     mentions = scratch_table(assign(find_mentions(docs), instance="xxhash64(value)").drop("value"))
-    known = score_instances(mentions, settings)
+    known = score_instances(docs, mentions, settings)
     discovered = known.attach_to(mentions.where("NOT is_seed"), ["instance"], "left_semi")
+    found = mentions.where("is_seed").unionByName(discovered)
 
     kinds = ", ".join(f"'{name}'" for name in KINDS)
     marked = assign(
-        mentions.where("is_seed").unionByName(discovered),
+        found.select(*ROW_KEY, "kind", "start", "end").distinct(),
         precedence=f"array_position(array({kinds}), kind)",
     )
     covered = f"coalesce(max(end) {over(ROW_KEY, ['start', 'precedence'], EARLIER)}, 0)"
@@ -90,40 +72,3 @@ def mask_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrapping(
         {between("array_max(spans.end)", "int(length(wide) / 4)")}))[0]"""
     found = find_personal_data(docs, settings)
     return unboxed(found, text=f"IF(size(spans) = 0, document.text, {masked})")
-
-
-def pattern_graph(mentions: DataFrame) -> DataFrame:
-    """The distinct pairs of a ``pattern`` and an ``instance`` that it surrounds."""
-    patterns = ", ".join(
-        f"trim(concat(substring_index(before, ' ', {-left}), ' _ ', "
-        f"substring_index(after, ' ', {right})))"
-        for left, right in _PATTERN_SHAPES
-    )
-    return (
-        mentions.selectExpr(f"explode(array({patterns})) AS pattern", "instance")
-        .where(r"pattern RLIKE r'\p{L}'")
-        .distinct()
-    )
-
-
-def score_instances(mentions: DataFrame, settings: Bootstrapping) -> Lookup:
-    """The ``confidence`` of each ``instance`` that is a seed or that patterns lead to."""
-    graph = scratch_table(pattern_graph(mentions))
-    seeds = mentions.where("is_seed").selectExpr("instance", "1D AS confidence")
-    known = Lookup.of(seeds.distinct())
-    for _ in range(settings.generations):
-        patterns = (
-            known.attach_to(graph, ["instance"])
-            .groupBy("pattern")
-            .agg(*named(support="count(confidence)", confidence="sum(confidence) / (count(*) + 1)"))
-            .where(f"support >= {settings.min_support}")
-            .where(f"round(confidence, 9) >= {double(settings.min_confidence)}")
-        )
-        vouched = look_up(graph, patterns, ["pattern"], "inner").selectExpr(
-            "instance", f"{double(settings.decay)} * confidence AS confidence"
-        )
-        best = seeds.unionByName(vouched).groupBy("instance")
-        earlier, known = known, Lookup.of(best.agg(*named(confidence="max(confidence)")))
-        if known.row_count == earlier.row_count:
-            break
-    return known

@@ -1,15 +1,21 @@
 """All addresses, numbers and handles here are made up for the tests."""
 
+import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from hashlib import sha256
 
 import pytest
+import regex
 
 from indexwake.llm import jobs
-from indexwake.llm.personal_data import Bootstrapping, find_personal_data, mask_personal_data
-from tests.llm.corpus import bag, documents, stored_texts
+from indexwake.llm.bootstrapping import Bootstrapping
+from indexwake.llm.mentions import CANDIDATE, KINDS, find_mentions
+from indexwake.llm.personal_data import find_personal_data, mask_personal_data
+from tests.llm.corpus import bag, documents, prose, stored_texts
+
+WORD = regex.compile(r"\p{L}+")
 
 
 def digits(value: str) -> list[int]:
@@ -39,6 +45,61 @@ def seeds_found_plainly(text: str) -> list[tuple[str, int, int]]:
     return sorted(spans, key=lambda span: span[1])
 
 
+def mentions_found_plainly(text: str) -> list[tuple[tuple, str, set[str]]]:
+    """Each seed's and candidate's span, value and patterns."""
+    seeds = seeds_found_plainly(text)
+    candidates = [
+        (CANDIDATE, *match.span())
+        for match in re.finditer(KINDS[CANDIDATE].pattern, text, re.ASCII)
+        if len(match[0]) >= 6 and (len(digits(match[0])) >= 4 or "@" in match[0])
+    ]
+    mentions = []
+    for kind, start, end in seeds + candidates:
+        if kind == CANDIDATE and any(start < stop and first < end for _, first, stop in seeds):
+            continue
+        own = [span for span in seeds + candidates if span[0] == kind]
+        left = max([stop for _, _, stop in own if stop <= start], default=0)
+        right = min([first for _, first, _ in own if first >= end], default=len(text))
+        before, after = text[left:start].lower().split(), text[end:right].lower().split()
+        shapes = [(before[-1:], []), (before[-2:], []), (before[-1:], after[:1]), ([], after[:2])]
+        patterns = {" ".join([*earlier, "_", *later]) for earlier, later in shapes}
+        mentions.append(((kind, start, end), text[start:end], set(filter(WORD.search, patterns))))
+    return mentions
+
+
+def spans_found_plainly(texts: list[str]) -> list[list[tuple]]:
+    """Score all patterns and all values again and again, until nothing changes."""
+    mentions, surrounded = list(map(mentions_found_plainly, texts)), defaultdict(set)
+    scores = {value: 1000 for own in mentions for span, value, _ in own if span[0] != CANDIDATE}
+    for _, value, patterns in (mention for own in mentions for mention in own):
+        for pattern in patterns:
+            surrounded[pattern].add(value)
+    words = Counter(word for text in texts for word in WORD.findall(text.lower()))
+    chance, earlier = 2 * len(scores) / words.total(), None
+
+    def likelihood(hits, tries, rate):
+        return hits * math.log(rate) + (tries > hits and (tries - hits) * math.log(1 - rate))
+
+    while scores != earlier:
+        earlier = dict(scores)
+        for pattern, values in surrounded.items():
+            hits = len(values & earlier.keys())
+            tries = max(min(words[word] for word in WORD.findall(pattern)), len(values))
+            confidence = sum(earlier.get(value, 0) for value in values) // (len(values) + 1)
+            if hits < 3 or confidence < 700 or hits <= chance * tries:
+                continue
+            evidence = likelihood(hits, tries, hits / tries) - likelihood(hits, tries, chance)
+            if evidence > math.log(words.total()):
+                scores |= {v: max(scores.get(v, 0), confidence * 9 // 10) for v in values}
+    found = [[span for span, value, _ in own if value in scores] for own in mentions]
+    return [sorted(own, key=lambda span: span[1]) for own in found]
+
+
+def spans_found(spark, texts: list[str]) -> list[list[tuple]]:
+    rows = sorted(find_personal_data(documents(spark, texts), keep=["doc_id"]).collect())
+    return [[span[:3] for span in row.spans] for row in rows]
+
+
 def masked(spark, texts, **settings) -> list[str]:
     rows = mask_personal_data(documents(spark, texts), Bootstrapping(**settings)).collect()
     return [row.text for row in sorted(rows)]
@@ -61,9 +122,43 @@ def test_seeds_that_touch_and_overlap_equal_plain_matching(spark):
     chance = random.Random(0)
     parts = [*"@.-+_ 1a😀", "b@c.de", "1.2.3.4", "256", "4111111111111111", "+49 30 1234567"]
     texts = ["".join(chance.choices(parts, k=12)) for _ in range(300)]
-    for row in find_personal_data(documents(spark, texts), Bootstrapping(generations=0)).collect():
-        seeds = [span[:3] for span in row.spans if span.kind in PLAIN_KINDS]
-        assert seeds == seeds_found_plainly(row.document.text)
+    assert spans_found(spark, texts) == spans_found_plainly(texts)
+    assert bag(find_mentions(documents(spark, texts)), "doc_id", "kind", "start", "end") == Counter(
+        (n, *span) for n, text in enumerate(texts) for span, _, _ in mentions_found_plainly(text)
+    )
+
+
+def test_scores_keep_rising_after_the_known_values_have_stopped_growing(spark):
+    texts = [f"reach u{number}@example.org" for number in range(70)]
+    texts += [f"{word} @handle_{number}" for number in range(20) for word in ("reach", "ping")]
+    found = spans_found(spark, [*texts, "ping @stranger_1"])
+    assert found == spans_found_plainly([*texts, "ping @stranger_1"])
+    assert found[-1] == [(CANDIDATE, 5, 16)]
+
+
+def test_a_long_chain_of_patterns_is_followed_to_its_end(spark):
+    # Each word becomes confident only through the handle that the one before it has vouched for.
+    # They differ only in their first letter, far from the values.
+    words = [letter + "z" * 60 for letter in "abcdef"]
+    texts = [f"{word} {word[0]}{n}@example.org" for word in words[:-1] for n in range(5)]
+    texts += [f"{word} @handle_{n}" for n in range(5) for word in words[n : n + 2]]
+    texts += [f"{words[-1]} @unrelated", prose(0, 200)]
+    found = spans_found(spark, texts)
+    assert found == spans_found_plainly(texts)
+    assert [len(own) for own in found[-4:]] == [1, 1, 0, 0]
+
+
+def test_a_common_word_beside_many_seeds_is_no_pattern(spark):
+    texts = [f"{word} {word}{n}@example.org" for word in ("the", "contact") for n in range(20)]
+    texts += ["the cat saw the dog " * 200, "the 2024-0001", "contact 2024-0002"]
+    assert masked(spark, texts)[-2:] == ["the 2024-0001", "contact [IDENTIFIER]"]
+
+
+def test_matches_are_checked_and_placed_without_a_shuffle_or_python(spark):
+    mentions = find_mentions(documents(spark, ["total, 1234, 56, 78\n" * 20_000 + "a@example.org"]))
+    assert bag(mentions, "start", "before") == {(400_000, "56, 78"): 1}
+    plan = mentions._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Exchange|Python|Arrow", plan)
 
 
 @pytest.mark.parametrize("session", ["spark", "strained"])
