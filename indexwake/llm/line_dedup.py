@@ -11,6 +11,7 @@ from indexwake.functions.sql import named
 from indexwake.limits import broadcast_bytes, rows_per_task
 from indexwake.llm.batches import TRANSFER_BYTES, bounded
 from indexwake.llm.documents import TEXT, TEXT_BYTES, TEXT_HASH, boxed, unboxed
+from indexwake.llm.line_filter import LineFilter
 from indexwake.llm.line_index import OWNER, HashedLines, LineIndex, Shard, keys_of, line_hashes
 from indexwake.operators.lookup import attach, look_up
 from indexwake.operators.sharding import assign_shards, shard_counts
@@ -41,7 +42,7 @@ def deduplicate_lines(
     probe = _probe_in_place if size <= broadcast_bytes(docs.sparkSession) else _probe_at_shards
     rows = boxed(docs, f"{OWNER} AS owner", f"{TEXT} AS text")
     return (
-        probe(rows, LineIndex(shards, index.buckets, index.min_length), min_documents)
+        probe(rows, LineIndex(shards, index.min_length), min_documents)
         .selectExpr("document", "text", "surplus", r"split(text, '\n') AS lines")
         .selectExpr(
             "document",
@@ -60,24 +61,21 @@ def drop_common_lines(docs: DataFrame, **options) -> DataFrame:
 def _probe_in_place(rows: DataFrame, index: LineIndex, min_documents: int) -> DataFrame:
     """Add the numbers of the ``surplus`` lines by sending the shards to the documents."""
     stored = rows.sparkSession.sparkContext.broadcast(index.shards.toArrow().to_pylist())
-    buckets, min_length = index.buckets, index.min_length
+    min_length = index.min_length
 
-    def surplus_lines(batch: pa.RecordBatch, shards: list[tuple[int, Shard]]) -> pa.Array:
+    def surplus_lines(batch: pa.RecordBatch, shards: list[tuple[int, int, Shard]]) -> pa.Array:
         lines = HashedLines.of(batch["text"].to_pylist(), min_length)
         owners = batch["owner"].to_numpy()[lines.rows]
-        bucket_of_line = (lines.keys[:, 0] % buckets).astype(np.int64)
-        by_bucket = np.argsort(bucket_of_line)
-        starts = np.searchsorted(bucket_of_line[by_bucket], np.arange(buckets + 1))
         surplus = np.zeros(len(owners), bool)
-        for bucket, shard in shards:
-            if len(asked := by_bucket[starts[bucket] : starts[bucket + 1]]):
+        for buckets, bucket, shard in shards:
+            if len(asked := np.flatnonzero(lines.keys[:, 0] & buckets - 1 == bucket)):
                 surplus[asked] |= shard.is_surplus(lines.keys[asked], owners[asked], min_documents)
         offsets = np.searchsorted(lines.rows[surplus], np.arange(batch.num_rows + 1))
         return pa.ListArray.from_arrays(offsets, lines.numbers[surplus])
 
     @F.arrow_udf("array<int>")
     def probe(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        shards = [(row["bucket"], Shard.from_row(row)) for row in stored.value]
+        shards = [(row["buckets"], row["bucket"], Shard.from_row(row)) for row in stored.value]
         batches = (pa.record_batch(list(pair), ["owner", "text"]) for pair in columns)
         for batch in bounded(batches, "text", TRANSFER_BYTES):
             yield surplus_lines(batch, shards)
@@ -86,8 +84,9 @@ def _probe_in_place(rows: DataFrame, index: LineIndex, min_documents: int) -> Da
 
 
 def _probe_at_shards(rows: DataFrame, index: LineIndex, min_documents: int) -> DataFrame:
-    """The same for shards too large to broadcast: the lines' hashes travel to them instead.
+    """The same for shards too large to broadcast: documents probe a filter of them instead.
 
+    Only the hashes of the lines that pass it travel on to the shards, to be told exactly.
     A bucket's probes are dealt over as many copies of its shards as it takes to fit them in tasks.
     """
 
@@ -100,17 +99,31 @@ def _probe_at_shards(rows: DataFrame, index: LineIndex, min_documents: int) -> D
 
     key = ["owner", "text_hash"]
     rows = rows.selectExpr("*", f"{TEXT_HASH} AS text_hash")
-    lines = line_hashes(rows.selectExpr(*key, f"{TEXT_BYTES} AS text"), index.min_length)
-    lines = scratch_table(lines.selectExpr("*", f"pmod(high, {index.buckets}) AS bucket"))
-    copies = shard_counts(lines, ["bucket"], rows_per_task(rows.sparkSession))
-    copied = attach(index.shards, copies, ["bucket"], "inner").selectExpr(
+    totals = index.shards.selectExpr("coalesce(sum(lines), 0)", "collect_set(buckets)")
+    line_count, bucket_counts = totals.first()
+    common = rows.sparkSession.sparkContext.broadcast(
+        LineFilter.of(index.shards, line_count, min_documents).words
+    )
+    likely = line_hashes(
+        rows.selectExpr(*key, f"{TEXT_BYTES} AS text"),
+        index.min_length,
+        lambda keys: LineFilter(common.value).passes(keys),
+    )
+    place = ["buckets", "bucket"]
+    lines = (
+        scratch_table(likely)
+        .withColumn("buckets", F.explode(F.lit(bucket_counts).cast("array<long>")))
+        .selectExpr("*", "pmod(high, buckets) AS bucket")
+    )
+    copies = shard_counts(lines, place, rows_per_task(rows.sparkSession))
+    copied = attach(index.shards, copies, place, "inner").selectExpr(
         "*", "explode(sequence(0L, shard_count - 1)) AS shard"
     )
     found = (
-        assign_shards(lines, copies, ["bucket"], [*key, "number"])
+        assign_shards(lines, copies, place, [*key, "number"])
         .drop("group_size", "shard_count")
-        .groupBy("bucket", "shard")
-        .cogroup(copied.drop("group_size", "shard_count").groupBy("bucket", "shard"))
+        .groupBy(*place, "shard")
+        .cogroup(copied.drop("group_size", "shard_count").groupBy(*place, "shard"))
         .applyInArrow(probe, "owner long, text_hash long, number int")
         .groupBy(*key)
         .agg(*named(surplus="collect_set(number)"))

@@ -2,11 +2,12 @@
 
 A line is known by the 128-bit hash of its key. The first half picks the shard, and the second half
 is stored as a fingerprint that tells the shard's own lines from strangers. Lines are also sharded
-by how common they are, so that a search for common lines never loads the mass of rare ones.
+by how common they are, so that a search for common lines never loads the mass of rare ones, and
+each such tier has only as many shards as its own lines need.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -17,7 +18,7 @@ from xxhash import xxh3_128_digest
 
 from indexwake.functions.sql import named
 from indexwake.limits import rows_per_task
-from indexwake.llm.batches import bounded, use_small_transfers
+from indexwake.llm.batches import bounded
 from indexwake.llm.documents import TEXT_BYTES
 from indexwake.llm.perfect_hash import PerfectHash
 from indexwake.scratch import measured, scratch_table
@@ -27,7 +28,8 @@ from indexwake.sources.files import LARGE_ROWS
 OWNER = f"coalesce(bigint(doc_id), {-(2**63)}L)"
 
 # Lines found in 1, 2 to 3, 4 to 7, and 8 or more documents lie in different shards.
-_TIER = "least(floor(log2(documents + 0.5)), 3)"
+_TIERS = 4
+_TIER = f"least(int(log2(documents + 0.5)), {_TIERS - 1})"
 _ARRAY_TYPES = {
     "words": "<u8",
     "level_bits": "<i8",
@@ -87,7 +89,6 @@ class LineIndex:
     """Stored ``shards``. A line is in one of those whose ``bucket`` is its hash mod ``buckets``."""
 
     shards: DataFrame
-    buckets: int
     min_length: int
 
     @classmethod
@@ -101,31 +102,43 @@ class LineIndex:
             .groupBy("high", "low")
             .agg(*named(documents="count(*)", last_owner="max(owner)"))
         )
-        tallies, size = measured(scratch_table, tallies, lines="count(*)")
-        # A power of two, so that signed and unsigned hashes leave the same remainder.
-        buckets = 2 ** math.ceil(math.log2(1 + size["lines"] / rows_per_task(docs.sparkSession)))
+        tiers = {f"tier_{tier}": f"count_if({_TIER} = {tier})" for tier in range(_TIERS)}
+        tallies, sizes = measured(scratch_table, tallies, **tiers)
+        # Powers of two, so that signed and unsigned hashes leave the same remainder.
+        shard_lines = rows_per_task(docs.sparkSession)
+        counts = [2 ** math.ceil(math.log2(max(sizes[tier] / shard_lines, 1))) for tier in tiers]
+        buckets = f"array({', '.join(f'{count}L' for count in counts)})[tier]"
+        summary = "buckets long, bucket long, most_documents long, lines long, bytes long"
         arrays = ", ".join(f"{name} binary" for name in _ARRAY_TYPES)
         shards = (
-            tallies.selectExpr("*", f"pmod(high, {buckets}) AS bucket", f"{_TIER} AS tier")
-            .groupBy("bucket", "tier")
-            .applyInArrow(_build_shard, f"bucket long, most_documents long, bytes long, {arrays}")
+            tallies.selectExpr("*", f"{_TIER} AS tier")
+            .selectExpr("*", f"{buckets} AS buckets", f"pmod(high, {buckets}) AS bucket")
+            .groupBy("tier", "bucket")
+            .applyInArrow(_build_shard, f"{summary}, {arrays}")
         )
-        return cls(scratch_table(shards, LARGE_ROWS), buckets, min_length)
+        return cls(scratch_table(shards, LARGE_ROWS), min_length)
 
 
-def line_hashes(texts: DataFrame, min_length: int) -> DataFrame:
-    """One row per long line of the binary ``text``: its ``number`` and its hash in two halves."""
+def line_hashes(
+    texts: DataFrame, min_length: int, is_wanted: Callable[[np.ndarray], np.ndarray] | None = None
+) -> DataFrame:
+    """One row per long line of the binary ``text``: its ``number`` and its hash in two halves.
+
+    ``is_wanted`` may choose among them by their keys.
+    """
 
     def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
             lines = HashedLines.of(batch["text"].to_pylist(), min_length)
+            if is_wanted:
+                chosen = is_wanted(lines.keys)
+                lines = HashedLines(*(values[chosen] for values in lines))
             others = batch.drop_columns("text").take(lines.rows)
             yield pa.record_batch(
                 [*others.columns, lines.numbers, *lines.keys.view("<i8").T],
                 [*others.column_names, "number", "high", "low"],
             )
 
-    use_small_transfers(texts.sparkSession)
     added = texts.drop("text").selectExpr("*", "0 AS number", "0L AS high", "0L AS low")
     return texts.mapInArrow(hash_batches, added.schema)
 
@@ -148,8 +161,10 @@ def _build_shard(lines: pa.Table) -> pa.Table:
     }
     packed = {name: arrays[name].astype(kind).tobytes() for name, kind in _ARRAY_TYPES.items()}
     summary = {
+        "buckets": lines["buckets"][0].as_py(),
         "bucket": lines["bucket"][0].as_py(),
         "most_documents": int(counts.max()),
+        "lines": len(counts),
         "bytes": sum(map(len, packed.values())),
     }
     return pa.Table.from_pylist([summary | packed])

@@ -5,10 +5,11 @@ from hashlib import sha256
 import numpy as np
 import pytest
 
-from indexwake.llm import jobs
+from indexwake.llm import jobs, line_dedup
 from indexwake.llm.line_dedup import deduplicate_lines
 from indexwake.llm.line_index import LineIndex
 from indexwake.llm.perfect_hash import PerfectHash
+from indexwake.scratch import scratch_table
 from tests.llm.corpus import bag, documents, stored_texts
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -70,3 +71,28 @@ def test_the_thresholds_count_code_points_and_documents(spark):
         (f"{short}\n{long}\n{long}",): 1,
     }
     assert bag(deduplicate_lines(docs, 4, index), "n_dropped") == {(3,): 3, (1,): 1, (0,): 1}
+
+
+def test_rare_lines_add_no_shard_to_probe_and_few_hashes_to_shuffle(strained, monkeypatch):
+    def lines(kind: str, numbers) -> list[str]:
+        return [f"{kind} line {number:040}" for number in numbers]
+
+    common = lines("common", range(250)) + lines("fairly common", range(30))
+    texts = [
+        "\n".join(common[: 280 if n < 5 else 250] + lines("rare", range(n, 6_400, 10)))
+        for n in range(10)
+    ]
+    docs = documents(strained, texts)
+    index = LineIndex.of(docs)
+    shards = bag(index.shards, "most_documents", "buckets")
+    assert shards == {(1, 64): 64, (5, 1): 1, (10, 4): 4}
+
+    sent = []
+    monkeypatch.setattr(
+        line_dedup, "scratch_table", lambda rows: sent.append(scratch_table(rows)) or sent[-1]
+    )
+    results = deduplicate_lines(docs, 5, index).selectExpr(
+        "document.doc_id", "n_lines", "n_dropped", "sha2(kept_text, 256)"
+    )
+    assert bag(results) == deduplicated_plainly(list(enumerate(texts)))
+    assert 2_650 <= sent[0].count() < 2_700
