@@ -12,11 +12,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from indexwake.llm.batches import map_texts, per_worker
+from indexwake.llm.pre_tokens import PreTokenizer
 from indexwake.llm.tokenization import ID_TYPE, pack_ids
 from indexwake.sources.files import Location
 
@@ -106,7 +106,7 @@ class Codec:
 
     def __init__(self, model: bytes, pre_token: str):
         self._model = SentencePieceProcessor(model_proto=model)
-        self._split = regex.compile(pre_token).findall
+        self._split = PreTokenizer(pre_token).split
         self._memo = Memo(self._encode_pre_token)
         pieces = self._model.id_to_piece(list(range(self._model.unk_id())))
         self._ranks = {piece: rank for rank, piece in enumerate(pieces)}

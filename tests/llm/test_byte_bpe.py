@@ -31,13 +31,20 @@ def library(tokens):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(TRICKY | st.characters(max_codepoint=0x7FF)).map("".join))
+@given(st.lists(TRICKY | st.characters(codec="utf-8")).map("".join))
 def test_any_text_gets_the_librarys_ids_and_comes_back(codec, library, text):
     ids = codec.encode(text.encode())
     assert ids == pack_ids(library.encode_ordinary(text))
     assert codec.decode(ids) == text.encode()
 
 
+def test_every_code_point_is_split_as_the_library_splits_it(codec, library):
+    for first in range(0, 0x110000, 0x800):
+        if first != 0xD800:
+            text = "".join(f"{c}'s{c}e {c}1 " for c in map(chr, range(first, first + 0x800)))
+            assert codec.encode(text.encode()) == pack_ids(library.encode_ordinary(text)), hex(first)
+
+
 @pytest.mark.parametrize("corpus", ["odd_corpus", "tiny_market"])
 def test_documents_get_the_librarys_ids_and_come_back(spark, library, corpus, request):
     folder = request.getfixturevalue(corpus)
