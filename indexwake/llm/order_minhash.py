@@ -17,6 +17,10 @@ from indexwake.llm.documents import carried, let
 
 WORDS = r"[^\x20\x09-\x0D]+"
 CHARACTERS = r"(?s)."
+# Up to five letters or digits, the consonants after them, and one more code point. A short word is
+# one piece, and so is each character of a script without spaces. Where a long run is cut depends on
+# its content, so the cuts fall into step again soon after an edit.
+PIECES = r"(?s)[0-9A-Za-z\xC0-\u07FF]{0,5}[1-7b-df-hj-np-tv-xzB-DF-HJ-NP-TV-XZ]{0,6}."
 
 # A k-mer is one long: its hash, above its position in the text.
 _POSITION_BITS = 28
@@ -39,13 +43,15 @@ def fingerprint_documents(
 
 
 def order_minhash(
-    text: str, k: int = 5, tuple_size: int = 2, entries: int = 64, token: str = WORDS
+    text: str, k: int = 2, tuple_size: int = 2, entries: int = 64, token: str = PIECES
 ) -> str:
     """SQL for a text's fingerprint: ``entries`` integers, each from ``tuple_size`` k-mers.
 
     A k-mer is ``k`` consecutive matches of the pattern ``token``. Texts with the same tokens have
-    the same fingerprint. Fewer than ``k`` tokens make one k-mer, so null, empty and blank texts
-    all share a fingerprint. If there are fewer k-mers than a tuple takes, it has them all.
+    the same fingerprint. Fewer than ``k`` tokens make one k-mer, so all texts without a token
+    share a fingerprint. If there are fewer k-mers than a tuple takes, it has them all.
+
+    ``PIECES`` cover every code point, in any script, at a fifth of the cost of ``CHARACTERS``.
     """
     if min(k, tuple_size, entries) < 1:
         raise ValueError("k, the tuple size and the number of entries must be positive")

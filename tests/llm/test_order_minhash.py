@@ -1,12 +1,22 @@
 import random
+import string
 from collections import Counter
 from itertools import combinations
 
 import pytest
+import regex
+from xxhash import xxh64_intdigest
 
 from indexwake.llm.documents import read_table
-from indexwake.llm.order_minhash import CHARACTERS, fingerprint_documents, likeness, order_minhash
-from tests.llm.corpus import prose, stored_texts
+from indexwake.llm.order_minhash import (
+    CHARACTERS,
+    PIECES,
+    WORDS,
+    fingerprint_documents,
+    likeness,
+    order_minhash,
+)
+from tests.llm.corpus import bag, prose, stored_texts
 
 
 def likenesses(spark, pairs, **options) -> list[float]:
@@ -31,6 +41,57 @@ def chance_of_equal_pairs(one: str, other: str) -> float:
     return 2 * agreeing / len(ours | theirs) / (len(ours | theirs) - 1)
 
 
+def chained(*numbers: int) -> int:
+    """Spark's ``xxhash64`` of longs."""
+    state = 42
+    for number in numbers:
+        state = xxh64_intdigest(number.to_bytes(8, "little"), state)
+    return state
+
+
+def tuples_chosen_plainly(text: str) -> list[list[int]]:
+    """For each of the 64 orders, the hashes of its two smallest numbered k-mers in text order."""
+    pieces = [xxh64_intdigest(piece, 42) for piece in regex.findall(PIECES, text)]
+    seen, numbered = Counter(), []
+    for place in range(max(len(pieces) - 1, 1)):
+        kmer = chained(*pieces[place : place + 2]) >> 28 << 28
+        repeat = xxh64_intdigest(seen[kmer].to_bytes(4, "little"), chained(kmer))
+        numbered.append((repeat if seen[kmer] else kmer) >> 28)
+        seen[kmer] += 1
+
+    def smallest(origin: int) -> list[int]:
+        order = sorted(range(len(numbered)), key=lambda place: (numbered[place] - origin) % 2**36)
+        return [numbered[place] >> 1 for place in sorted(order[:2])]
+
+    return [smallest((entry - 32) << 30) for entry in range(64)]
+
+
+def test_fingerprints_equal_a_plain_version(spark, odd_corpus):
+    chosen = [(doc_id, tuples_chosen_plainly(text)) for doc_id, text in stored_texts(odd_corpus)]
+    expected = spark.createDataFrame(chosen, "doc_id long, tuples array<array<long>>").selectExpr(
+        "doc_id", "string(transform(tuples, own -> hash(own)))"
+    )
+    found = fingerprint_documents(read_table(spark, odd_corpus))
+    assert bag(found.selectExpr("doc_id", "string(fingerprint)")) == bag(expected)
+
+
+def test_one_edit_leaves_a_text_near_and_many_far_in_any_script(spark):
+    chance = random.Random(0)
+    chinese, thai = list(map(chr, range(0x4E00, 0x5A00))), list(map(chr, range(0x0E01, 0x0E3B)))
+    alphabets = [chinese, thai, string.ascii_lowercase, "ACGT", string.digits]
+    texts, others = (["".join(chance.choices(own, k=2000)) for own in alphabets] for _ in range(2))
+    changed = [text[:1000] + "x" + text[1001:] for text in texts]
+    lengthened = [text[:300] + text[299:] for text in texts]
+    assert min(likenesses(spark, list(zip(texts, changed)), entries=256)) > 0.9
+    assert min(likenesses(spark, list(zip(texts, lengthened)), entries=256)) > 0.85
+    assert max(likenesses(spark, list(zip(texts, others)))) < 0.2
+
+    sentence = "the quick brown fox jumps over the lazy dog"
+    pairs = [(sentence, sentence.replace("jumps", "bumps")), (prose(1, 500), prose(2, 500))]
+    near, far = likenesses(spark, pairs)
+    assert near > 0.1 > far
+
+
 def test_likeness_estimates_the_chance_counted_over_all_pairs(spark):
     words = [f"w{number}" for number in range(1000)]
     text = " ".join(words)
@@ -43,10 +104,13 @@ def test_likeness_estimates_the_chance_counted_over_all_pairs(spark):
         ("x " * 500 + "y " * 500, "y " * 500 + "x " * 500),
     ]
     expected = [chance_of_equal_pairs(*pair) for pair in pairs]
-    assert likenesses(spark, pairs, k=1, entries=1000) == pytest.approx(expected, abs=0.07)
+    found = likenesses(spark, pairs, k=1, entries=1000, token=WORDS)
+    assert found == pytest.approx(expected, abs=0.07)
 
 
-@pytest.mark.parametrize("options", [{}, {"token": CHARACTERS, "k": 20, "tuple_size": 3}])
+@pytest.mark.parametrize(
+    "options", [{"token": WORDS, "k": 5}, {"token": CHARACTERS, "k": 20, "tuple_size": 3}]
+)
 def test_likeness_falls_as_edits_add_up(spark, options):
     words = prose(0, 1000).split()
 
@@ -60,7 +124,7 @@ def test_likeness_falls_as_edits_add_up(spark, options):
 
 def test_equal_words_give_equal_fingerprints_and_unrelated_ones_others(spark, odd_corpus):
     docs = read_table(spark, odd_corpus)
-    fingerprints = fingerprint_documents(docs, keep=docs.columns)
+    fingerprints = fingerprint_documents(docs, keep=docs.columns, token=WORDS, k=5)
     rows = fingerprints.collect()
     assert len(rows) == len(stored_texts(odd_corpus))
     pairs = {(tuple((row.text or "").encode().split()), tuple(row.fingerprint)) for row in rows}
