@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from indexwake.functions.sql import double, named
 from indexwake.llm.rule_fitting import Path, holds, lasso_logistic, log_odds, propose_rules
+from indexwake.operators.lookup import attach_salted
 from indexwake.scratch import checkpoint, measured
 
 # What rules may test, as SQL over the text statistics.
@@ -36,7 +37,8 @@ class RuleEnsemble:
     def score(self) -> Column:
         """The chance of label 1, for rows of ``text_statistics``.
 
-        It is never null. Null and empty texts score alike, as do repeated ones.
+        It is never null. Null and empty texts score alike, as do repeated ones. A text of any
+        length is scored by all of it, and a feature that equals a threshold is not above it.
         """
         terms = [f"IF({rule}, {double(weight)}, 0D)" for rule, weight in self.rules.items()]
         return F.expr(f"1 / (1 + exp(-({' + '.join([double(self.intercept), *terms])})))")
@@ -54,14 +56,16 @@ def fit_rule_ensemble(
     """Learn ``labels.quality`` from the ``text_statistics`` of the same ``doc_id``.
 
     At most ``sample_rows`` labelled rows are fitted, those with the lowest hash of their id, so the
-    model does not depend on partitioning. Only ``FEATURES`` enter it; other columns are ignored.
+    model does not depend on partitioning; rows that share an id go by label and features. Only
+    ``FEATURES`` enter it, and other columns are ignored.
 
     Rows with a null id or a label other than 0 or 1 teach nothing, and repeated rows count once.
     Without examples of both labels there are no rules, and every text scores the smoothed share of
     label 1: one half if there are no examples at all.
     """
     known = labels.selectExpr("doc_id", "double(quality) AS label").where("label IN (0, 1)")
-    examples = statistics.select("doc_id", *named(**FEATURES)).join(known, "doc_id").distinct()
+    described = statistics.where("doc_id IS NOT NULL").select("doc_id", *named(**FEATURES))
+    examples = attach_salted(described, known.distinct(), ["doc_id"], "inner").distinct()
     sample = _lowest_draws(examples, sample_rows, seed).toArrow()
     features = np.column_stack([sample[name].to_numpy() for name in FEATURES])
     outcomes = sample["label"].to_numpy()

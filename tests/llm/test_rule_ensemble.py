@@ -1,3 +1,5 @@
+import math
+import re
 import zlib
 
 import numpy as np
@@ -46,6 +48,28 @@ def test_held_out_documents_are_classified_without_their_labels(spark, small_mar
     assert bag(jobs.quality_scores(spark, tmp_path)) == bag(scores)
 
 
+def test_the_compiled_score_equals_the_rules_evaluated_plainly(spark, small_market):
+    statistics = text_statistics(read_table(spark, small_market))
+    model = fit_rule_ensemble(statistics, read_table(spark, small_market, "labels"))
+
+    def is_met(condition: str, row) -> bool:
+        count, *whole = re.findall(r"n_\w+|word_chars", condition)
+        value = row[count] / max(row[whole[0]], 1) if whole else row[count]
+        return (value > float(condition.split("'")[1])) == (">" in condition)
+
+    assert len(model.rules) > 1
+    for row in statistics.withColumn("score", model.score()).collect():
+        met = [rule for rule in model.rules if all(is_met(c, row) for c in rule.split(" AND "))]
+        log_odds = model.intercept + sum(map(model.rules.get, met))
+        assert row.score == pytest.approx(1 / (1 + math.exp(-log_odds)))
+
+
+def test_a_mass_of_rows_and_labels_with_one_id_is_one_example(strained):
+    statistics = text_statistics(strained.range(20_000).selectExpr("7L AS doc_id", "'a b' AS text"))
+    labels = strained.range(200_000).selectExpr("7L AS doc_id", "1 AS quality")
+    assert fit_rule_ensemble(statistics, labels).intercept == pytest.approx(math.log(2))
+
+
 def test_every_odd_row_gets_a_score(spark, odd_corpus):
     rows = jobs.quality_scores(spark, odd_corpus).collect()
     assert len(rows) == len(stored_texts(odd_corpus))
