@@ -16,21 +16,24 @@ from indexwake.llm.line_dedup import drop_common_lines
 from indexwake.llm.personal_data import mask_personal_data
 from indexwake.llm.simhash import drop_near_duplicates
 from indexwake.scratch import release, scratch_scope, scratch_table
-from indexwake.session import build_session
+from indexwake.session import build_session, use_small_arrow_batches
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail a quality rule, as null and empty ones do, or whose source fails."""
+    use_small_arrow_batches(spark)
     return drop_rejected(docs, host="source")
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each long line that five documents share in only one. Every row stays."""
+    use_small_arrow_batches(spark)
     return drop_common_lines(docs, min_documents=5)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates. Texts without words are one group."""
+    use_small_arrow_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, distance=2)
 
 
@@ -41,6 +44,7 @@ def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize, and return each piece of each document with its ids and its place in a sequence."""
+    use_small_arrow_batches(spark)
     return pack_for_training(docs)
 
 

@@ -1,6 +1,7 @@
 """Ready-made jobs: each applies one operator, with production settings, to a folder's tables.
 
-They report counts and digests in place of texts and ids, which makes runs cheap to compare.
+They report counts and digests in place of texts and ids, which makes runs cheap to compare. A job
+also gives its session a small Arrow batch size if it has none; the operators change no setting.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from indexwake.llm.token_files import read_token_files, write_token_files
 from indexwake.llm.tokenization import ID_BYTES, DocumentTokenizer, tokenizer_file
 from indexwake.operators.lookup import look_up
 from indexwake.scratch import scratch_folder, scratch_table
+from indexwake.session import use_small_arrow_batches
 from indexwake.sources.files import Location, child
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -35,7 +37,7 @@ GOOD_SCORE = 0.7
 
 def host_quality_verdicts(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Each document's rule statistics, its host's shrunk failure rate, and whether it is kept."""
-    return judge_documents(read_table(spark, data_dir)).selectExpr(
+    return judge_documents(_read(spark, data_dir)).selectExpr(
         "doc_id",
         "n_words",
         "word_chars",
@@ -60,7 +62,7 @@ def personal_data_spans(spark: SparkSession, data_dir: Location) -> DataFrame:
         return f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}"
 
     seeds = f"filter(spans, span -> span.kind <> '{CANDIDATE}')"
-    return find_personal_data(read_table(spark, data_dir), keep=["doc_id"]).selectExpr(
+    return find_personal_data(_read(spark, data_dir), keep=["doc_id"]).selectExpr(
         "document.doc_id",
         *map(counted, SEED_KINDS),
         f"sha2({listed(seeds)}, 256) AS base_sha256",
@@ -88,12 +90,12 @@ def packed_pieces(
     spark: SparkSession, data_dir: Location, tokenizer_dir: Location | None = None
 ) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return pack_for_training(read_table(spark, data_dir), tokenizer_dir).drop("ids")
+    return pack_for_training(_read(spark, data_dir), tokenizer_dir).drop("ids")
 
 
 def simhash_components(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Each document's SimHash of three-word shingles, and its group at two bits' distance."""
-    groups = near_duplicate_groups(read_table(spark, data_dir), shingle_words=3, distance=2)
+    groups = near_duplicate_groups(_read(spark, data_dir), shingle_words=3, distance=2)
     return groups.selectExpr(
         "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id"
     )
@@ -104,7 +106,7 @@ def byte_bpe_round_trip(
 ) -> DataFrame:
     """Encode each document with byte-level BPE and decode it again."""
     bpe = ByteBpe(tokenizer_file(BYTE_RANKS, tokenizer_dir))
-    return bpe.round_trip(read_table(spark, data_dir)).selectExpr(
+    return bpe.round_trip(_read(spark, data_dir)).selectExpr(
         "doc_id",
         f"length(ids) DIV {ID_BYTES} AS n_tokens",
         "sha2(ids, 256) AS ids_sha256",
@@ -115,7 +117,7 @@ def byte_bpe_round_trip(
 def repeated_substring_removal(spark: SparkSession, data_dir: Location) -> DataFrame:
     """What each document loses when all repeated strings of 200 bytes are removed."""
     n_bytes = "bigint(coalesce(octet_length(document.text), 0))"
-    return remove_repeats(read_table(spark, data_dir), min_bytes=200).selectExpr(
+    return remove_repeats(_read(spark, data_dir), min_bytes=200).selectExpr(
         "document.doc_id",
         f"{n_bytes} AS n_bytes",
         "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
@@ -126,8 +128,8 @@ def repeated_substring_removal(spark: SparkSession, data_dir: Location) -> DataF
 
 def quality_scores(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Score every document with rules learned from the labels that are not held out."""
-    statistics = scratch_table(text_statistics(read_table(spark, data_dir)))
-    labels = read_table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})")
+    statistics = scratch_table(text_statistics(_read(spark, data_dir)))
+    labels = _read(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})")
     scored = statistics.withColumn("score", fit_rule_ensemble(statistics, labels).score())
     return scored.selectExpr(
         "doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {GOOD_SCORE}D) AS predicted"
@@ -136,7 +138,7 @@ def quality_scores(spark: SparkSession, data_dir: Location) -> DataFrame:
 
 def common_line_removal(spark: SparkSession, data_dir: Location) -> DataFrame:
     """What each document loses when long lines shared by five documents stay in only one."""
-    return deduplicate_lines(read_table(spark, data_dir), min_documents=5).selectExpr(
+    return deduplicate_lines(_read(spark, data_dir), min_documents=5).selectExpr(
         "document.doc_id", "n_lines", "n_dropped", "sha2(kept_text, 256) AS kept_sha256"
     )
 
@@ -153,7 +155,7 @@ def token_file_round_trip(
     """
     tokenizer = DocumentTokenizer.from_file(tokenizer_file(WORD_TOKENIZER, tokenizer_dir), end_id=1)
     folder = output_dir or child(scratch_folder(spark, "corpus"), "tokens")
-    write_token_files(read_table(spark, data_dir), folder, tokenizer)
+    write_token_files(_read(spark, data_dir), folder, tokenizer)
     return read_token_files(spark, folder).selectExpr(
         "doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32"
     )
@@ -167,16 +169,21 @@ def token_counts(
 ) -> DataFrame:
     """Each document's number of byte-level BPE tokens, and whether that is over a ``limit``."""
     counter = TokenCounter.from_file(tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
-    counts = counter.count(read_table(spark, data_dir))
+    counts = counter.count(_read(spark, data_dir))
     return counts.selectExpr("*", f"n_tokens > {limit} AS over_limit")
 
 
 def embedding_clusters(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Each embedding's place in eight clusters after ten rounds, with their inertia and digest."""
     members, clusters = cluster_vectors(
-        read_table(spark, data_dir, "embeddings"), clusters=8, rounds=10, seed=3
+        _read(spark, data_dir, "embeddings"), clusters=8, rounds=10, seed=3
     )
     digest = "sha2(array_join(centroid, ','), 256) AS centroid_sha256"
     return look_up(
         members, clusters.selectExpr("cluster", "cluster_inertia", "inertia", digest), ["cluster"]
     )
+
+
+def _read(spark: SparkSession, data_dir: Location, name: str = "documents") -> DataFrame:
+    use_small_arrow_batches(spark)
+    return read_table(spark, data_dir, name)

@@ -23,7 +23,7 @@ from xxhash import xxh3_64_intdigest
 
 from indexwake.functions.sql import assign, named
 from indexwake.llm.anchoring import SHORTEST_ANCHOR, cut_segments
-from indexwake.llm.batches import TRANSFER_BYTES, bounded, byte_lengths, use_small_transfers
+from indexwake.llm.batches import TRANSFER_BYTES, bounded, byte_lengths
 from indexwake.llm.documents import TEXT_BYTES, TEXT_HASH, boxed, joined_bytes, let
 from indexwake.llm.induced_sorting import permuted_prefixes, suffix_array
 from indexwake.operators.lookup import Lookup, look_up
@@ -112,7 +112,6 @@ def _suspect_segments(texts: DataFrame, window: int, anchor_length: int) -> Data
         for batch in bounded(batches, "text", TRANSFER_BYTES):
             yield _describe_segments(batch, window, anchor_length)
 
-    use_small_transfers(texts.sparkSession)
     schema = """major long, minor long, anchor long, digest long,
         position int, size int, lane int, is_suspect boolean"""
     return (
