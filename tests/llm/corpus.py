@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 CLASHING = [
     *"document host kept n_words fingerprint component_id leader_id owner surplus lines".split(),
     *"spans start end kind text_hash major minor ids score sequence_id kept_text wide".split(),
+    *"decoded word pattern series number piece".split(),
     "a.dotted name",
 ]
 SCHEMA = pa.schema(

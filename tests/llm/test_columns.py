@@ -15,6 +15,14 @@ def encode(docs, keep):
     return ByteBpe(tokenizer_file(jobs.BYTE_RANKS)).encode(docs, keep)
 
 
+def round_trip(docs, keep):
+    return ByteBpe(tokenizer_file(jobs.BYTE_RANKS)).round_trip(docs, keep)
+
+
+def decode(docs, keep):
+    return ByteBpe(tokenizer_file(jobs.BYTE_RANKS)).decode(encode(docs, keep), keep)
+
+
 @pytest.mark.parametrize(
     "operator, replaced",
     [
@@ -23,6 +31,8 @@ def encode(docs, keep):
         (text_statistics, {"n_words"}),
         (judge_documents, {"host", "n_words", "kept"}),
         (encode, {"ids"}),
+        (decode, {"ids", "decoded"}),
+        (round_trip, {"ids", "decoded"}),
     ],
 )
 def test_results_replace_kept_columns_and_all_others_stay(spark, odd_corpus, operator, replaced):

@@ -57,3 +57,22 @@ def test_the_prior_recovers_the_distribution_of_the_hosts_rates(spark):
     failures = random.binomial(sizes, random.beta(2, 8, len(sizes)))
     tallies = spark.createDataFrame(np.c_[sizes, failures].tolist(), ["documents", "failures"])
     assert fit_prior(tallies) == pytest.approx((2, 8), rel=0.15)
+
+
+def test_shrunk_rates_and_verdicts_equal_a_plain_estimate(spark):
+    random = np.random.default_rng(1)
+    sizes = random.integers(1, 25, 40)
+    failures = random.binomial(sizes, random.beta(2, 3, len(sizes)))
+    rows = [(n < failures[host], host) for host, size in enumerate(sizes) for n in range(size)]
+    texts = ["too short" if fails else prose(0, 25) for fails, _ in rows]
+
+    # The weighted spread of the rates, set equal to what a beta-binomial leads one to expect.
+    mean, others = failures.sum() / sizes.sum(), 1 - sizes / sizes.sum()
+    spread = (sizes * (failures / sizes - mean) ** 2).sum() / (mean * (1 - mean))
+    weight = ((sizes - 1) * others).sum() / (spread - others.sum()) - 1
+    rates = (failures + weight * mean) / (sizes + weight)
+
+    found = sorted(judge_documents(documents(spark, texts, [str(row[1]) for row in rows])).collect())
+    assert [row.host_failure_rate for row in found] == pytest.approx([rates[h] for _, h in rows])
+    assert [row.kept for row in found] == [not fails and rates[h] <= 0.5 for fails, h in rows]
+    assert ((rates > 0.5) != (failures / sizes > 0.5)).any()

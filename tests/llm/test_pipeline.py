@@ -6,7 +6,7 @@ import corpus_pipeline
 from indexwake.llm import jobs
 from indexwake.llm.documents import read_table
 from indexwake.llm.tokenization import pack_ids
-from tests.llm.corpus import BOILERPLATE, CLASHING, prose, write_corpus
+from tests.llm.corpus import BOILERPLATE, CLASHING, odd_documents, prose, write_corpus
 from tests.llm.test_tokens import ids_of
 
 
@@ -30,6 +30,23 @@ def test_each_stages_decisions_reach_the_sequences(spark, tmp_path):
     assert packed == {doc_id: pack_ids(ids_of(text)) for doc_id, text in survivors.items()}
 
 
+def test_the_odd_corpus_and_a_text_of_megabytes_pass_through_all_stages(spark, tmp_path):
+    huge = "\n".join(prose(seed, 1_000) for seed in range(1_000, 1_600))
+    rows = [*odd_documents(), (7_000, f"{huge} ann@example.org", "a.example")]
+    packed = {}
+    for piece in corpus_pipeline.run(spark, write_corpus(tmp_path, rows)).orderBy("start").collect():
+        packed[piece.doc_id] = packed.get(piece.doc_id, b"") + piece.ids
+
+    assert len(huge) > 3_000_000 and packed[7_000] == pack_ids(ids_of(f"{huge} [EMAIL]"))
+    clean = {prose(seed, 30 + seed) for seed in range(100, 120)}
+    for doc_id, text, _ in rows:
+        if text in clean:
+            assert packed[doc_id] == pack_ids(ids_of(text))
+        elif len((text or "").split()) < 15:
+            assert doc_id not in packed
+    assert packed[5_000] == pack_ids(ids_of(f"{prose(6)}\n{BOILERPLATE}\n[EMAIL]"))
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
 def test_stages_return_the_columns_of_odd_documents(spark, odd_corpus, stage):
     docs = read_table(spark, odd_corpus)

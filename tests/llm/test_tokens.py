@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from xxhash import xxh64_digest
 
 from indexwake.errors import DataQualityError
 from indexwake.llm import jobs, word_table
@@ -88,6 +89,46 @@ def test_every_id_is_packed_once_with_little_padding(spark, corpus, request):
     assert len(filled) <= 1.02 * sum(filled.values()) / 4096 + 1
 
 
+def packed_plainly(pieces: list[tuple], length: int, limit: int) -> tuple[list, list]:
+    """The closed and the open windows for pieces of (size, id). Open ones queue by last use."""
+    closed, waiting = [], []
+
+    def filled(window: list) -> int:
+        return sum(size for size, _ in window)
+
+    for piece in pieces:
+        fitting = [window for window in waiting if filled(window) + piece[0] <= length]
+        chosen = max(fitting, key=filled, default=[])
+        waiting = [window for window in waiting if window is not chosen]
+        if filled(chosen) + piece[0] == length:
+            closed.append([*chosen, piece])
+            continue
+        if len(waiting) == limit:
+            closed.append(max(waiting, key=filled))
+            waiting.remove(closed[-1])
+        waiting.append([*chosen, piece])
+    return closed, waiting
+
+
+def test_placement_ties_and_the_merge_of_leftovers_equal_a_plain_version(spark):
+    docs = spark.range(100, 400, numPartitions=3).selectExpr(
+        "id AS doc_id", "repeat('a ', int(id * id % 17 % 10)) AS text"
+    )
+    pieces = [(1 + doc_id * doc_id % 17 % 10, doc_id) for doc_id in range(100, 400)]
+    sequences, leftovers = [], []
+    for first in range(0, 300, 100):
+        closed, waiting = packed_plainly(pieces[first : first + 100], 16, 3)
+        sequences += closed
+        leftovers += [piece for window in waiting for piece in window]
+    leftovers.sort(key=lambda piece: (-piece[0], piece[1]))
+    sequences += sum(packed_plainly(leftovers, 16, 24), [])
+
+    found = defaultdict(list)
+    for row in pack_documents(docs, tokenizer(), 16, open_windows=3).orderBy("offset").collect():
+        found[row.sequence_id].append((row.length, row.doc_id))
+    assert sorted(found.values()) == sorted(sequences)
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     texts = ["the " * 6, "cat " * 3, "a " * 5, "dog"]
     pieces = pack_documents(documents(spark, texts), tokenizer(), length=8)
@@ -149,3 +190,12 @@ def test_odd_documents_come_back_from_many_small_blocks(strained, odd_corpus, tm
     assert_stored_in_order(rows)
     expected = [(doc_id, pack_ids(ids_of(text))) for doc_id, text in stored_texts(odd_corpus)]
     assert Counter((row.doc_id, row.ids) for row in rows) == Counter(expected)
+
+
+def test_rows_that_share_an_id_are_stored_in_the_order_of_their_texts_hashes(spark, tmp_path):
+    texts = [prose(seed, 5) for seed in range(8)]
+    docs = documents(spark, texts).selectExpr("1 AS doc_id", "text")
+    write_token_files(docs, tmp_path / "ids", tokenizer())
+    texts.sort(key=lambda text: int.from_bytes(xxh64_digest(text, 42), signed=True))
+    stored = read_token_files(spark, tmp_path / "ids").orderBy("start").collect()
+    assert [row.ids for row in stored] == [pack_ids(ids_of(text)) for text in texts]
