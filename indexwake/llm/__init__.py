@@ -9,5 +9,8 @@ otherwise, these rules hold for all of them:
   result; where one has the name of a result column, the result column takes its place.
 * An empty table gives an empty result with the usual columns.
 
+Two operators take other tables, and state their own rules: :mod:`.conversation_repair` works on
+chat turns, and :mod:`.centroid_clustering` on embeddings.
+
 Nothing else in the library imports this package.
 """

@@ -77,7 +77,8 @@ def score_instances(docs: DataFrame, mentions: DataFrame, settings: Bootstrappin
                 chance_hits = settings.min_lift * seed_count
                 patterns = Lookup.of(_beyond_chance(patterns.table, word_counts(), chance_hits))
             if patterns.row_count:
-                known = Lookup.of(_vouched(graph, patterns, known, settings), total="sum(confidence)")
+                raised = _vouched(graph, patterns, known, settings)
+                known = Lookup.of(raised, total="sum(confidence)")
         release(graph)
         if known.row_count == earlier_count:
             return known
@@ -124,7 +125,8 @@ def _vouched(
     passed_on = patterns.attach_to(graph, ["pattern"], "inner").selectExpr(
         "instance", f"confidence * {round(CERTAIN * settings.decay)} DIV {CERTAIN} AS confidence"
     )
-    return known.table.union(passed_on).groupBy("instance").agg(*named(confidence="max(confidence)"))
+    offers = known.table.union(passed_on)
+    return offers.groupBy("instance").agg(*named(confidence="max(confidence)"))
 
 
 def _word_counts(docs: DataFrame, mentions: DataFrame) -> Lookup:

@@ -108,7 +108,8 @@ def _unpacked(spectra: Sequence[bytes], dimensions: int) -> np.ndarray:
     if len(data) == 4 * dimensions * len(spectra):
         return np.frombuffer(data, "<i4").reshape(-1, dimensions).astype(np.int64)
     cut = (np.frombuffer(spectrum, np.uint8).reshape(dimensions, -1) for spectrum in spectra)
-    return np.array([[int.from_bytes(c, "little", signed=True) for c in own] for own in cut], object)
+    rows = [[int.from_bytes(value, "little", signed=True) for value in own] for own in cut]
+    return np.array(rows, object)
 
 
 def _narrowed(centroids: np.ndarray) -> np.ndarray:

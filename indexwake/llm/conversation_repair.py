@@ -231,7 +231,8 @@ def _repaired(parts: DataFrame) -> DataFrame:
 
     kind = "struct<cost: long, audit: string, written: array<struct<source: int, role: string>>>"
     turn = let(
-        "struct(nvl(new.role, old.role) AS role, nvl(old.text, '') AS text, old.turn AS source_turn)",
+        "struct(nvl(new.role, old.role) AS role, nvl(old.text, '') AS text, "
+        "old.turn AS source_turn)",
         old="get(own, new.source)",
     )
     return (

@@ -63,11 +63,12 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     meets_seed = f"exists(seeds, own -> coalesce({last_before_end}.end > candidate.start, false))"
     candidates = f"filter({_mentions(CANDIDATE)}, candidate -> NOT {meets_seed})"
     seeds = f"array({', '.join(map(_mentions, SEED_KINDS))})"
+    mentions = let(f"concat(flatten(seeds), {candidates})", seeds=seeds)
     return (
         docs.select("doc_id", "text")
         .where("text RLIKE '[0-9@]'")
         .selectExpr("doc_id", f"{TEXT_HASH} AS text_hash", "text")
-        .selectExpr(*ROW_KEY, f"inline({let(f'concat(flatten(seeds), {candidates})', seeds=seeds)})")
+        .selectExpr(*ROW_KEY, f"inline({mentions})")
         .selectExpr("*", f"kind <> '{CANDIDATE}' AS is_seed")
     )
 
@@ -83,8 +84,8 @@ def _mentions(name: str) -> str:
     ends = """aggregate(
         sequence(0, int(log2(size(hits)))),
         transform(hits, (hit, n) -> length(stretches[n]) + length(matches[hit])),
-        (totals, level) ->
-            transform(totals, (total, n) -> total + nvl(get(totals, n - shiftleft(1, level)), 0)))"""
+        (sums, level) ->
+            transform(sums, (own, n) -> own + nvl(get(sums, n - shiftleft(1, level)), 0)))"""
     located = let(
         f"""transform(hits, (hit, n) -> struct(
             '{name}' AS kind, ends[n] - length(matches[hit]) AS start, ends[n] AS end,

@@ -37,10 +37,10 @@ def _stand_ins() -> dict[int, str]:
     """tiktoken encodes only what its pattern matches, so encoding all characters lists a class."""
     codes = chain(range(0xD800), range(0xE000, sys.maxunicode + 1))
     everything = array("I", codes).tobytes().decode("utf-32")
-    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    ranks = {bytes([byte]): byte for byte in range(256)}
     outside, inside = {}, {}
     for kind, stand_in in _STAND_INS.items():
-        probe = tiktoken.Encoding(kind, pat_str=kind, mergeable_ranks=single_bytes, special_tokens={})
+        probe = tiktoken.Encoding(kind, pat_str=kind, mergeable_ranks=ranks, special_tokens={})
         theirs = set(bytes(probe.encode_ordinary(everything)).decode())
         ours = set(regex.findall(kind, everything))
         outside |= dict.fromkeys(ours - theirs, _CLASSLESS)

@@ -42,7 +42,8 @@ def test_every_code_point_is_split_as_the_library_splits_it(codec, library):
     for first in range(0, 0x110000, 0x800):
         if first != 0xD800:
             text = "".join(f"{c}'s{c}e {c}1 " for c in map(chr, range(first, first + 0x800)))
-            assert codec.encode(text.encode()) == pack_ids(library.encode_ordinary(text)), hex(first)
+            agrees = codec.encode(text.encode()) == pack_ids(library.encode_ordinary(text))
+            assert agrees, f"from U+{first:04X}"
 
 
 @pytest.mark.parametrize("corpus", ["odd_corpus", "tiny_market"])

@@ -72,7 +72,8 @@ def test_shrunk_rates_and_verdicts_equal_a_plain_estimate(spark):
     weight = ((sizes - 1) * others).sum() / (spread - others.sum()) - 1
     rates = (failures + weight * mean) / (sizes + weight)
 
-    found = sorted(judge_documents(documents(spark, texts, [str(row[1]) for row in rows])).collect())
+    hosts = [str(host) for _, host in rows]
+    found = sorted(judge_documents(documents(spark, texts, hosts)).collect())
     assert [row.host_failure_rate for row in found] == pytest.approx([rates[h] for _, h in rows])
     assert [row.kept for row in found] == [not fails and rates[h] <= 0.5 for fails, h in rows]
     assert ((rates > 0.5) != (failures / sizes > 0.5)).any()

@@ -10,6 +10,13 @@ from tests.llm.corpus import BOILERPLATE, CLASHING, odd_documents, prose, write_
 from tests.llm.test_tokens import ids_of
 
 
+def packed_ids(spark, folder: str) -> dict[int | None, bytes]:
+    packed = {}
+    for piece in corpus_pipeline.run(spark, folder).orderBy("start").collect():
+        packed[piece.doc_id] = packed.get(piece.doc_id, b"") + piece.ids
+    return packed
+
+
 def test_each_stages_decisions_reach_the_sequences(spark, tmp_path):
     texts = {
         1: "too short",
@@ -21,9 +28,7 @@ def test_each_stages_decisions_reach_the_sequences(spark, tmp_path):
         20: prose(10),
     }
     folder = write_corpus(tmp_path, [(*row, "a.example") for row in texts.items()])
-    packed = {}
-    for piece in corpus_pipeline.run(spark, folder).orderBy("start").collect():
-        packed[piece.doc_id] = packed.get(piece.doc_id, b"") + piece.ids
+    packed = packed_ids(spark, folder)
 
     survivors = {3: texts[3], 5: f"{prose(5)} [EMAIL]", 14: texts[14]}
     survivors |= {doc_id: prose(doc_id) for doc_id in range(10, 14)}
@@ -33,9 +38,7 @@ def test_each_stages_decisions_reach_the_sequences(spark, tmp_path):
 def test_the_odd_corpus_and_a_text_of_megabytes_pass_through_all_stages(spark, tmp_path):
     huge = "\n".join(prose(seed, 1_000) for seed in range(1_000, 1_600))
     rows = [*odd_documents(), (7_000, f"{huge} ann@example.org", "a.example")]
-    packed = {}
-    for piece in corpus_pipeline.run(spark, write_corpus(tmp_path, rows)).orderBy("start").collect():
-        packed[piece.doc_id] = packed.get(piece.doc_id, b"") + piece.ids
+    packed = packed_ids(spark, write_corpus(tmp_path, rows))
 
     assert len(huge) > 3_000_000 and packed[7_000] == pack_ids(ids_of(f"{huge} [EMAIL]"))
     clean = {prose(seed, 30 + seed) for seed in range(100, 120)}
