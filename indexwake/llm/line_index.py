@@ -37,6 +37,7 @@ _ARRAY_TYPES = {
     "counts": "<u4",
     "last_owners": "<i8",
 }
+_SHARD_LINES = 1 << 14
 _MOST_COUNTED = 2**32 - 1
 
 
@@ -105,7 +106,7 @@ class LineIndex:
         tiers = {f"tier_{tier}": f"count_if({_TIER} = {tier})" for tier in range(_TIERS)}
         tallies, sizes = measured(scratch_table, tallies, **tiers)
         # Powers of two, so that signed and unsigned hashes leave the same remainder.
-        shard_lines = rows_per_task(docs.sparkSession)
+        shard_lines = min(rows_per_task(docs.sparkSession), _SHARD_LINES)
         counts = [2 ** math.ceil(math.log2(max(sizes[tier] / shard_lines, 1))) for tier in tiers]
         buckets = f"array({', '.join(f'{count}L' for count in counts)})[tier]"
         summary = "buckets long, bucket long, most_documents long, lines long, bytes long"
