@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from indexwake.operators.asof import asof_join
 from indexwake.operators.day_filter import DayFilter
 from indexwake.operators.lookup import Lookup
+from indexwake.sources.bar_cells import in_months_of
 from indexwake.sources.bars import first_bars
 
 
@@ -21,7 +22,9 @@ def latest_trading_day(actions: DataFrame, bars: DataFrame, time: str, name: str
 def _nearest_day(
     actions: DataFrame, bars: DataFrame, time: str, name: str, is_next: bool
 ) -> DataFrame:
-    asked = DayFilter(actions.selectExpr("ticker AS symbol", time), ["symbol"], time, time)
+    moments = actions.selectExpr("ticker AS symbol", time)
+    bars = in_months_of(bars, moments, **{"since" if is_next else "until": time})
+    asked = DayFilter(moments, ["symbol"], time, time)
     return asof_join(
         actions,
         asked.nearest_to_marks(bars, "date", pick="min" if is_next else "max"),
@@ -40,6 +43,7 @@ def prices_on_event_dates(actions: DataFrame, bars: DataFrame) -> DataFrame:
     No nearby date stands in. One scan of the bars serves both dates.
     """
     wanted = actions.selectExpr("ticker AS symbol", "explode(array(ann_date, eff_date)) AS date")
+    bars = in_months_of(bars, wanted, "date", "date")
     nearby = DayFilter(wanted, ["symbol"], "date", "date").marked(bars, "date")
     found = first_bars(nearby).join(wanted.distinct(), ["symbol", "date"], "left_semi")
     prices = Lookup.of(found.selectExpr("symbol AS ticker", "date", "open", "close"))

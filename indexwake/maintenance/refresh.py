@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from indexwake.functions.sql import assign
 from indexwake.scratch import checkpoint
+from indexwake.sources.bar_cells import CELL_ORDER, as_stored, with_cells
 from indexwake.sources.bars import bar_extent, first_bars
 from indexwake.sources.files import Location, child
 from indexwake.sources.tables import AppendTable, KeyedTable
@@ -23,19 +24,21 @@ class StudyStore:
     def __init__(self, spark: SparkSession, folder: Location, hedge: Hedge = BenchmarkHedge()):
         self.folder = folder
         self.hedge = hedge
-        self.bars = AppendTable(spark, child(folder, "bars"))
+        self.bars = AppendTable(spark, child(folder, "bars"), CELL_ORDER)
         self.actions = KeyedTable(spark, child(folder, "actions"), ACTION_KEYS)
 
     def refresh(self, new_actions: DataFrame, new_bars: DataFrame, run: int) -> None:
         """Take in a delivery of classified actions and clean bars, and rewrite the summary.
 
         Only the new actions, and stored ones whose window reaches into the dates of the new bars,
-        are priced. Number the runs in rising order; repeating one changes nothing.
+        are priced, from the stored bars that their windows touch. Number the runs in rising order;
+        repeating one changes nothing.
         """
         unfinished = set(self.bars.batches()) - {run, *self.actions.batches()}
         if unfinished:
             raise ValueError(f"Run {min(unfinished)} was stopped, and has to be repeated first")
-        self.bars.write(first_bars(new_bars).withColumnRenamed("bar_rows", "bar_copies"), run)
+        delivered = first_bars(new_bars).withColumnRenamed("bar_rows", "bar_copies")
+        self.bars.write(with_cells(delivered), run)
         if run not in self.actions.batches():
             self.actions.write(assign(self._changes(new_actions, run), run=str(run)), run)
         write_summary(group_summary(self.actions.read()), self.folder)
@@ -48,8 +51,9 @@ class StudyStore:
         return flagged.selectExpr("* EXCEPT (run, change)", change)
 
     def _changes(self, new_actions: DataFrame, run: int) -> DataFrame:
+        bars = as_stored(self.bars.read())
         if not self.actions.batches():
-            return assign(enrich(new_actions, self.bars.read(), self.hedge), change="'inserted'")
+            return assign(enrich(new_actions, bars, self.hedge), change="'inserted'")
 
         stored = self.actions.read()
         extent = checkpoint(bar_extent(self.bars.read_batch(run)))
@@ -60,7 +64,7 @@ class StudyStore:
         reopened = reached.join(new_actions, ACTION_KEYS, "left_anti").select(*new_actions.columns)
         due = checkpoint(new_actions.union(reopened))
 
-        priced = enrich(due, self.bars.read(), self.hedge)
+        priced = enrich(due, bars, self.hedge)
         values = f"struct({', '.join([*new_actions.columns, *ENRICHMENT_COLUMNS])})"
         before = stored.selectExpr(*ACTION_KEYS, f"{values} AS _before")
         return (

@@ -25,6 +25,11 @@ def _backfill(job: StreamJob, data: MarketData, *tables: str) -> DataFrame:
     return job.catch_up(*map(stream, tables))
 
 
+def _fixed_bars(data: MarketData) -> DataFrame:
+    """The folder's stored bars, or else the raw ones, from which the job builds its own store."""
+    return store.bars() if (store := data.bar_store()) else data.raw_bars()
+
+
 def stream_workbook_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -39,7 +44,7 @@ def stream_events_enrich(
 ) -> DataFrame:
     """Stream the events into a table of actions that are priced against the stored bars."""
     data = MarketData(spark, data_dir)
-    job = EventPricing(spark, output_folder(spark, output_dir, "pricing"), data.bars())
+    job = EventPricing(spark, output_folder(spark, output_dir, "pricing"), _fixed_bars(data))
     return _backfill(job, data, "index_events")
 
 
@@ -48,7 +53,7 @@ def stream_group_summary(
 ) -> DataFrame:
     """Stream the action feed into the group summary, counting each message once."""
     data = MarketData(spark, data_dir)
-    job = LiveSummary(spark, output_folder(spark, output_dir, "live-summary"), data.bars())
+    job = LiveSummary(spark, output_folder(spark, output_dir, "live-summary"), _fixed_bars(data))
     return _backfill(job, data, "action_feed")
 
 
@@ -58,7 +63,7 @@ def stream_outlier_alerts(
     """Stream the action feed, alerting on returns that are unusual against the batch study."""
     data = MarketData(spark, data_dir)
     folder = output_folder(spark, output_dir, "alerts")
-    job = OutlierAlerts(spark, folder, data.bars(), history=data.actions())
+    job = OutlierAlerts(spark, folder, _fixed_bars(data), history=data.actions())
     return _backfill(job, data, "action_feed")
 
 

@@ -57,10 +57,18 @@ class MarketData:
         """Every clean daily bar, repeats and blank symbols included."""
         return clean_bars(self.raw_bars())
 
+    def bar_store(self) -> CleanBarStore | None:
+        """The folder's store of clean bars, if one has been built."""
+        store = CleanBarStore(self.spark, child(self.folder, BAR_STORE))
+        return store if store.exists() else None
+
+    def bars_path(self) -> str:
+        """Where :meth:`bars` come from."""
+        return store.folder if (store := self.bar_store()) else self.path("daily_bars")
+
     def bars(self) -> DataFrame:
         """The bars to take prices from: those of the store, or else the delivered ones."""
-        store = CleanBarStore(self.spark, child(self.folder, BAR_STORE))
-        return store.bars() if store.exists() else self.delivered_bars()
+        return store.bars() if (store := self.bar_store()) else self.delivered_bars()
 
     def stored_bars(self, *keep: str) -> DataFrame:
         """The first bars' prices, cleaned and collapsed once for a job that reads them again."""

@@ -39,7 +39,7 @@ def _config(
 ) -> StudyConfig:
     data = MarketData(spark, data_dir)
     output_dir = output_folder(spark, output_dir, "study")
-    return StudyConfig(data.path(events), data.path("daily_bars"), output_dir)
+    return StudyConfig(data.path(events), data.bars_path(), output_dir)
 
 
 def event_study(
@@ -63,7 +63,7 @@ def event_study_summary(
 def event_study_no_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich and flag the landed events for further work, without a summary or any output file."""
     data = MarketData(spark, data_dir)
-    config = StudyConfig(data.path("index_events"), data.path("daily_bars"))
+    config = StudyConfig(data.path("index_events"), data.bars_path())
     return EventStudy(config).run(spark, with_summary=False).flagged
 
 

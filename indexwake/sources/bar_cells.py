@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from indexwake.functions.dates import year_month
 from indexwake.functions.sql import annotated, assign, named, string
+from indexwake.limits import unsplit
 from indexwake.operators.intervals import Intervals
 from indexwake.operators.lookup import Lookup
 from indexwake.operators.pruning import merged_ranges
@@ -21,8 +22,13 @@ from indexwake.operators.pruning import merged_ranges
 # Up to so many symbols are named to the scan, which then skips the others' pages within a cell.
 LISTED_SYMBOLS = 1_000
 
+# Where cells are stretches of sorted files and not folders, they cost nothing and may be many.
+SORTED_BUCKETS = 256
+CELL_ORDER = ("bucket", "month")
+
 # Noted on the symbol and the date, and so lost when either is replaced by an expression.
 _BUCKETS_NOTE = "indexwake.buckets"
+_ANY_MONTH = 10**9
 
 
 def bucket_of(symbol: str, buckets: int) -> str:
@@ -30,12 +36,13 @@ def bucket_of(symbol: str, buckets: int) -> str:
     return f"int(pmod(xxhash64(string({symbol})), {buckets}))"
 
 
-def with_cells(bars: DataFrame, buckets: int) -> DataFrame:
+def with_cells(bars: DataFrame, buckets: int = SORTED_BUCKETS) -> DataFrame:
     """Append the ``month`` and the ``bucket`` by which clean bars are to be stored."""
-    return assign(bars, month=year_month("date"), bucket=bucket_of("symbol", buckets))
+    cell = {"month": year_month("date"), "bucket": bucket_of("symbol", buckets)}
+    return assign(bars.drop("stored_in"), **cell)
 
 
-def as_stored(table: DataFrame, buckets: int) -> DataFrame:
+def as_stored(table: DataFrame, buckets: int = SORTED_BUCKETS) -> DataFrame:
     """A table that was written :func:`with_cells`, in the form that lets its readers skip some."""
     cell = f"struct(month, bucket, {buckets} AS buckets) AS stored_in"
     bars = table.selectExpr("* EXCEPT (month, bucket)", cell)
@@ -69,19 +76,41 @@ def in_cells_of(bars: DataFrame, windows: Intervals) -> DataFrame:
     """Stored bars without the cells that no window of a ``symbol`` touches.
 
     Months are chosen per bucket, so a window that ends in 2099 widens only the bucket of its own
-    symbol. What comes to the driver is at most a row per bucket and month of a century.
+    symbol.
+    """
+    if not bucket_count(bars):
+        return bars
+    first = year_month(f"{windows.after} + INTERVAL 1 MICROSECOND")
+    spans = windows.rows.where(f"{windows.after} < {windows.until}")
+    months = spans.select("symbol", *named(low=first, high=year_month(windows.until)))
+    return _touched_by(bars, months, windows.count)
+
+
+def in_months_of(
+    bars: DataFrame, asked: DataFrame, since: str | None = None, until: str | None = None
+) -> DataFrame:
+    """Of stored bars, the cells of each ``symbol`` that is ``asked`` for, between two of its times.
+
+    Both ends are included, and one that is not given is open.
     """
-    if not (buckets := bucket_count(bars)):
+    if not bucket_count(bars):
         return bars
-    is_listed = windows.count <= LISTED_SYMBOLS
-    first, last = year_month(windows.after), year_month(windows.until)
+    low = year_month(since) if since else str(-_ANY_MONTH)
+    high = year_month(until) if until else str(_ANY_MONTH)
+    months = Lookup.of(asked.select("symbol", *named(low=low, high=high)).distinct())
+    return _touched_by(bars, unsplit(months.table, months.row_count), months.row_count)
+
+
+def _touched_by(bars: DataFrame, spans: DataFrame, span_count: int) -> DataFrame:
+    """What comes to the driver is a row per listed span, or per bucket and month of a century."""
+    is_listed = span_count <= LISTED_SYMBOLS
     places = named(
         listed="string(symbol)" if is_listed else "''",
-        bucket=bucket_of("symbol", buckets),
-        month_of_century=f"{first} % 10000",
+        bucket=bucket_of("symbol", bucket_count(bars)),
+        month_of_century="low % 10000",
     )
-    spans = windows.rows.where(f"symbol IS NOT NULL AND {windows.after} < {windows.until}")
-    touched = spans.groupBy(*places).agg(*named(low=f"min({first})", high=f"max({last})")).collect()
+    groups = spans.where("symbol IS NOT NULL AND low <= high").groupBy(*places)
+    touched = groups.agg(*named(low="min(low)", high="max(high)")).collect()
 
     months_of_bucket, buckets_of_months = defaultdict(list), defaultdict(list)
     for row in touched:

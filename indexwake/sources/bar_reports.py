@@ -64,7 +64,7 @@ def report_bars(bars: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) ->
 
     Only the dates are read, and of raw bars each distinct spelling is parsed just once.
     """
-    rows = "sum(bar_rows)" if "bar_rows" in bars.columns else "count(*)"
+    rows = f"sum({_rows_per_bar(bars)})"
     spellings = rename_bar_columns(bars).groupBy("date").agg(*named(bars=rows))
     dates = read_dates(spellings, "date", formats=date_formats)
     return BarReport.of(dates.agg(*named(**BarReport.totals("bars"))).first()).logged()
@@ -79,7 +79,8 @@ class CountedBars:
         row = working_name("row", parsed)
         opener = f"IF({row} % {_IDS_PER_PARTITION} = 0, {row}, NULL)"
         totals = named(
-            **BarReport.totals("1L"), repeated=f"count({opener}) - size(collect_set({opener}))"
+            **BarReport.totals(_rows_per_bar(parsed)),
+            repeated=f"count({opener}) - size(collect_set({opener}))",
         )
         self.bars = (
             assign(parsed, **{row: "monotonically_increasing_id()"})
@@ -97,3 +98,7 @@ class CountedBars:
         if was_scanned and not (totals := self._observation.get)["repeated"]:
             return BarReport.of(totals).logged()
         return report_bars(self._raw, self._date_formats)
+
+
+def _rows_per_bar(bars: DataFrame) -> str:
+    return "bar_rows" if "bar_rows" in bars.columns else "1L"

@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
+from pathlib import PurePosixPath
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -210,7 +211,7 @@ class CleanBarStore:
         in_order.write.partitionBy("month", "bucket").parquet(self._part_folder(part))
 
     def _publish(self, state: Manifest) -> None:
-        numbers = [int(path.rpartition("/")[2].partition(".")[0]) for path in self._manifest_files()]
+        numbers = [int(PurePosixPath(path).stem) for path in self._manifest_files()]
         name = f"_manifests/{max(numbers, default=0) + 1:010}.json"
         publish_text(self.spark, child(self.folder, name), state.to_json())
 
@@ -230,10 +231,11 @@ def _collapsed(
     usable_symbol = "IF(symbol <> '' AND date IS NOT NULL, symbol, NULL)"
     firsts = collapse_repeats(assign(bars, symbol=usable_symbol))
     types = {column.name: column.dataType for column in firsts.schema}
+    bar_id = "bar_id" if isinstance(types.get("bar_id"), IntegralType) else "NULL"
     return firsts.selectExpr(
         "symbol",
         "date",
-        f"bigint({'bar_id' if isinstance(types.get('bar_id'), IntegralType) else 'NULL'}) AS bar_id",
+        f"bigint({bar_id}) AS bar_id",
         "open",
         "close",
         "volume" if "volume" in types else "double(NULL) AS volume",

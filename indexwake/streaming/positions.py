@@ -8,7 +8,7 @@ from indexwake.functions.sql import assign, named
 from indexwake.operators.lookup import Lookup, attach, look_up
 from indexwake.operators.pruning import covering_ranges, in_ranges
 from indexwake.scratch import checkpoint
-from indexwake.sources.bar_cells import as_stored, with_cells
+from indexwake.sources.bar_cells import CELL_ORDER, as_stored, with_cells
 from indexwake.sources.bars import clean_bars, first_bars
 from indexwake.sources.events import clean_events, to_actions
 from indexwake.sources.files import Location
@@ -16,7 +16,6 @@ from indexwake.streaming.job import StreamJob
 from indexwake.study.windows import WINDOW_KEYS, attach_windows, distinct_windows, rows_in_windows
 
 _ACTION_COLUMNS = ["event_id", "action", "ticker", "ann_date", "eff_date"]
-_BUCKETS = 256
 
 
 class PositionTracking(StreamJob):
@@ -31,7 +30,7 @@ class PositionTracking(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: Location):
         super().__init__(spark, folder)
-        self.bars = self.append_table("bars", order=["bucket", "month"])
+        self.bars = self.append_table("bars", order=CELL_ORDER)
         self.horizons = self.keyed_table("horizons", ["symbol"])
         self.positions = self.keyed_table("positions", ["event_id", "action"], order="last_month")
 
@@ -45,12 +44,12 @@ class PositionTracking(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         arrived = first_bars(clean_bars(rows.where("bar IS NOT NULL").select("bar.*")))
-        self.bars.write(with_cells(arrived.drop("volume"), _BUCKETS), batch)
+        self.bars.write(with_cells(arrived.drop("volume")), batch)
         new_bars = self.bars.read_batch(batch)
         self.horizons.write(self._later_horizons(new_bars), batch)
 
         announced = checkpoint(rows.where("bar IS NULL").drop("bar"))
-        changes = _with_ends(announced, as_stored(self.bars.read(), _BUCKETS))
+        changes = _with_ends(announced, as_stored(self.bars.read()))
         if self.positions.batches():
             changes = changes.unionByName(self._advanced(new_bars))
         self.positions.write(changes, batch)

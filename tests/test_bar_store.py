@@ -26,7 +26,7 @@ from indexwake.plans import sql, storage
 from indexwake.plans.catalog import all_jobs
 from indexwake.plans.market_data import BAR_STORE
 from indexwake.sources import bar_cells, bar_store
-from indexwake.sources.bar_cells import of_listed_symbols, of_symbols
+from indexwake.sources.bar_cells import in_months_of, of_listed_symbols, of_symbols
 from indexwake.sources.bar_reports import report_bars
 from indexwake.sources.bars import write_clean_bars
 from indexwake.streaming.events import EventPricing
@@ -105,7 +105,8 @@ class TestWriting:
             patch.setattr(bar_store, "publish_text", stop)
             build("LOST", "2020-06-02")
         assert tuples(first.catalogue(), "symbol", "month") == [("OLD", 202005)]
-        assert tuples(build("NEW", "2021-01-04").catalogue(), "symbol", "month") == [("NEW", 202101)]
+        build("NEW", "2021-01-04")
+        assert tuples(first.catalogue(), "symbol", "month") == [("NEW", 202101)]
         assert len(first.unused_folders()) == 2
 
     @pytest.mark.parametrize("rows", [[], [(1, "TBD", "A", 1, 2), (2, None, "A", 1, 2)]])
@@ -167,14 +168,14 @@ class TestReading:
         assert f"Loaded {year.count()} bars dated from 2020-01-01" in caplog.text
         assert jobs_started(spark, store.manifest) == 0
 
-    @pytest.mark.parametrize("listed_symbols", [0, bar_cells.LISTED_SYMBOLS])
+    @pytest.mark.parametrize("listed", [0, bar_cells.LISTED_SYMBOLS])
     @pytest.mark.parametrize(
         "window, more_months", [(("1970-01-01", WEEK[1]), 5), ((WEEK[0], "2099-12-31"), 6)]
     )
     def test_a_placeholder_date_widens_only_the_buckets_of_its_ticker_and_hedge(
-        self, spark, year, store, buckets, bar_scans, monkeypatch, window, more_months, listed_symbols
+        self, spark, year, store, buckets, bar_scans, monkeypatch, window, more_months, listed
     ):
-        monkeypatch.setattr(bar_cells, "LISTED_SYMBOLS", listed_symbols)
+        monkeypatch.setattr(bar_cells, "LISTED_SYMBOLS", listed)
         ticker = next(symbol for symbol in SYMBOLS if buckets[symbol] != buckets["QQQ"])
         actions = actions_of(spark, (ticker, *window), *[(symbol, *WEEK) for symbol in SYMBOLS])
         enriched = enrich(actions, store.bars())
@@ -186,6 +187,12 @@ class TestReading:
         enriched = enrich(actions_of(spark, *empty), store.bars())
         assert tuples(enriched, "entry_date") == [(None,)] * 3 and scanned(bar_scans[0]) == (0, 0)
 
+    def test_a_lookup_reads_its_bucket_on_its_side_of_the_date(self, spark, store):
+        asked = table(spark, "symbol string, day timestamp_ntz", [("S1", WEEK[0]), ("S2", None)])
+        sides = [("day", "day"), ("day", None), (None, "day")]
+        files = [scanned(in_months_of(store.bars(), asked, *side)).files for side in sides]
+        assert files == [1, 7, 6]
+
     def test_some_symbols_read_only_their_buckets(self, spark, store):
         listed = table(spark, "symbol string", [("QQQ",)])
         for bars in (of_symbols(store.bars(), ["QQQ"]), of_listed_symbols(store.bars(), listed)):
@@ -208,7 +215,7 @@ class TestReading:
         assert tuples(enriched) == tuples(enrich(actions, bars.drop("stored_in")))
         assert not enriched.where("stock_return IS NOT NULL").isEmpty()
 
-    def test_a_stream_reads_few_cells_of_a_store_it_is_given(self, spark, store, bar_scans, tmp_path):
+    def test_a_stream_reads_few_cells_of_a_given_store(self, spark, store, bar_scans, tmp_path):
         job = EventPricing(spark, tmp_path, store.bars())
         schema = "event_id bigint, ann_date string, eff_date string, add_ticker string, "
         schema += "del_ticker string, event_type string"
@@ -236,7 +243,8 @@ class TestReading:
         jobs = """abnormal_return_curve abnormal_volume adjusted_price_history asof_entry_date
             bars_upsert benchmark_window_returns enrich_across_renames entry_exit_timing_grid
             hedge_by_sector hedge_custom_basket matched_peer_returns missing_bar_gaps placebo_study
-            study_quarterly_refresh study_restatement unenriched_reasons window_excursions""".split()
+            asof_exit_date event_study_summary price_lookup study_quarterly_refresh
+            study_restatement stream_events_enrich unenriched_reasons window_excursions""".split()
 
         def run(job: str):
             return all_jobs()[job](spark, str(tmp_path)).toArrow()
