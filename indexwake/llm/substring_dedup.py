@@ -7,7 +7,7 @@ segments one goes on, with their number. The suffixes of each shard are then put
 sorting. A window is repeated where the permuted common prefixes reach its length, or its segment
 has copies.
 
-An anchor with more distinct segments than a shard holds is split by treating those segments as a
+An anchor whose distinct segments fill over a quarter of a shard is split by treating them as a
 corpus of their own, with longer anchors. Segments are taken as identical if both their anchors and
 their own 64-bit hashes are.
 """
@@ -33,6 +33,8 @@ from indexwake.scratch import release, scratch_table
 _TEXT_KEY = ["major", "minor"]
 _SEGMENT_KEY = ["anchor", "digest"]
 
+_ANCHORS_PER_SHARD = 4
+
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 1 << 19) -> DataFrame:
     """Each input row as ``document``, with its removed ``spans`` and the ``kept`` bytes.
@@ -87,7 +89,8 @@ def _repeated_runs(
     segments = scratch_table(_with_bytes(places, texts))
 
     sizes = segments.groupBy("anchor").agg(*named(size="sum(size)", members="count(*)"))
-    crowded = Lookup.of(sizes.where(f"size > {shard_bytes} AND members > 1").select("anchor"))
+    is_crowded = f"size > {shard_bytes // _ANCHORS_PER_SHARD} AND members > 1"
+    crowded = Lookup.of(sizes.where(is_crowded).select("anchor"))
     if longer and crowded.row_count:
         split = crowded.attach_to(segments, ["anchor"], "left_semi")
         as_texts = split.selectExpr("anchor AS major", "digest AS minor", "text")
