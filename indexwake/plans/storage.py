@@ -21,6 +21,11 @@ def _store(data: MarketData, folder: Location | None) -> CleanBarStore:
     return store if store.exists() else store.build(data.raw_bars())
 
 
+def _store_to_read(data: MarketData, folder: Location | None) -> CleanBarStore:
+    """Without a ``folder``, the store beside the tables will do."""
+    return (data.bar_store() if folder is None else None) or _store(data, folder)
+
+
 def bar_store_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int | None = None
 ) -> DataFrame:
@@ -52,7 +57,8 @@ def stored_events_enrich(
 ) -> DataFrame:
     """Price every action from the store, reading only the cells that its windows touch."""
     data = MarketData(spark, data_dir)
-    return checkpoint_and_report(enrich(data.actions(), _store(data, store_dir).bars())).actions
+    bars = _store_to_read(data, store_dir).bars()
+    return checkpoint_and_report(enrich(data.actions(), bars)).actions
 
 
 def stored_event_study(
@@ -60,5 +66,5 @@ def stored_event_study(
 ) -> DataFrame:
     """Run the whole study with the store as its bars, and return every action with its flag."""
     data = MarketData(spark, data_dir)
-    bars, folder = _store(data, store_dir).folder, output_folder(spark, output_dir, "study")
+    bars, folder = _store_to_read(data, store_dir).folder, output_folder(spark, output_dir, "study")
     return EventStudy(StudyConfig(data.path("index_events"), bars, folder)).run(spark).flagged
