@@ -11,7 +11,8 @@ from indexwake.plans.catalog import all_jobs
 from indexwake.session import build_session
 from indexwake.sources.bar_store import CleanBarStore
 from indexwake.sources.bars import read_raw_bars
-from indexwake.sources.files import write_parquet
+from indexwake.sources.feeds import clean_corrections
+from indexwake.sources.files import read_parquet, write_parquet
 from indexwake.study.hedges import DEFAULT_BENCHMARK, HEDGE_NAMES
 from indexwake.study.outliers import DEFAULT_THRESHOLD
 from indexwake.study.runner import EventStudy, StudyConfig
@@ -45,6 +46,7 @@ def _study(options: argparse.Namespace) -> None:
         sheet=int(options.sheet) if options.sheet.isdecimal() else options.sheet.removeprefix("="),
         keep=options.keep,
         date_formats=(*DATE_FORMATS, *options.date_format),
+        bars_version=options.bars_version,
     )
     spark = build_session(options.master)
     result = EventStudy(config).run(spark, with_summary=not options.no_summary)
@@ -53,15 +55,27 @@ def _study(options: argparse.Namespace) -> None:
 
 
 def _store(options: argparse.Namespace) -> None:
+    if options.add and not options.bars:
+        options.refuse("--add names a delivery of --bars")
+    if options.buckets is not None and not (options.bars or options.compact):
+        options.refuse("--buckets goes with --bars or --compact")
     spark = build_session(options.master)
-    store, raw = CleanBarStore(spark, options.folder), read_raw_bars(spark, options.bars)
-    date_formats = (*DATE_FORMATS, *options.date_format)
+    store, formats = CleanBarStore(spark, options.folder), (*DATE_FORMATS, *options.date_format)
     if options.add:
-        store.add(raw, options.add, date_formats=date_formats)
-    else:
-        store.build(raw, date_formats=date_formats, buckets=options.buckets)
-    for folder in store.unused_folders():
+        store.add(read_raw_bars(spark, options.bars), options.add, date_formats=formats)
+    elif options.bars:
+        raw = read_raw_bars(spark, options.bars)
+        store.build(raw, date_formats=formats, buckets=options.buckets)
+    elif options.corrections:
+        store.correct(clean_corrections(read_parquet(spark, options.corrections, "corrections")))
+    elif options.compact:
+        store.compact(options.buckets)
+    elif options.restore is not None:
+        store.restore(options.restore)
+    for folder in store.unused_folders(options.keep_versions):
         log.info("The store no longer uses %s", folder)
+    for state in store.history():
+        print(f"{state.version}: {state.operation}")
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -89,6 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     study.set_defaults(command=_study)
     study.add_argument("--events", required=True, help="xlsx files, or a Parquet table")
     study.add_argument("--bars", required=True, help="daily bars in Parquet, or a bar store")
+    study.add_argument("--bars-version", type=int, help="an earlier version of the bar store")
     study.add_argument("--output-dir", help="where to write the actions and the summary as CSV")
     study.add_argument(
         "--sheet", default="0", help="a position from 0, or a name; =2024 is a name of digits"
@@ -99,13 +114,20 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--outlier-threshold", default=DEFAULT_THRESHOLD, type=float)
     study.add_argument("--no-summary", action="store_true", help="only flag; write nothing")
 
-    store = commands.add_parser("store", help="clean daily bars into a lasting store")
-    store.set_defaults(command=_store)
-    store.add_argument("folder", help="the store to build, replace or add to")
-    store.add_argument("--bars", required=True, help="daily bars in Parquet")
+    store = commands.add_parser("store", help="keep a store of clean bars, and list its versions")
+    store.set_defaults(command=_store, refuse=store.error)
+    store.add_argument("folder", help="the store to build, change or list")
     change = store.add_mutually_exclusive_group()
-    change.add_argument("--add", metavar="NAME", help="add the bars as the delivery of this name")
-    change.add_argument("--buckets", type=int, help="buckets of symbols, if not chosen by size")
+    change.add_argument("--bars", help="daily bars in Parquet, to build it from or to add")
+    change.add_argument("--corrections", help="a price feed in Parquet, to apply to it")
+    change.add_argument("--compact", action="store_true", help="write it into one new part")
+    change.add_argument("--restore", type=int, metavar="VERSION", help="undo all later versions")
+    layout = store.add_mutually_exclusive_group()
+    layout.add_argument("--add", metavar="NAME", help="add the bars as the delivery of this name")
+    layout.add_argument("--buckets", type=int, help="buckets of symbols, if not chosen by size")
+    store.add_argument(
+        "--keep-versions", type=int, default=1, help="how many to spare in listing unused folders"
+    )
 
     for command in (study, store):
         command.add_argument(

@@ -7,27 +7,17 @@ from indexwake.operators.day_filter import DayFilter
 from indexwake.operators.lookup import attach
 from indexwake.scratch import scratch_table
 from indexwake.sources.bar_store import CleanBarStore
-from indexwake.sources.bars import first_bars
+from indexwake.sources.bars import BAR_KEYS, first_bars
+from indexwake.sources.feeds import current_versions
 from indexwake.sources.files import Location
 from indexwake.sources.tables import KeyedTable
 from indexwake.study.enrichment import enrich
-from indexwake.study.hedges import DEFAULT_BENCHMARK, BenchmarkHedge
+from indexwake.study.hedges import DEFAULT_BENCHMARK, BenchmarkHedge, Hedge
 from indexwake.study.windows import distinct_windows
 
-BAR_KEYS = ["symbol", "date"]
-
-# Aggregate: a bar's current version has the latest time of issue, then the highest id.
-CURRENT_VERSION = "max(struct(issued_at, correction_id, is_cancel, open, close, volume))"
-
 _CLEAN_COLUMNS = [*BAR_KEYS, "open", "close", "volume", "correction_id"]
 
 
-def current_versions(corrections: DataFrame) -> DataFrame:
-    """The winning clean correction of each symbol and date, whenever it arrived."""
-    versions = corrections.groupBy(*BAR_KEYS).agg(*named(version=CURRENT_VERSION))
-    return versions.select(*BAR_KEYS, "version.*")
-
-
 def corrected_bars(bars: DataFrame, corrections: DataFrame) -> DataFrame:
     """The first bars with all corrections applied at once, without storing anything."""
     versions = current_versions(corrections)
@@ -82,10 +72,19 @@ def restated_results(
 
     One scan picks out the bars near the actions' windows, and serves both pricings.
     """
-    identity, hedge = ["event_id", "action", "ticker"], BenchmarkHedge(benchmark)
+    hedge = BenchmarkHedge(benchmark)
     windows = distinct_windows(actions, ["ticker", *hedge.symbols()])
     nearby = DayFilter(windows, ["symbol"], "ann_date", "eff_date").marked(bars, "date")
     published = scratch_table(first_bars(nearby).drop("bar_id", "volume"))
+    corrected = assign(corrected_bars(published, corrections), bar_rows="1L")
+    return differing_results(actions, published, corrected, hedge)
+
+
+def differing_results(
+    actions: DataFrame, published: DataFrame, corrected: DataFrame, hedge: Hedge
+) -> DataFrame:
+    """The actions whose stock or hedge trades differently on two tables of bars."""
+    identity = ["event_id", "action", "ticker"]
 
     def results(prices: DataFrame, version: str) -> DataFrame:
         return enrich(actions, prices, hedge).selectExpr(
@@ -95,7 +94,6 @@ def restated_results(
             f"excess_return AS {version}_excess_return",
         )
 
-    corrected = assign(corrected_bars(published, corrections), bar_rows="1L")
     return (
         results(published, "old")
         .join(results(corrected, "new"), identity)

@@ -7,14 +7,15 @@ has been added to the table. To follow a source without pause, start the same jo
 
 from pyspark.sql import DataFrame, SparkSession
 
-from indexwake.plans.market_data import MarketData, output_folder
+from indexwake.plans.market_data import BAR_STORE, MarketData, output_folder
+from indexwake.sources.bar_store import FEW_BARS, CleanBarStore
 from indexwake.sources.files import child
 from indexwake.sources.streams import STREAM_SCHEMAS, stream_table
 from indexwake.streaming.action_feed import LiveSummary, OutlierAlerts
 from indexwake.streaming.events import EventPricing, WorkbookIngest
 from indexwake.streaming.job import StreamJob
 from indexwake.streaming.positions import PositionTracking
-from indexwake.streaming.price_feed import CurrentCorrections, FeedHealth
+from indexwake.streaming.price_feed import CurrentCorrections, FeedHealth, StoreCorrections
 
 
 def _backfill(job: StreamJob, data: MarketData, *tables: str) -> DataFrame:
@@ -76,6 +77,17 @@ def stream_bar_corrections(
     return _backfill(job, data, "bar_corrections")
 
 
+def stream_store_corrections(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stream the price feed into ``<output_dir>/bar_store``, built first if there is none."""
+    data, folder = MarketData(spark, data_dir), output_folder(spark, output_dir, "live-store")
+    store = CleanBarStore(spark, child(folder, BAR_STORE))
+    if not store.exists():
+        store.build(data.raw_bars(), pack_below=FEW_BARS)
+    return _backfill(StoreCorrections(spark, folder, store), data, "bar_corrections")
+
+
 def stream_feed_health(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -6,7 +6,9 @@ Built in ``<data_dir>/bar_store``, a store is also taken up by all other jobs th
 from pyspark.sql import DataFrame, SparkSession
 
 from indexwake.maintenance.corrections import add_new_days
+from indexwake.maintenance.store_changes import changed_bars, changed_results
 from indexwake.plans.market_data import MarketData, output_folder
+from indexwake.sources.bar_manifests import Manifest
 from indexwake.sources.bar_store import CleanBarStore
 from indexwake.sources.bars import write_clean_bars
 from indexwake.sources.feeds import clean_corrections
@@ -26,6 +28,15 @@ def _store_to_read(data: MarketData, folder: Location | None) -> CleanBarStore:
     return (data.bar_store() if folder is None else None) or _store(data, folder)
 
 
+def _corrected_store(data: MarketData, folder: Location | None) -> CleanBarStore:
+    return _store(data, folder).correct(clean_corrections(data.table("bar_corrections")))
+
+
+def _earlier_state(store: CleanBarStore, version: int | None) -> Manifest:
+    """The numbered state, or else the store as it was built."""
+    return store.manifest(version or store.manifest().built_in or 1)
+
+
 def bar_store_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int | None = None
 ) -> DataFrame:
@@ -44,6 +55,30 @@ def bar_store_extend(
     return store.catalogue()
 
 
+def bar_store_correct(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Restate, insert and cancel stored bars as the price feed says, and list the contents."""
+    return _corrected_store(MarketData(spark, data_dir), output_dir).catalogue()
+
+
+def bar_store_changes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: int | None = None
+) -> DataFrame:
+    """Correct the store, and list each bar that differs from its build, or version ``since``."""
+    store = _corrected_store(MarketData(spark, data_dir), output_dir)
+    return changed_bars(store, _earlier_state(store, since))
+
+
+def stored_study_restatement(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: int | None = None
+) -> DataFrame:
+    """Correct the store, and list the results that differ from its build, or version ``since``."""
+    data = MarketData(spark, data_dir)
+    store = _corrected_store(data, output_dir)
+    return changed_results(data.actions(), store, _earlier_state(store, since))
+
+
 def bars_clean_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,98 +1,58 @@
 """A lasting store of clean bars, from which a study reads only the months and symbols it needs.
 
     <folder>/bars/part=<id>/month=202006/bucket=3/   first bars, sorted by symbol and date
-    <folder>/_manifests/<number>.json                which part holds which cells; the last counts
+    <folder>/_manifests/<version>.json               which part holds which cells; the last counts
 
 Every write makes a new part and then a new manifest. A job that is stopped therefore leaves the
-store as it was, and a running study keeps the bars that it opened. Nothing is overwritten or
-deleted. A store has one writer at a time.
+store as it was, a running study keeps the bars that it opened, and a published one can be repeated
+on the version that it used. Nothing is overwritten or deleted. A store has one writer at a time;
+one that finds itself overtaken fails, and can run again.
 """
 
-import json
 import os
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import replace
 from functools import partial
-from pathlib import PurePosixPath
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType
 
 from indexwake.errors import require_columns
-from indexwake.functions.dates import DATE_FORMATS
+from indexwake.functions.dates import DATE_FORMATS, read_dates
 from indexwake.functions.sql import assign, named
+from indexwake.operators.lookup import Lookup, attach
 from indexwake.scratch import checkpoint, measured
-from indexwake.sources.bar_cells import as_stored, with_cells
+from indexwake.sources.bar_cells import CELL_ORDER, as_stored, with_cells
+from indexwake.sources.bar_manifests import Manifest, ManifestLog
 from indexwake.sources.bar_reports import BarReport
-from indexwake.sources.bars import collapse_repeats, mark_clean, parse_bars
+from indexwake.sources.bars import BAR_KEYS, collapse_repeats, mark_clean, parse_bars
+from indexwake.sources.feeds import current_versions
 from indexwake.sources.files import (
+    SHORT_PAGES,
     Location,
     child,
+    has_match,
     literal_path,
     matching_paths,
-    publish_text,
-    read_text,
 )
 
 # With three years of history, so many bars in a bucket make cells of some hundred megabytes.
 BARS_PER_BUCKET = 2**27
 FEWEST_BUCKETS, MOST_BUCKETS = 8, 1_024
 
-_WRITERS_PER_BUCKET = 32
-_KEPT_VALUES = ("bar_id", "open", "close", "volume")
-
-
-@dataclass(frozen=True)
-class Manifest:
-    """One state of a store.
-
-    Attributes:
-        buckets: The number of buckets that the symbols are dealt into.
-        columns: The stored columns and their types.
-        report: What all deliveries together have loaded and dropped.
-        base: The part that holds every cell that was not written again.
-        rewritten: Later parts, each with the numbers of the cells that it holds.
-        deliveries: The names of the deliveries that were added since the store was built.
-    """
-
-    buckets: int
-    columns: Mapping[str, str]
-    report: BarReport
-    base: str
-    rewritten: Mapping[str, Sequence[int]] = field(default_factory=dict)
-    deliveries: Sequence[str] = ()
-
-    @classmethod
-    def from_json(cls, text: str) -> Self:
-        """Undo :meth:`to_json`."""
-        fields = json.loads(text)
-        return cls(**fields | {"report": BarReport.of(fields["report"])})
-
-    def to_json(self) -> str:
-        """The manifest as it is saved."""
-        return json.dumps(vars(self) | {"report": self.report._asdict()}, default=str)
-
-    @property
-    def cell(self) -> str:
-        """SQL for the number of a row's cell."""
-        return f"(month * {self.buckets}L + bucket)"
-
-    def is_in(self, cells: Sequence[int]) -> str:
-        """SQL for whether a row lies in one of the numbered cells."""
-        return f"{self.cell} IN ({', '.join(map(str, cells))})"
+# With fewer bars, a file for each cell costs every micro-batch more to open than to read.
+FEW_BARS = 2**24
 
-    def current_part(self) -> str:
-        """SQL for the part that holds a row's cell now."""
-        cases = [f"WHEN {self.is_in(held)} THEN '{part}'" for part, held in self.rewritten.items()]
-        return f"CASE {' '.join(cases)} ELSE '{self.base}' END" if cases else f"'{self.base}'"
+_WRITERS_PER_BUCKET = 32
+_FOLDERS = ("month", "bucket")
+_PRICES = ("open", "close", "volume")
 
-    def with_part(self, part: str, cells: Sequence[int]) -> Self:
-        """The state once ``part`` has taken over the cells."""
-        left = {name: sorted(set(held) - set(cells)) for name, held in self.rewritten.items()}
-        still_used = {name: held for name, held in left.items() if held}
-        return replace(self, rewritten=still_used | {part: sorted(cells)})
+# The correction that a bar follows, and the version that last changed it. A build writes neither.
+_CORRECTION = {"issued_at": "timestamp_ntz", "correction_id": "bigint", "is_cancel": "boolean"}
+_HISTORY = {**_CORRECTION, "edited_in": "int"}
+_PLACE = {"part": "string", "month": "int", "bucket": "int"}
 
 
 class CleanBarStore:
@@ -105,10 +65,11 @@ class CleanBarStore:
     def __init__(self, spark: SparkSession, folder: Location):
         self.spark = spark
         self.folder = os.fspath(folder)
+        self._manifests = ManifestLog(spark, self.folder)
 
     def exists(self) -> bool:
         """Whether a build has been completed in the folder."""
-        return bool(self._manifest_files())
+        return bool(self._manifests.latest())
 
     def build(
         self,
@@ -116,24 +77,26 @@ class CleanBarStore:
         column_map: Mapping[str, str] | None = None,
         date_formats: Sequence[str] = DATE_FORMATS,
         buckets: int | None = None,
+        pack_below: int = 0,
     ) -> Self:
         """Replace the whole store by raw, clean or first bars, and log their report.
 
         Repeats combine map-side before the bars go to their cells, so a symbol that every extract
         brings again overloads no task. By default the number of ``buckets`` grows with the bars.
+
+        Fewer rows than ``pack_below`` are packed into a few sorted files, in place of a tiny one
+        for each cell. Readers then skip pages and not folders.
         """
-        delivered = _collapsed(raw, column_map, date_formats)
-        if buckets is None:
-            buckets = min(max(raw.count() // BARS_PER_BUCKET, FEWEST_BUCKETS), MOST_BUCKETS)
-        if buckets < 1:
-            raise ValueError("A bar store needs at least one bucket")
-        part = uuid.uuid4().hex
+        delivered, row_count = _collapsed(raw, column_map, date_formats), raw.count()
+        version, part = self._manifests.latest() + 1, uuid.uuid4().hex
+        buckets, is_packed = _bucket_count(buckets, row_count), row_count < pack_below
         _, totals = measured(
-            partial(self._write, part), _dealt(delivered, buckets), **BarReport.totals("bar_rows")
+            partial(self._write, part, is_packed),
+            _dealt(delivered, buckets),
+            **BarReport.totals("bar_rows"),
         )
-        report = BarReport.of(totals).logged()
-        self._publish(Manifest(buckets, dict(delivered.dtypes), report, part))
-        return self
+        state = Manifest(buckets, dict(delivered.dtypes), BarReport.of(totals).logged(), part)
+        return self._publish(replace(state, is_packed=is_packed, version=version, built_in=version))
 
     def add(
         self,
@@ -144,37 +107,92 @@ class CleanBarStore:
     ) -> Self:
         """Take in later bars, of any dates, and write anew only the cells that they fall into.
 
-        A stored bar came first, so it keeps its prices and counts the new rows as repeats. Values
-        take the stored types. A ``delivery`` whose name the store knows is not added again.
+        A stored bar came first, so it keeps its prices and counts the new rows as repeats, and a
+        cancelled one stays so. Values take the stored types. A ``delivery`` whose name the store
+        knows is not added again.
         """
         state = self.manifest()
         if delivery in state.deliveries:
             return self
-        typed = {name: f"try_cast({name} AS {kind})" for name, kind in state.columns.items()}
         new, totals = measured(
             checkpoint,
-            with_cells(assign(_collapsed(raw, column_map, date_formats), **typed), state.buckets),
+            _as_in(state, _collapsed(raw, column_map, date_formats)),
             cells=f"collect_set(nvl2(symbol, {state.cell}, NULL))",
             **BarReport.totals("bar_rows"),
         )
+        state = state.followed_by(
+            f"add {delivery}",
+            report=state.report.combined(BarReport.of(totals).logged()),
+            deliveries=[*state.deliveries, delivery],
+        )
         if cells := totals["cells"]:
-            part, stored = uuid.uuid4().hex, self._scan(state).where(state.is_in(cells))
-            self._write(part, _dealt(_merged(stored, new), state.buckets))
-            state = state.with_part(part, cells)
-        report = state.report.combined(BarReport.of(totals).logged())
-        self._publish(replace(state, report=report, deliveries=[*state.deliveries, delivery]))
-        return self
+            stored = self._scan(state).where(state.is_in(cells))
+            state = self._rewrite(state, cells, _merged(stored, new, state.version))
+        return self._publish(state)
+
+    def correct(self, corrections: DataFrame) -> Self:
+        """Restate, insert and cancel bars by clean corrections, writing anew only their cells.
+
+        For each bar the latest ``issued_at`` wins, and then the highest ``correction_id``. The
+        store remembers the winner, so neither order nor batching matters, also among deliveries,
+        and corrections that bring nothing newer make no new version. A restated bar still stands
+        for its delivered rows, and one that was never delivered for one. Values take the stored
+        types. The report stays that of the deliveries.
+        """
+        state = self.manifest().followed_by("correct")
+        stored, own_cells = self._scan(state), f"collect_set({state.cell})"
+        versions = _as_in(state, current_versions(read_dates(corrections, "issued_at")))
+        offered, touched = measured(checkpoint, versions, cells=own_cells)
+        known = stored.where(state.is_in(touched["cells"]))
+        winners = Lookup.of(_newer(offered, known), cells=own_cells)
+        if not (cells := winners.metrics["cells"]):
+            return self
+        bars = _restated(stored.where(state.is_in(cells)), winners, state.version)
+        return self._publish(self._rewrite(state, cells, bars))
+
+    def compact(self, buckets: int | None = None, pack_below: int = 0) -> Self:
+        """Write all cells into one part, so that no earlier part is needed. No bar changes.
 
-    def manifest(self) -> Manifest:
-        """The store as it stands. Reading this starts no job."""
-        if not (files := self._manifest_files()):
-            raise FileNotFoundError(f"No bar store has been built in {self.folder}")
-        return Manifest.from_json(read_text(self.spark, files[-1]))
+        The layout is chosen anew as in :meth:`build`, so a store that has grown gets more buckets.
+        It still knows its deliveries and corrections.
+        """
+        state, part = self.manifest(), uuid.uuid4().hex
+        stored = self._scan(state)
+        row_count = stored.count()
+        buckets, is_packed = _bucket_count(buckets, row_count), row_count < pack_below
+        self._write(part, is_packed, _dealt(stored, buckets))
+        layout = {"base": part, "rewritten": {}, "buckets": buckets, "is_packed": is_packed}
+        return self._publish(state.followed_by("compact", **layout))
+
+    def restore(self, version: int) -> Self:
+        """Undo all that followed a version, by a new one that equals it. No bar is copied."""
+        state = replace(self.manifest(version), version=self._manifests.latest())
+        for folder in map(self._part_folder, state.parts):
+            if not has_match(self.spark, literal_path(folder)):
+                raise FileNotFoundError(f"Version {version} needs {folder}, which is gone")
+        return self._publish(state.followed_by(f"restore {version}"))
+
+    def manifest(self, version: int | None = None) -> Manifest:
+        """The store as it stands, or stood in a ``version``. Reading this starts no job."""
+        return self._manifests.read(version)
+
+    def history(self, count: int = 20) -> list[Manifest]:
+        """So many of the latest states, the newest first."""
+        return [self.manifest(version) for version in self._manifests.versions()[::-1][:count]]
 
     def bars(self, state: Manifest | None = None) -> DataFrame:
         """The first bars as they stand now, or stood in an earlier ``state``."""
         state = state or self.manifest()
-        return mark_clean(as_stored(self._scan(state), state.buckets))
+        return mark_clean(as_stored(self._standing(state), state.buckets))
+
+    def edited_keys(self, state: Manifest, other: Manifest) -> DataFrame:
+        """The symbols and dates last changed in ``state`` by an edit that the ``other`` lacks.
+
+        Both must go back to the same build. Cells that they share are not read.
+        """
+        own = ", ".join(map(str, sorted(set(state.edits) - set(other.edits))))
+        unshared = self._scan(state).where(f"{state.current_part()} <> {other.current_part()}")
+        return unshared.where(f"edited_in IN ({own})" if own else "false").select(*BAR_KEYS)
 
     def catalogue(self) -> DataFrame:
         """Per symbol and month: its bars, the rows they stand for, and their first and last."""
@@ -186,42 +204,61 @@ class CleanBarStore:
             first_open="min_by(open, date)",
             last_close="max_by(close, date)",
         )
-        return self._scan(self.manifest()).groupBy("symbol", "month").agg(*contents)
+        return self._standing(self.manifest()).groupBy("symbol", "month").agg(*contents)
 
-    def unused_folders(self) -> list[str]:
-        """The parts that were replaced or left unfinished. They may go once no job uses them."""
-        state = self.manifest()
+    def unused_folders(self, kept_versions: int = 1) -> list[str]:
+        """The parts that none of the latest versions needs. They may go once no job uses them."""
+        kept = [self.manifest(), *self.history(kept_versions)]
+        needed = tuple(part for state in kept for part in state.parts)
         parts = matching_paths(self.spark, literal_path(self._part_folder("")) + "*")
-        return [path for path in parts if not path.endswith((state.base, *state.rewritten))]
+        return [path for path in parts if not path.endswith(needed)]
+
+    def _standing(self, state: Manifest) -> DataFrame:
+        bars = self._scan(state)
+        if state.edits:
+            bars = assign(bars.where("is_cancel IS NOT TRUE"), bar_rows="greatest(bar_rows, 1)")
+        return bars.drop(*_HISTORY)
 
     def _scan(self, state: Manifest) -> DataFrame:
-        columns = {**state.columns, "part": "string", "month": "int", "bucket": "int"}
-        parts = [literal_path(self._part_folder(part)) for part in (state.base, *state.rewritten)]
+        columns = {**state.columns, **_HISTORY, **_PLACE}
         return (
             self.spark.read.schema(", ".join(map(" ".join, columns.items())))
             .option("basePath", child(self.folder, "bars"))
-            .parquet(*parts)
+            .parquet(*[literal_path(self._part_folder(part)) for part in state.parts])
             .where(f"part = {state.current_part()}")
             .drop("part")
         )
 
-    def _write(self, part: str, dealt: DataFrame) -> None:
-        bars = dealt.where("symbol IS NOT NULL")
-        in_order = bars.sortWithinPartitions("month", "bucket", "symbol", "date")
-        in_order.write.partitionBy("month", "bucket").parquet(self._part_folder(part))
-
-    def _publish(self, state: Manifest) -> None:
-        numbers = [int(PurePosixPath(path).stem) for path in self._manifest_files()]
-        name = f"_manifests/{max(numbers, default=0) + 1:010}.json"
-        publish_text(self.spark, child(self.folder, name), state.to_json())
+    def _rewrite(self, state: Manifest, cells: Sequence[int], bars: DataFrame) -> Manifest:
+        part = uuid.uuid4().hex
+        self._write(part, state.is_packed, _dealt(bars, state.buckets))
+        return state.with_edit(part, cells)
 
-    def _manifest_files(self) -> list[str]:
-        return matching_paths(self.spark, child(literal_path(self.folder), "_manifests/*.json"))
+    def _write(self, part: str, is_packed: bool, dealt: DataFrame) -> None:
+        bars = dealt.where("symbol IS NOT NULL")
+        if is_packed:
+            # A window's months then adjoin, and it shares pages with others only at its two ends.
+            files = bars.sortWithinPartitions(*CELL_ORDER, *BAR_KEYS).write.options(**SHORT_PAGES)
+        else:
+            files = bars.sortWithinPartitions(*_FOLDERS, *BAR_KEYS).write.partitionBy(*_FOLDERS)
+        files.parquet(self._part_folder(part))
+
+    def _publish(self, state: Manifest) -> Self:
+        self._manifests.publish(state)
+        return self
 
     def _part_folder(self, part: str) -> str:
         return child(self.folder, f"bars/part={part}")
 
 
+def _bucket_count(chosen: int | None, row_count: int) -> int:
+    if chosen is None:
+        return min(max(row_count // BARS_PER_BUCKET, FEWEST_BUCKETS), MOST_BUCKETS)
+    if chosen < 1:
+        raise ValueError("A bar store needs at least one bucket")
+    return chosen
+
+
 def _collapsed(
     raw: DataFrame, column_map: Mapping[str, str] | None, date_formats: Sequence[str]
 ) -> DataFrame:
@@ -243,10 +280,38 @@ def _collapsed(
     )
 
 
-def _merged(stored: DataFrame, new: DataFrame) -> DataFrame:
-    both = assign(stored, is_new="false").unionByName(assign(new, is_new="true"))
-    earlier = {name: f"min_by({name}, is_new)" for name in _KEPT_VALUES}
-    return both.groupBy("symbol", "date").agg(*named(**earlier, bar_rows="sum(bar_rows)"))
+def _as_in(state: Manifest, rows: DataFrame) -> DataFrame:
+    """Bars or corrections with the types and the cells of a state."""
+    kinds = {**state.columns, **_CORRECTION}
+    typed = {name: f"try_cast({name} AS {kinds[name]})" for name in rows.columns}
+    return with_cells(assign(rows, **typed), state.buckets)
+
+
+def _merged(stored: DataFrame, new: DataFrame, version: int) -> DataFrame:
+    new = assign(new, is_new="true", edited_in=str(version))
+    both = assign(stored, is_new="false").unionByName(new, allowMissingColumns=True)
+    earlier = {name: f"min_by({name}, is_new)" for name in ("bar_id", *_PRICES, *_CORRECTION)}
+    merged = named(**earlier, bar_rows="sum(bar_rows)", edited_in="max(edited_in)")
+    return both.groupBy(*BAR_KEYS).agg(*merged)
+
+
+def _newer(versions: DataFrame, stored: DataFrame) -> DataFrame:
+    """The versions that beat the correction which their bar follows, if it follows any."""
+    rank = "struct(issued_at, correction_id)"
+    known = stored.where("is_cancel IS NOT NULL").selectExpr(*BAR_KEYS, f"{rank} AS known")
+    return attach(versions, known, BAR_KEYS, "left_anti", f"known >= {rank}")
+
+
+def _restated(stored: DataFrame, winners: Lookup, version: int) -> DataFrame:
+    """The stored rows with the winners in place. ``bar_rows`` counts only delivered rows."""
+    replaced = winners.attach_to(stored, BAR_KEYS, "left_semi").select(*BAR_KEYS, "bar_rows")
+    new = assign(
+        attach(winners.table, replaced, BAR_KEYS),
+        bar_rows="coalesce(bar_rows, 0)",
+        edited_in=str(version),
+    )
+    untouched = winners.attach_to(stored, BAR_KEYS, "left_anti")
+    return untouched.unionByName(new, allowMissingColumns=True)
 
 
 def _dealt(bars: DataFrame, buckets: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """The two message feeds: stock actions from a second source, and corrections to price bars.
 
-Both redeliver messages as exact copies. These functions clean row by row, so they serve batches
-and streams alike, and leave copies to the caller.
+Both redeliver messages as exact copies. Cleaning goes row by row, so it serves batches and streams
+alike, and leaves copies to the caller.
 """
 
 from pyspark.sql import DataFrame
@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from indexwake.errors import require_columns
 from indexwake.functions.dates import read_dates
 from indexwake.functions.numbers import finite
-from indexwake.functions.sql import assign
+from indexwake.functions.sql import assign, named
 from indexwake.functions.text import clean_action, clean_category, clean_symbol
-from indexwake.sources.bars import clean_bars
+from indexwake.sources.bars import BAR_KEYS, clean_bars
 from indexwake.sources.events import HAS_DATES
 
 # The price feed's names for the bar columns.
@@ -23,6 +23,9 @@ CORRECTION_COLUMN_MAP = {
     "shares_traded": "volume",
 }
 
+# Aggregate: a bar's current version has the latest time of issue, then the highest id.
+CURRENT_VERSION = "max(struct(issued_at, correction_id, is_cancel, open, close, volume))"
+
 
 def feed_actions(feed: DataFrame) -> DataFrame:
     """The messages with both dates and a ticker, in the form of actions. Unknown actions stay."""
@@ -47,3 +50,9 @@ def clean_corrections(feed: DataFrame) -> DataFrame:
     require_columns(feed, ["correction_id", "issued_at", "is_cancel"], "the bar corrections")
     corrections = clean_bars(feed, CORRECTION_COLUMN_MAP).where("symbol <> ''")
     return assign(corrections, is_cancel="coalesce(is_cancel, false)")
+
+
+def current_versions(corrections: DataFrame) -> DataFrame:
+    """The winning clean correction of each symbol and date, whenever it arrived."""
+    versions = corrections.groupBy(*BAR_KEYS).agg(*named(version=CURRENT_VERSION))
+    return versions.select(*BAR_KEYS, "version.*")

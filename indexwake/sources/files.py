@@ -31,6 +31,9 @@ LARGE_ROWS = {
     "parquet.enable.dictionary": "false",
 }
 
+# A reader skips whole pages, so those of a sorted table are kept short.
+SHORT_PAGES = {"parquet.page.row.count.limit": "1000"}
+
 
 def load(reader: DataFrameReader, path: Location, what: str) -> DataFrame:
     """Open ``path``; if it is missing, raise ``FileNotFoundError`` saying ``what`` it was for."""
@@ -92,9 +95,14 @@ def publish_text(spark: SparkSession, location: Location, text: str) -> None:
 
 def read_text(spark: SparkSession, location: Location) -> str:
     """The text of a small file."""
+    return read_bytes(spark, location).decode()
+
+
+def read_bytes(spark: SparkSession, location: Location) -> bytes:
+    """The content of a small file."""
     file_system, path = located(spark, location)
     with closing(file_system.open(path)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
 
 
 def child(folder: Location, name: str) -> str:

@@ -16,7 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from indexwake.functions.sql import over, quoted
 from indexwake.operators.lookup import attach
 from indexwake.scratch import checkpoint
-from indexwake.sources.files import Location, child, has_match, literal_path, matching_paths
+from indexwake.sources.files import (
+    SHORT_PAGES,
+    Location,
+    child,
+    has_match,
+    literal_path,
+    matching_paths,
+)
 
 # So many parts of equal rank are merged into one of the next.
 MERGED_PARTS = 8
@@ -24,9 +31,6 @@ MERGED_PARTS = 8
 # One column or several.
 Order = str | Sequence[str]
 
-# A reader skips whole pages, so those of a sorted table are kept short.
-_SHORT_PAGES = {"parquet.page.row.count.limit": "1000"}
-
 _COMPLETE_PART = re.compile(r"(.*/batch=(\d+)/part=([a-z]+)(\d*)-\w+)/_SUCCESS")
 
 
@@ -92,7 +96,7 @@ class AppendTable:
         folder = child(self.path, f"batch={batch}/part={kind}{rank or ''}-{uuid.uuid4().hex}")
         writer = rows.write
         if self.order:
-            writer = rows.sortWithinPartitions(self.order).write.options(**_SHORT_PAGES)
+            writer = rows.sortWithinPartitions(self.order).write.options(**SHORT_PAGES)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
         self._known.append(_Part(batch, rank, kind, folder))
         return self._known[-1]

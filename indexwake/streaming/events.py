@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from indexwake.sources.bar_cells import bucket_count
-from indexwake.sources.bar_store import CleanBarStore
+from indexwake.sources.bar_store import FEW_BARS, CleanBarStore
 from indexwake.sources.events import EVENT_COLUMNS, checkpoint_actions, clean_events, to_actions
 from indexwake.sources.files import Location, child
 from indexwake.sources.tables import AppendTable
@@ -53,7 +53,7 @@ class PricingJob(StreamJob):
         super().__init__(spark, folder)
         if not bucket_count(bars):
             store = CleanBarStore(spark, child(folder, "bar_store"))
-            bars = (store if store.exists() else store.build(bars)).bars()
+            bars = (store if store.exists() else store.build(bars, pack_below=FEW_BARS)).bars()
         self.bars = bars
         self.hedge = hedge
 

@@ -1,12 +1,14 @@
-"""Following the feed of bar corrections: the current versions, and the health of the feed."""
+"""Following bar corrections: the current versions, a corrected store, and the feed's health."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from indexwake.functions.dates import seconds_between
 from indexwake.functions.sql import named
-from indexwake.maintenance.corrections import BAR_KEYS, CURRENT_VERSION
-from indexwake.sources.feeds import clean_corrections
-from indexwake.streaming.job import AggregateJob, first_deliveries
+from indexwake.sources.bar_store import FEW_BARS, CleanBarStore
+from indexwake.sources.bars import BAR_KEYS
+from indexwake.sources.feeds import CURRENT_VERSION, clean_corrections
+from indexwake.sources.files import Location
+from indexwake.streaming.job import AggregateJob, StreamJob, first_deliveries
 
 LATE_AFTER_SECONDS = 3_600
 
@@ -35,6 +37,33 @@ class CurrentCorrections(AggregateJob):
         )
 
 
+class StoreCorrections(StreamJob):
+    """Applies corrections to a bar store as they arrive, so that studies price on current bars.
+
+    The stream has no state of its own. The store knows which correction each bar follows, so a
+    redelivered message or a repeated micro-batch changes nothing. Once its cells lie in more than
+    ``most_parts`` parts, the store is compacted.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: Location, bar_store: CleanBarStore, most_parts: int = 256
+    ):
+        super().__init__(spark, folder)
+        self.bar_store = bar_store
+        self.most_parts = most_parts
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return clean_corrections(stream)
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        state = self.bar_store.correct(rows).manifest()
+        if len(state.parts) > self.most_parts:
+            self.bar_store.compact(state.buckets, pack_below=FEW_BARS if state.is_packed else 0)
+
+    def result(self) -> DataFrame:
+        return self.bar_store.catalogue()
+
+
 class FeedHealth(AggregateJob):
     """Counts deliveries, distinct messages, cancellations and late arrivals per day of issue."""
 

@@ -55,6 +55,8 @@ class StudyConfig:
         sheet: The sheet to read in each workbook, by name or by position from zero.
         keep: Further columns of the events to carry onto the actions.
         date_formats: How the dates of events and bars may be written; see ``parse_date``.
+        bars_version: The version of the bar store to price on, if not its latest. This repeats a
+            published study after its bars were corrected.
     """
 
     events_path: Location | None = None
@@ -66,6 +68,7 @@ class StudyConfig:
     sheet: str | int = 0
     keep: Sequence[str] = ()
     date_formats: Sequence[str] = DATE_FORMATS
+    bars_version: int | None = None
 
     def event_loader(self) -> EventLoader:
         """The loader that these parameters describe."""
@@ -124,6 +127,8 @@ class EventStudy:
         config = replace(self.config, **overrides)
         if config.events_path is None or config.bars_path is None:
             raise ValueError("A study needs both events_path and bars_path")
+        if self.bar_loader and config.bars_version is not None:
+            raise ValueError("A study with its own bar_loader cannot be given a bars_version")
         if not with_summary:
             config = replace(config, output_dir=None)
         hedge, folder = config.hedge, config.output_dir
@@ -157,8 +162,9 @@ class EventStudy:
             bars = self.bar_loader(spark, config.bars_path)
             return bars, lambda _: report_bars(bars, config.date_formats)
         store = CleanBarStore(spark, config.bars_path)
-        if store.exists():
-            state = store.manifest()
+        if store.exists() or config.bars_version is not None:
+            state = store.manifest(config.bars_version)
+            log.info("Pricing on version %d of the bar store in %s", state.version, store.folder)
             return store.bars(state), lambda _: state.report.logged()
         raw, formats = read_raw_bars(spark, config.bars_path), config.date_formats
         if self.enricher or not isinstance(config.hedge, str):

@@ -25,7 +25,7 @@ from indexwake.functions.sql import assign
 from indexwake.plans import sql, storage
 from indexwake.plans.catalog import all_jobs
 from indexwake.plans.market_data import BAR_STORE
-from indexwake.sources import bar_cells, bar_store
+from indexwake.sources import bar_cells, bar_manifests, bar_store
 from indexwake.sources.bar_cells import in_months_of, of_listed_symbols, of_symbols
 from indexwake.sources.bar_reports import report_bars
 from indexwake.sources.bars import write_clean_bars
@@ -102,7 +102,7 @@ class TestWriting:
 
         first = build("OLD", "2020-05-04")
         with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-            patch.setattr(bar_store, "publish_text", stop)
+            patch.setattr(bar_manifests, "publish_text", stop)
             build("LOST", "2020-06-02")
         assert tuples(first.catalogue(), "symbol", "month") == [("OLD", 202005)]
         build("NEW", "2021-01-04")
