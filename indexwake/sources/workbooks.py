@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from indexwake.errors import require_columns
 from indexwake.functions.dates import DATE_FORMATS, parse_date
 from indexwake.functions.sql import assign
+from indexwake.limits import broadcast_bytes
 from indexwake.scratch import checkpoint
 from indexwake.sources.events import EVENT_COLUMNS, SHEET_LAYOUT, EventLayout
-from indexwake.sources.files import Location, child, load, matching_paths
+from indexwake.sources.files import Location, child, load, located, matching_paths, read_bytes
 from indexwake.sources.reports import LOGGED_EXAMPLES, save_report
 from indexwake.sources.xlsx import Cell, Value, Workbook
 
@@ -118,7 +119,10 @@ def read_workbook_files(spark: SparkSession, path: Location) -> DataFrame:
 
     Spark gives no row for an empty file, and does not open one whose name begins with ``_`` or
     ``.``. Those get a row without bytes, so that they are refused like any other unreadable file.
+    A path that names one such workbook outright is read, if that is small enough to broadcast.
     """
+    if named := _named_hidden_workbook(spark, os.fspath(path)):
+        return spark.createDataFrame([named], "workbook_id string, file_bytes binary")
     reader = spark.read.format("binaryFile").option("pathGlobFilter", WORKBOOK_PATTERN)
     files = load(reader, path, "events")
     read = files.selectExpr("input_file_name() AS workbook_id", "content AS file_bytes")
@@ -133,6 +137,16 @@ def read_workbook_files(spark: SparkSession, path: Location) -> DataFrame:
     return read.unionByName(unread, allowMissingColumns=True)
 
 
+def _named_hidden_workbook(spark: SparkSession, path: str) -> tuple[str, bytes] | None:
+    file_system, file = located(spark, path)
+    if not (file.getName().startswith(("_", ".")) and file_system.isFile(file)):
+        return None
+    status = file_system.getFileStatus(file)
+    if status.getLen() > broadcast_bytes(spark):
+        return None
+    return status.getPath().toUri().toString(), read_bytes(spark, path)
+
+
 def _hidden_workbooks(spark: SparkSession, path: str) -> list[str]:
     hidden = f"[_.]{WORKBOOK_PATTERN}"
     folder, name = posixpath.split(path.rstrip("/"))

@@ -150,14 +150,15 @@ def test_all_refusals_are_saved_however_many(spark, tmp_path, refusals):
     assert pq.read_table(tmp_path / REFUSALS_TABLE).num_rows == refusals
 
 
-def test_a_file_that_spark_hides_is_refused(spark, tmp_path, caplog):
+def test_a_hidden_file_is_refused_unless_it_is_named_and_small(spark, strained, tmp_path, caplog):
     for name in ("_x.xlsx", "y.xlsx"):
         (tmp_path / name).write_bytes(workbook({"Events": [HEADER, EVENT]}))
     for path in (tmp_path, tmp_path / "*.xlsx", tmp_path / "y*.xlsx"):
         assert EventLoader()(spark, path).count() == 2
     assert caplog.text.count("_x.xlsx as unreadable") == 2
+    assert EventLoader()(spark, tmp_path / "_x.xlsx").count() == 2
     with pytest.raises(DataQualityError, match="hides it"):
-        EventLoader()(spark, tmp_path / "_x.xlsx")
+        EventLoader()(strained, tmp_path / "_x.xlsx")
 
 
 def test_extra_columns_are_listed_as_stored_and_can_be_kept(spark, tmp_path):
