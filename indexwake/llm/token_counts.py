@@ -119,7 +119,7 @@ class TokenCounter:
 
     def _in_one_piece(self, docs: DataFrame, keep: Sequence[str]) -> DataFrame:
         def counts(texts: list[bytes]) -> list[list[int]]:
-            return [list(map(len, texts)), list(map(self._transducer().count, texts))]
+            return [list(map(len, texts)), self._transducer().count_all(texts)]
 
         return map_texts(docs, counts, "n_bytes long, n_tokens long", keep)
 

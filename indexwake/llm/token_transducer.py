@@ -4,14 +4,20 @@ It is the product of two machines. The splitter passes bytes on and marks where
 merger follows the few tokens that could still be growing at the end of a pre-token, and emits a
 token as soon as all of them agree that there is one more. Both have finitely many states, but far
 too many to list, so a transition is compiled when a text first takes it.
+
+After a visible ASCII character and a space the machine is always in the same state. Texts are cut
+there into *lanes*, thousands of which take each step together, as one lookup in an array.
 """
 
 import codecs
 import json
+import re
 from array import array
 from collections.abc import Iterable, Sequence
 from functools import lru_cache
+from itertools import chain
 
+import numpy as np
 from tokenizers.pre_tokenizers import ByteLevel
 
 # What the byte-level split pattern takes as pre-tokens of their own, and its classes of characters.
@@ -31,6 +37,10 @@ _NO_TOKEN = _FIELD
 _NEVER_IN_UTF8 = b"\xff"
 _STEP_BYTES = 1 << 14
 
+_LANE = re.compile(rb"(?s).{128,}?[!-~] |.+")
+_FEWEST_LANES = 64
+_RECENT_BITS = 20
+
 
 class Splitter:
     """The pre-tokenizer. A state is the current run's class, a colon, and the bytes held back."""
@@ -176,12 +186,42 @@ class Transducer:
         self._merger = Merger(tuple(map(_bytes_of, pair)) for pair in pairs)
         self._capacity = capacity
         self._forget()
+        self._between_words = self.run(self.START, b"a ")[0]
 
     def count(self, text: bytes) -> int:
         """The number of tokens of a whole text."""
         state, emitted = self.run(self.START, text)
         return emitted + self.closing(state)
 
+    def count_all(self, texts: Sequence[bytes]) -> list[int]:
+        """:meth:`count` of each text, and several times as fast if they have enough words."""
+        ends = self.run_all([self.START] * len(texts), texts)
+        return [emitted + self.closing(state) for state, emitted in ends]
+
+    def run_all(self, states: Sequence[bytes], pieces: Sequence[bytes]) -> list[tuple[bytes, int]]:
+        """:meth:`run` of each piece from its own state. The last few lanes finish one by one."""
+        cuts = [list(map(len, _LANE.findall(piece))) or [0] for piece in pieces]
+        lengths = np.fromiter(chain.from_iterable(cuts), np.int64)
+        bounds = np.cumsum([0, *map(len, cuts)])
+        firsts, lasts = bounds[:-1], (bounds[1:] - 1).tolist()
+        data, stops = np.frombuffer(b"".join(pieces), np.uint8), np.cumsum(lengths)
+        places, totals, live = stops - lengths, np.zeros_like(lengths), np.flatnonzero(lengths)
+
+        rows = np.full(len(lengths), self._row_of(self._between_words))
+        rows[firsts] = list(map(self._row_of, states))
+        while len(live) >= _FEWEST_LANES and len(self._transitions) <= self._capacity:
+            own = places[live]
+            taken = self._transitions_of(rows[live] + data[own])
+            rows[live], places[live] = taken >> _FIELD_BITS, own + 1
+            totals[live] += taken & _FIELD
+            live = live[own + 1 < stops[live]]
+
+        exits = {lane: self._states[rows[lane] >> 8] for lane in (*lasts, *live.tolist())}
+        for lane in live.tolist():
+            exits[lane], emitted = self.run(exits[lane], data[places[lane] : stops[lane]].tobytes())
+            totals[lane] += emitted
+        return list(zip(map(exits.get, lasts), np.add.reduceat(totals, firsts).tolist()))
+
     def run(self, state: bytes, data: bytes) -> tuple[bytes, int]:
         """The state after some bytes, and the number of tokens emitted on the way."""
         total = 0
@@ -214,11 +254,29 @@ class Transducer:
             entries = {self.START, *(self.run(state, bytes([byte]))[0] for state in entries)}
         paths, done = [(entry, entry, 0) for entry in sorted(entries)], 0
         while piece := chunk[done : 2 * done + 8]:
-            moves = {state: self.run(state, piece) for state in {path[1] for path in paths}}
+            reached = list({path[1] for path in paths})
+            if len(reached) == 1:
+                piece = chunk[done:]
+            moves = dict(zip(reached, self.run_all(reached, [piece] * len(reached))))
             paths = [(entry, moves[at][0], tokens + moves[at][1]) for entry, at, tokens in paths]
             done += len(piece)
         return [(*path, self.closing(path[1])) for path in paths]
 
+    def _transitions_of(self, keys: np.ndarray) -> np.ndarray:
+        """Most are found in the array of recent ones, where each key has one possible slot."""
+        slots = (keys.view(np.uint64) * 0x9E3779B97F4A7C15 >> 64 - _RECENT_BITS).view(np.int64)
+        found = self._recent.take(slots, axis=0)
+        missed = np.flatnonzero(found[:, 0] != keys)
+        found[missed, 0] = keys[missed]
+        found[missed, 1] = list(map(self._transition_of, keys[missed].tolist()))
+        self._recent[slots[missed]] = found[missed]
+        return found[:, 1]
+
+    def _transition_of(self, key: int) -> int:
+        if key not in self._transitions:
+            self._transitions[key] = self._compile(key & ~255, key & 255)
+        return self._transitions[key]
+
     def _compile(self, row: int, byte: int) -> int:
         """A transition: the next state's row, above the number of tokens emitted."""
         state, emitted = self._step(self._states[row >> 8], byte)
@@ -245,6 +303,7 @@ class Transducer:
 
     def _forget(self) -> None:
         self._transitions, self._rows, self._states = {}, {}, []
+        self._recent = np.full((1 << _RECENT_BITS, 2), -1)
 
 
 def checked_settings(definition: str) -> dict:

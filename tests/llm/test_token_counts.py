@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from tokenizers import Tokenizer
 
-from indexwake.llm import jobs, prefix_scan
+from indexwake.llm import jobs, prefix_scan, token_transducer
 from indexwake.llm.documents import read_table
 from indexwake.llm.token_counts import TokenCounter
 from indexwake.llm.token_transducer import Transducer
@@ -40,6 +40,26 @@ def test_the_transducer_counts_as_the_library_does_even_when_it_forgets(definiti
         assert transducer.count(broken) == counted(broken.decode(errors="replace"))
 
 
+@pytest.mark.parametrize("capacity, recent_bits", [(10**6, 20), (10**6, 4), (3_000, 12)])
+def test_lanes_count_alike_when_their_slots_collide_and_the_table_fills(
+    definition, counted, monkeypatch, capacity, recent_bits
+):
+    monkeypatch.setattr(token_transducer, "_RECENT_BITS", recent_bits)
+    transducer, chance = Transducer(definition, capacity), random.Random(recent_bits)
+    texts = ["".join(chance.choices(AWKWARD, k=chance.randint(0, 400))) for _ in range(300)]
+    texts += ["", prose(1, 3_000), "", "漢" * 900, "a" * 129 + " ", "a" * 129 + "   's", ""]
+    for batch in (texts, texts[::-1], [""], []):
+        assert transducer.count_all([text.encode() for text in batch]) == list(map(counted, batch))
+
+
+def test_every_lane_starts_in_the_same_state_whatever_came_before(definition):
+    transducer = Transducer(definition)
+    # The last two of these are corrupted on purpose.
+    befores = [*(piece.encode() for piece in AWKWARD), b"<|endoftext|", b"\xe6\xbc", b"\xff"]
+    ends = [before + bytes([visible]) + b" " for before in befores for visible in range(33, 127)]
+    assert len({transducer.run(Transducer.START, end)[0] for end in ends}) == 1
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_any_merge_list_compiles_even_with_tokens_that_never_form(definition, seed):
     settings, chance, tokens, merges = json.loads(definition), random.Random(seed), ["a", "b"], []
