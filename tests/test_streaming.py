@@ -12,6 +12,7 @@ from indexwake import classify, clean_events, to_actions
 from indexwake.plans import backfills, sql
 from indexwake.plans.catalog import all_jobs
 from indexwake.plans.market_data import MarketData
+from indexwake.sources.bar_manifests import ManifestLog
 from indexwake.sources.streams import STREAM_SCHEMAS, read_stream, stream_table
 from indexwake.sources.tables import AppendTable, KeyedTable
 from indexwake.sources.workbooks import scan_workbooks
@@ -31,7 +32,7 @@ def streamed(rows, schema, folder):
 @pytest.fixture
 def finish_despite_stops(monkeypatch):
     """Run a job that fails right after each write of its second batch, before Spark saves it."""
-    write = AppendTable.write
+    write, publish = AppendTable.write, ManifestLog.publish
 
     def write_and_stop(self, rows, batch):
         has_written = write(self, rows, batch)
@@ -39,6 +40,11 @@ def finish_despite_stops(monkeypatch):
             raise RuntimeError("stopped by the test")
         return has_written
 
+    def publish_and_stop(self, state):
+        publish(self, state)
+        if len(state.edits) == 2:
+            raise RuntimeError("stopped by the test")
+
     def finish(run):
         for stops in count():
             try:
@@ -50,6 +56,7 @@ def finish_despite_stops(monkeypatch):
                 return result
 
     monkeypatch.setattr(AppendTable, "write", write_and_stop)
+    monkeypatch.setattr(ManifestLog, "publish", publish_and_stop)
     return finish
 
 
