@@ -1,13 +1,15 @@
 """The numbered states of a bar store, each of which says which part holds which cells."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from pathlib import PurePosixPath
 from typing import Self
 
 from pyspark.sql import SparkSession
 
+from indexwake.sources.bar_patches import Patch
 from indexwake.sources.bar_reports import BarReport
 from indexwake.sources.files import (
     child,
@@ -35,6 +37,7 @@ class Manifest:
         operation: What made it, in words.
         built_in: The version whose build these bars go back to, if that is known.
         edits: The versions since then whose deliveries and corrections are in force.
+        patches: The changed bars that their cells do not hold yet, the oldest first.
     """
 
     buckets: int
@@ -48,18 +51,29 @@ class Manifest:
     operation: str = "build"
     built_in: int | None = None
     edits: Sequence[int] = ()
+    patches: Sequence[Patch] = ()
 
     @property
-    def parts(self) -> list[str]:
+    def cell_parts(self) -> list[str]:
         """The parts that hold a cell of this state."""
         return [self.base, *self.rewritten]
 
+    @property
+    def parts(self) -> list[str]:
+        """All parts that this state needs."""
+        return [*self.cell_parts, *(patch.part for patch in self.patches)]
+
+    @property
+    def patched_rows(self) -> Counter[int]:
+        """The number of changed bars that wait in patches, by cell."""
+        return sum((Counter(patch.rows) for patch in self.patches), Counter())
+
     @property
     def cell(self) -> str:
         """SQL for the number of a row's cell."""
         return f"(month * {self.buckets}L + bucket)"
 
-    def is_in(self, cells: Sequence[int]) -> str:
+    def is_in(self, cells: Collection[int]) -> str:
         """SQL for whether a row lies in one of the numbered cells."""
         return f"{self.cell} IN ({', '.join(map(str, cells))})" if cells else "false"
 
@@ -72,11 +86,18 @@ class Manifest:
         """The next version, which differs from this one in the named fields."""
         return replace(self, version=self.version + 1, operation=operation, **changes)
 
-    def with_edit(self, part: str, cells: Sequence[int]) -> Self:
+    def with_edit(self, part: str, cells: Collection[int]) -> Self:
         """The state once ``part``, in which this version changed bars, has taken over the cells."""
-        left = {name: sorted(set(held) - set(cells)) for name, held in self.rewritten.items()}
+        cells = set(cells)
+        left = {name: sorted(set(held) - cells) for name, held in self.rewritten.items()}
         rewritten = {name: held for name, held in left.items() if held} | {part: sorted(cells)}
-        return replace(self, rewritten=rewritten, edits=[*self.edits, self.version])
+        patches = [patch.without(cells) for patch in self.patches]
+        return replace(self, rewritten=rewritten).with_patches(patches)
+
+    def with_patches(self, patches: Sequence[Patch]) -> Self:
+        """The state in which this version's changes have left these patches."""
+        needed = [patch for patch in patches if patch.rows]
+        return replace(self, patches=needed, edits=sorted({*self.edits, self.version}))
 
 
 @dataclass(frozen=True)
@@ -102,12 +123,14 @@ class ManifestLog:
         if not has_match(self.spark, literal_path(self._file(version))):
             raise FileNotFoundError(f"The bar store in {self.folder} has no version {version}")
         fields = json.loads(read_text(self.spark, self._file(version)))
+        fields["patches"] = list(map(Patch.of, fields.get("patches", ())))
         return Manifest(**fields | {"report": BarReport.of(fields["report"]), "version": version})
 
     def publish(self, state: Manifest) -> None:
         """Make a state count. If another writer has taken its number, raise ``FileExistsError``."""
-        text = json.dumps(vars(state) | {"report": state.report._asdict()}, default=str)
-        publish_text(self.spark, self._file(state.version), text)
+        patches = [patch._asdict() for patch in state.patches]
+        fields = vars(state) | {"report": state.report._asdict(), "patches": patches}
+        publish_text(self.spark, self._file(state.version), json.dumps(fields, default=str))
 
     def _file(self, version: int) -> str:
         return child(self.folder, f"_manifests/{version:010}.json")

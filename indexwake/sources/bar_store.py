@@ -1,9 +1,10 @@
 """A lasting store of clean bars, from which a study reads only the months and symbols it needs.
 
     <folder>/bars/part=<id>/month=202006/bucket=3/   first bars, sorted by symbol and date
+    <folder>/bars/part=<id>/                         a patch: changed bars of many cells
     <folder>/_manifests/<version>.json               which part holds which cells; the last counts
 
-Every write makes a new part and then a new manifest. A job that is stopped therefore leaves the
+Every write makes new parts and then a new manifest. A job that is stopped therefore leaves the
 store as it was, a running study keeps the bars that it opened, and a published one can be repeated
 on the version that it used. Nothing is overwritten or deleted. A store has one writer at a time;
 one that finds itself overtaken fails, and can run again.
@@ -11,6 +12,7 @@ one that finds itself overtaken fails, and can run again.
 
 import os
 import uuid
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
@@ -22,10 +24,18 @@ from pyspark.sql.types import IntegralType
 from indexwake.errors import require_columns
 from indexwake.functions.dates import DATE_FORMATS, read_dates
 from indexwake.functions.sql import assign, named
+from indexwake.limits import broadcast_bytes
 from indexwake.operators.lookup import Lookup, attach
 from indexwake.scratch import checkpoint, measured
-from indexwake.sources.bar_cells import CELL_ORDER, as_stored, with_cells
+from indexwake.sources.bar_cells import CELL_ORDER, as_stored, in_months_of, with_cells
 from indexwake.sources.bar_manifests import Manifest, ManifestLog
+from indexwake.sources.bar_patches import (
+    BARS_PER_CHANGE,
+    Patch,
+    last_edited,
+    overlaid,
+    split_patches,
+)
 from indexwake.sources.bar_reports import BarReport
 from indexwake.sources.bars import BAR_KEYS, collapse_repeats, mark_clean, parse_bars
 from indexwake.sources.feeds import current_versions
@@ -60,6 +70,9 @@ class CleanBarStore:
 
     Pass its folder wherever a path of bars is asked for, or its :meth:`bars` in place of a table.
     Results are those of the raw bars, but nothing is parsed or collapsed again.
+
+    What a delivery or correction writes follows what it brings. A cell is rewritten once it has a
+    change for every ``BARS_PER_CHANGE`` of its bars, and until then the changes wait in patches.
     """
 
     def __init__(self, spark: SparkSession, folder: Location):
@@ -105,7 +118,7 @@ class CleanBarStore:
         column_map: Mapping[str, str] | None = None,
         date_formats: Sequence[str] = DATE_FORMATS,
     ) -> Self:
-        """Take in later bars, of any dates, and write anew only the cells that they fall into.
+        """Take in later bars, of any dates. Cells that they do not fall into are left alone.
 
         A stored bar came first, so it keeps its prices and counts the new rows as repeats, and a
         cancelled one stays so. Values take the stored types. A ``delivery`` whose name the store
@@ -117,7 +130,6 @@ class CleanBarStore:
         new, totals = measured(
             checkpoint,
             _as_in(state, _collapsed(raw, column_map, date_formats)),
-            cells=f"collect_set(nvl2(symbol, {state.cell}, NULL))",
             **BarReport.totals("bar_rows"),
         )
         state = state.followed_by(
@@ -125,13 +137,19 @@ class CleanBarStore:
             report=state.report.combined(BarReport.of(totals).logged()),
             deliveries=[*state.deliveries, delivery],
         )
-        if cells := totals["cells"]:
-            stored = self._scan(state).where(state.is_in(cells))
-            state = self._rewrite(state, cells, _merged(stored, new, state.version))
+        new = assign(new.where("symbol IS NOT NULL"), edited_in=str(state.version))
+        due, other_rows = self._due_cells(state, new)
+        is_due = state.is_in(due)
+        if due:
+            bars = _merged(self._scan(state).where(is_due), new.where(is_due))
+            state = self._rewrite(state, due, bars)
+        if other_rows:
+            few = Lookup.of(new.where(f"NOT ({is_due})"))
+            state = self._patch(state, _merged(self._matching(state, few), few.table), other_rows)
         return self._publish(state)
 
     def correct(self, corrections: DataFrame) -> Self:
-        """Restate, insert and cancel bars by clean corrections, writing anew only their cells.
+        """Restate, insert and cancel bars by clean corrections.
 
         For each bar the latest ``issued_at`` wins, and then the highest ``correction_id``. The
         store remembers the winner, so neither order nor batching matters, also among deliveries,
@@ -140,18 +158,22 @@ class CleanBarStore:
         types. The report stays that of the deliveries.
         """
         state = self.manifest().followed_by("correct")
-        stored, own_cells = self._scan(state), f"collect_set({state.cell})"
-        versions = _as_in(state, current_versions(read_dates(corrections, "issued_at")))
-        offered, touched = measured(checkpoint, versions, cells=own_cells)
-        known = stored.where(state.is_in(touched["cells"]))
-        winners = Lookup.of(_newer(offered, known), cells=own_cells)
-        if not (cells := winners.metrics["cells"]):
+        versions = current_versions(read_dates(corrections, "issued_at"))
+        offered = Lookup.of(_as_in(state, versions))
+        winners = Lookup.of(_restated(offered.table, self._matching(state, offered), state.version))
+        if not winners.row_count:
             return self
-        bars = _restated(stored.where(state.is_in(cells)), winners, state.version)
-        return self._publish(self._rewrite(state, cells, bars))
+        due, other_rows = self._due_cells(state, winners.table)
+        is_due = state.is_in(due)
+        if due:
+            bars = overlaid(self._scan(state), winners.table, winners.is_small, is_touched="true")
+            state = self._rewrite(state, due, bars.where(is_due))
+        if other_rows:
+            state = self._patch(state, winners.table.where(f"NOT ({is_due})"), other_rows)
+        return self._publish(state)
 
     def compact(self, buckets: int | None = None, pack_below: int = 0) -> Self:
-        """Write all cells into one part, so that no earlier part is needed. No bar changes.
+        """Write all cells and patches into one part, so that no other is needed. No bar changes.
 
         The layout is chosen anew as in :meth:`build`, so a store that has grown gets more buckets.
         It still knows its deliveries and corrections.
@@ -162,7 +184,7 @@ class CleanBarStore:
         buckets, is_packed = _bucket_count(buckets, row_count), row_count < pack_below
         self._write(part, is_packed, _dealt(stored, buckets))
         layout = {"base": part, "rewritten": {}, "buckets": buckets, "is_packed": is_packed}
-        return self._publish(state.followed_by("compact", **layout))
+        return self._publish(state.followed_by("compact", patches=(), **layout))
 
     def restore(self, version: int) -> Self:
         """Undo all that followed a version, by a new one that equals it. No bar is copied."""
@@ -186,12 +208,15 @@ class CleanBarStore:
         return mark_clean(as_stored(self._standing(state), state.buckets))
 
     def edited_keys(self, state: Manifest, other: Manifest) -> DataFrame:
-        """The symbols and dates last changed in ``state`` by an edit that the ``other`` lacks.
+        """The symbols and dates changed in ``state`` by an edit that the ``other`` lacks.
 
-        Both must go back to the same build. Cells that they share are not read.
+        Both must go back to the same build. Cells and patches that they share are not read. A key
+        that was changed several times may repeat.
         """
         own = ", ".join(map(str, sorted(set(state.edits) - set(other.edits))))
-        unshared = self._scan(state).where(f"{state.current_part()} <> {other.current_part()}")
+        unshared = self._cells(state).where(f"{state.current_part()} <> {other.current_part()}")
+        if patches := [patch for patch in state.patches if patch.part not in other.parts]:
+            unshared = unshared.unionByName(self._patched(state, patches))
         return unshared.where(f"edited_in IN ({own})" if own else "false").select(*BAR_KEYS)
 
     def catalogue(self) -> DataFrame:
@@ -220,15 +245,58 @@ class CleanBarStore:
         return bars.drop(*_HISTORY)
 
     def _scan(self, state: Manifest) -> DataFrame:
+        """The current row of each symbol and date, those of cancelled bars included."""
+        if not state.patches:
+            return self._cells(state)
+        is_small = sum(patch.key_bytes for patch in state.patches) <= broadcast_bytes(self.spark)
+        changed = self._patched(state, state.patches)
+        return overlaid(self._cells(state), changed, is_small, state.is_in(state.patched_rows))
+
+    def _cells(self, state: Manifest) -> DataFrame:
+        return self._read(state, state.cell_parts, f"part = {state.current_part()}")
+
+    def _patched(self, state: Manifest, patches: Sequence[Patch]) -> DataFrame:
+        is_needed = " OR ".join(f"part = '{p.part}' AND {state.is_in(p.rows)}" for p in patches)
+        versions = self._read(state, [patch.part for patch in patches], is_needed)
+        return last_edited(versions) if len(patches) > 1 else versions
+
+    def _read(self, state: Manifest, parts: Sequence[str], is_needed: str) -> DataFrame:
         columns = {**state.columns, **_HISTORY, **_PLACE}
         return (
             self.spark.read.schema(", ".join(map(" ".join, columns.items())))
             .option("basePath", child(self.folder, "bars"))
-            .parquet(*[literal_path(self._part_folder(part)) for part in state.parts])
-            .where(f"part = {state.current_part()}")
+            .parquet(*[literal_path(self._part_folder(part)) for part in parts])
+            .where(is_needed)
             .drop("part")
         )
 
+    def _matching(self, state: Manifest, changes: Lookup) -> DataFrame:
+        """The stored rows with the symbol and date of a change. Only their cells are read."""
+        stored = as_stored(self._scan(state), state.buckets)
+        nearby = in_months_of(stored, changes.table, since="date", until="date")
+        return changes.attach_to(nearby.drop("stored_in"), BAR_KEYS, "left_semi")
+
+    def _due_cells(self, state: Manifest, changes: DataFrame) -> tuple[list[int], int]:
+        """The cells that the changes make worth rewriting, and the number of changes in others."""
+        brought, waiting = _rows_by_cell(state, changes), state.patched_rows
+        held = _rows_by_cell(state, self._cells(state).where(state.is_in(brought)))
+        due = [c for c in brought if (brought[c] + waiting[c]) * BARS_PER_CHANGE >= held[c]]
+        return due, brought.total() - sum(brought[cell] for cell in due)
+
+    def _patch(self, state: Manifest, bars: DataFrame, row_count: int) -> Manifest:
+        staying, taken_in = split_patches(state.patches, row_count)
+        if taken_in:
+            earlier, new = self._patched(state, taken_in), with_cells(bars, state.buckets)
+            bars = last_edited(earlier.unionByName(new, allowMissingColumns=True))
+        part = uuid.uuid4().hex
+        _, found = measured(
+            partial(self._write, part, True),
+            _dealt(bars, state.buckets),
+            longest_symbol="max(octet_length(symbol))",
+        )
+        rows = _rows_by_cell(state, self._read(state, [part], "true"))
+        return state.with_patches([*staying, Patch(part, rows, **found)])
+
     def _rewrite(self, state: Manifest, cells: Sequence[int], bars: DataFrame) -> Manifest:
         part = uuid.uuid4().hex
         self._write(part, state.is_packed, _dealt(bars, state.buckets))
@@ -287,31 +355,27 @@ def _as_in(state: Manifest, rows: DataFrame) -> DataFrame:
     return with_cells(assign(rows, **typed), state.buckets)
 
 
-def _merged(stored: DataFrame, new: DataFrame, version: int) -> DataFrame:
-    new = assign(new, is_new="true", edited_in=str(version))
-    both = assign(stored, is_new="false").unionByName(new, allowMissingColumns=True)
+def _rows_by_cell(state: Manifest, rows: DataFrame) -> Counter[int]:
+    """What comes to the driver is one count per month and bucket."""
+    return Counter(dict(rows.groupBy(*named(cell=state.cell)).count().collect()))
+
+
+def _merged(stored: DataFrame, new: DataFrame) -> DataFrame:
+    stored, new = assign(stored, is_new="false"), assign(new, is_new="true")
     earlier = {name: f"min_by({name}, is_new)" for name in ("bar_id", *_PRICES, *_CORRECTION)}
     merged = named(**earlier, bar_rows="sum(bar_rows)", edited_in="max(edited_in)")
-    return both.groupBy(*BAR_KEYS).agg(*merged)
-
+    return stored.unionByName(new, allowMissingColumns=True).groupBy(*BAR_KEYS).agg(*merged)
 
-def _newer(versions: DataFrame, stored: DataFrame) -> DataFrame:
-    """The versions that beat the correction which their bar follows, if it follows any."""
-    rank = "struct(issued_at, correction_id)"
-    known = stored.where("is_cancel IS NOT NULL").selectExpr(*BAR_KEYS, f"{rank} AS known")
-    return attach(versions, known, BAR_KEYS, "left_anti", f"known >= {rank}")
 
+def _restated(versions: DataFrame, stored: DataFrame, edited_in: int) -> DataFrame:
+    """As rows to store, the versions that beat the correction which their bar follows, if any.
 
-def _restated(stored: DataFrame, winners: Lookup, version: int) -> DataFrame:
-    """The stored rows with the winners in place. ``bar_rows`` counts only delivered rows."""
-    replaced = winners.attach_to(stored, BAR_KEYS, "left_semi").select(*BAR_KEYS, "bar_rows")
-    new = assign(
-        attach(winners.table, replaced, BAR_KEYS),
-        bar_rows="coalesce(bar_rows, 0)",
-        edited_in=str(version),
-    )
-    untouched = winners.attach_to(stored, BAR_KEYS, "left_anti")
-    return untouched.unionByName(new, allowMissingColumns=True)
+    ``bar_rows`` counts only delivered rows.
+    """
+    rank = "struct(issued_at, correction_id)"
+    known = stored.selectExpr(*BAR_KEYS, "bar_rows", f"nvl2(is_cancel, {rank}, NULL) AS known")
+    winners = attach(versions, known, BAR_KEYS).where(f"known IS NULL OR known < {rank}")
+    return assign(winners.drop("known"), bar_rows="nvl(bar_rows, 0)", edited_in=str(edited_in))
 
 
 def _dealt(bars: DataFrame, buckets: int) -> DataFrame:
