@@ -29,6 +29,14 @@ _WIDE_BYTES = 160
 _LIMB_BITS = 62
 _LONGEST = 2**63 - 1
 
+_SUMMARY = pa.struct(
+    {
+        "cluster": pa.int32(),
+        **dict.fromkeys(("size", "cluster_inertia", "inertia"), pa.int64()),
+        "centroid": pa.list_(pa.string()),
+    }
+)
+
 
 class Clustering(NamedTuple):
     """The result of :func:`cluster_vectors`.
@@ -125,7 +133,7 @@ def _moved(spectra: DataFrame, centroids: np.ndarray) -> np.ndarray:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(shape, object)
         for batch in bounded(batches, "spectrum"):
-            own = _unpacked(batch["spectrum"].to_pylist(), dimensions)
+            own = _unpacked(batch["spectrum"].to_numpy(zero_copy_only=False), dimensions)
             owners, _ = nearest(own, searched)
             for cluster in np.unique(owners):
                 members = own[owners == cluster]
@@ -167,10 +175,10 @@ def _summary(assigned: DataFrame, centroids: np.ndarray) -> DataFrame:
     own = {row.cluster: (row.size, _as_long(int(row.total))) for row in found}
     inertia = _as_long(sum(int(row.total) for row in found))
     vectors = (transform(centroids) // centroids.shape[1]).tolist()
-    return assigned.sparkSession.createDataFrame(
-        [(n, *own.get(n, (0, 0)), inertia, list(map(str, v))) for n, v in enumerate(vectors)],
-        "cluster int, size long, cluster_inertia long, inertia long, centroid array<string>",
-    )
+    rows = [(n, *own.get(n, (0, 0)), inertia, list(map(str, v))) for n, v in enumerate(vectors)]
+    # Unlike a list of rows, an Arrow table is read without starting further Python workers.
+    summary = pa.Table.from_struct_array(pa.array(rows, _SUMMARY))
+    return assigned.sparkSession.createDataFrame(summary)
 
 
 def _as_long(value: int) -> int | None:

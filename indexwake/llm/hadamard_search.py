@@ -29,19 +29,28 @@ def finalists(spectra: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, .
     """The pairs of a row and a centroid that are never eliminated, with their whole energies.
 
     A row's bound is its distance to the centroid that is nearest in the coarsest band. The others
-    then take in bands of doubling width, and drop out once they are strictly beyond the bound.
+    then take in bands of doubling width, and drop out once they are strictly beyond the bound. They
+    go one at a time, so that each which finishes tightens the bound for the rest.
     """
-    done = _COARSEST_BAND
-    coarse = _energy(spectra[:, None, :done] - centroids[None, :, :done])
-    bounds = _energy(spectra - centroids[coarse.argmin(axis=1)])
-    rows, rivals = np.nonzero(coarse <= bounds[:, None])
-    energies = coarse[rows, rivals]
-    while done < spectra.shape[1]:
-        band, done = slice(done, 2 * done), 2 * done
-        energies = energies + _energy(spectra[rows, band] - centroids[rivals, band])
-        stays = energies <= bounds[rows]
-        rows, rivals, energies = rows[stays], rivals[stays], energies[stays]
-    return rows, rivals, energies
+    coefficients = np.ascontiguousarray(spectra.T, np.result_type(spectra, centroids))
+    coarsest = slice(_COARSEST_BAND)
+    coarse = np.array([_energy(coefficients[coarsest] - own[coarsest, None]) for own in centroids])
+    favourites = coarse.argmin(axis=0)
+    bounds = _energy(coefficients - centroids.T.take(favourites, axis=1))
+    found = [(np.arange(len(spectra)), favourites, bounds.copy())]
+    for rival, centroid in enumerate(centroids):
+        rows = np.flatnonzero((coarse[rival] <= bounds) & (favourites != rival))
+        energies, done = coarse[rival, rows], _COARSEST_BAND
+        while done < len(coefficients) and len(rows):
+            band, done = slice(done, 2 * done), 2 * done
+            differences = coefficients[band].take(rows, axis=1)
+            differences -= centroid[band, None]
+            energies += _energy(differences)
+            stays = energies <= bounds[rows]
+            rows, energies = rows[stays], energies[stays]
+        bounds[rows] = energies
+        found.append((rows, np.full(len(rows), rival), energies))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def nearest(spectra: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,11 +59,14 @@ def nearest(spectra: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.
     Both arguments are spectra, and the distance is that of the vectors behind them.
     """
     rows, rivals, energies = finalists(spectra, centroids)
-    least = np.minimum.reduceat(energies, np.searchsorted(rows, np.arange(len(spectra))))
+    least, owners = np.empty(len(spectra), energies.dtype), np.full(len(spectra), len(centroids))
+    least[rows] = energies
+    np.minimum.at(least, rows, energies)
     wins = energies == least[rows]
-    firsts = np.searchsorted(rows[wins], np.arange(len(spectra)))
-    return rivals[wins][firsts], least // spectra.shape[1]
+    np.minimum.at(owners, rows[wins], rivals[wins])
+    return owners, least // spectra.shape[1]
 
 
 def _energy(differences: np.ndarray) -> np.ndarray:
-    return (differences * differences).sum(axis=-1)
+    """The sum of squares of each column."""
+    return np.einsum("ij,ij->j", differences, differences)

@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
 from fractions import Fraction
 from hashlib import sha256
@@ -63,6 +64,23 @@ def test_most_centroids_of_smooth_vectors_are_eliminated():
     assert len(finalists(spectra, spectra[:16])[0]) < 2 * len(spectra)
 
 
+def test_a_finished_centroid_tightens_the_bound_for_later_ones():
+    # The coarsest band cannot see alternating signs, so the first centroid is the favourite.
+    centroids = transform(np.outer([9, 1, 5, 1, 3], [1, -1] * 32))
+    origin = np.zeros((1, 64), np.int64)
+    assert finalists(origin, centroids)[1].tolist() == [0, 1, 3]
+    assert [own.tolist() for own in nearest(origin, centroids)] == [[1], [64]]
+
+
+def test_many_centroids_take_a_few_numbers_of_memory_per_pair():
+    spectra = transform(np.random.default_rng(0).integers(-999, 999, (1_000, 64)))
+    tracemalloc.start()
+    owners, _ = nearest(spectra, spectra[:256])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert owners[:256].tolist() == list(range(256)) and peak < 4 * 8 * 1_000 * 256
+
+
 def test_the_job_equals_plain_k_means(spark, tiny_market):
     stored = pq.read_table(f"{tiny_market}/embeddings.parquet").to_pydict()
     members, centroids = clustered_plainly(zip(stored["vec_id"], stored["embedding"]))
