@@ -10,6 +10,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from indexwake.functions.sql import named, quoted, working_name
 from indexwake.limits import broadcast_bytes, rows_per_task
+from indexwake.operators.key_filter import KeyFilter
 from indexwake.scratch import checkpoint, measured
 
 # Key columns that both sides share, or those of the rows mapped to those of the details.
@@ -54,6 +55,23 @@ class Lookup:
             return attach(details, F.broadcast(self.table), on, "inner")
         return attach_salted(self.table, details, on, "inner")
 
+    def key_filter(self, on: Sequence[str]) -> KeyFilter:
+        """A filter of this table's keys. Its rows must have been counted."""
+        return KeyFilter(self.table.select(*map(quoted, on)), self.row_count)
+
+    def matching(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Of ``rows`` without a hot key, those whose key is here. Few others are shuffled."""
+        if self.is_small:
+            return self.attach_to(rows, on, "left_semi")
+        return attach(self.key_filter(on).marked(rows), self.table.hint("merge"), on, "left_semi")
+
+    def unmatched(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The ``rows`` that are not :meth:`matching`, few of which are shuffled."""
+        if self.is_small:
+            return self.attach_to(rows, on, "left_anti")
+        marked, others = self.key_filter(on).split(rows)
+        return others.unionByName(attach(marked, self.table.hint("merge"), on, "left_anti"))
+
 
 def look_up(rows: DataFrame, details: DataFrame, on: Keys, how: str = "left") -> DataFrame:
     """Measure ``details`` and append their other columns to ``rows``; see :class:`Lookup`."""

@@ -9,10 +9,9 @@ from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from indexwake.functions.sql import named
-from indexwake.operators.lookup import attach
+from indexwake.operators.lookup import Lookup
 from indexwake.sources.bar_cells import CELL_ORDER
 from indexwake.sources.bars import BAR_KEYS
 
@@ -77,14 +76,16 @@ def last_edited(versions: DataFrame) -> DataFrame:
     return versions.groupBy(*place).agg(*latest).select(versions.columns)
 
 
-def overlaid(bars: DataFrame, changed: DataFrame, is_small: bool, is_touched: str) -> DataFrame:
+def overlaid(bars: DataFrame, changed: Lookup, is_touched: str) -> DataFrame:
     """The ``bars``, with the ``changed`` ones added or in place of theirs.
 
     If those are known to be small, their keys are broadcast and no other bar is shuffled.
-    Otherwise the bars for which the SQL ``is_touched`` holds are shuffled along with them.
+    Otherwise a filter of their keys is. Only the bars that it marks, and for which the SQL
+    ``is_touched`` holds, are shuffled along with them.
     """
-    if is_small:
-        others = attach(bars, F.broadcast(changed.select(*BAR_KEYS)), BAR_KEYS, "left_anti")
-        return others.unionByName(changed, allowMissingColumns=True)
-    versions = bars.where(is_touched).unionByName(changed, allowMissingColumns=True)
-    return bars.where(f"NOT ({is_touched})").unionByName(last_edited(versions))
+    if changed.is_small:
+        others = changed.attach_to(bars, BAR_KEYS, "left_anti")
+        return others.unionByName(changed.table, allowMissingColumns=True)
+    marked, others = changed.key_filter(BAR_KEYS).split(bars, among=is_touched)
+    versions = marked.unionByName(changed.table, allowMissingColumns=True)
+    return others.unionByName(last_edited(versions))

@@ -10,6 +10,7 @@ on the version that it used. Nothing is overwritten or deleted. A store has one
 one that finds itself overtaken fails, and can run again.
 """
 
+import math
 import os
 import uuid
 from collections import Counter
@@ -27,7 +28,7 @@ from indexwake.functions.sql import assign, named
 from indexwake.limits import broadcast_bytes
 from indexwake.operators.lookup import Lookup, attach
 from indexwake.scratch import checkpoint, measured
-from indexwake.sources.bar_cells import CELL_ORDER, as_stored, in_months_of, with_cells
+from indexwake.sources.bar_cells import CELL_ORDER, as_stored, bucket_of, in_months_of, with_cells
 from indexwake.sources.bar_manifests import Manifest, ManifestLog
 from indexwake.sources.bar_patches import (
     BARS_PER_CHANGE,
@@ -37,6 +38,7 @@ from indexwake.sources.bar_patches import (
     split_patches,
 )
 from indexwake.sources.bar_reports import BarReport
+from indexwake.sources.bar_runs import collapse_in_order
 from indexwake.sources.bars import BAR_KEYS, collapse_repeats, mark_clean, parse_bars
 from indexwake.sources.feeds import current_versions
 from indexwake.sources.files import (
@@ -56,6 +58,10 @@ FEWEST_BUCKETS, MOST_BUCKETS = 8, 1_024
 FEW_BARS = 2**24
 
 _WRITERS_PER_BUCKET = 32
+# A build has a task for every so many rows, which it can then sort in memory.
+_BARS_PER_WRITER = 2**19
+# It splits each bucket into lanes of so many, which bounds a task even if all share one month.
+_BARS_PER_LANE = 2**23
 _FOLDERS = ("month", "bucket")
 _PRICES = ("open", "close", "volume")
 
@@ -94,18 +100,20 @@ class CleanBarStore:
     ) -> Self:
         """Replace the whole store by raw, clean or first bars, and log their report.
 
-        Repeats combine map-side before the bars go to their cells, so a symbol that every extract
-        brings again overloads no task. By default the number of ``buckets`` grows with the bars.
+        Repeats combine map-side before the bars go to their cells, in their only shuffle, so a
+        symbol that every extract brings again overloads no task. By default the number of
+        ``buckets`` grows with the bars.
 
         Fewer rows than ``pack_below`` are packed into a few sorted files, in place of a tiny one
         for each cell. Readers then skip pages and not folders.
         """
-        delivered, row_count = _collapsed(raw, column_map, date_formats), raw.count()
+        parsed, row_count = _parsed(raw, column_map, date_formats), raw.count()
         version, part = self._manifests.latest() + 1, uuid.uuid4().hex
         buckets, is_packed = _bucket_count(buckets, row_count), row_count < pack_below
+        delivered = _stored_columns(_collapsed_by_cell(parsed, buckets, row_count))
         _, totals = measured(
             partial(self._write, part, is_packed),
-            _dealt(delivered, buckets),
+            with_cells(delivered, buckets),
             **BarReport.totals("bar_rows"),
         )
         state = Manifest(buckets, dict(delivered.dtypes), BarReport.of(totals).logged(), part)
@@ -127,11 +135,8 @@ class CleanBarStore:
         state = self.manifest()
         if delivery in state.deliveries:
             return self
-        new, totals = measured(
-            checkpoint,
-            _as_in(state, _collapsed(raw, column_map, date_formats)),
-            **BarReport.totals("bar_rows"),
-        )
+        firsts = _stored_columns(collapse_repeats(_parsed(raw, column_map, date_formats)))
+        new, totals = measured(checkpoint, _as_in(state, firsts), **BarReport.totals("bar_rows"))
         state = state.followed_by(
             f"add {delivery}",
             report=state.report.combined(BarReport.of(totals).logged()),
@@ -166,7 +171,7 @@ class CleanBarStore:
         due, other_rows = self._due_cells(state, winners.table)
         is_due = state.is_in(due)
         if due:
-            bars = overlaid(self._scan(state), winners.table, winners.is_small, is_touched="true")
+            bars = overlaid(self._scan(state), winners, is_touched="true")
             state = self._rewrite(state, due, bars.where(is_due))
         if other_rows:
             state = self._patch(state, winners.table.where(f"NOT ({is_due})"), other_rows)
@@ -249,8 +254,8 @@ class CleanBarStore:
         if not state.patches:
             return self._cells(state)
         is_small = sum(patch.key_bytes for patch in state.patches) <= broadcast_bytes(self.spark)
-        changed = self._patched(state, state.patches)
-        return overlaid(self._cells(state), changed, is_small, state.is_in(state.patched_rows))
+        changed = Lookup(self._patched(state, state.patches), is_small, state.patched_rows.total())
+        return overlaid(self._cells(state), changed, state.is_in(state.patched_rows))
 
     def _cells(self, state: Manifest) -> DataFrame:
         return self._read(state, state.cell_parts, f"part = {state.current_part()}")
@@ -274,7 +279,7 @@ class CleanBarStore:
         """The stored rows with the symbol and date of a change. Only their cells are read."""
         stored = as_stored(self._scan(state), state.buckets)
         nearby = in_months_of(stored, changes.table, since="date", until="date")
-        return changes.attach_to(nearby.drop("stored_in"), BAR_KEYS, "left_semi")
+        return changes.matching(nearby.drop("stored_in"), BAR_KEYS)
 
     def _due_cells(self, state: Manifest, changes: DataFrame) -> tuple[list[int], int]:
         """The cells that the changes make worth rewriting, and the number of changes in others."""
@@ -309,7 +314,7 @@ class CleanBarStore:
             files = bars.sortWithinPartitions(*CELL_ORDER, *BAR_KEYS).write.options(**SHORT_PAGES)
         else:
             files = bars.sortWithinPartitions(*_FOLDERS, *BAR_KEYS).write.partitionBy(*_FOLDERS)
-        files.parquet(self._part_folder(part))
+        files.parquet(self._part_folder(part), compression="zstd")
 
     def _publish(self, state: Manifest) -> Self:
         self._manifests.publish(state)
@@ -327,14 +332,26 @@ def _bucket_count(chosen: int | None, row_count: int) -> int:
     return chosen
 
 
-def _collapsed(
+def _parsed(
     raw: DataFrame, column_map: Mapping[str, str] | None, date_formats: Sequence[str]
 ) -> DataFrame:
-    """First bars in the stored columns. Unusable rows stay, without a symbol, to be counted."""
+    """Clean bars with their repeats. Unusable rows stay, without a symbol, to be counted."""
     bars = parse_bars(raw, column_map, date_formats).withColumnRenamed("bar_rows", "bar_copies")
     require_columns(bars, ["open", "close"], "the daily bars to store")
     usable_symbol = "IF(symbol <> '' AND date IS NOT NULL, symbol, NULL)"
-    firsts = collapse_repeats(assign(bars, symbol=usable_symbol))
+    return assign(bars, symbol=usable_symbol)
+
+
+def _collapsed_by_cell(bars: DataFrame, buckets: int, row_count: int) -> DataFrame:
+    """First bars, with those of each cell in one task, or of a large store in a few."""
+    lanes = 1 + row_count // (buckets * _BARS_PER_LANE)
+    writers = math.ceil(row_count / _BARS_PER_WRITER)
+    is_large = writers > bars.sparkSession.sparkContext.defaultParallelism
+    places = ["month", bucket_of("symbol", buckets), f"pmod(hash(symbol), {lanes})"]
+    return collapse_in_order(bars, places, writers if is_large else None)
+
+
+def _stored_columns(firsts: DataFrame) -> DataFrame:
     types = {column.name: column.dataType for column in firsts.schema}
     bar_id = "bar_id" if isinstance(types.get("bar_id"), IntegralType) else "NULL"
     return firsts.selectExpr(

@@ -38,6 +38,15 @@ def strained(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def cramped(spark):
+    """A session that cannot broadcast a few hundred keys, but can broadcast a filter of them."""
+    session = spark.newSession()
+    session.conf.set(limits.BROADCAST_BYTES, "8000")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def tiny_market() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

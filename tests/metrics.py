@@ -1,10 +1,12 @@
-"""Measuring what Spark reads and starts."""
+"""Measuring what Spark reads, shuffles and starts."""
 
 import uuid
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 
 class Scanned(NamedTuple):
@@ -38,6 +40,44 @@ def jobs_started(spark: SparkSession, work: Callable[[], object]) -> int:
     return len(context.statusTracker().getJobIdsForGroup(group))
 
 
+def shuffled_bytes(work: Callable[[], DataFrame]) -> int:
+    """The uncompressed size of all shuffles for the work's result and the tables that it stores."""
+    sizes, write, checkpoint = [], DataFrameWriter.parquet, ClassicDataFrame.checkpoint
+
+    def measure(rows: DataFrame) -> None:
+        execution = rows._jdf.queryExecution()
+        execution.toRdd()
+        sizes.extend(_shuffle_sizes(execution.executedPlan()))
+
+    def measured_write(writer, *arguments, **options):
+        measure(writer._df)
+        return write(writer, *arguments, **options)
+
+    def measured_checkpoint(rows):
+        stored = checkpoint(rows)
+        measure(rows)
+        return stored
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", measured_write)
+        patch.setattr(ClassicDataFrame, "checkpoint", measured_checkpoint)
+        measure(work())
+    return sum(sizes)
+
+
+def _shuffle_sizes(plan) -> Iterator[int]:
+    kind = plan.getClass().getSimpleName()
+    if kind == "ShuffleExchangeExec":
+        yield plan.metrics().apply("dataSize").value()
+    if kind == "AdaptiveSparkPlanExec":
+        yield from _shuffle_sizes(plan.executedPlan())
+    elif kind.endswith("QueryStageExec"):
+        yield from _shuffle_sizes(plan.plan())
+    children = plan.children()
+    for child in map(children.apply, range(children.size())):
+        yield from _shuffle_sizes(child)
+
+
 def _file_scans(plan) -> Iterator:
     leaves = plan.collectLeaves()
     for leaf in map(leaves.apply, range(leaves.size())):
