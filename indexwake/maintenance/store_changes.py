@@ -38,7 +38,7 @@ def changed_bars(store: CleanBarStore, old: Manifest, new: Manifest | None = Non
         edited = Lookup.of(store.edited_keys(old, new).union(store.edited_keys(new, old)))
         for side, bars in sides.items():
             nearby = in_months_of(bars, edited.table, since="date", until="date")
-            sides[side] = edited.attach_to(nearby, BAR_KEYS, "left_semi")
+            sides[side] = edited.matching(nearby, BAR_KEYS)
     before, after = (_values(bars, side) for side, bars in sides.items())
     return (
         before.join(after, BAR_KEYS, "full")

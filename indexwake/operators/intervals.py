@@ -55,17 +55,19 @@ class Intervals:
 
         Every point is still read. Those outside the intervals' overall range go first. The others
         are thinned if the caller or the join ``will_shuffle`` them: by the intervals themselves
-        where the join broadcasts them anyway, and else by a filter of their days, unless they are
-        so many that it would be full.
+        where the join broadcasts them anyway, and else by filters of their days and of their slots.
+        The first is finer, and the second still thins once the first is full.
         """
         first, last = (F.lit(end).cast("timestamp_ntz") for end in self._ends)
         points = points.where(F.col(at).between(first, last))
         if self._pieces.is_small and will_shuffle:
             slotted, pieces = self._slotted(points, at), F.broadcast(self._pieces.table)
             return attach(slotted, pieces, self._on, "left_semi", self._covers(at)).drop("_slot")
-        if self._pieces.is_small or self._pieces.row_count > _PIECES_PER_WORD * FILTER_WORDS:
+        if self._pieces.is_small:
             return points
-        return DayFilter(self.rows, self.keys, self.after, self.until).marked(points, at)
+        if self._pieces.row_count <= _PIECES_PER_WORD * FILTER_WORDS:
+            points = DayFilter(self.rows, self.keys, self.after, self.until).marked(points, at)
+        return self._pieces.key_filter(self._on).marked(self._slotted(points, at)).drop("_slot")
 
     def _slotted(self, points: DataFrame, at: str) -> DataFrame:
         return points.selectExpr("*", _slot(_period(at))).dropna(subset=self._on)
