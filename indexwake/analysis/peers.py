@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from indexwake.analysis.sectors import with_listing
 from indexwake.analysis.trading_days import latest_trading_day
 from indexwake.functions.sql import EARLIER, assign, over
-from indexwake.operators.lookup import look_up, lookup_table
+from indexwake.operators.lookup import Lookup, look_up, lookup_table
 from indexwake.scratch import checkpoint
-from indexwake.sources.bars import first_bars
+from indexwake.sources.bars import BAR_KEYS, first_bars
 from indexwake.study.enrichment import enrich
 from indexwake.study.hedges import PerActionHedge
 
@@ -33,11 +33,11 @@ def nearest_peers(
         .join(lookup_table(wanted.select("date").distinct()), "date", "left_semi")
         .selectExpr("symbol", "date", "close * volume AS turnover")
     )
-    flags = lookup_table(wanted.distinct().selectExpr("*", "true AS is_wanted"))
+    # The filter takes no shuffle. The few further bars that it flags are dropped at the end.
+    asked = Lookup.of(wanted.distinct())
     market = (
-        with_listing(turnovers, listings)
-        .where("sector IS NOT NULL")
-        .join(flags, ["symbol", "date"], "left")
+        asked.key_filter(BAR_KEYS)
+        .flagged(with_listing(turnovers, listings).where("sector IS NOT NULL"), "is_wanted")
         .selectExpr("*", f"floor(ln(turnover) * {math.ceil(days.count() / bars_per_band)}) AS band")
     )
 
@@ -64,9 +64,10 @@ def nearest_peers(
         f"nvl2({side}, struct(abs({side}.turnover - turnover) AS distance, {side}.symbol), NULL)"
         for side in ("below", "above")
     )
-    return across_bands.where("is_wanted").selectExpr(
+    peers = across_bands.where("is_wanted").selectExpr(
         "symbol", "date", f"least({down}, {up}).symbol AS peer_symbol"
     )
+    return asked.matching(peers, BAR_KEYS)
 
 
 def hedge_with_peers(actions: DataFrame, bars: DataFrame, listings: DataFrame) -> DataFrame:
