@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegralType
 
 from indexwake.functions.dates import day_number
-from indexwake.functions.sql import EARLIER, assign, count_up_to, named, over
+from indexwake.functions.sql import EARLIER, assign, count_up_to, named, over, quoted
+from indexwake.limits import rows_per_task
 from indexwake.operators.lookup import Lookup
 
 
@@ -44,31 +45,61 @@ def rows_around(
     symbol that has none. ``series`` has one row per ``symbol`` and ``date``.
 
     Only the pages that anchors ask for are cut from a series. A page holds what any anchor within a
-    few days needs, so an anchor joins exactly one, on symbol and page, and never enters a window.
+    few days needs, so an anchor needs exactly one, and never enters a window. Pages overlap and
+    together outweigh the series, so the anchors go to them. Only for a symbol with more anchors
+    than fit a task do the pages travel instead.
     """
     page_days = 1 + (before + after) // 4
     first_day = f"date({time}) - pmod({day_number(time)}, {page_days})"
     paged = Lookup.of(assign(anchors, _page=f"CAST({first_day} AS timestamp_ntz)"))
-    wanted = paged.table.groupBy(symbol).agg(
-        *named(pages=f"collect_set(struct(_page, _page + INTERVAL {page_days} DAYS AS end))")
+    bounds = f"_page, _page + INTERVAL {page_days} DAYS AS end"
+
+    def joined_to_pages(asking: Lookup, own_series: DataFrame) -> DataFrame:
+        wanted = asking.table.groupBy(symbol).agg(*named(pages=f"collect_set(struct({bounds}))"))
+        pages = _pages(wanted, own_series, symbol, before, after)
+        return asking.joined_with(pages.select(symbol, "page._page", "_items"), [symbol, "_page"])
+
+    def sent_to_pages(asking: DataFrame) -> DataFrame:
+        whole = ", ".join(map(quoted, asking.columns))
+        wanted = (
+            asking.repartition(symbol)
+            .groupBy(symbol, "_page")
+            .agg(*named(anchors=f"collect_list(struct({whole}))"))
+            .groupBy(symbol)
+            .agg(*named(pages=f"collect_list(struct({bounds}, anchors))"))
+        )
+        pages = _pages(wanted, series, symbol, before, after)
+        return pages.selectExpr("inline(page.anchors)", "_items")
+
+    if paged.is_small:
+        joined = joined_to_pages(paged, series)
+    else:
+        is_hot = f"count > {rows_per_task(anchors.sparkSession)}"
+        hot = Lookup.of(paged.table.groupBy(symbol).count().where(is_hot).select(symbol))
+        joined = sent_to_pages(hot.attach_to(paged.table, [symbol], "left_anti"))
+        if hot.row_count:
+            crowded = Lookup.of(hot.attach_to(paged.table, [symbol], "left_semi"))
+            hot_series = hot.attach_to(series, {"symbol": symbol}, "left_semi")
+            joined = joined.unionByName(joined_to_pages(crowded, hot_series))
+    located = assign(joined, _passed=count_up_to("_items", "date", time))
+    return located.selectExpr(
+        *anchors.columns,
+        f"slice(_items, greatest(_passed - {before}, 0) + 1, least(_passed, {before})) AS earlier",
+        f"slice(_items, _passed + 1, {after}) AS later",
     )
 
+
+def _pages(wanted: DataFrame, series: DataFrame, symbol: str, before: int, after: int) -> DataFrame:
+    """Each ``page`` of the ``pages`` that are wanted of a symbol, with its ``_items``."""
     fields = ", ".join(["date", *(c for c in series.columns if c not in ("symbol", "date"))])
     first = f"greatest({count_up_to('items', 'date', 'page._page')} - {before}, 0)"
     stop = f"{count_up_to('items', 'date', 'page.end')} + {after}"
     cut = f"""zip_with(pages, transform(pages, page -> {first}), (page, first) -> struct(
-        page._page, nvl2(page._page, slice(items, first + 1, {stop} - first), NULL) AS _items))"""
-    pages = (
+        page, nvl2(page._page, slice(items, first + 1, {stop} - first), NULL) AS _items))"""
+    return (
         series.groupBy(*named(**{symbol: "symbol"}))
         .agg(*named(items=f"sort_array(collect_list(struct({fields})))"))
         # Both sides have one row per symbol. Size estimates know nothing of their arrays.
         .join(wanted.hint("merge"), symbol, "right")
         .selectExpr(symbol, f"inline({cut})")
     )
-    joined = paged.joined_with(pages, [symbol, "_page"])
-    located = assign(joined, _passed=count_up_to("_items", "date", time))
-    return located.selectExpr(
-        *anchors.columns,
-        f"slice(_items, greatest(_passed - {before}, 0) + 1, least(_passed, {before})) AS earlier",
-        f"slice(_items, _passed + 1, {after}) AS later",
-    )
