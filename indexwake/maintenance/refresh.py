@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from indexwake.functions.sql import assign
 from indexwake.scratch import checkpoint
-from indexwake.sources.bar_cells import CELL_ORDER, as_stored, with_cells
-from indexwake.sources.bars import bar_extent, first_bars
+from indexwake.sources.bar_cells import CELL_ORDER, as_stored, first_bars_by_cell
+from indexwake.sources.bars import bar_extent
 from indexwake.sources.files import Location, child
 from indexwake.sources.tables import AppendTable, KeyedTable
 from indexwake.study.enrichment import ENRICHMENT_COLUMNS, enrich
@@ -37,8 +37,8 @@ class StudyStore:
         unfinished = set(self.bars.batches()) - {run, *self.actions.batches()}
         if unfinished:
             raise ValueError(f"Run {min(unfinished)} was stopped, and has to be repeated first")
-        delivered = first_bars(new_bars).withColumnRenamed("bar_rows", "bar_copies")
-        self.bars.write(with_cells(delivered), run)
+        delivered = first_bars_by_cell(new_bars).withColumnRenamed("bar_rows", "bar_copies")
+        self.bars.write(delivered, run)
         if run not in self.actions.batches():
             self.actions.write(assign(self._changes(new_actions, run), run=str(run)), run)
         write_summary(group_summary(self.actions.read()), self.folder)
