@@ -6,6 +6,7 @@ from indexwake.functions.sql import assign, named
 from indexwake.operators.day_filter import DayFilter
 from indexwake.operators.lookup import attach
 from indexwake.scratch import scratch_table
+from indexwake.sources.bar_runs import ordered_first_bars
 from indexwake.sources.bar_store import CleanBarStore
 from indexwake.sources.bars import BAR_KEYS, first_bars
 from indexwake.sources.feeds import current_versions
@@ -49,7 +50,7 @@ class BarStore:
 
     def initialize(self, bars: DataFrame) -> None:
         """Store the first bars, unless that has been done."""
-        self.table.write(_as_versions(bars), batch=0)
+        self.table.write(_as_versions(ordered_first_bars(bars)), batch=0)
 
     def merge(self, corrections: DataFrame) -> None:
         """Store the clean corrections that beat the stored versions. A repeat changes nothing."""

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from indexwake.functions.sql import over, quoted
-from indexwake.operators.lookup import attach
+from indexwake.operators.lookup import Lookup
 from indexwake.scratch import checkpoint
 from indexwake.sources.files import (
     SHORT_PAGES,
@@ -151,7 +151,7 @@ class KeyedTable(AppendTable):
         self.snapshot_every = snapshot_every
 
     def read(self, where: str = "true") -> DataFrame:
-        """The current row of every key. The snapshot is not shuffled while the changes are few.
+        """The current row of every key. Of the snapshot, hardly any unchanged row is shuffled.
 
         ``where`` is applied in the scan, so it may only test columns that never change for a key.
         """
@@ -175,7 +175,7 @@ class KeyedTable(AppendTable):
         self._add(rows, batch, 0, "snapshot")
 
     def _without(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
-        return attach(rows, changed.select(*self.keys), self.keys, how="left_anti")
+        return Lookup.of(changed.select(*self.keys)).unmatched(rows, self.keys)
 
     @staticmethod
     def _live(parts: list[_Part]) -> list[_Part]:
