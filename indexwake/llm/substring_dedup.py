@@ -57,18 +57,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 1 <
     texts = docs.selectExpr(*key, f"{TEXT_BYTES} AS text")
     runs = _repeated_runs(texts, min_bytes, anchor_lengths, shard_bytes)
 
-    # Runs of windows never overlap, so their first and their last windows sort alike.
-    edges = (
-        runs.groupBy(*_TEXT_KEY)
-        .agg(*named(runs="sort_array(collect_set(struct(first, last)))"))
-        .selectExpr(
-            *_TEXT_KEY,
-            f"""filter(runs, (run, n) ->
-                n = 0 OR run.first > get(runs, n - 1).last + {min_bytes}).first AS firsts""",
-            f"""filter(runs, (run, n) -> n = size(runs) - 1
-                OR get(runs, n + 1).first > run.last + {min_bytes}).last AS lasts""",
-        )
-    )
+    edges = _merged_edges(runs, reach=min_bytes)
     spans = f"zip_with(firsts, lasts, (a, z) -> struct(a AS start, z + {min_bytes} AS end))"
     gaps = """zip_with(
         concat(array(0), spans.end), concat(spans.start, array(length(whole))),
@@ -80,6 +69,22 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 1 <
     )
 
 
+def _merged_edges(runs: DataFrame, reach: int) -> DataFrame:
+    """Per text, the ``firsts`` and ``lasts`` of its runs once those within ``reach`` are joined."""
+    # Runs of windows never overlap, so their first and their last windows sort alike.
+    return (
+        runs.groupBy(*_TEXT_KEY)
+        .agg(*named(runs="sort_array(collect_set(struct(first, last)))"))
+        .selectExpr(
+            *_TEXT_KEY,
+            f"""filter(runs, (run, n) ->
+                n = 0 OR run.first > get(runs, n - 1).last + {reach}).first AS firsts""",
+            f"""filter(runs, (run, n) -> n = size(runs) - 1
+                OR get(runs, n + 1).first > run.last + {reach}).last AS lasts""",
+        )
+    )
+
+
 def _repeated_runs(
     texts: DataFrame, window: int, anchor_lengths: Sequence[int], shard_bytes: int
 ) -> DataFrame:
@@ -97,7 +102,10 @@ def _repeated_runs(
         found = _search(crowded.attach_to(segments, ["anchor"], "left_anti"), window, shard_bytes)
         # A second copy is all it takes to make a segment's windows repeat.
         copied = split.where("copies > 1").selectExpr("anchor", "digest", "text")
-        found = found.union(_repeated_runs(as_texts.union(copied), window, longer, shard_bytes))
+        pieces = _repeated_runs(as_texts.union(copied), window, longer, shard_bytes)
+        # Longer anchors cut a run into many pieces, which every copy of its segment would repeat.
+        edges = _merged_edges(pieces, reach=1)
+        found = found.union(edges.selectExpr(*_TEXT_KEY, "inline(arrays_zip(firsts, lasts))"))
     else:
         found = _search(segments, window, shard_bytes)
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from indexwake.llm import anchoring, jobs
 from indexwake.llm.induced_sorting import permuted_prefixes, suffix_array
-from indexwake.llm.substring_dedup import remove_repeats
+from indexwake.llm.substring_dedup import _repeated_runs, remove_repeats
 from tests.llm.corpus import bag, documents, prose, stored_texts
 
 
@@ -76,3 +76,14 @@ def test_crowded_anchors_overlaps_and_exact_lengths(spark):
     found = remove_repeats(documents(spark, texts), min_bytes=40, shard_bytes=300)
     expected = [kept for _, kept in removed_plainly(texts, 40)]
     assert bag(found, "document.doc_id", "kept") == Counter(enumerate(expected))
+
+
+def test_copies_under_crowded_anchors_get_one_run_for_each_segment(spark):
+    passage = prose(1)[:120]
+    texts = [passage] * 20 + [f"{passage[:at]}#{passage[at + 1 :]}" for at in range(120)]
+    rows = documents(spark, texts).selectExpr("doc_id major", "0L minor", "binary(text) text")
+    runs = _repeated_runs(rows, window=40, anchor_lengths=[13, 35, 40], shard_bytes=300)
+    data = passage.encode()
+    _, firsts, windows = anchoring.cut_segments(data, np.array([0, len(data)]), 40, 13)
+    expected = dict.fromkeys(zip(firsts.tolist(), (firsts + windows - 1).tolist()), 20)
+    assert bag(runs.where("major < 20"), "first", "last") == Counter(expected)
