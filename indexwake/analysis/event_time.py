@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from indexwake.analysis.sessions import sessions, with_benchmark
 from indexwake.functions.numbers import holding_return, relative_change
 from indexwake.functions.sql import assign, named, over
-from indexwake.operators.lookup import Lookup, look_up, lookup_table
+from indexwake.operators.lookup import Lookup, look_up
 from indexwake.operators.series import along_series, rows_around, trailing_mean
+from indexwake.scratch import checkpoint
 from indexwake.sources.bars import first_bars
 from indexwake.study.enrichment import HAS_EXCESS
 from indexwake.study.hedges import DEFAULT_BENCHMARK
@@ -93,10 +94,10 @@ def post_effective_reversal(
         f"lead(date, {days}) {along_series()} AS post_date",
         f"{onward('close')} - {onward('benchmark_close')} AS post_excess_return",
     )
-    exited = enriched.where(f"{HAS_EXCESS} AND exit_close > 0")
+    exited = checkpoint(enriched.where(f"{HAS_EXCESS} AND exit_close > 0"))
     keys = ["ticker", "exit_date"]
-    exits = lookup_table(exited.select(*keys).distinct())
-    followed = look_up(exited, afterwards.join(exits, keys, "left_semi"), keys)
+    exits = Lookup.of(exited.select(*keys).distinct())
+    followed = look_up(exited, exits.matching(afterwards, keys), keys)
     return assign(followed, reversed="sign(excess_return) * sign(post_excess_return) < 0")
 
 
