@@ -8,6 +8,8 @@ joined, or given other symbols or dates: what cannot be skipped safely is read.
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from itertools import pairwise
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +33,37 @@ CELL_ORDER = ("bucket", "month")
 _BUCKETS_NOTE = "indexwake.buckets"
 _ANY_MONTH = 10**9
 
+# In sorted files the condition on cells is tested for every row, and a long one is slow. Beyond so
+# many stretches of a bucket's months, a few blocks that cover them are asked for instead.
+_LISTED_STRETCHES = 64
+_COVERING_BLOCKS = 8
+
+
+class _Block(NamedTuple):
+    """The cells of some ``buckets`` from the month ``low`` to the month ``high``."""
+
+    low: int
+    high: int
+    buckets: frozenset[int]
+
+    @property
+    def cell_count(self) -> int:
+        first, last = (month // 100 * 12 + month % 100 for month in (self.low, self.high))
+        return (last - first + 1) * len(self.buckets)
+
+    @property
+    def condition(self) -> str:
+        own = sorted(self.buckets)
+        return (
+            f"stored_in.month >= {self.low} AND stored_in.month <= {self.high} "
+            f"AND stored_in.bucket >= {own[0]} AND stored_in.bucket <= {own[-1]} "
+            f"AND array_contains(array({', '.join(map(str, own))}), stored_in.bucket)"
+        )
+
+    def joined(self, other: Self) -> Self:
+        low, high = min(self.low, other.low), max(self.high, other.high)
+        return _Block(low, high, self.buckets | other.buckets)
+
 
 def bucket_of(symbol: str, buckets: int) -> str:
     """SQL for the bucket of a clean symbol."""
@@ -124,16 +157,37 @@ def _touched_by(bars: DataFrame, spans: DataFrame, span_count: int) -> DataFrame
     for bucket, months in sorted(months_of_bucket.items()):
         for stretch in merged_ranges(months):
             buckets_of_months[stretch].append(bucket)
-    cells = [
-        f"stored_in.month >= {low} AND stored_in.month <= {high} AND {_in_buckets(own)}"
-        for (low, high), own in buckets_of_months.items()
-    ]
+    stretches = sum(map(len, buckets_of_months.values()))
+    if bucket_count(bars) == SORTED_BUCKETS and stretches > _LISTED_STRETCHES:
+        blocks = [_Block(*ends, frozenset(own)) for ends, own in buckets_of_months.items()]
+        cells = [block.condition for block in _covering_blocks(blocks)]
+    else:
+        cells = [
+            f"stored_in.month >= {low} AND stored_in.month <= {high} AND {_in_buckets(own)}"
+            for (low, high), own in buckets_of_months.items()
+        ]
     bars = _in_cells(bars, cells)
     if is_listed and touched:
         return bars.where(f"symbol IN ({', '.join(sorted({string(r.listed) for r in touched}))})")
     return bars
 
 
+def _covering_blocks(blocks: Iterable[_Block]) -> list[_Block]:
+    """Join the neighbours that take in the fewest further cells, until few blocks are left."""
+
+    def further_cells(some: Sequence[_Block]) -> list[int]:
+        return [a.joined(b).cell_count - a.cell_count - b.cell_count for a, b in pairwise(some)]
+
+    blocks = sorted(blocks)
+    costs = further_cells(blocks)
+    while len(blocks) > _COVERING_BLOCKS:
+        at = costs.index(min(costs))
+        blocks[at : at + 2] = [blocks[at].joined(blocks[at + 1])]
+        around = slice(max(at - 1, 0), at + 2)
+        costs[around] = further_cells(blocks[around])
+    return blocks
+
+
 def _in_buckets(buckets: Iterable[int | str]) -> str:
     return f"stored_in.bucket IN ({', '.join(map(str, buckets))})"
 

@@ -8,8 +8,8 @@ from indexwake.functions.sql import assign, named
 from indexwake.operators.lookup import Lookup, attach, look_up
 from indexwake.operators.pruning import covering_ranges, in_ranges
 from indexwake.scratch import checkpoint
-from indexwake.sources.bar_cells import CELL_ORDER, as_stored, with_cells
-from indexwake.sources.bars import clean_bars, first_bars
+from indexwake.sources.bar_cells import CELL_ORDER, as_stored, first_bars_by_cell
+from indexwake.sources.bars import clean_bars
 from indexwake.sources.events import clean_events, to_actions
 from indexwake.sources.files import Location
 from indexwake.streaming.job import StreamJob
@@ -43,8 +43,8 @@ class PositionTracking(StreamJob):
         return actions.unionByName(bars.selectExpr("struct(*) AS bar"), allowMissingColumns=True)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        arrived = first_bars(clean_bars(rows.where("bar IS NOT NULL").select("bar.*")))
-        self.bars.write(with_cells(arrived.drop("volume")), batch)
+        arrived = clean_bars(rows.where("bar IS NOT NULL").select("bar.*"))
+        self.bars.write(first_bars_by_cell(arrived.drop("volume")), batch)
         new_bars = self.bars.read_batch(batch)
         self.horizons.write(self._later_horizons(new_bars), batch)
 
@@ -83,7 +83,7 @@ class PositionTracking(StreamJob):
             "* EXCEPT (earliest, latest)", f"{state} AS before"
         )
         merged = assign(
-            _with_ends(known, new_bars),
+            _with_ends(checkpoint(known), new_bars),
             earliest="least(earliest, before.earliest)",
             latest="greatest(latest, before.latest)",
         )
