@@ -33,18 +33,16 @@ def changed_bars(store: CleanBarStore, old: Manifest, new: Manifest | None = Non
     rebuild any bar may differ, and all are compared.
     """
     new = new or store.manifest()
-    sides = {"old": store.bars(old), "new": store.bars(new)}
-    if old.built_in and old.built_in == new.built_in:
-        edited = Lookup.of(store.edited_keys(old, new).union(store.edited_keys(new, old)))
-        for side, bars in sides.items():
-            nearby = in_months_of(bars, edited.table, since="date", until="date")
-            sides[side] = edited.matching(nearby, BAR_KEYS)
-    before, after = (_values(bars, side) for side, bars in sides.items())
-    return (
-        before.join(after, BAR_KEYS, "full")
-        .selectExpr(*BAR_KEYS, f"{_CHANGE} AS change", "* EXCEPT (symbol, date)")
-        .where("change IS NOT NULL")
-    )
+    sides = [store.bars(old), store.bars(new)]
+    if not old.built_in or old.built_in != new.built_in:
+        return _differences(*sides)
+    edited = Lookup.of(store.edited_keys(old, new).union(store.edited_keys(new, old)))
+    nearby = [in_months_of(bars, edited.table, since="date", until="date") for bars in sides]
+    if edited.is_small:
+        return _differences(*(edited.matching(bars, BAR_KEYS) for bars in nearby))
+    # The filter passes a few other bars, which a state with other buckets may not have read. The
+    # exact keys drop those within the comparison.
+    return _differences(*map(edited.key_filter(BAR_KEYS).marked, nearby), among=edited.table)
 
 
 def changed_results(
@@ -71,6 +69,25 @@ def changed_results(
     return differing_results(checkpoint(affected), store.bars(old), store.bars(new), hedge)
 
 
+def _differences(old: DataFrame, new: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Compare all bars, or those whose keys are ``among`` the given ones, in a single shuffle."""
+    both = _values(old, "old").unionByName(_values(new, "new"), allowMissingColumns=True)
+    values = [F.max(name).alias(name) for name in both.columns if name not in BAR_KEYS]
+    both = both.withColumn("is_wanted", F.lit(among is None))
+    if among is not None:
+        wanted = among.withColumn("is_wanted", F.lit(True))
+        both = both.unionByName(wanted, allowMissingColumns=True)
+    return (
+        # No task holds both versions of a bar, so there is nothing to combine map-side.
+        both.repartition(*BAR_KEYS)
+        .groupBy(*BAR_KEYS)
+        .agg(*values, F.max("is_wanted").alias("is_wanted"))
+        .where("is_wanted AND nvl(old_bar_rows, new_bar_rows) IS NOT NULL")
+        .selectExpr(*BAR_KEYS, f"{_CHANGE} AS change", "* EXCEPT (symbol, date, is_wanted)")
+        .where("change IS NOT NULL")
+    )
+
+
 def _values(bars: DataFrame, side: str) -> DataFrame:
     values = [f"{kind}({name}) AS {side}_{name}" for name, kind in _VALUES.items()]
     return bars.selectExpr(*BAR_KEYS, *values)
