@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from indexwake.functions.numbers import relative_change
 from indexwake.functions.sql import named
-from indexwake.operators.lookup import lookup_table
+from indexwake.operators.lookup import Lookup, lookup_table
 from indexwake.operators.series import along_series
 from indexwake.sources.bar_cells import of_listed_symbols, of_symbols
 from indexwake.sources.bars import first_bars
@@ -30,9 +30,7 @@ def sessions(bars: DataFrame) -> DataFrame:
 
 def with_benchmark(series: DataFrame, benchmark: str, *columns: str, on: str = "date") -> DataFrame:
     """Append the benchmark's ``columns`` at exactly each row's date, as ``benchmark_<name>``."""
-    renamed = [f"{name} AS benchmark_{name}" for name in columns]
-    calendar = of_symbols(series, [benchmark]).selectExpr(on, *renamed)
-    return series.join(lookup_table(calendar), on, "left")
+    return series.join(lookup_table(_calendar(series, benchmark, on, *columns)), on, "left")
 
 
 def daily_returns(bars: DataFrame) -> DataFrame:
@@ -47,7 +45,13 @@ def session_returns(bars: DataFrame, benchmark: str = DEFAULT_BENCHMARK) -> Data
     ``benchmark_return`` covers exactly the same two dates as ``daily_return``, and is null unless
     the benchmark has a session on both. ``abnormal_return`` is the difference.
     """
-    closes = with_benchmark(sessions(bars), benchmark, "close")
+    series = sessions(bars)
+    calendar = Lookup.of(_calendar(series, benchmark, "date", "close"))
+    if calendar.is_small:
+        # Joined after the window's shuffle, the benchmark does not travel with each row.
+        closes = series.repartition("symbol").join(F.broadcast(calendar.table), "date", "left")
+    else:
+        closes = series.join(calendar.table, "date", "left")
     returns = _since_previous(closes, daily_return="close", benchmark_return="benchmark_close")
     return returns.selectExpr("*", "daily_return - benchmark_return AS abnormal_return")
 
@@ -57,6 +61,11 @@ def daily_abnormal_returns(bars: DataFrame, benchmark: str = DEFAULT_BENCHMARK)
     return session_returns(bars, benchmark).where("prev_date IS NOT NULL")
 
 
+def _calendar(series: DataFrame, benchmark: str, on: str, *columns: str) -> DataFrame:
+    renamed = [f"{name} AS benchmark_{name}" for name in columns]
+    return of_symbols(series, [benchmark]).selectExpr(on, *renamed)
+
+
 def _since_previous(series: DataFrame, **prices: str) -> DataFrame:
     lagged = [f"lag({name}) {along_series()} AS prev_{name}" for name in ["date", *prices.values()]]
     changes = {name: relative_change(f"prev_{price}", price) for name, price in prices.items()}

@@ -101,4 +101,5 @@ def _rereadable(bars: DataFrame, *keep: str) -> DataFrame:
     if bucket_count(bars):
         return bars.select(*_PRICE_COLUMNS, *keep, "stored_in")
     needed = bars if "volume" in keep else bars.drop("volume")
-    return scratch_table(ordered_first_bars(needed).select(*_PRICE_COLUMNS, *keep))
+    firsts = ordered_first_bars(needed).select(*_PRICE_COLUMNS, *keep)
+    return scratch_table(firsts, {"compression": "zstd"})
