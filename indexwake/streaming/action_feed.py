@@ -7,7 +7,7 @@ a table that is stored in order of id, of which only the ranges that the batch t
 from pyspark.sql import DataFrame, SparkSession
 
 from indexwake.functions.sql import EARLIER, assign, named, over
-from indexwake.operators.lookup import attach, look_up
+from indexwake.operators.lookup import Lookup, attach, look_up
 from indexwake.operators.ordered import OrderedGroups
 from indexwake.operators.pruning import covering_ranges, in_ranges
 from indexwake.scratch import checkpoint
@@ -156,5 +156,5 @@ def _not_yet_in(table: AppendTable, messages: DataFrame) -> DataFrame:
     ids = messages.select("action_id")
     ranges = covering_ranges(ids, "action_id", "action_id", _IDS_PER_RANGE)
     stored = table.read(in_ranges("action_id", ranges)).select("action_id")
-    seen = look_up(stored, ids, ["action_id"], "left_semi")
-    return checkpoint(messages.join(seen, "action_id", "left_anti"))
+    seen = Lookup.of(look_up(stored.dropna(), ids, ["action_id"], "left_semi"))
+    return checkpoint(seen.unmatched(messages, ["action_id"])) if seen.row_count else messages
