@@ -4,9 +4,11 @@ A *run* is one symbol's bars of one month. Each scanning task drops the repeats
 sends every run as one row of arrays, which takes less room than its bars do one by one. The task
 that gets a run's pieces merges them. So a symbol that every extract brings again is no hot key, and
 neither side keeps a table of all its bars, which would spill.
+
+Within a run, ids travel as their distance from its first. Unlike the ids, those compress well.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -73,8 +75,10 @@ def _as_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bounds = pa.array(np.append(starts, len(firsts)), pa.int32())
         runs = firsts.select(_RUN).take(starts)
         for name in firsts.column_names[len(_RUN) :]:
-            values = pa.ListArray.from_arrays(bounds, firsts[name].combine_chunks())
-            runs = runs.append_column(name, values)
+            values = firsts[name].combine_chunks()
+            if name == "bar_id":
+                values = _shifted_by_first(values, starts, np.subtract)
+            runs = runs.append_column(name, pa.ListArray.from_arrays(bounds, values))
         yield from runs.to_batches()
 
 
@@ -87,6 +91,8 @@ def _merged_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             name: runs[name].take(owners) if name in _RUN else runs[name].flatten()
             for name in runs.column_names
         }
+        starts = np.flatnonzero(np.diff(owners.to_numpy(), prepend=-1))
+        columns["bar_id"] = _shifted_by_first(columns["bar_id"], starts, np.add)
         bars = pa.concat_tables([*waiting, pa.table(columns)]).combine_chunks()
         firsts = _firsts(bars, pa.array(np.cumsum(_begins_group(bars.select(_RUN)))))
         last = np.flatnonzero(_begins_group(firsts.select(_RUN)))[-1]
@@ -96,6 +102,14 @@ def _merged_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from firsts.drop_columns("month").to_batches()
 
 
+def _shifted_by_first(ids: pa.Array, starts: np.ndarray, shift: Callable) -> pa.Array:
+    """Subtract each run's first id from its others, or add it again. Overflows wrap and cancel."""
+    values = ids.fill_null(0).to_numpy()
+    firsts = np.repeat(values[starts], np.diff(starts, append=len(values)))
+    firsts[starts] = 0
+    return pa.array(shift(values, firsts), mask=ids.is_null().to_numpy(zero_copy_only=False))
+
+
 def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     gathered, size = [], 0
     for batch in batches:
