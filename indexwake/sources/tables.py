@@ -97,7 +97,8 @@ class AppendTable:
         writer = rows.write
         if self.order:
             writer = rows.sortWithinPartitions(self.order).write.options(**SHORT_PAGES)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(folder, compression="zstd")
         self._known.append(_Part(batch, rank, kind, folder))
         return self._known[-1]
 
