@@ -1,5 +1,7 @@
 """Pricing actions: entry and exit, holding period, and stock, hedge and excess returns."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from indexwake.errors import require_columns
@@ -55,7 +57,9 @@ def price_actions(actions: DataFrame, bars: DataFrame, hedge: Hedge) -> DataFram
     windows = distinct_windows(actions, ["ticker", *hedge.symbols()])
     quotes = Lookup.of(quote_windows(windows, bars))
 
-    hedged = hedge.apply(attach_windows(actions, quotes.narrowed(stock_quotes)), quotes, bars)
+    # These are all the quotes, so storing them again could not make them fit a broadcast.
+    of_stocks = replace(quotes, table=stock_quotes(quotes.table))
+    hedged = hedge.apply(attach_windows(actions, of_stocks), quotes, bars)
     known = {name: name if name in hedged.columns else "double(NULL)" for name in HEDGE_COLUMNS}
     return assign(
         hedged,
