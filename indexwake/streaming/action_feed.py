@@ -156,5 +156,5 @@ def _not_yet_in(table: AppendTable, messages: DataFrame) -> DataFrame:
     ids = messages.select("action_id")
     ranges = covering_ranges(ids, "action_id", "action_id", _IDS_PER_RANGE)
     stored = table.read(in_ranges("action_id", ranges)).select("action_id")
-    seen = Lookup.of(look_up(stored.dropna(), ids, ["action_id"], "left_semi"))
+    seen = Lookup.of(Lookup.of(ids).matching(stored.dropna(), ["action_id"]))
     return checkpoint(seen.unmatched(messages, ["action_id"])) if seen.row_count else messages
